@@ -1,0 +1,216 @@
+"""The arithmetic of one forest task: growing and walking the trees below one cell.
+
+A grove is a few trees in one array of `NODE`, roots first. Its trees grow together, level by
+level, so that every step is a single array operation.
+"""
+
+from collections.abc import Sequence
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+# A point above ``cut`` on ``axis`` goes to ``left + 1``, any other to ``left``. A leaf leads to
+# itself. ``share`` is the node's weighted share of churners, and ``rows`` its distinct rows.
+NODE = np.dtype(
+    [("cut", "<f8"), ("share", "<f4"), ("left", "<i4"), ("rows", "<i4"), ("axis", "<i2")]
+)
+
+# A sort key holds, from the top: the node and axis tried, the value's rank, and a tag of the
+# row's bootstrap copies and label.
+_RANK_SHIFT, _TRIAL_SHIFT = 8, 32
+_TAGS = np.arange(1 << _RANK_SHIFT)
+
+
+class Limits(NamedTuple):
+    """A node is split only above ``max_depth``, and only with at least ``min_split`` rows."""
+
+    max_depth: int
+    min_split: int
+
+    def below(self, depth: int) -> "Limits":
+        """What the limits leave for a subtree whose root is at ``depth``."""
+        return Limits(self.max_depth - depth, self.min_split)
+
+
+class Splits(NamedTuple):
+    """The best split of each of some nodes. A negative ``gain`` means that there is none."""
+
+    gain: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+
+
+class TrainingRows:
+    """A cell's rows, with each value replaced by its rank so that nodes can be sorted together."""
+
+    def __init__(self, points: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        self.points, self.labels = points, labels.astype(np.int64)
+        self.size, self.width = points.shape
+        self.ordered = np.sort(points.T, axis=1)
+        ranks = [np.searchsorted(*pair) for pair in zip(self.ordered, points.T)]
+        self.ranks = np.column_stack(ranks).ravel() << _RANK_SHIFT
+        class_weights = np.array([weights[labels == each].max(initial=0) for each in (0, 1)])
+        self.weight_of = (_TAGS >> 1) * class_weights[_TAGS & 1]
+        self.churn_of = self.weight_of * (_TAGS & 1)
+
+    def grow(
+        self, trees: int, limits: Limits, tried: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A grove of bootstrapped trees, and the impurity that each axis removed in it."""
+        size, width = self.size, self.width
+        draws = random.integers(size, size=(trees, size)) + np.arange(trees)[:, None] * size
+        copies = np.bincount(draws.ravel())
+        node, row = np.divmod(np.flatnonzero(copies), size)
+        tag = copies[copies > 0] * 2 + self.labels[row]
+        levels, gains, first, nodes = [], np.zeros(width), 0, trees
+        while nodes:
+            weight = np.bincount(node, self.weight_of[tag], nodes)
+            churn = np.bincount(node, self.churn_of[tag], nodes)
+            level = leaves(churn / weight, np.bincount(node, minlength=nodes), first)
+            is_open = (0 < churn) & (churn < weight) & (level["rows"] >= limits.min_split)
+            is_open &= len(levels) < limits.max_depth
+            best = self._find_splits(node, row, tag, is_open, tried, random)
+            splits = best.gain >= 0
+            child = 2 * (np.cumsum(splits) - 1)
+            first, nodes = first + nodes, 2 * int(splits.sum())
+            level["axis"], level["cut"] = best.axis, best.cut
+            level["left"][splits] = first + child[splits]
+            levels.append(level)
+            gains += np.bincount(best.axis[splits], best.gain[splits], width)
+            going_on = np.flatnonzero(splits[node])
+            node, row, tag = node[going_on], row[going_on], tag[going_on]
+            node = child[node] + (self.points.take(row * width + best.axis[node]) > best.cut[node])
+        return np.concatenate(levels), gains
+
+    def split_once(
+        self, tried: int, random: np.random.Generator, smallest_side: float
+    ) -> tuple[float, int, float]:
+        """The gain, axis and cut of the best split of all rows that leaves both sides enough."""
+        root, once = np.zeros(self.size, np.int64), 2 + self.labels
+        best = self._find_splits(
+            root, np.arange(self.size), once, np.array([True]), tried, random, smallest_side
+        )
+        return best.gain.item(), best.axis.item(), best.cut.item()
+
+    def _find_splits(
+        self,
+        node: np.ndarray,
+        row: np.ndarray,
+        tag: np.ndarray,
+        is_open: np.ndarray,
+        tried: int,
+        random: np.random.Generator,
+        smallest_side: float = 0.0,
+    ) -> Splits:
+        """Each open node's best split on ``tried`` random axes, drawing more if all are constant."""
+        nodes, width = len(is_open), self.width
+        best = Splits(np.full(nodes, -1.0), np.zeros(nodes, np.intp), np.full(nodes, np.inf))
+        waiting = np.flatnonzero(is_open)
+        axes = random.permuted(np.tile(np.arange(width), (len(waiting), 1)), axis=1)
+        while axes.size:
+            slot = np.full(nodes, -1)
+            slot[waiting] = np.arange(len(waiting))
+            inside = np.flatnonzero(slot[node] >= 0)
+            node, row, tag = node[inside], row[inside], tag[inside]
+            found = self._try_axes(slot[node], row, tag, axes[:, :tried].T, smallest_side)
+            done = found.gain >= 0
+            for kept, new in zip(best, found):
+                kept[waiting[done]] = new[done]
+            waiting, axes = waiting[~done], axes[~done, tried:]
+        return best
+
+    def _try_axes(
+        self,
+        node: np.ndarray,
+        row: np.ndarray,
+        tag: np.ndarray,
+        axes: np.ndarray,
+        smallest_side: float,
+    ) -> Splits:
+        """The Gini-best split of each node on the axes in its column of ``axes``."""
+        tried, nodes = axes.shape
+        keys = self.ranks.take(axes.take(node, axis=1) + row * self.width)
+        keys += (node << _TRIAL_SHIFT) + tag
+        keys.sort(axis=1)
+        keys = keys.ravel()
+        sizes = np.tile(np.bincount(node, minlength=nodes), tried)
+        ends = np.cumsum(sizes) - 1
+        starts = ends - sizes + 1
+
+        tags = keys & _TAGS[-1]
+        below, weight = _running(self.weight_of.take(tags), starts)
+        churn_below, churn = _running(self.churn_of.take(tags), starts)
+        above = np.repeat(weight, sizes) - below
+        excess = churn_below - below * np.repeat(churn / weight, sizes)
+        above[ends] = 1.0
+        possible = (keys[1:] ^ keys[:-1]) > _TAGS[-1]
+        if smallest_side:
+            part = (np.arange(len(keys)) - np.repeat(starts - 1, sizes)) / np.repeat(sizes, sizes)
+            possible &= (np.minimum(part, 1 - part) >= smallest_side)[:-1]
+        gain = excess * excess / (below * above)
+        gain[:-1] = np.where(possible, gain[:-1], -1.0)
+        gain[ends] = -1.0
+
+        top = np.maximum.reduceat(gain, starts)
+        trial = np.argmax(top.reshape(tried, nodes), axis=0) * nodes + np.arange(nodes)
+        peaks = np.flatnonzero(gain == np.repeat(top, sizes))
+        at = peaks[np.searchsorted(peaks, starts[trial])]
+        axis = axes.ravel()[trial]
+        ranks = keys.take([at, at + 1], mode="clip") % (1 << _TRIAL_SHIFT) >> _RANK_SHIFT
+        low, high = self.ordered[axis, ranks]
+        cut = np.minimum(low / 2 + high / 2, np.nextafter(high, low))
+        return Splits(top[trial] * weight[trial], axis, cut)
+
+
+def leaves(shares: np.ndarray, rows: np.ndarray, first: int = 0) -> np.ndarray:
+    """Leaves with these churn shares and sizes, numbered from ``first``."""
+    nodes = np.zeros(len(shares), NODE)
+    nodes["cut"], nodes["left"], nodes["rows"] = np.inf, first + np.arange(len(shares)), rows
+    nodes["share"] = exact_vote(shares)
+    return nodes
+
+
+def exact_vote(share: np.ndarray | float) -> np.ndarray:
+    """A share as a multiple of 2**-24. Such votes add up exactly, and so in any order."""
+    return np.rint(share * 2.0**24) / 2.0**24
+
+
+def vote(
+    grove: np.ndarray, trees: int, points: np.ndarray, prunings: Sequence[Limits | None]
+) -> np.ndarray:
+    """For each pruning and point, the churn shares of the leaves reached, summed over the trees."""
+    axis, left = grove["axis"].astype(np.intp), grove["left"].astype(np.intp)
+    cut, values = np.ascontiguousarray(grove["cut"]), points.ravel()
+    reached = np.empty(trees * len(points), np.intp)
+    walker, at = np.arange(len(reached)), np.repeat(np.arange(trees), len(points))
+    start = np.tile(np.arange(len(points)) * points.shape[1], trees)
+    while walker.size:
+        # Leaves lead to themselves, so arrivals need only be set aside every few steps.
+        for _ in range(5):
+            at = left.take(at) + (values.take(start + axis.take(at)) > cut.take(at))
+        reached[walker] = at
+        moving = np.flatnonzero(left.take(at) != at)
+        walker, at, start = walker.take(moving), at.take(moving), start.take(moving)
+    reached = reached.reshape(trees, len(points))
+    return np.array([_shares(grove, trees, each).take(reached).sum(axis=0) for each in prunings])
+
+
+def _shares(grove: np.ndarray, trees: int, pruning: Limits | None) -> np.ndarray:
+    """Each node's answer, had its tree stopped growing at the given limits."""
+    share, at = grove["share"].astype(np.float64), np.arange(trees)
+    for depth in count():
+        if pruning is None or not at.size:
+            return share
+        at = at[grove["left"][at] != at]
+        left = grove["left"][at]
+        stops = (grove["rows"][at] < pruning.min_split) | (depth >= pruning.max_depth)
+        share[left[stops]] = share[left[stops] + 1] = share[at[stops]]
+        at = np.concatenate([left, left + 1])
+
+
+def _running(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that begin again at each start, and the total of each stretch."""
+    totals = np.add.reduceat(values, starts)
+    values[starts[1:]] -= totals[:-1]
+    return np.cumsum(values, out=values), totals
