@@ -1,0 +1,110 @@
+"""Fitting every logistic setting on every fold in the same few passes over the data.
+
+MLlib fits one model at a time, with a pass per iteration. A single very large account makes
+frequency, spend and tickets nearly collinear, and each fit then takes hundreds of passes. Newton's
+method is indifferent to that, and with few inputs one pass can serve all the models of a search.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from lapsewatch.models.logistic import Logistic, LogisticSettings
+from lapsewatch.operators.cells import FEATURES, coordinates
+
+# A model is finished when a step promises less than this share of its starting objective.
+_TOLERANCE = 1e-8
+_REWEIGHTINGS = 200
+_TINY = 1e-10
+
+
+def fit_grid(
+    examples: DataFrame, grid: Sequence[LogisticSettings], folds: int, inputs: int
+) -> list[list[Logistic]]:
+    """The models by fold and setting, from rows of ``fold``, ``features``, ``label``, ``weight``.
+
+    All arrays here are indexed by fold, setting and term, the last term being the intercept.
+    """
+    c = np.array([settings.c for settings in grid])
+    is_l1 = np.array([settings.penalty == "l1" for settings in grid])
+    best = np.zeros((folds, len(grid), inputs + 1))
+    step, lowest, enough = np.zeros_like(best), np.full(best.shape[:2], np.inf), None
+    promise = lowest.copy()
+    for _ in range(max(settings.max_iterations for settings in grid)):
+        trial = best + step
+        sums = _sum_derivatives(examples, trial) * c[:, None, None]
+        curvature, slope, loss = sums[..., :-1, :-1], sums[..., :-1, -1], sums[..., -1, -1]
+        objective = loss + _penalty(trial, is_l1)
+        enough = objective * _TOLERANCE if enough is None else enough
+        onward = _newton_step(trial, slope, curvature, is_l1)
+        saving = _penalty(trial, is_l1) - _penalty(trial + onward, is_l1) - np.vecdot(slope, onward)
+        # A step that overshot is tried again at half its length.
+        better = objective <= lowest
+        best[better], lowest[better] = trial[better], objective[better]
+        step = np.where(better[..., None], onward, step / 2)
+        promise = np.where(better, saving, promise / 2)
+        if (promise <= enough).all():
+            break
+    return [
+        [Logistic(settings, terms[:-1], terms[-1]) for settings, terms in zip(grid, fold)]
+        for fold in best.tolist()
+    ]
+
+
+def _penalty(terms: np.ndarray, is_l1: np.ndarray) -> np.ndarray:
+    sizes = np.abs(terms[..., :-1])
+    return np.where(is_l1, sizes.sum(-1), (sizes * sizes).sum(-1) / 2)
+
+
+def _newton_step(
+    terms: np.ndarray, slope: np.ndarray, curvature: np.ndarray, is_l1: np.ndarray
+) -> np.ndarray:
+    """The step that minimises the penalty plus the loss's quadratic approximation.
+
+    An L1 penalty is reached as a series of L2 penalties, each weighted by the last solution.
+    """
+    pull = curvature @ terms[..., None] - slope[..., None]
+    stiffness, identity = np.ones_like(terms), np.eye(terms.shape[-1])
+    for _ in range(_REWEIGHTINGS):
+        stiffness[..., -1] = _TINY
+        target = np.linalg.solve(curvature + stiffness[..., None] * identity, pull)[..., 0]
+        stiffness = np.where(is_l1[:, None], 1 / np.maximum(np.abs(target), _TINY), 1.0)
+    return target - terms
+
+
+def _sum_derivatives(examples: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Per model, the log loss's curvature, bordered by its slope, with the loss in the corner."""
+    rows = examples.select("fold", FEATURES, "label", "weight")
+    parts = rows.mapInArrow(partial(_partition_sums, terms), "entry bigint, part double")
+    entries, values = parts.groupBy("entry").sum("part").toArrow().columns
+    sums = _empty_sums(terms)
+    sums.flat[entries.to_numpy()] = values.to_numpy()
+    return sums
+
+
+def _partition_sums(
+    terms: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = _empty_sums(terms)
+    for batch in batches:
+        folds, labels, weights = (batch[name].to_numpy() for name in ("fold", "label", "weight"))
+        for fold in np.unique(folds):
+            inside = folds == fold
+            points = coordinates(batch[FEATURES].filter(inside))
+            # A fold whose own encoder met fewer levels has fewer inputs.
+            x = np.pad(points, ((0, 0), (0, terms.shape[-1] - points.shape[1])))
+            x[:, -1], y, weight = 1, labels[inside], weights[inside]
+            for model, margin in zip(sums[fold], terms[fold] @ x.T):
+                chance = (1 + np.tanh(margin / 2)) / 2
+                model[:-1, :-1] += (x.T * (weight * chance * (1 - chance))) @ x
+                model[:-1, -1] += (weight * (chance - y)) @ x
+                model[-1, -1] += weight @ np.logaddexp(0, np.where(y, -margin, margin))
+    yield pa.record_batch({"entry": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+
+def _empty_sums(terms: np.ndarray) -> np.ndarray:
+    folds, settings, size = terms.shape
+    return np.zeros((folds, settings, size + 1, size + 1))

@@ -87,27 +87,23 @@ class CellMap:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Set ``cell`` to the cell in which each point lies."""
-        return self._descend(points, _step_inside)
+        return self._descend(points, F.array(_leaf_holding_point()))
 
     def within(self, points: DataFrame, radius: Column) -> DataFrame:
         """Repeat each point for its own cell and for every cell nearer to it than ``radius``."""
-        start = points.withColumns(
-            {
-                "_slack": radius * radius,
-                "_gaps": F.array_repeat(F.lit(0.0), F.size(FEATURES) + 1),
-            }
-        )
-        return self._descend(start, _step_nearby).drop("_slack", "_gaps")
-
-    def _descend(self, points: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        no_gaps = F.array_repeat(F.lit(0.0), F.size(FEATURES) + 1)
+        start = points.withColumns({"slack": radius * radius, "gaps": no_gaps})
+        return self._descend(start, _leaves_near_point()).drop("slack", "gaps")
+
+    def _descend(self, points: DataFrame, leaves: Column) -> DataFrame:
+        """In each layer, go to ``leaves``: structs of a ``node`` and new values for any columns."""
         # Node n of a layer has the children 2n and 2n + 1, so its binary digits spell its path.
+        path = F.concat(CELL, F.substring(F.bin("leaf.node"), 2, _LAYER_DEPTH))
         for layer in self.layers:
-            walking = lookup(points, layer.drop("gains"), [*self.by, CELL])
-            walking = walking.withColumn("_node", F.lit(1))
-            for _ in range(_LAYER_DEPTH):
-                walking = step(walking)
-            path = F.concat(CELL, F.substring(F.bin("_node"), 2, _LAYER_DEPTH))
-            points = walking.withColumn(CELL, path).select(*points.columns)
+            joined = lookup(points, layer.drop("gains"), [*self.by, CELL])
+            arrived = joined.select(*points.columns, F.explode(leaves).alias("leaf"))
+            updates = {name: F.col("leaf")[name] for name in arrived.select("leaf.*").columns}
+            points = arrived.withColumns({**updates, CELL: path}).select(*points.columns)
         return points
 
 
@@ -185,37 +181,43 @@ def _cut_sample(
     return {"axes": [axes], "cuts": [cuts], "gains": [gains]}
 
 
-def _at_node() -> tuple[Column, Column]:
-    """The axis of the node's cut, null at a leaf, and how far above that cut the point lies."""
-    axis = F.nullif(F.col("axes")[F.col("_node")], F.lit(_NO_CUT))
-    coordinate = F.coalesce(F.get(FEATURES, axis), F.col(TIE))
-    return axis, coordinate - F.col("cuts")[F.col("_node")]
+def _position(node: Column) -> tuple[Column, Column]:
+    """The axis of a node's cut, negative or null at a leaf, and the point's height above it."""
+    axis = F.col("axes")[node]
+    return axis, F.coalesce(F.get(FEATURES, axis), F.col(TIE)) - F.col("cuts")[node]
+
+
+def _walk_down(start: Column, step: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.lit([0] * _LAYER_DEPTH), start, lambda state, _: step(state))
+
 
+def _leaf_holding_point() -> Column:
+    def step(node: Column) -> Column:
+        axis, height = _position(node)
+        return F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node)
 
-def _step_inside(walking: DataFrame) -> DataFrame:
-    axis, height = _at_node()
-    child = F.col("_node") * 2 + (height > 0).cast("int")
-    return walking.withColumn("_node", F.when(axis.isNull(), F.col("_node")).otherwise(child))
+    return F.struct(_walk_down(F.lit(1), step).alias("node"))
 
 
-def _step_nearby(walking: DataFrame) -> DataFrame:
-    """Go to the near side of the cut, and also across it if the squared radius allows.
+def _leaves_near_point() -> Column:
+    """Go to the near side of every cut, and also across it if the squared radius allows.
 
-    ``_gaps`` holds the squared distance to the node's box per axis, ``_slack`` what it leaves.
+    ``gaps`` is the squared distance to a node's box per axis, and ``slack`` what that leaves.
     """
-    axis, height = _at_node()
-    gap = F.when(axis < F.size(FEATURES), height * height).otherwise(0.0)
-    slack = F.col("_slack") + F.col("_gaps")[axis] - gap
-    sides = F.when(slack > 0, F.lit([False, True])).otherwise(F.lit([False]))
-    crosses = F.col("_crosses")
-    child = F.col("_node") * 2 + ((height > 0) != crosses).cast("int")
-    gaps = F.concat(
-        F.slice("_gaps", 1, axis), F.array(gap), F.slice("_gaps", axis + 2, F.size("_gaps"))
-    )
-    return walking.withColumn("_crosses", F.explode(sides)).withColumns(
-        {
-            "_node": F.when(axis.isNull(), F.col("_node")).otherwise(child),
-            "_slack": F.when(crosses, slack).otherwise(F.col("_slack")),
-            "_gaps": F.when(crosses, gaps).otherwise(F.col("_gaps")),
-        }
-    )
+
+    def place(node: Column, slack: Column, gaps: Column) -> Column:
+        return F.struct(node.alias("node"), slack.alias("slack"), gaps.alias("gaps"))
+
+    def onward(at: Column) -> Column:
+        axis, height = _position(at["node"])
+        above = (height > 0).cast("int")
+        gap = F.when(axis < F.size(FEATURES), height * height).otherwise(0.0)
+        slack = at["slack"] + at["gaps"][axis] - gap
+        gaps = F.transform(at["gaps"], lambda old, index: F.when(index == axis, gap).otherwise(old))
+        near = place(at["node"] * 2 + above, at["slack"], at["gaps"])
+        far = place(at["node"] * 2 + 1 - above, slack, gaps)
+        sides = F.when(slack > 0, F.array(near, far)).otherwise(F.array(near))
+        return F.when(axis >= 0, sides).otherwise(F.array(at))
+
+    root = F.array(place(F.lit(1), F.col("slack"), F.col("gaps")))
+    return _walk_down(root, lambda places: F.flatten(F.transform(places, onward)))
