@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import clip
 from lapsewatch.operators.quantiles import HALF, Distribution, interpolate, ranks_around
 from lapsewatch.policy import AGE_RANGE, AMOUNT_QUANTILES, UNKNOWN
+from lapsewatch.sources import files
 
 # A median of cents has three decimals, and a percentile next to it five, so this type is exact.
 CLEAN_AMOUNT = "decimal(13,5)"
@@ -56,6 +57,15 @@ class AmountBounds:
         """The amount filled and then clipped, as an exact decimal."""
         return clip(self.fill(amount), self.lower, self.upper).cast(CLEAN_AMOUNT)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        known = {name: str(value) for name, value in asdict(self).items() if value is not None}
+        files.write_json(spark, f"{folder}/amount_bounds.json", known)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> AmountBounds:
+        saved = files.read_json(spark, f"{folder}/amount_bounds.json")
+        return cls(**{name: Decimal(value) for name, value in saved.items()})
+
 
 def or_unknown(name: str) -> Column:
     """A text column with nulls replaced. Other text, even empty, is untouched."""

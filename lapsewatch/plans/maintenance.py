@@ -45,6 +45,11 @@ class PurchaseStore:
         self.ledger.commit(feeds.judge_deliveries(feed, self.purchases.read(), customers))
         self._follow_ledger()
 
+    def loaded_before(self, day: date) -> DataFrame:
+        """The loaded deliveries that landed on earlier days."""
+        earlier = F.col("landed_at") < instant(day)
+        return self.ledger.read().where(earlier & (F.col("outcome") == feeds.LOADED))
+
     def _follow_ledger(self) -> None:
         loaded = F.col("outcome") == feeds.LOADED
         for label in self.ledger.labels[-1:]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators.cleaning import AmountBounds
 from lapsewatch.plans.members import train_member_model
 from lapsewatch.queries.common import AS_OF
 from lapsewatch.queries.training import saved_forest
@@ -33,9 +32,8 @@ def stream_lapse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's risk under the saved forest, scored again as their purchases arrive."""
-    customers, purchases, tickets = read_warehouse(spark, data_dir)
-    model, bounds = saved_forest(spark, data_dir), AmountBounds.fit(purchases)
-    job = RiskStream(spark, scratch_folder(spark), model, customers, tickets, bounds, AS_OF)
+    model, warehouse = saved_forest(spark, data_dir), read_warehouse(spark, data_dir)
+    job = RiskStream(spark, scratch_folder(spark), model, warehouse, AS_OF)
     return job.catch_up(stream_table(spark, data_dir, "purchases"))
 
 

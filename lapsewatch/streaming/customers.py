@@ -17,6 +17,8 @@ from lapsewatch.operators import features, history
 from lapsewatch.operators.cleaning import AmountBounds, or_unknown
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.policy import CHURN_DAYS
+from lapsewatch.sources import files
+from lapsewatch.sources.tables import Warehouse
 from lapsewatch.streaming.job import StreamJob
 from lapsewatch.workspace import materialize
 
@@ -74,7 +76,8 @@ class SupportStream(CustomerStream):
 class RiskStream(CustomerStream):
     """Each buyer's churn risk under a saved model, scored again whenever they buy.
 
-    Customers, tickets, the cleaning values, the model and the as-of time are fixed at the start.
+    The warehouse's customers, tickets and cleaning values are stored at the first start. A restart
+    uses those, so that all the amounts in a total have been cleaned alike.
     """
 
     schema = (
@@ -83,19 +86,18 @@ class RiskStream(CustomerStream):
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: str,
-        customers: DataFrame,
-        tickets: DataFrame,
-        bounds: AmountBounds,
-        as_of: datetime,
+        self, spark: SparkSession, folder: str, model: str, warehouse: Warehouse, as_of: datetime
     ) -> None:
         super().__init__(spark, folder)
-        self.model = ChurnModel.load(spark, model)
-        self.profiles = materialize(features.customer_profiles(customers, tickets))
-        self.bounds, self.as_of = bounds, as_of
+        self.model, self.as_of = ChurnModel.load(spark, model), as_of
+        fixed = f"{folder}/fixed"
+        if not files.is_complete(spark, fixed):
+            profiles = features.customer_profiles(warehouse.customers, warehouse.support_logs)
+            files.write_table(profiles, f"{fixed}/profiles")
+            AmountBounds.fit(warehouse.purchases).save(spark, fixed)
+            files.mark_complete(spark, fixed)
+        self.profiles = files.read_stored(spark, f"{fixed}/profiles")
+        self.bounds = AmountBounds.load(spark, fixed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return features.clean_totals(stream, self.bounds)

@@ -4,15 +4,20 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.sources import files
+
 
 def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
     """Rows in a schema. Times and decimals may be text, and trailing nulls may be left out."""
@@ -44,6 +49,25 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(path_part: str) -> Iterator[None]:
+    """Expect the block to die just before it writes a marker whose path has ``path_part``."""
+    write = files.write_bytes
+
+    def write_or_stop(spark: SparkSession, path: str, *content: bytes) -> None:
+        if path_part in path:
+            raise Stopped(f"Stopped at {path_part}")
+        write(spark, path, *content)
+
+    with patch.object(files, "write_bytes", write_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="Stopped at"):
+            yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
