@@ -6,22 +6,27 @@ team shares its topmost splits, which divide all training rows into cells that f
 below each cell every tree is grown exactly on its own bootstrap of the cell's rows (Gieseke and
 Igel, "Training Big Random Forests with Little Resources", 2018). Where a group fits in one cell,
 this is the classical forest (Breiman, "Random Forests", 2001).
+
+Forests learn from rows of ``example_id``, ``features``, ``label`` and, optionally, a class
+``weight``. The result depends on the rows and the seed, but not on their order or partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models import trees
-from lapsewatch.models.trees import Limits
+from lapsewatch.models.trees import Fork, Grove, Limits
 from lapsewatch.operators.cells import (
     CELL,
     FEATURES,
@@ -44,27 +49,36 @@ TEAM = "team"
 # How many of the inputs a split may choose from.
 INPUT_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
-_TEAMS = 8
+# A forest of up to this many bytes is sent to the rows. Beyond that, rows are sent to its cells.
+BROADCAST_BYTES = 64 << 20
 
 # Trees times rows in one grove: enough to hide NumPy's call overhead, little enough for the cache.
-_GROVE_SIZE = 65_536
+_GROVE_SIZE = 131_072
 
 # A grove is about a megabyte, so Parquet must check its page and row group sizes at every row.
 _GROVE_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
-_GROVE_COLUMNS = "trees int, nodes binary, gains array<double>, weight double, churn double"
+_GROVE_COLUMNS = "trees int, nodes binary, node_bytes bigint, gains array<double>"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Without ``max_depth`` the trees are unpruned."""
+    """The shape of a forest. Without ``max_depth`` the trees are unpruned.
+
+    More ``teams`` give more varied top splits on large data, at one copy of the rows each.
+    """
 
     trees: int = 300
     max_depth: int | None = None
     min_split: int = 2
     inputs_per_split: str = "sqrt"
     seed: int = SEED
+    teams: int = 8
     cell_capacity: int = 131_072
 
+    def __post_init__(self) -> None:
+        if self.cell_capacity > trees.MAX_ROWS:
+            raise ValueError(f"A cell holds at most {trees.MAX_ROWS} rows.")
+
     @property
     def name(self) -> str:
         """The tuned settings in short, such as '10/2/sqrt'."""
@@ -76,7 +90,8 @@ class ForestSettings:
 
     @property
     def team_sizes(self) -> list[int]:
-        return [len(range(team, self.trees, _TEAMS)) for team in range(min(_TEAMS, self.trees))]
+        teams = min(self.teams, self.trees)
+        return [len(range(team, self.trees, teams)) for team in range(teams)]
 
     def inputs_tried(self, inputs: int) -> int:
         return max(1, int(INPUT_RULES[self.inputs_per_split](inputs)))
@@ -84,57 +99,32 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted forests: the shared top splits, and a table of the groves below each cell."""
+    """A fitted forest: the shared top splits, and a table of the groves below each cell."""
 
     settings: ForestSettings
     cells: CellMap
     groves: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: ForestSettings, by: Sequence[str] = ()) -> Forest:
-        """Fit one forest per group on rows of ``example_id``, ``features`` and ``label``.
-
-        A ``weight`` column, if present, holds class weights. The result depends on the rows and
-        the seed, but not on their order or partitioning.
-        """
-        weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        examples = examples.select(*by, "example_id", FEATURES, "label", weight.alias("weight"))
-        points = _per_team(as_points(materialize(examples), "example_id"), settings)
-        depth, keys = settings.limits.max_depth, [*by, TEAM, CELL]
-        cells = CellMap.fit(
-            points, [*by, TEAM], settings.cell_capacity, partial(_top_split, settings), depth
-        )
-        placed = cells.assign(points).drop("example_id")
-        if cells.layers and settings.max_depth:
-            placed = _summarise_finished_cells(placed, keys, depth)
-        groves = map_cells(placed, keys, partial(_grow_cell, settings), _GROVE_COLUMNS)
+    def fit(cls, examples: DataFrame, settings: ForestSettings) -> Forest:
+        cells, placed = _place_examples(examples, settings, by=())
+        groves = map_cells(placed, [TEAM, CELL], partial(_store_groves, settings), _GROVE_COLUMNS)
         return cls(settings, cells, materialize(groves, **_GROVE_FILES))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``churn_probability``. The other columns must identify a row."""
-        scored = self.score_pruned(rows, [None])
-        return scored.withColumn("churn_probability", F.col("churn_probability")[0])
-
-    def score_pruned(self, rows: DataFrame, prunings: Sequence[Limits | None]) -> DataFrame:
-        """Like `score`, with an array of what the trees would say if cut back to each limit.
-
-        A tree cut back is a tree grown to those limits, so one fit serves a whole tuning grid.
-        """
-        keys = [*self.cells.by, CELL]
-        carried = rows.drop(FEATURES, *keys)
-        # Equal inputs must take the same side of a tie-break cut.
-        placed = self.cells.assign(_per_team(as_points(rows, FEATURES), self.settings)).drop(TIE)
-        votes = [f"_votes_{number}" for number in range(len(prunings))]
-        ballots = map_cells(
-            placed,
-            keys,
-            partial(_vote_cell, carried.columns, dict(zip(votes, prunings))),
-            ", ".join([carried.schema.toDDL(), *(f"{name} double" for name in votes)]),
-            partner=self._with_top_shares(prunings),
-        )
-        probabilities = F.array(*(F.sum(name) / self.settings.trees for name in votes))
-        identity = rows.drop(FEATURES).columns
-        return ballots.groupBy(*identity).agg(probabilities.alias("churn_probability"))
+        whole, size = self._whole, self.settings.trees
+        if whole is None:
+            votes = _vote_by_cell(rows, self.cells, self.settings, self.groves, _stored_groves)
+            return votes.withColumn("churn_probability", F.col("churn_probability")[0])
+
+        @F.arrow_udf("double")
+        def probability(features: pa.Array, tie: pa.Array) -> pa.Array:
+            (votes,) = Grove(whole.value, size).vote(np.column_stack([coordinates(features), tie]))
+            return pa.array(votes / size)
+
+        answer = probability(FEATURES, TIE).alias("churn_probability")
+        return as_points(rows, FEATURES).select(*rows.drop(FEATURES).columns, answer)
 
     def importances(self, input_names: Sequence[str]) -> dict[str, float]:
         """Each input's share of the impurity that the trees removed."""
@@ -151,45 +141,138 @@ class Forest:
         files.write_table(self.groves, f"{folder}/groves", **_GROVE_FILES)
         for number, layer in enumerate(self.cells.layers):
             files.write_table(layer, f"{folder}/top_splits_{number}")
-        shape = {"by": self.cells.by, "layers": len(self.cells.layers)}
-        files.write_json(spark, f"{folder}/forest.json", {**shape, **asdict(self.settings)})
+        shape = {"layers": len(self.cells.layers), **asdict(self.settings)}
+        files.write_json(spark, f"{folder}/forest.json", shape)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         saved = files.read_json(spark, f"{folder}/forest.json")
         paths = [f"{folder}/top_splits_{number}" for number in range(saved.pop("layers"))]
-        cells = CellMap(tuple(saved.pop("by")), tuple(files.read_stored(spark, p) for p in paths))
+        cells = CellMap((TEAM,), tuple(files.read_stored(spark, path) for path in paths))
         return cls(ForestSettings(**saved), cells, files.read_stored(spark, f"{folder}/groves"))
 
-    def _with_top_shares(self, prunings: Sequence[Limits | None]) -> DataFrame:
-        """Add ``share_at_<depth>`` for cells that a pruning would merge into a shallower node."""
-        groves = self.groves.drop("gains", "weight", "churn")
-        depths = {each.max_depth for each in prunings if each and self.cells.layers}
-        for depth in sorted(depths - {UNLIMITED_DEPTH}):
-            ancestor = F.substring(CELL, 1, depth).alias("ancestor")
-            shares = (
-                self.groves.where(F.length(CELL) > depth)
-                .groupBy(*self.cells.by, ancestor)
-                .agg((F.sum("churn") / F.sum("weight")).alias(f"share_at_{depth}"))
-            )
-            groves = lookup(groves.select("*", ancestor), shares, [*self.cells.by, "ancestor"])
-            groves = groves.drop("ancestor")
-        return groves
+    @cached_property
+    def _whole(self) -> Broadcast[np.ndarray] | None:
+        """The nodes of all trees, broadcast once; None if they exceed `BROADCAST_BYTES`."""
+        (size,) = self.groves.agg(F.sum("node_bytes")).first()
+        if size and size > BROADCAST_BYTES:
+            return None
+        cuts, groves = self.cells.all_cuts(), defaultdict(list)
+        stored = self.groves.drop("gains").toArrow()
+        places = zip(stored[TEAM].to_pylist(), stored[CELL].to_pylist())
+        for place, grove in zip(places, _stored_groves(stored)):
+            groves[place].append(grove)
+
+        def crown(team: int, cell: str) -> Fork | list[Grove]:
+            if cut := cuts.get((team, cell)):
+                return Fork(cut.axis, cut.value, crown(team, f"{cell}0"), crown(team, f"{cell}1"))
+            # Only a forest that was fitted on no rows has a cell without trees.
+            return groves[team, cell] or [Grove.of_leaves(self.settings.team_sizes[team], 0.0)]
+
+        crowns = [crown(team, "") for team, _ in enumerate(self.settings.team_sizes)]
+        context = self.groves.sparkSession.sparkContext
+        return context.broadcast(Grove.assemble(crowns, self.settings.trees).nodes)
+
+
+def fit_and_score(
+    examples: DataFrame,
+    rows: DataFrame,
+    settings: ForestSettings,
+    by: Sequence[str] = (),
+    prunings: Sequence[Limits] = (),
+) -> DataFrame:
+    """Score ``rows`` with one forest per group, dropping every tree as soon as it has voted.
+
+    ``churn_probability`` is an array: one answer, or one for each of the ``prunings``. A tree cut
+    back to some limits is a tree grown to those limits, so one fit serves a whole tuning grid.
+    """
+    cells, placed = _place_examples(examples, settings, by)
+    for depth in sorted({each.max_depth for each in prunings if each.max_depth < cells.depth}):
+        placed = _with_share_at(depth, placed, cells)
+    return _vote_by_cell(rows, cells, settings, placed, partial(_grow_groves, settings), prunings)
+
+
+def _place_examples(
+    examples: DataFrame, settings: ForestSettings, by: Sequence[str]
+) -> tuple[CellMap, DataFrame]:
+    """Fit the top splits, and give each team a copy of the examples with their ``cell``."""
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    examples = examples.select(*by, "example_id", FEATURES, "label", weight.alias("weight"))
+    points = _per_team(as_points(materialize(examples), "example_id").drop("example_id"), settings)
+    depth, choose_cut = settings.limits.max_depth, partial(_top_split, settings)
+    cells = CellMap.fit(points, [*by, TEAM], settings.cell_capacity, choose_cut, depth)
+    placed = cells.assign(points)
+    if cells.depth < depth:
+        return cells, placed
+    # A cell at the depth limit is a leaf of any size, and needs only its weight per class.
+    finished = F.length(CELL) >= depth
+    totals = placed.where(finished).groupBy(*cells.by, CELL, "label", "weight").count()
+    totals = totals.withColumn("weight", F.col("weight") * F.col("count")).drop("count")
+    return cells, placed.where(~finished).unionByName(totals, allowMissingColumns=True)
 
 
 def _per_team(points: DataFrame, settings: ForestSettings) -> DataFrame:
     return points.withColumn(TEAM, F.explode(F.lit(list(range(len(settings.team_sizes))))))
 
 
-def _summarise_finished_cells(placed: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """A cell at the depth limit is a leaf of any size, and needs only its weight per class."""
-    finished = F.length(CELL) >= depth
-    totals = placed.where(finished).groupBy(*keys, "label", "weight").count()
-    totals = totals.select(*keys, "label", (F.col("weight") * F.col("count")).alias("weight"))
-    return placed.where(~finished).unionByName(totals, allowMissingColumns=True)
-
-
-def _training_rows(settings: ForestSettings, cell: pa.Table):
+def _with_share_at(depth: int, placed: DataFrame, cells: CellMap) -> DataFrame:
+    """Add ``share_at_<depth>`` in the cells that pruning to ``depth`` merges into one node."""
+    keys = [*cells.by, "ancestor"]
+    placed = placed.withColumn("ancestor", F.substring(CELL, 1, depth))
+    share = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+    deeper = placed.where(F.length(CELL) > depth)
+    shares = deeper.groupBy(*keys).agg(share.alias(f"share_at_{depth}"))
+    return lookup(placed, materialize(shares), keys).drop("ancestor")
+
+
+def _vote_by_cell(
+    rows: DataFrame,
+    cells: CellMap,
+    settings: ForestSettings,
+    source: DataFrame,
+    groves_of: Callable[[pa.Table], Iterator[Grove]],
+    prunings: Sequence[Limits] = (),
+) -> DataFrame:
+    """Send rows to their cell in every team, whose trees come from the cell's ``source`` rows."""
+    keys, identity = [*cells.by, CELL], rows.drop(FEATURES)
+    carried = identity.drop(*keys)
+    # Equal inputs must take the same side of a tie-break cut.
+    placed = cells.assign(_per_team(as_points(rows, FEATURES), settings)).drop(TIE)
+    votes = [f"_votes_{number}" for number in range(len(prunings) or 1)]
+    ballots = map_cells(
+        placed,
+        keys,
+        partial(_vote_in_cell, groves_of, carried.columns, votes, prunings),
+        ", ".join([carried.schema.toDDL(), *(f"{name} double" for name in votes)]),
+        partner=source,
+    )
+    probabilities = F.array(*(F.sum(name) / settings.trees for name in votes))
+    return ballots.groupBy(*identity.columns).agg(probabilities.alias("churn_probability"))
+
+
+def _vote_in_cell(
+    groves_of: Callable[[pa.Table], Iterator[Grove]],
+    carried: Sequence[str],
+    names: Sequence[str],
+    prunings: Sequence[Limits],
+    rows: pa.Table,
+    source: pa.Table,
+) -> dict:
+    depth, points = len(rows[CELL][0].as_py()), coordinates(rows[FEATURES])
+    votes, voters = np.zeros((len(names), len(points))), 0
+    for grove in groves_of(source):
+        votes += grove.vote(points, [each.below(depth) for each in prunings])
+        voters += grove.trees
+    for number, pruning in enumerate(prunings):
+        if pruning.max_depth < depth:
+            share = source[f"share_at_{pruning.max_depth}"][0].as_py()
+            votes[number] = voters * trees.exact_vote(share)
+    return {**{name: rows[name] for name in carried}, **dict(zip(names, votes))}
+
+
+def _training_rows(
+    settings: ForestSettings, cell: pa.Table
+) -> tuple[trees.TrainingRows, np.random.Generator]:
     """A cell's rows, and random draws that depend only on the seed, the team and those rows."""
     labels, weights = cell["label"].to_numpy(), cell["weight"].to_numpy()
     fingerprint = int(cell[TIE].to_numpy().view(np.uint64).sum())
@@ -203,40 +286,28 @@ def _top_split(settings: ForestSettings, sample: pa.Table) -> Cut | None:
     return Cut(axis, cut, gain / sample.num_rows) if gain >= 0 else None
 
 
-def _grow_cell(settings: ForestSettings, cell: pa.Table) -> dict:
+def _grow_groves(settings: ForestSettings, cell: pa.Table) -> Iterator[Grove]:
     team_size = settings.team_sizes[cell[TEAM][0].as_py()]
     limits = settings.limits.below(len(cell[CELL][0].as_py()))
-    weights = cell["weight"].to_numpy()
-    weight, churn = weights.sum(), weights @ cell["label"].to_numpy()
-    if limits.max_depth > 0:
-        rows, random = _training_rows(settings, cell)
-        groves = min(team_size, math.ceil(team_size * cell.num_rows / _GROVE_SIZE))
-        sizes = [len(part) for part in np.array_split(range(team_size), groves)]
-        tried = settings.inputs_tried(rows.width)
-        grown = [rows.grow(size, limits, tried, random) for size in sizes]
-    else:
-        sizes = [team_size]
-        grown = [(trees.leaves(np.full(team_size, churn / weight), 0), np.zeros(0))]
+    if limits.max_depth == 0:
+        yield Grove.of_leaves(team_size, np.average(cell["label"], weights=cell["weight"]))
+        return
+    rows, random = _training_rows(settings, cell)
+    groves = min(team_size, math.ceil(team_size * cell.num_rows / _GROVE_SIZE))
+    for part in np.array_split(range(team_size), groves):
+        yield rows.grow(len(part), limits, settings.inputs_tried(rows.width), random)
+
+
+def _store_groves(settings: ForestSettings, cell: pa.Table) -> dict:
+    groves = list(_grow_groves(settings, cell))
     return {
-        "trees": np.array(sizes, np.int32),
-        "nodes": [nodes.tobytes() for nodes, _ in grown],
-        "gains": [gains for _, gains in grown],
-        "weight": np.multiply(sizes, weight),
-        "churn": np.multiply(sizes, churn),
+        "trees": np.array([each.trees for each in groves], np.int32),
+        "nodes": [each.nodes.tobytes() for each in groves],
+        "node_bytes": [each.nodes.nbytes for each in groves],
+        "gains": [each.gains for each in groves],
     }
 
 
-def _vote_cell(
-    carried: Sequence[str], prunings: dict[str, Limits | None], rows: pa.Table, groves: pa.Table
-) -> dict:
-    depth, points = len(rows[CELL][0].as_py()), coordinates(rows[FEATURES])
-    limits = [each and each.below(depth) for each in prunings.values()]
-    votes = np.zeros((len(limits), len(points)))
-    for grove in groves.to_pylist():
-        below = trees.vote(np.frombuffer(grove["nodes"], trees.NODE), grove["trees"], points, limits)
-        for number, pruning in enumerate(prunings.values()):
-            share = grove.get(f"share_at_{pruning.max_depth}") if pruning else None
-            if share is not None:
-                below[number] = grove["trees"] * trees.exact_vote(share)
-        votes += below
-    return {**{name: rows[name] for name in carried}, **dict(zip(prunings, votes))}
+def _stored_groves(stored: pa.Table) -> Iterator[Grove]:
+    for nodes, size in zip(stored["nodes"], stored["trees"].to_pylist()):
+        yield Grove(np.frombuffer(nodes.as_buffer(), trees.NODE), size)

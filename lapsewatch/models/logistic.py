@@ -1,23 +1,25 @@
-"""Penalised logistic regression, fitted by MLlib and scored as a plain column expression."""
+"""Penalised logistic regression, scored as a plain column expression."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.models import newton
 from lapsewatch.operators.cells import FEATURES
-from lapsewatch.session import concurrently
+from lapsewatch.operators.skew import lookup
+from lapsewatch.session import small_table
 from lapsewatch.sources import files
 
-# Every iteration is a Spark job, so tasks with fewer rows cost more to start than to run.
-_ROWS_PER_TASK = 100_000
+# A pass of Newton's method costs the square of the inputs. Wider models are left to MLlib.
+MAX_NEWTON_INPUTS = 128
 
 
 @dataclass(frozen=True)
@@ -49,37 +51,34 @@ class Logistic:
 
     @classmethod
     def fit_each(cls, examples: DataFrame, grid: Sequence[LogisticSettings]) -> list[Logistic]:
-        """Fit one model per setting, side by side."""
-        weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        count, whole_weight = examples.agg(F.count("*"), F.sum(weight)).first()
-        if not count:
-            return [cls(settings, [], 0.0) for settings in grid]
-        vectors = examples.select(
-            array_to_vector(F.col(FEATURES)).alias("features"), "label", weight.alias("weight")
-        ).coalesce(math.ceil(count / _ROWS_PER_TASK))
-
-        def fit(settings: LogisticSettings) -> Logistic:
-            model = LogisticRegression(
-                family="binomial",
-                weightCol="weight",
-                # MLlib adds its penalty to the mean loss, not to the sum.
-                regParam=1 / (settings.c * whole_weight),
-                elasticNetParam={"l1": 1.0, "l2": 0.0}[settings.penalty],
-                standardization=False,
-                maxIter=settings.max_iterations,
-            ).fit(vectors)
-            return cls(settings, model.coefficients.toArray().tolist(), model.intercept)
-
-        return concurrently(examples.sparkSession, [partial(fit, settings) for settings in grid])
+        """Fit one model per setting."""
+        return cls.fit_folds(examples.withColumn("fold", F.lit(0)), grid, folds=1)[0]
+
+    @classmethod
+    def fit_folds(
+        cls, examples: DataFrame, grid: Sequence[LogisticSettings], folds: int
+    ) -> list[list[Logistic]]:
+        """The models by ``fold`` and setting. ``examples`` are scanned often, so store them."""
+        if "weight" not in examples.columns:
+            examples = examples.withColumn("weight", F.lit(1.0))
+        (inputs,) = examples.agg(F.zeroifnull(F.max(F.size(FEATURES)))).first()
+        if inputs > MAX_NEWTON_INPUTS:
+            parts = [examples.where(F.col("fold") == fold) for fold in range(folds)]
+            return [[_fit_with_mllib(part, settings) for settings in grid] for part in parts]
+        c = np.array([settings.c for settings in grid])
+        is_l1 = np.array([settings.penalty == "l1" for settings in grid])
+        passes = max(settings.max_iterations for settings in grid)
+        return [
+            [cls(settings, terms[:-1], terms[-1]) for settings, terms in zip(grid, fold)]
+            for fold in newton.minimise(examples, folds, inputs, c, is_l1, passes).tolist()
+        ]
 
     def margin(self) -> Column:
         """The log-odds of churn for a row with ``features``."""
-        terms = [f"{FEATURES}[{at}] * {each!r}D" for at, each in enumerate(self.coefficients) if each]
-        return F.expr(" + ".join(terms) or "0D") + self.intercept
+        return _margin(F.lit(np.array(self.coefficients, float)), F.lit(self.intercept))
 
     def probability(self) -> Column:
-        # Opposite infinite terms, from absurdly large inputs, count as no evidence either way.
-        return 1 / (1 + F.exp(-F.nanvl(self.margin(), F.lit(0.0))))
+        return _probability(self.margin())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``churn_probability``."""
@@ -102,3 +101,40 @@ class Logistic:
     def load(cls, spark: SparkSession, folder: str) -> Logistic:
         saved = files.read_json(spark, f"{folder}/logistic.json")
         return cls(LogisticSettings(**saved.pop("settings")), **saved)
+
+
+def score_folds(rows: DataFrame, models: Sequence[Sequence[Logistic]]) -> DataFrame:
+    """Repeat each row for every ``setting`` of `Logistic.fit_folds`, with its fold's ``score``."""
+    lines = [
+        (fold, setting, model.coefficients, model.intercept)
+        for fold, fitted in enumerate(models)
+        for setting, model in enumerate(fitted)
+    ]
+    schema = "fold int, setting int, coefficients array<double>, intercept double"
+    score = _probability(_margin(F.col("coefficients"), F.col("intercept")))
+    paired = lookup(rows, small_table(rows.sparkSession, lines, schema), ["fold"])
+    return paired.select(*rows.columns, "setting", score.alias("score"))
+
+
+def _margin(coefficients: Column, intercept: Column) -> Column:
+    terms = F.zip_with(FEATURES, coefficients, lambda value, weight: value * weight)
+    return F.aggregate(terms, intercept, lambda so_far, term: so_far + F.coalesce(term, F.lit(0.0)))
+
+
+def _probability(margin: Column) -> Column:
+    # Opposite infinite terms, from absurdly large inputs, count as no evidence either way.
+    return 1 / (1 + F.exp(-F.nanvl(margin, F.lit(0.0))))
+
+
+def _fit_with_mllib(examples: DataFrame, settings: LogisticSettings) -> Logistic:
+    (whole_weight,) = examples.agg(F.sum("weight")).first()
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        # MLlib adds its penalty to the mean loss, not to the sum.
+        regParam=1 / (settings.c * whole_weight),
+        elasticNetParam={"l1": 1.0, "l2": 0.0}[settings.penalty],
+        standardization=False,
+        maxIter=settings.max_iterations,
+    ).fit(examples.withColumn(FEATURES, array_to_vector(F.col(FEATURES))))
+    return Logistic(settings, model.coefficients.toArray().tolist(), model.intercept)

@@ -1,39 +1,37 @@
-"""Fitting every logistic setting on every fold in the same few passes over the data.
+"""Fitting many logistic models in the same few passes over the data.
 
 MLlib fits one model at a time, with a pass per iteration. A single very large account makes
 frequency, spend and tickets nearly collinear, and each fit then takes hundreds of passes. Newton's
-method is indifferent to that, and with few inputs one pass can serve all the models of a search.
+method is indifferent to that. Every pass is one aggregation, which serves all settings and folds.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapsewatch.models.logistic import Logistic, LogisticSettings
 from lapsewatch.operators.cells import FEATURES, coordinates
 
 # A model is finished when a step promises less than this share of its starting objective.
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-9
 _REWEIGHTINGS = 200
 _TINY = 1e-10
 
 
-def fit_grid(
-    examples: DataFrame, grid: Sequence[LogisticSettings], folds: int, inputs: int
-) -> list[list[Logistic]]:
-    """The models by fold and setting, from rows of ``fold``, ``features``, ``label``, ``weight``.
+def minimise(
+    examples: DataFrame, folds: int, inputs: int, c: np.ndarray, is_l1: np.ndarray, max_passes: int
+) -> np.ndarray:
+    """The fitted terms, from rows of ``fold``, ``features``, ``label`` and ``weight``.
 
-    All arrays here are indexed by fold, setting and term, the last term being the intercept.
+    ``c`` and ``is_l1`` hold a value per setting. All other arrays here are indexed by fold,
+    setting and term, the last term being the intercept.
     """
-    c = np.array([settings.c for settings in grid])
-    is_l1 = np.array([settings.penalty == "l1" for settings in grid])
-    best = np.zeros((folds, len(grid), inputs + 1))
+    best = np.zeros((folds, len(c), inputs + 1))
     step, lowest, enough = np.zeros_like(best), np.full(best.shape[:2], np.inf), None
     promise = lowest.copy()
-    for _ in range(max(settings.max_iterations for settings in grid)):
+    for _ in range(max_passes):
         trial = best + step
         sums = _sum_derivatives(examples, trial) * c[:, None, None]
         curvature, slope, loss = sums[..., :-1, :-1], sums[..., :-1, -1], sums[..., -1, -1]
@@ -48,10 +46,7 @@ def fit_grid(
         promise = np.where(better, saving, promise / 2)
         if (promise <= enough).all():
             break
-    return [
-        [Logistic(settings, terms[:-1], terms[-1]) for settings, terms in zip(grid, fold)]
-        for fold in best.tolist()
-    ]
+    return best
 
 
 def _penalty(terms: np.ndarray, is_l1: np.ndarray) -> np.ndarray:
@@ -64,7 +59,8 @@ def _newton_step(
 ) -> np.ndarray:
     """The step that minimises the penalty plus the loss's quadratic approximation.
 
-    An L1 penalty is reached as a series of L2 penalties, each weighted by the last solution.
+    An L1 penalty is approached by a series of L2 penalties, each weighted by the last solution.
+    One sweep of coordinate descent then sets the vanishing coefficients to exactly 0.
     """
     pull = curvature @ terms[..., None] - slope[..., None]
     stiffness, identity = np.ones_like(terms), np.eye(terms.shape[-1])
@@ -72,6 +68,11 @@ def _newton_step(
         stiffness[..., -1] = _TINY
         target = np.linalg.solve(curvature + stiffness[..., None] * identity, pull)[..., 0]
         stiffness = np.where(is_l1[:, None], 1 / np.maximum(np.abs(target), _TINY), 1.0)
+    for at in range(terms.shape[-1] - 1):
+        own = curvature[..., at, at]
+        rest = pull[..., at, 0] - np.vecdot(curvature[..., at, :], target) + own * target[..., at]
+        shrunk = (rest - np.clip(rest, -1, 1)) / np.maximum(own, _TINY)
+        target[..., at] = np.where(is_l1, shrunk, target[..., at])
     return target - terms
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import risk
 from lapsewatch.models.classifiers import example_columns
-from lapsewatch.models.forest import Forest, ForestSettings
+from lapsewatch.models.forest import ForestSettings, fit_and_score
 from lapsewatch.operators.cells import FEATURES
 from lapsewatch.operators.neighbours import NEIGHBOURS
 from lapsewatch.operators.oversampling import oversample
@@ -68,9 +68,9 @@ def score_customers(
     weighted = using(BY_FOREST).select(*balanced.columns, (everyone / own_class / 2).alias("weight"))
     examples = balanced.withColumn("weight", F.lit(1.0)).unionByName(weighted)
     modelled = using(BY_FOREST, BY_OVERSAMPLED_FOREST).select(*by, "customer_id", FEATURES)
-    scores = Forest.fit(examples, settings, by).score(modelled)
+    scores = fit_and_score(examples, modelled, settings, by)
     pct = F.coalesce(
-        risk.percent(F.col("churn_probability")),
+        risk.percent(F.col("churn_probability")[0]),
         risk.recency_percent(F.col("recency"), F.col("greatest_recency")),
     )
     return points.join(scores, [*by, "customer_id"], "left").select(

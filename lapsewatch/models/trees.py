@@ -1,9 +1,10 @@
 """The arithmetic of one forest task: growing and walking the trees below one cell.
 
-A grove is a few trees in one array of `NODE`, roots first. Its trees grow together, level by
-level, so that every step is a single array operation.
+Several trees grow together, level by level, so that every step is a single array operation.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
@@ -16,10 +17,18 @@ NODE = np.dtype(
     [("cut", "<f8"), ("share", "<f4"), ("left", "<i4"), ("rows", "<i4"), ("axis", "<i2")]
 )
 
-# A sort key holds, from the top: the node and axis tried, the value's rank, and a tag of the
-# row's bootstrap copies and label.
-_RANK_SHIFT, _TRIAL_SHIFT = 8, 32
-_TAGS = np.arange(1 << _RANK_SHIFT)
+# A member is a row in one tree's bootstrap, as one integer. From the top it holds the row's number,
+# its copies and its label. A sort key puts the node and the rank of a value above that.
+_ROW_SHIFT, _RANK_SHIFT, _NODE_SHIFT = 5, 24, 43
+MAX_ROWS = 1 << (_RANK_SHIFT - _ROW_SHIFT)
+_TAGS = np.arange(1 << _ROW_SHIFT)
+
+# A tally counts active copies in its low half and churned ones in its high half.
+_HALF = 32
+_TALLIES = (_TAGS >> 1) << (_HALF * (_TAGS & 1))
+
+# Trees are walked in batches of about this many paths, which stay in the processor's cache.
+_PATHS_PER_BATCH = 16_384
 
 
 class Limits(NamedTuple):
@@ -28,142 +37,257 @@ class Limits(NamedTuple):
     max_depth: int
     min_split: int
 
-    def below(self, depth: int) -> "Limits":
+    def below(self, depth: int) -> Limits:
         """What the limits leave for a subtree whose root is at ``depth``."""
         return Limits(self.max_depth - depth, self.min_split)
 
 
+class Fork(NamedTuple):
+    """A split that several trees share, with what lies below it on either side."""
+
+    axis: int
+    cut: float
+    lower: Fork | list[Grove]
+    upper: Fork | list[Grove]
+
+
+class Grove:
+    """Some trees in one array of `NODE`, roots first, and the impurity removed on each axis."""
+
+    def __init__(self, nodes: np.ndarray, trees: int, gains: Sequence[float] = ()) -> None:
+        self.nodes, self.trees, self.gains = nodes, trees, np.asarray(gains, float)
+
+    @classmethod
+    def of_leaves(cls, trees: int, share: float) -> Grove:
+        """Trees without splits."""
+        return cls(_leaves(np.full(trees, share), 0), trees)
+
+    @classmethod
+    def assemble(cls, crowns: Sequence[Fork | list[Grove]], trees: int) -> Grove:
+        """Join shared splits and the groves below them into whole trees."""
+        parts, end = [], trees
+
+        def store(nodes: np.ndarray) -> int:
+            nonlocal end
+            parts.append(nodes)
+            end += len(nodes)
+            return end - len(nodes)
+
+        def roots(crown: Fork | list[Grove] | Grove) -> np.ndarray:
+            if isinstance(crown, list):
+                return np.concatenate([roots(each) for each in crown])
+            if isinstance(crown, Grove):
+                moved = crown.nodes.copy()
+                moved["left"] += store(moved)
+                return moved[: crown.trees]
+            pairs = np.column_stack([roots(crown.lower), roots(crown.upper)])
+            forks = np.zeros(len(pairs), NODE)
+            forks["axis"], forks["cut"] = crown.axis, crown.cut
+            forks["left"] = store(pairs.ravel()) + 2 * np.arange(len(pairs))
+            return forks
+
+        return cls(np.concatenate([roots(list(crowns)), *parts]), trees)
+
+    def vote(self, points: np.ndarray, prunings: Sequence[Limits] = ()) -> np.ndarray:
+        """The churn shares that each point reaches, summed: one row of them, or one per pruning."""
+        axis, left = (self.nodes[name].astype(np.intp) for name in ("axis", "left"))
+        cut, shares, values = self.nodes["cut"].copy(), self._shares(prunings), points.ravel()
+        votes = np.zeros((len(shares), len(points)))
+        trees_per_batch = max(1, _PATHS_PER_BATCH // len(points))
+        for roots in np.split(np.arange(self.trees), range(0, self.trees, trees_per_batch)[1:]):
+            at = roots.repeat(len(points))
+            start = np.tile(np.arange(len(points)) * points.shape[1], len(roots))
+            reached, paths = at.copy(), np.arange(len(at))
+            while paths.size:
+                # Leaves lead to themselves, so arrivals need only be set aside every few steps.
+                for _ in range(5):
+                    value = _gather(values, start + _gather(axis, at))
+                    at = _gather(left, at) + (value > _gather(cut, at))
+                reached[paths] = at
+                moving = np.flatnonzero(_gather(left, at) != at)
+                paths, at, start = (_gather(each, moving) for each in (paths, at, start))
+            for sums, share in zip(votes, shares):
+                sums += _gather(share, reached).reshape(len(roots), -1).sum(axis=0)
+        return votes
+
+    def _shares(self, prunings: Sequence[Limits]) -> np.ndarray:
+        """Each node's answer, had its tree stopped growing at each of the given limits."""
+        shares = np.tile(self.nodes["share"].astype(float), (len(prunings) or 1, 1))
+        if not prunings:
+            return shares
+        max_depth, min_split = np.array(prunings).T[:, :, None]
+        level, left = np.arange(self.trees), self.nodes["left"]
+        for depth in count():
+            parents = level[left[level] != level].repeat(2)
+            if not parents.size:
+                return shares
+            level = np.arange(len(parents)) + level[-1] + 1
+            stops = (self.nodes["rows"][parents] < min_split) | (depth >= max_depth)
+            np.copyto(shares[:, level[0] : level[-1] + 1], shares.take(parents, 1), where=stops)
+
+
 class Splits(NamedTuple):
-    """The best split of each of some nodes. A negative ``gain`` means that there is none."""
+    """The best split of each of some nodes. A negative ``gain`` means that there is none.
+
+    ``sizes`` and ``tallies`` describe the lower sides, which come first among a node's ``members``.
+    """
 
     gain: np.ndarray
     axis: np.ndarray
     cut: np.ndarray
+    sizes: np.ndarray
+    tallies: np.ndarray
+    members: np.ndarray
 
 
 class TrainingRows:
     """A cell's rows, with each value replaced by its rank so that nodes can be sorted together."""
 
     def __init__(self, points: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
-        self.points, self.labels = points, labels.astype(np.int64)
         self.size, self.width = points.shape
-        self.ordered = np.sort(points.T, axis=1)
-        ranks = [np.searchsorted(*pair) for pair in zip(self.ordered, points.T)]
-        self.ranks = np.column_stack(ranks).ravel() << _RANK_SHIFT
-        class_weights = np.array([weights[labels == each].max(initial=0) for each in (0, 1)])
-        self.weight_of = (_TAGS >> 1) * class_weights[_TAGS & 1]
-        self.churn_of = self.weight_of * (_TAGS & 1)
-
-    def grow(
-        self, trees: int, limits: Limits, tried: int, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A grove of bootstrapped trees, and the impurity that each axis removed in it."""
-        size, width = self.size, self.width
-        draws = random.integers(size, size=(trees, size)) + np.arange(trees)[:, None] * size
-        copies = np.bincount(draws.ravel())
-        node, row = np.divmod(np.flatnonzero(copies), size)
-        tag = copies[copies > 0] * 2 + self.labels[row]
-        levels, gains, first, nodes = [], np.zeros(width), 0, trees
-        while nodes:
-            weight = np.bincount(node, self.weight_of[tag], nodes)
-            churn = np.bincount(node, self.churn_of[tag], nodes)
-            level = leaves(churn / weight, np.bincount(node, minlength=nodes), first)
-            is_open = (0 < churn) & (churn < weight) & (level["rows"] >= limits.min_split)
-            is_open &= len(levels) < limits.max_depth
-            best = self._find_splits(node, row, tag, is_open, tried, random)
-            splits = best.gain >= 0
-            child = 2 * (np.cumsum(splits) - 1)
-            first, nodes = first + nodes, 2 * int(splits.sum())
-            level["axis"], level["cut"] = best.axis, best.cut
-            level["left"][splits] = first + child[splits]
+        self.rows = (np.arange(self.size) << _ROW_SHIFT) + labels
+        self.class_weights = [weights[labels == each].max(initial=0) for each in (0, 1)]
+        self.values = np.zeros((self.width, self.size))
+        self.ranks = np.empty((self.width, self.size), np.min_scalar_type(self.size))
+        for axis, column in enumerate(points.T):
+            distinct, ranks = np.unique(column, return_inverse=True)
+            self.values[axis, : len(distinct)], self.ranks[axis] = distinct, ranks
+
+    def grow(self, trees: int, limits: Limits, tried: int, random: np.random.Generator) -> Grove:
+        """Bootstrapped trees in which every split chooses among ``tried`` random axes."""
+        members, sizes, tallies = self._bootstrap(trees, random)
+        levels, gains, first = [], np.zeros(self.width), 0
+        for depth in count():
+            active, churned = self._weigh(tallies)
+            level = _leaves(churned / (active + churned), sizes, first)
             levels.append(level)
-            gains += np.bincount(best.axis[splits], best.gain[splits], width)
-            going_on = np.flatnonzero(splits[node])
-            node, row, tag = node[going_on], row[going_on], tag[going_on]
-            node = child[node] + (self.points.take(row * width + best.axis[node]) > best.cut[node])
-        return np.concatenate(levels), gains
+            first += len(sizes)
+            is_open = (active > 0) & (churned > 0) & (sizes >= limits.min_split)
+            if depth >= limits.max_depth or not is_open.any():
+                return Grove(np.concatenate(levels), trees, gains)
+            nodes = np.flatnonzero(is_open)
+            members, sizes, tallies = members[is_open.repeat(sizes)], sizes[nodes], tallies[nodes]
+            best = self._find_splits(members, sizes, self._draw_axes(len(nodes), random), tried)
+            found = best.gain >= 0
+            level["axis"][nodes], level["cut"][nodes] = best.axis, best.cut
+            level["left"][nodes[found]] = first + 2 * np.arange(found.sum())
+            gains += np.bincount(best.axis[found], best.gain[found], self.width)
+            members = best.members if found.all() else best.members[found.repeat(sizes)]
+            sizes, tallies = (
+                np.column_stack([lower, whole - lower])[found].ravel()
+                for lower, whole in ((best.sizes, sizes), (best.tallies, tallies))
+            )
 
     def split_once(
         self, tried: int, random: np.random.Generator, smallest_side: float
     ) -> tuple[float, int, float]:
         """The gain, axis and cut of the best split of all rows that leaves both sides enough."""
-        root, once = np.zeros(self.size, np.int64), 2 + self.labels
-        best = self._find_splits(
-            root, np.arange(self.size), once, np.array([True]), tried, random, smallest_side
-        )
+        axes, once_each = self._draw_axes(1, random), self.rows + 2
+        best = self._find_splits(once_each, np.array([self.size]), axes, tried, smallest_side)
         return best.gain.item(), best.axis.item(), best.cut.item()
 
+    def _bootstrap(self, trees: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """The members of each tree's root, one root after another, with their sizes and tallies."""
+        draws = random.integers(self.size, size=(trees, self.size))
+        copies = np.array([np.bincount(each, minlength=self.size) for each in draws])
+        members = self.rows + 2 * np.minimum(copies, _TAGS[-1] >> 1)
+        drawn = copies > 0
+        return members[drawn], drawn.sum(axis=1), _TALLIES[members & _TAGS[-1]].sum(axis=1)
+
+    def _draw_axes(self, nodes: int, random: np.random.Generator) -> np.ndarray:
+        """All the axes in a random order, as one column per node."""
+        shuffled = random.integers(1 << 15, size=(nodes, self.width), dtype=np.int32) << 16
+        shuffled += np.arange(self.width, dtype=np.int32)
+        shuffled.sort()
+        return (shuffled.T & 0xFFFF).astype(np.intp)
+
+    def _weigh(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        active, churned = self.class_weights
+        return (tallies & ((1 << _HALF) - 1)) * active, (tallies >> _HALF) * churned
+
     def _find_splits(
         self,
-        node: np.ndarray,
-        row: np.ndarray,
-        tag: np.ndarray,
-        is_open: np.ndarray,
+        members: np.ndarray,
+        sizes: np.ndarray,
+        axes: np.ndarray,
         tried: int,
-        random: np.random.Generator,
         smallest_side: float = 0.0,
     ) -> Splits:
-        """Each open node's best split on ``tried`` random axes, drawing more if all are constant."""
-        nodes, width = len(is_open), self.width
-        best = Splits(np.full(nodes, -1.0), np.zeros(nodes, np.intp), np.full(nodes, np.inf))
-        waiting = np.flatnonzero(is_open)
-        axes = random.permuted(np.tile(np.arange(width), (len(waiting), 1)), axis=1)
-        while axes.size:
-            slot = np.full(nodes, -1)
-            slot[waiting] = np.arange(len(waiting))
-            inside = np.flatnonzero(slot[node] >= 0)
-            node, row, tag = node[inside], row[inside], tag[inside]
-            found = self._try_axes(slot[node], row, tag, axes[:, :tried].T, smallest_side)
-            done = found.gain >= 0
-            for kept, new in zip(best, found):
-                kept[waiting[done]] = new[done]
-            waiting, axes = waiting[~done], axes[~done, tried:]
+        """Each node's best split on its first ``tried`` axes, taking more if those have none."""
+        best = self._try_axes(members, sizes, axes[:tried], smallest_side)
+        stuck = best.gain < 0
+        if stuck.any() and len(axes) > tried:
+            inside = stuck.repeat(sizes)
+            others = axes[tried:, stuck]
+            again = self._find_splits(members[inside], sizes[stuck], others, tried, smallest_side)
+            for kept, new in zip(best[:-1], again):
+                kept[stuck] = new
+            best.members[inside] = again.members
         return best
 
     def _try_axes(
-        self,
-        node: np.ndarray,
-        row: np.ndarray,
-        tag: np.ndarray,
-        axes: np.ndarray,
-        smallest_side: float,
+        self, members: np.ndarray, sizes: np.ndarray, axes: np.ndarray, smallest_side: float
     ) -> Splits:
-        """The Gini-best split of each node on the axes in its column of ``axes``."""
+        """The Gini-best split of each node. A trial is one node on one axis of its column."""
         tried, nodes = axes.shape
-        keys = self.ranks.take(axes.take(node, axis=1) + row * self.width)
-        keys += (node << _TRIAL_SHIFT) + tag
-        keys.sort(axis=1)
+        keys = (axes * self.size).repeat(sizes, axis=1)
+        keys += members >> _ROW_SHIFT
+        np.left_shift(_gather(self.ranks, keys), _RANK_SHIFT, out=keys, dtype=np.int64)
+        keys += members + (np.arange(nodes) << _NODE_SHIFT).repeat(sizes)
+        keys.sort()
         keys = keys.ravel()
-        sizes = np.tile(np.bincount(node, minlength=nodes), tried)
-        ends = np.cumsum(sizes) - 1
-        starts = ends - sizes + 1
-
-        tags = keys & _TAGS[-1]
-        below, weight = _running(self.weight_of.take(tags), starts)
-        churn_below, churn = _running(self.churn_of.take(tags), starts)
-        above = np.repeat(weight, sizes) - below
-        excess = churn_below - below * np.repeat(churn / weight, sizes)
-        above[ends] = 1.0
-        possible = (keys[1:] ^ keys[:-1]) > _TAGS[-1]
+        ends = np.tile(sizes, tried).cumsum() - 1
+        starts = np.append(0, ends[:-1] + 1)
+        running = _gather(_TALLIES, keys & _TAGS[-1])
+
+        # The best cut follows a run of equal values, and is never amid single rows of one class.
+        is_stop = np.append((keys[1:] ^ keys[:-1]) >= 1 << _RANK_SHIFT, True)
         if smallest_side:
-            part = (np.arange(len(keys)) - np.repeat(starts - 1, sizes)) / np.repeat(sizes, sizes)
-            possible &= (np.minimum(part, 1 - part) >= smallest_side)[:-1]
+            part = np.tile(np.arange(1, self.size + 1) / self.size, tried)
+            is_stop &= np.minimum(part, 1 - part) >= smallest_side
+        else:
+            churns = running >= 1 << _HALF
+            is_stop[1:-1] &= (churns[1:-1] != churns[2:]) | ~(is_stop[:-2] & is_stop[2:])
+        is_stop[ends] = True
+        stops = np.flatnonzero(is_stop)
+        firsts = np.searchsorted(stops, starts)
+        counts = np.diff(firsts, append=len(stops))
+
+        running.cumsum(out=running)
+        before = np.append(0, running.take(ends))
+        tallies = running.take(stops) - before[:-1].repeat(counts)
+        active, churned = self._weigh(np.diff(before))
+        weight, share = active + churned, churned / (active + churned)
+        active, churned = self._weigh(tallies)
+        below = active + churned
+        excess, above = churned - below * share.repeat(counts), weight.repeat(counts) - below
+        # A trial's last stop leaves nothing above, and so gets a negative gain.
+        lasts = firsts + counts - 1
+        excess[lasts], above[lasts] = 1.0, -1.0
         gain = excess * excess / (below * above)
-        gain[:-1] = np.where(possible, gain[:-1], -1.0)
-        gain[ends] = -1.0
 
-        top = np.maximum.reduceat(gain, starts)
-        trial = np.argmax(top.reshape(tried, nodes), axis=0) * nodes + np.arange(nodes)
-        peaks = np.flatnonzero(gain == np.repeat(top, sizes))
-        at = peaks[np.searchsorted(peaks, starts[trial])]
-        axis = axes.ravel()[trial]
-        ranks = keys.take([at, at + 1], mode="clip") % (1 << _TRIAL_SHIFT) >> _RANK_SHIFT
-        low, high = self.ordered[axis, ranks]
-        cut = np.minimum(low / 2 + high / 2, np.nextafter(high, low))
-        return Splits(top[trial] * weight[trial], axis, cut)
+        top = np.maximum.reduceat(gain, firsts)
+        winner = top.reshape(tried, nodes).argmax(axis=0)
+        trial = winner * nodes + np.arange(nodes)
+        peaks = np.flatnonzero(gain == top.repeat(counts))
+        peak = peaks[np.searchsorted(peaks, firsts[trial])]
+        at, axis, gain = stops[peak], axes.ravel()[trial], top[trial] * weight[trial]
+        ranks = (keys.take([at, at + 1], mode="clip") >> _RANK_SHIFT) & (MAX_ROWS - 1)
+        low, high = self.values[axis, ranks]
+        middle = low / 2 + high / 2
+        cut = np.where(gain < 0, np.inf, np.where(middle < high, middle, low))
+        if tried > 1:
+            keys = _gather(keys, (winner * len(members)).repeat(sizes) + np.arange(len(members)))
+        in_order = keys & ((1 << _RANK_SHIFT) - 1)
+        return Splits(gain, axis, cut, at + 1 - starts[trial], tallies[peak], in_order)
+
 
+def exact_vote(share: np.ndarray | float) -> np.ndarray:
+    """A share as a multiple of 2**-24. Such votes add up exactly, and so in any order."""
+    return np.rint(share * 2.0**24) / 2.0**24
 
-def leaves(shares: np.ndarray, rows: np.ndarray, first: int = 0) -> np.ndarray:
+
+def _leaves(shares: np.ndarray, rows: np.ndarray | int, first: int = 0) -> np.ndarray:
     """Leaves with these churn shares and sizes, numbered from ``first``."""
     nodes = np.zeros(len(shares), NODE)
     nodes["cut"], nodes["left"], nodes["rows"] = np.inf, first + np.arange(len(shares)), rows
@@ -171,46 +295,6 @@ def leaves(shares: np.ndarray, rows: np.ndarray, first: int = 0) -> np.ndarray:
     return nodes
 
 
-def exact_vote(share: np.ndarray | float) -> np.ndarray:
-    """A share as a multiple of 2**-24. Such votes add up exactly, and so in any order."""
-    return np.rint(share * 2.0**24) / 2.0**24
-
-
-def vote(
-    grove: np.ndarray, trees: int, points: np.ndarray, prunings: Sequence[Limits | None]
-) -> np.ndarray:
-    """For each pruning and point, the churn shares of the leaves reached, summed over the trees."""
-    axis, left = grove["axis"].astype(np.intp), grove["left"].astype(np.intp)
-    cut, values = np.ascontiguousarray(grove["cut"]), points.ravel()
-    reached = np.empty(trees * len(points), np.intp)
-    walker, at = np.arange(len(reached)), np.repeat(np.arange(trees), len(points))
-    start = np.tile(np.arange(len(points)) * points.shape[1], trees)
-    while walker.size:
-        # Leaves lead to themselves, so arrivals need only be set aside every few steps.
-        for _ in range(5):
-            at = left.take(at) + (values.take(start + axis.take(at)) > cut.take(at))
-        reached[walker] = at
-        moving = np.flatnonzero(left.take(at) != at)
-        walker, at, start = walker.take(moving), at.take(moving), start.take(moving)
-    reached = reached.reshape(trees, len(points))
-    return np.array([_shares(grove, trees, each).take(reached).sum(axis=0) for each in prunings])
-
-
-def _shares(grove: np.ndarray, trees: int, pruning: Limits | None) -> np.ndarray:
-    """Each node's answer, had its tree stopped growing at the given limits."""
-    share, at = grove["share"].astype(np.float64), np.arange(trees)
-    for depth in count():
-        if pruning is None or not at.size:
-            return share
-        at = at[grove["left"][at] != at]
-        left = grove["left"][at]
-        stops = (grove["rows"][at] < pruning.min_split) | (depth >= pruning.max_depth)
-        share[left[stops]] = share[left[stops] + 1] = share[at[stops]]
-        at = np.concatenate([left, left + 1])
-
-
-def _running(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums that begin again at each start, and the total of each stretch."""
-    totals = np.add.reduceat(values, starts)
-    values[starts[1:]] -= totals[:-1]
-    return np.cumsum(values, out=values), totals
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this mode is twice as fast as the one that raises.
+    return values.take(places, mode="wrap")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapsewatch.functions.columns import computed_once
 from lapsewatch.functions.draws import uniform
 from lapsewatch.operators.skew import Lanes, lookup
 from lapsewatch.session import task_count
@@ -85,26 +86,46 @@ class CellMap:
             )
             cells = cls(cells.by, (*cells.layers, materialize(cuts)))
 
+    @property
+    def depth(self) -> int:
+        """No cell lies deeper than this."""
+        return len(self.layers) * _LAYER_DEPTH
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Set ``cell`` to the cell in which each point lies."""
-        return self._descend(points, F.array(_leaf_holding_point()))
+        node = F.col("node")
+        for layer in self.layers:
+            axis, height = _position(node)
+            onward = F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node)
+            walking = self._with_cuts(points, layer).withColumn("node", F.lit(1))
+            for _ in range(_LAYER_DEPTH):
+                walking = walking.withColumn("node", onward)
+            arrived = walking.select(*points.columns, computed_once(path=_path_of(node)))
+            points = arrived.withColumn(CELL, F.col("path")).drop("path")
+        return points
 
     def within(self, points: DataFrame, radius: Column) -> DataFrame:
         """Repeat each point for its own cell and for every cell nearer to it than ``radius``."""
         no_gaps = F.array_repeat(F.lit(0.0), F.size(FEATURES) + 1)
-        start = points.withColumns({"slack": radius * radius, "gaps": no_gaps})
-        return self._descend(start, _leaves_near_point()).drop("slack", "gaps")
-
-    def _descend(self, points: DataFrame, leaves: Column) -> DataFrame:
-        """In each layer, go to ``leaves``: structs of a ``node`` and new values for any columns."""
-        # Node n of a layer has the children 2n and 2n + 1, so its binary digits spell its path.
-        path = F.concat(CELL, F.substring(F.bin("leaf.node"), 2, _LAYER_DEPTH))
+        visits = points.withColumns({"slack": radius * radius, "gaps": no_gaps})
         for layer in self.layers:
-            joined = lookup(points, layer.drop("gains"), [*self.by, CELL])
-            arrived = joined.select(*points.columns, F.explode(leaves).alias("leaf"))
-            updates = {name: F.col("leaf")[name] for name in arrived.select("leaf.*").columns}
-            points = arrived.withColumns({**updates, CELL: path}).select(*points.columns)
-        return points
+            leaves = F.inline(_leaves_near_point())
+            arrived = self._with_cuts(visits, layer).select(*points.columns, leaves)
+            visits = arrived.withColumn(CELL, _path_of(F.col("node"))).drop("node")
+        return visits.drop("slack", "gaps")
+
+    def all_cuts(self) -> dict[tuple, Cut]:
+        """Every cut by the group and path of the cell it divides. Only for maps known to be small."""
+        return {
+            (*(row[key] for key in self.by), row[CELL] + f"{node:b}"[1:]): Cut(axis, value)
+            for layer in self.layers
+            for row in layer.drop("gains").collect()
+            for node, (axis, value) in enumerate(zip(row["axes"], row["cuts"]))
+            if axis != _NO_CUT
+        }
+
+    def _with_cuts(self, points: DataFrame, layer: DataFrame) -> DataFrame:
+        return lookup(points, layer.drop("gains"), [*self.by, CELL])
 
 
 def as_points(rows: DataFrame, tie_key: str) -> DataFrame:
@@ -149,14 +170,19 @@ def map_cells(
         return result
 
     if partner is None:
-        return grouped(rows).applyInArrow(lambda cell: with_keys(cell.sort_by(TIE)), columns)
+        return grouped(rows).applyInArrow(lambda cell: with_keys(_in_order(cell)), columns)
     lanes = Lanes.measure(rows, keys)
     # Renaming keeps the two sides apart when both derive from one table.
     copies = lanes.copy(partner)
     pairs = grouped(lanes.deal(rows), lanes.columns).cogroup(
         grouped(copies.toDF(*copies.columns), lanes.columns)
     )
-    return pairs.applyInArrow(lambda cell, other: with_keys(cell, other), columns)
+    return pairs.applyInArrow(lambda cell, other: with_keys(cell, _in_order(other)), columns)
+
+
+def _in_order(cell: pa.Table) -> pa.Table:
+    """Points in an order that doesn't depend on how they arrived."""
+    return cell.sort_by(TIE) if TIE in cell.column_names else cell
 
 
 def _cut_sample(
@@ -187,16 +213,9 @@ def _position(node: Column) -> tuple[Column, Column]:
     return axis, F.coalesce(F.get(FEATURES, axis), F.col(TIE)) - F.col("cuts")[node]
 
 
-def _walk_down(start: Column, step: Callable[[Column], Column]) -> Column:
-    return F.aggregate(F.lit([0] * _LAYER_DEPTH), start, lambda state, _: step(state))
-
-
-def _leaf_holding_point() -> Column:
-    def step(node: Column) -> Column:
-        axis, height = _position(node)
-        return F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node)
-
-    return F.struct(_walk_down(F.lit(1), step).alias("node"))
+def _path_of(node: Column) -> Column:
+    """Node n of a layer has the children 2n and 2n + 1, so its binary digits spell its path."""
+    return F.concat(CELL, F.substring(F.bin(node), 2, _LAYER_DEPTH))
 
 
 def _leaves_near_point() -> Column:
@@ -220,4 +239,5 @@ def _leaves_near_point() -> Column:
         return F.when(axis >= 0, sides).otherwise(F.array(at))
 
     root = F.array(place(F.lit(1), F.col("slack"), F.col("gaps")))
-    return _walk_down(root, lambda places: F.flatten(F.transform(places, onward)))
+    levels = F.lit([0] * _LAYER_DEPTH)
+    return F.aggregate(levels, root, lambda places, _: F.flatten(F.transform(places, onward)))

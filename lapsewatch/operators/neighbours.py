@@ -95,7 +95,7 @@ def _cut_widest_axis(sample: pa.Table) -> Cut | None:
 
 def _search(key: str, count: int, seekers: pa.Table, members: pa.Table | None = None) -> dict:
     """The nearest ``members`` of one cell for each seeker; by default they are the same rows."""
-    members = seekers if members is None else members.sort_by(TIE)
+    members = seekers if members is None else members
     origins, targets = coordinates(seekers[FEATURES]), coordinates(members[FEATURES])
     shortlist = _shortlist(origins, targets, min(count + 1, len(targets)))
     distances = np.column_stack(

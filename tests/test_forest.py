@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from lapsewatch.models import trees
-from lapsewatch.models.forest import Forest, ForestSettings
+from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
 from lapsewatch.models.trees import Limits
 from tests.support import area_under_roc, table, values
 
@@ -29,6 +29,10 @@ def area(scored):
     return area_under_roc(*zip(*values(scored, "label", "churn_probability")))
 
 
+def only_answer(scored):
+    return scored.withColumn("churn_probability", F.col("churn_probability")[0])
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return planted(spark, 3000, seed=1)
@@ -80,7 +84,7 @@ def test_trees_respect_their_limits():
     rows = trees.TrainingRows(random.normal(size=(500, 3)), random.integers(2, size=500), np.ones(500))
 
     def grown(limits):
-        grove, _ = rows.grow(3, limits, 1, random)
+        grove = rows.grow(3, limits, 1, random).nodes
         return grove, grove["left"] == np.arange(len(grove))
 
     grove, is_leaf = grown(Limits(1000, 2))
@@ -111,18 +115,32 @@ def test_row_order_and_saving_change_no_score(spark, forest, training, holdout,
     assert values(Forest.load(spark, str(tmp_path)).score(holdout)) == values(forest.score(holdout))
 
 
-def test_scoring_in_lanes_changes_no_score(request, forest, holdout):
+def test_a_forest_too_large_to_broadcast_gives_the_same_scores(request, monkeypatch, forest, holdout):
     some = holdout.where("example_id < 60")
     expected = values(forest.score(some))
+    monkeypatch.setattr("lapsewatch.models.forest.BROADCAST_BYTES", 0)
+    assert values(replace(forest).score(some)) == expected
     request.getfixturevalue("as_if_large")
-    assert values(forest.score(some)) == expected
+    assert values(replace(forest).score(some)) == expected
+
+
+def test_a_forest_that_is_not_kept_gives_the_same_scores(forest, training, holdout):
+    passing = only_answer(fit_and_score(training, holdout, forest.settings))
+    assert values(passing) == values(forest.score(holdout))
+
+
+def test_a_forest_fitted_on_nothing_still_scores_every_row(training, holdout):
+    scored = Forest.fit(training.limit(0), SMALL).score(holdout)
+    assert values(scored, "churn_probability") == [(0.0,)] * holdout.count()
 
 
 @pytest.mark.parametrize(("depth", "min_split"), [(2, 2), (6, 2), (None, 100)])
 def test_cutting_back_is_like_growing_less(forest, training, holdout, depth, min_split):
     limited = replace(forest.settings, max_depth=depth, min_split=min_split)
     grown = np.array([row[-1] for row in values(Forest.fit(training, limited).score(holdout))])
-    both = np.array([row[-1] for row in values(forest.score_pruned(holdout, [limited.limits, None]))])
+    prunings = [limited.limits, forest.settings.limits]
+    scored = fit_and_score(training, holdout, forest.settings, prunings=prunings)
+    both = np.array([row[-1] for row in values(scored)])
     cut_back, whole = np.abs(both - grown[:, None]).mean(axis=0)
     assert cut_back < 0.05 and cut_back < whole / 2
 
@@ -142,7 +160,7 @@ def test_groups_learn_from_their_own_rows_only(training, holdout):
         flipped = rows.withColumn("label", 1 - F.col("label")).withColumn("shop", F.lit("b"))
         return rows.withColumn("shop", F.lit("a")).unionByName(flipped)
 
-    scored = Forest.fit(in_shops(training), SMALL, by=["shop"]).score(in_shops(holdout))
+    scored = only_answer(fit_and_score(in_shops(training), in_shops(holdout), SMALL, by=["shop"]))
     alone = Forest.fit(training, SMALL).score(holdout)
     assert values(scored.where("shop = 'a'").drop("shop")) == values(alone)
     assert area(scored.where("shop = 'b'")) > 0.9

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.models import logistic
 from lapsewatch.models.logistic import Logistic, LogisticSettings
-from lapsewatch.models.logistic_grid import fit_grid
 from lapsewatch.queries import preparation, training
 from lapsewatch.queries.common import warehouse_labels
 from tests.support import table, values
@@ -34,6 +34,18 @@ def true_minimum(x, y, weights, settings):
     return objective(terms, x, y, weights, settings)
 
 
+def test_wide_models_reach_the_same_minimum_through_mllib(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(400, 3))
+    y = (x[:, 0] + random.normal(size=400) > 0).astype(int)
+    rows = table(spark, EXAMPLES, [(0, *row, 2.0) for row in zip(x.tolist(), y.tolist())])
+    by_newton = Logistic.fit_each(rows, GRID[:2])
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", 2)
+    for ours, theirs in zip(by_newton, Logistic.fit_each(rows, GRID[:2])):
+        assert ours.coefficients == pytest.approx(theirs.coefficients, abs=1e-3)
+    assert by_newton[0].coefficients[1:] == [0, 0]
+
+
 def test_a_grid_reaches_every_minimum_on_nearly_collinear_inputs(spark):
     random = np.random.default_rng(1)
     x = random.normal(size=(600, 4))
@@ -42,7 +54,7 @@ def test_a_grid_reaches_every_minimum_on_nearly_collinear_inputs(spark):
     y = (x[:, 0] - x[:, 2] + random.normal(size=600) > 1).astype(int)
     folds, weights = np.arange(600) % 2, np.where(y == 1, 2.0, 0.7)
     rows = list(zip(folds.tolist(), x.tolist(), y.tolist(), weights.tolist()))
-    for fold, models in enumerate(fit_grid(table(spark, EXAMPLES, rows), GRID, folds=2, inputs=4)):
+    for fold, models in enumerate(Logistic.fit_folds(table(spark, EXAMPLES, rows), GRID, folds=2)):
         data = x[folds == fold], y[folds == fold], weights[folds == fold]
         for model in models:
             reached = objective(np.array([*model.coefficients, model.intercept]), *data, model.settings)
@@ -51,7 +63,7 @@ def test_a_grid_reaches_every_minimum_on_nearly_collinear_inputs(spark):
 
 def test_a_fold_with_one_class_or_no_rows_still_gives_a_model(spark):
     rows = table(spark, EXAMPLES, [(0, [1.0], 1, 1.0), (0, [2.0], 1, 1.0)])
-    one_class, empty = fit_grid(rows, GRID[-1:], folds=2, inputs=1)
+    one_class, empty = Logistic.fit_folds(rows, GRID[-1:], folds=2)
     for model in (one_class[0], Logistic.fit(rows, GRID[-1])):
         assert min(values(model.score(rows), "churn_probability")) > (0.999,)
     assert values(empty[0].score(rows), "churn_probability") == [(0.5,), (0.5,)]
