@@ -15,7 +15,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators import feeds
 from lapsewatch.operators.roles import UnusableSheet
 from lapsewatch.plans import database, evaluation, features, members, sheets, training, workbooks
 from lapsewatch.plans.maintenance import CustomerStore, PurchaseStore, RfmStore, SnapshotStore

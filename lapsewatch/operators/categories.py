@@ -74,15 +74,15 @@ def category_paces(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     in_order = Window.partitionBy(*by, "category", "buyer").orderBy("first_sale")
     since_last_visit = elapsed_days(F.col("last_visit"), F.col("first_sale"))
-    gaps = visits.withColumn("last_visit", F.lag("last_sale").over(in_order)).select(
-        *by,
-        "category",
-        "last_sale",
-        F.stack(
-            F.lit(2),
-            *(since_last_visit, F.col("last_visit").isNotNull().cast("bigint")),
-            *(F.lit(0), F.col("sales") - 1),
-        ).alias("gap_days", "times"),
+    gaps = (
+        visits.withColumn("last_visit", F.lag("last_sale").over(in_order))
+        .groupBy(*by, "category", since_last_visit.alias("days"))
+        .agg(
+            F.count("last_visit").alias("returns"),
+            F.sum(F.col("sales") - 1).alias("repeats"),
+            F.max("last_sale").alias("last_sale"),
+        )
+        .selectExpr("*", "stack(2, days, returns, 0, repeats) as (gap_days, times)")
     )
     times = F.when(F.col("category").isNotNull(), F.col("times")).otherwise(0)
     return gaps.groupBy(*by, "category").agg(

@@ -50,12 +50,12 @@ class AmountBounds:
         bounds = (interpolate(each, known + filled, after_filling) for each in AMOUNT_QUANTILES)
         return cls(*(Decimal(each.numerator) / each.denominator for each in (median, *bounds)))
 
-    def fill(self, amount: Column) -> Column:
-        return F.coalesce(amount.cast(CLEAN_AMOUNT), F.lit(self.median).cast(CLEAN_AMOUNT))
+    def fill(self, amount: Column, kind: str = CLEAN_AMOUNT) -> Column:
+        return F.coalesce(amount.cast(kind), F.lit(self.median).cast(kind))
 
-    def clean(self, amount: Column) -> Column:
-        """The amount filled and then clipped, as an exact decimal."""
-        return clip(self.fill(amount), self.lower, self.upper).cast(CLEAN_AMOUNT)
+    def clean(self, amount: Column, kind: str = CLEAN_AMOUNT) -> Column:
+        """The amount filled and then clipped, by default as a decimal that adds up exactly."""
+        return clip(self.fill(amount, kind), self.lower, self.upper).cast(kind)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         known = {name: str(value) for name, value in asdict(self).items() if value is not None}
@@ -88,15 +88,16 @@ def clean_purchases(purchases: DataFrame, bounds: AmountBounds | None = None) ->
     """Purchases with amounts filled and clipped, flags for both, and no missing text."""
     bounds = bounds or AmountBounds.fit(purchases)
     amount = F.col("amount")
+    filled, cleaned = bounds.fill(amount, "double"), bounds.clean(amount, "double")
     return purchases.select(
         "txn_id",
         "customer_id",
         "txn_date",
-        bounds.clean(amount).cast("double").alias("amount"),
+        cleaned.alias("amount"),
         or_unknown("product_category"),
         or_unknown("payment_method"),
-        (amount.isNull() & bounds.fill(amount).isNotNull()).alias("was_filled"),
-        (~bounds.clean(amount).eqNullSafe(bounds.fill(amount))).alias("was_clipped"),
+        (amount.isNull() & filled.isNotNull()).alias("was_filled"),
+        (~cleaned.eqNullSafe(filled)).alias("was_clipped"),
     )
 
 

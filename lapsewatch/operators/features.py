@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import elapsed_days, instant
-from lapsewatch.functions.numbers import average_ticket, share, total
+from lapsewatch.functions.numbers import average_ticket, share
 from lapsewatch.operators.cleaning import (
     CLEAN_AMOUNT,
     AmountBounds,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import uniform
+from lapsewatch.operators.skew import Lanes
 from lapsewatch.session import task_count
 from lapsewatch.workspace import materialize
 
@@ -53,8 +54,23 @@ def carry_forward(
     """Add ``name``: the last non-null ``value`` among the earlier rows of the group.
 
     This is ``lag`` for a value that is never null, and an as-of join on a union of two tables.
-    The columns in ``by`` must not be null.
+    Only hot groups are cut into blocks. The columns in ``by`` must not be null.
     """
+    ordinary, hot = Lanes.measure(rows, by).separate(rows)
+    carried = ordinary.withColumn(name, _last_before(value, by, order))
+    if hot is None:
+        return carried
+    return carried.unionByName(_carry_across_blocks(hot, order, value, name, by))
+
+
+def _last_before(value: Column, by: Sequence[str], order: Order) -> Column:
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(earlier)
+
+
+def _carry_across_blocks(
+    rows: DataFrame, order: Order, value: Column, name: str, by: Sequence[str]
+) -> DataFrame:
     blocks = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
@@ -75,10 +91,8 @@ def carry_forward(
         F.col(_BLOCK) > F.col("_from"),
         F.col(_BLOCK) <= F.coalesce("_until", _BLOCK),
     ]
-    in_block = Window.partitionBy(_BLOCK, *by).orderBy("_row")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.withColumn("_nearby", F.last(value, ignorenulls=True).over(earlier))
+        blocks.withColumn("_nearby", _last_before(value, [_BLOCK, *by], ["_row"]))
         .join(F.broadcast(tails), reaches, "left")
         .select(*rows.columns, F.coalesce("_nearby", "_carried").alias(name))
     )

@@ -1,5 +1,6 @@
 """Checking raw JSON scoring requests, and comparing them with the training population."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.columns import computed_once
-from lapsewatch.functions.numbers import finite
 from lapsewatch.policy import AGE_RANGE, NEUTRAL_SATISFACTION, UNKNOWN
 
 # The value of ``errors`` for a body that is not one complete JSON object.
@@ -16,6 +16,8 @@ UNREADABLE = "payload"
 WHOLE, NUMBER, TEXT = "bigint", "double", "string"
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_JSON_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
+_LIKE_OTHER_JSON = r'\A(?:[-\d\[{"]|true\z|false\z)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,6 +31,14 @@ class Field:
     high: float | None = None
     default: float | str | None = None
 
+    def accept(self, sent: Column, value: Column) -> Column:
+        """The default if nothing was ``sent``, the typed ``value`` if in range, and else null."""
+        if self.kind != TEXT:
+            low = -sys.float_info.max if self.low is None else self.low
+            high = sys.float_info.max if self.high is None else self.high
+            value = F.when(value.between(low, high), value)
+        return F.when(sent.isNull(), F.lit(self.default).cast(self.kind)).otherwise(value)
+
 
 # The fields of a request to the warehouse model.
 SCORE_FIELDS = (
@@ -67,15 +77,26 @@ def validate_requests(requests: DataFrame, fields: Sequence[Field] = SCORE_FIELD
     fields, and all values are null. An omitted or null field takes its default; one of the wrong
     type or range never does. Works on a table or a stream.
     """
-    parsed = requests.select("*", computed_once(_body=_parse(F.col("payload"), fields)))
-    values = {field.name: _value(field, F.col("_body")[field.name]) for field in fields}
-    checked = parsed.select("*", computed_once(**values))
-    failing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in values))
-    errors = F.when(F.col("_body").isNull(), UNREADABLE).otherwise(F.nullif(failing, F.lit("")))
-    return checked.withColumn("errors", errors).select(
+    checked, values = _with_body(requests, fields), {}
+    body = F.col("_body")
+    # One expression reads all fields of a kind; one per field makes code too long to be compiled.
+    for kind, read in ((WHOLE, _whole_number), (NUMBER, _number)):
+        names = [field.name for field in fields if field.kind == kind]
+        sent = F.array(*(body[name] for name in names)).cast("array<string>")
+        checked = checked.withColumn(f"_{kind}", F.transform(sent, read))
+        values |= {name: F.col(f"_{kind}")[at] for at, name in enumerate(names)}
+    values |= {each.name: _text(body, each.name) for each in fields if each.kind == TEXT}
+    checked = checked.withColumns(
+        {each.name: each.accept(body[each.name], values[each.name]) for each in fields}
+    )
+    names = [field.name for field in fields]
+    failing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in names))
+    errors = F.when(body.isNull(), UNREADABLE).otherwise(failing)
+    is_valid = F.col("errors") == ""
+    return checked.select("*", computed_once(errors=errors)).select(
         *requests.columns,
-        "errors",
-        *(F.when(F.col("errors").isNull(), F.col(name)).alias(name) for name in values),
+        F.when(~is_valid, F.col("errors")).alias("errors"),
+        *(F.when(is_valid, F.col(name)).alias(name) for name in names),
     )
 
 
@@ -102,37 +123,34 @@ def feature_drift(training: DataFrame, requests: DataFrame, features: Sequence[s
     return requests.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def _parse(payload: Column, fields: Sequence[Field]) -> Column:
-    """The payload's fields as a struct, or null unless it is exactly one JSON object.
+def _with_body(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``_body``: the payload's fields as text, or null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed inside a list,
     in front of a marker that it cannot contain itself, and the marker has to come second.
     """
-    # Numbers are kept as text, which reads quoted ones too; a variant tells text from the rest.
-    members = [f"`{field.name}` {'variant' if field.kind == TEXT else 'string'}" for field in fields]
-    marker = F.xxhash64(payload).cast("string")
-    listed = F.concat(F.lit("["), payload, F.lit(',{"_end":"'), marker, F.lit('"}]'))
-    items = F.from_json(listed, f"array<struct<{', '.join(members)}, _end string>>", _STRICT_JSON)
-    complete = F.filter(F.array(items), lambda each: F.get(each, 1)["_end"] == marker)
-    return F.get(F.get(complete, 0), 0)
-
-
-def _value(field: Field, sent: Column) -> Column:
-    """The field's value or default, and null if it fails."""
-    if field.kind == TEXT:
-        value = F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string"))
-        omitted = sent.isNull() | F.is_variant_null(sent)
-    else:
-        value = finite(sent.try_cast("double"))
-        passes = sent.rlike(_JSON_NUMBER)
-        if field.low is not None:
-            passes &= value >= field.low
-        if field.high is not None:
-            passes &= value <= field.high
-        if field.kind == WHOLE:
-            # A double cannot hold every 64-bit integer, so the value comes from a decimal.
-            exact = sent.try_cast("decimal(38,18)")
-            passes &= (value == F.rint(value)) & (exact == F.floor(exact))
-            value = exact.try_cast(WHOLE)
-        value, omitted = F.when(passes, value), sent.isNull()
-    return F.when(omitted, F.lit(field.default).cast(field.kind)).otherwise(value)
+    members = ", ".join(f"`{field.name}` string" for field in fields)
+    marker = F.xxhash64("payload").cast("string")
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    items = F.from_json(listed, f"array<struct<{members}, _end string>>", _STRICT_JSON)
+    body = F.when(F.get("_items", 1)["_end"] == marker, F.get("_items", 0))
+    return requests.withColumn("_items", items).select("*", computed_once(_body=body))
+
+
+def _number(sent: Column) -> Column:
+    return F.when(sent.rlike(_JSON_NUMBER), sent.try_cast(NUMBER))
+
+
+def _whole_number(sent: Column) -> Column:
+    # A double cannot hold every 64-bit integer, and a decimal would take 1e-30 for zero.
+    rough, exact = _number(sent), sent.try_cast("decimal(38,18)")
+    is_whole = (rough == F.rint(rough)) & (exact == F.floor(exact))
+    plain = F.when(sent.rlike(_JSON_INTEGER), sent.try_cast(WHOLE))
+    return plain.when(is_whole, exact.try_cast(WHOLE))
+
+
+def _text(body: Column, name: str) -> Column:
+    """A field that was sent as a JSON string. Text that could be other JSON is parsed again."""
+    as_sent = F.from_json("payload", f"`{name}` variant")[name]
+    is_string = ~body[name].rlike(_LIKE_OTHER_JSON) | (F.schema_of_variant(as_sent) == "STRING")
+    return F.when(is_string, body[name])

@@ -1,8 +1,9 @@
 """Recency, frequency and spend per customer, and the inactivity label that follows from them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import elapsed_days, instant
@@ -10,14 +11,14 @@ from lapsewatch.functions.numbers import MONEY, average_ticket, total
 from lapsewatch.policy import CHURN_DAYS, NO_PURCHASE_RECENCY
 
 
-def purchase_totals(purchases: DataFrame, *more: Column) -> DataFrame:
+def purchase_totals(purchases: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: the latest purchase, the dated purchases, all spend, and ``more`` aggregates.
 
     Works on a table or a stream. Totals are combined before the shuffle, so no customer is hot.
     """
     return (
         purchases.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", *by)
         .agg(
             F.max("txn_date").alias("last_purchase"),
             F.count("txn_date").alias("frequency"),
@@ -27,16 +28,19 @@ def purchase_totals(purchases: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def add_totals(totals: DataFrame, others: DataFrame) -> DataFrame:
-    """The `purchase_totals` of two sets of purchases together."""
+def accumulate_totals(start: DataFrame, additions: DataFrame, period: str) -> DataFrame:
+    """The `purchase_totals` in ``start`` after each ``period`` in which a customer adds to them."""
+    so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first(period))
     return (
-        totals.unionByName(others)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("monetary").cast(MONEY).alias("monetary"),
+        start.unionByName(additions, allowMissingColumns=True)
+        .select(
+            "customer_id",
+            period,
+            F.max("last_purchase").over(so_far).alias("last_purchase"),
+            F.sum("frequency").over(so_far).alias("frequency"),
+            F.sum("monetary").over(so_far).cast(MONEY).alias("monetary"),
         )
+        .where(F.col(period).isNotNull())
     )
 
 

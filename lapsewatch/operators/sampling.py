@@ -6,7 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.draws import uniform
 from lapsewatch.operators.ordering import shuffle_rows
+from lapsewatch.operators.quantiles import HALF, Distribution
 from lapsewatch.operators.skew import lookup
 from lapsewatch.policy import SEED
 from lapsewatch.workspace import materialize
@@ -23,11 +25,22 @@ def stratified_split(
     test_share: Fraction = HOLDOUT_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``subset``: 'test' for the given share of each class, to the nearest row, else 'train'."""
-    part, whole = test_share.as_integer_ratio()
-    in_quota = (F.col("place") * 2 - 1) * whole <= F.col("group_size") * 2 * part
-    shuffled = shuffle_rows(rows, key, "split", seed, by=[label])
-    return shuffled.select(*rows.columns, F.when(in_quota, TEST).otherwise(TRAIN).alias("subset"))
+    """Add ``subset``: 'test' for a share of each class, to the nearest row, and else 'train'.
+
+    The rows with the lowest random draws are held out. A few scans of ``rows``, which should be a
+    stored table, find the draw at which each class's quota is full, so no row is shuffled.
+    """
+    draw = uniform("split", seed, key)
+    classes = {"active": F.col(label) == 0, "churned": F.col(label) == 1}
+    by_class = rows.select([F.when(inside, draw).alias(name) for name, inside in classes.items()])
+    draws = Distribution(by_class, list(classes))
+    quotas = {name: int(size * test_share + HALF) for name, size in draws.present.items()}
+    last_draws = draws.values_at({name: [quota - 1] for name, quota in quotas.items() if quota})
+    held_out = [
+        F.when(classes[name] & (draw <= found[quotas[name] - 1]), TEST)
+        for name, found in last_draws.items()
+    ]
+    return rows.withColumn("subset", F.coalesce(*held_out, F.lit(TRAIN)))
 
 
 def stratified_folds(

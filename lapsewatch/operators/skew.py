@@ -57,18 +57,24 @@ class Lanes:
         if self.hot_keys is None:
             return rows
         lane = F.pmod(F.xxhash64(*rows.columns), F.col(_WIDTH)).cast("int") + 1
-        return self._with_width(rows).select(*rows.columns, F.nvl(lane, F.lit(0)).alias(self.name))
+        return self._join_hot(rows).select(*rows.columns, F.nvl(lane, F.lit(0)).alias(self.name))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat every row in each lane of its key."""
         if self.hot_keys is None:
             return rows
         lanes = F.nvl(F.sequence(F.lit(1), F.col(_WIDTH)), F.array(F.lit(0)))
-        return self._with_width(rows).select(*rows.columns, F.explode(lanes).alias(self.name))
+        return self._join_hot(rows).select(*rows.columns, F.explode(lanes).alias(self.name))
 
-    def _with_width(self, rows: DataFrame) -> DataFrame:
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self.hot_keys is None:
+            return rows, None
+        return self._join_hot(rows, "left_anti"), self._join_hot(rows, "left_semi")
+
+    def _join_hot(self, rows: DataFrame, how: str = "left") -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return rows.join(F.broadcast(self.hot_keys), same_key, "left")
+        return rows.join(F.broadcast(self.hot_keys), same_key, how)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -125,15 +125,18 @@ class RfmStore:
         self.table.commit(rfm.purchase_totals(purchases), _START)
 
     def merge(self, purchases: DataFrame) -> None:
-        """Add each whole day of ``landed_at`` that has not been merged, as a commit of its own."""
+        """Add each whole day of ``landed_at`` that has not been merged, as a commit of its own.
+
+        The stored table is read once, however many days there are to catch up on.
+        """
         landed = purchases.withColumn("day", F.to_date("landed_at"))
         pending = landed.where(~F.col("day").isin(self.merged_days))
+        daily = materialize(rfm.purchase_totals(pending, by=["day"]))
+        totals = rfm.accumulate_totals(self.table.read_matching(daily), daily, "day")
         # Sorted by day, so that each day's scan skips the row groups of the others.
-        pending = materialize(pending.sortWithinPartitions("day"))
-        for (day,) in sorted(pending.select("day").distinct().collect()):
-            arrivals = pending.where(F.col("day") == day)
-            totals = rfm.add_totals(self.table.read_matching(arrivals), rfm.purchase_totals(arrivals))
-            self.table.commit(totals, day.isoformat())
+        totals = materialize(totals.sortWithinPartitions("day"))
+        for (day,) in sorted(daily.select("day").distinct().collect()):
+            self.table.commit(totals.where(F.col("day") == day), day.isoformat())
 
     def read(self, as_of: datetime, churn_days: int = CHURN_DAYS) -> DataFrame:
         return rfm.with_churn_label(self.table.read(), instant(as_of), churn_days)

@@ -37,8 +37,8 @@ def train_member_model(
     spark: SparkSession, source: str, model: str, settings: ForestSettings = MEMBER_FOREST
 ) -> tuple[ChurnModel, DataFrame]:
     """Fit a class-weighted forest and save it in ``model``. Returns it and the split members."""
-    labelled = label_members(read_table(spark, source, "member_profiles"))
-    members = materialize(stratified_split(labelled, label="churn", test_share=MEMBER_HOLDOUT_SHARE))
+    labelled = materialize(label_members(read_table(spark, source, "member_profiles")))
+    members = stratified_split(labelled, label="churn", test_share=MEMBER_HOLDOUT_SHARE)
     training = members.where(F.col("subset") == TRAIN)
     encoder = InputEncoder.fit(training, MEMBER_INPUTS, label="churn")
     examples = encoder.encode(training, *example_columns(label="churn"))

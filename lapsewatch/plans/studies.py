@@ -48,9 +48,8 @@ def logistic_coefficients(features: DataFrame, grid: Sequence[LogisticSettings])
 def compare_balancing(customers: DataFrame, settings: LogisticSettings = RIDGE) -> DataFrame:
     """Hold-out outcomes of one model fitted as is, with class weights, and after oversampling.
 
-    ``customers`` are features with a ``subset``.
+    ``customers`` are stored features with a ``subset``.
     """
-    customers = materialize(customers)
     encoder = InputEncoder.fit(customers.where(F.col("subset") == TRAIN), WAREHOUSE_INPUTS)
     examples = materialize(encoder.encode(customers, *example_columns(), "subset"))
     training, holdout = (examples.where(F.col("subset") == name) for name in (TRAIN, TEST))

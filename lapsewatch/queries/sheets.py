@@ -1,7 +1,5 @@
 """Queries on sales sheets: ingest, column detection, category-aware labels and risk reports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from lapsewatch.queries.common import for_each_table
 from lapsewatch.session import task_count
 from lapsewatch.sources.sheets import read_sheet, write_sheet
 from lapsewatch.sources.tables import read_table, table_path
-from lapsewatch.workspace import materialize, scratch_folder
-
-log = logging.getLogger(__name__)
+from lapsewatch.workspace import scratch_folder
 
 SHEETS = ("store_sheet", "till_sheet")
 EXPORTS = (*SHEETS, "purchases", "member_profiles")
@@ -24,8 +20,7 @@ STORE = "store_code"
 def sheet_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store sheet after a trip through text files with no declared schema."""
     sheet = read_table(spark, data_dir, "store_sheet")
-    loaded = materialize(read_sheet(spark, _export(sheet)))
-    log.info("Loaded %d rows of %d columns", loaded.count(), len(loaded.columns))
+    loaded = read_sheet(spark, _export(sheet))
     return loaded.select([F.col(field.name).cast(field.dataType) for field in sheet.schema])
 
 

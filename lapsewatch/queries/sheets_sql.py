@@ -59,7 +59,8 @@ def _store_sales(part: str) -> str:
 
 def _column_profile(table: str, position: int, column: str) -> str:
     name, is_numeric = column.lstrip("#"), column.startswith("#")
-    value = f"if(isnan({name}::double), null, {name})" if is_numeric else name
+    # DuckDB would answer ``isnan`` from a file's statistics, which leave NaN out.
+    value = f"if({name}::varchar like '%nan', null, {name})" if is_numeric else name
     dates = "null" if is_numeric else f"count({sheet_date(name)})"
     non_negative = f"count(*) filter ({value} >= 0)" if is_numeric else "null"
     return f"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.classifiers import FOREST, LOGISTIC, ChurnModel
 from lapsewatch.models.tuning import DEFAULT_GRIDS
+from lapsewatch.operators.features import joined_features
 from lapsewatch.plans import evaluation, members, studies, training
+from lapsewatch.plans.features import store_feature_table
 from lapsewatch.queries.common import AS_OF, warehouse_features
-from lapsewatch.queries.warehouse import run_feature_stages
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, read_warehouse
 from lapsewatch.workspace import scratch_folder
 
 BACKTEST_CUTOFFS = (datetime(2025, 1, 1), datetime(2025, 4, 1))
@@ -20,17 +21,15 @@ _HOLDOUT_NAMES = {"num_cases": "holdout_rows", "churned_cases": "churned_rows"}
 
 def train_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of every forest and logistic setting, with the winners marked."""
-    work = scratch_folder(spark)
-    run_feature_stages(spark, data_dir, work)
-    return training.train_tuned_models(spark, f"{work}/features", f"{work}/models")
+    features = _stored_feature_table(spark, data_dir)
+    return training.train_tuned_models(spark, features, scratch_folder(spark))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out measures of a forest and a logistic model, saved untuned and loaded again."""
-    work = scratch_folder(spark)
-    run_feature_stages(spark, data_dir, work)
+    features, work = _stored_feature_table(spark, data_dir), scratch_folder(spark)
     untuned = {FOREST: training.ROUTINE_FOREST, LOGISTIC: studies.RIDGE}
-    training.train_models(spark, f"{work}/features", f"{work}/models", untuned)
+    training.train_models(spark, features, f"{work}/models", untuned)
     summary = evaluation.evaluate_saved_models(spark, f"{work}/models", f"{work}/evaluation")
     return summary.withColumnsRenamed(_HOLDOUT_NAMES)
 
@@ -90,3 +89,10 @@ def saved_forest(spark: SparkSession, data_dir: str) -> str:
     model = scratch_folder(spark)
     training.train_forest(spark, data_dir, model, AS_OF)
     return model
+
+
+def _stored_feature_table(spark: SparkSession, data_dir: str) -> str:
+    """A folder like that of `build_feature_table`, made without storing the extract first."""
+    folder = scratch_folder(spark)
+    store_feature_table(joined_features(read_warehouse(spark, data_dir), AS_OF), folder)
+    return folder

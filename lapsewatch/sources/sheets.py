@@ -1,5 +1,6 @@
 """Sheets as folders of comma-separated text files with a header row."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.columns import named
 
+log = logging.getLogger(__name__)
+
 # Values may contain line breaks, so a file cannot be split and is read by one task.
 ROWS_PER_FILE = 1_000_000
 
@@ -47,7 +50,8 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     ).csv(path)
     if not text.columns:
         return text
-    shapes = text.agg(*(_number_shape(named(header)) for header in text.columns)).first()
+    rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, text.columns))).first()
+    log.info("%s has %d rows of %d columns", path, rows, len(shapes))
     types = (_narrowest_type(*shape) for shape in shapes)
     return text.select([named(name).cast(kind).alias(name) for name, kind in zip(text.columns, types)])
 

@@ -37,7 +37,9 @@ def test_running_totals_equal_a_window(lopsided, as_if_large, by):
 
 
 @pytest.mark.parametrize("value", ["id", "rare"])
-def test_carrying_forward_equals_a_window(lopsided, as_if_large, value):
+@pytest.mark.parametrize("hot_above", [3, 100, 1000], ids=["all hot", "one hot", "none hot"])
+def test_carrying_forward_equals_a_window(lopsided, as_if_large, monkeypatch, value, hot_above):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", hot_above)
     carried = ordering.carry_forward(lopsided, [F.desc("id")], F.col(value), "seen", ["shop"])
     earlier = Window.partitionBy("shop").orderBy(F.desc("id")).rowsBetween(-1000, -1)
     expected = lopsided.select("id", F.last(value, ignorenulls=True).over(earlier))

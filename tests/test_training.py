@@ -9,10 +9,9 @@ from lapsewatch.models import tuning
 from lapsewatch.models.classifiers import ChurnModel
 from lapsewatch.models.forest import ForestSettings
 from lapsewatch.models.logistic import LogisticSettings
-from lapsewatch.plans import evaluation, members, studies, training
+from lapsewatch.plans import evaluation, features, members, studies, training
 from lapsewatch.queries import training as queries
 from lapsewatch.queries.common import AS_OF
-from lapsewatch.queries.warehouse import run_feature_stages
 from lapsewatch.sources.files import MissingArtifact
 from lapsewatch.sources.tables import read_table
 from tests.support import area_under_roc, stopping_at, values
@@ -40,7 +39,8 @@ def test_the_routine_forest_learns_and_scores_the_same_after_loading(spark, medi
 
 
 def test_the_four_stages_hand_over_through_storage(spark, medium_data, tmp_path):
-    table = run_feature_stages(spark, medium_data, str(tmp_path))
+    features.extract_and_clean(spark, medium_data, f"{tmp_path}/extract")
+    table = features.build_feature_table(spark, f"{tmp_path}/extract", f"{tmp_path}/features", AS_OF)
     (rate,) = table.agg(F.avg("is_churned")).first()
     results = training.train_tuned_models(spark, f"{tmp_path}/features", f"{tmp_path}/models")
     results = results.toPandas()
