@@ -42,23 +42,31 @@ _ARGUMENTS = {
 }
 
 
-def load_database(spark: SparkSession, source: str, url: str) -> DataFrame:
-    """Load the warehouse tables into the database at a JDBC URL, and reconcile them."""
-    warehouse = read_warehouse(spark, source)
-    database.load_warehouse(spark, warehouse, _database(url))
-    return database.reconcile(spark, warehouse, _database(url))
+def load_database(
+    spark: SparkSession, source: str, url: str, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Load the warehouse tables into the database at a JDBC URL, and reconcile them.
+
+    Tables may have other names in the database, as in purchases=transactions.
+    """
+    warehouse, target = read_warehouse(spark, source), _database(url, tables)
+    database.load_warehouse(spark, warehouse, target)
+    return database.reconcile(spark, warehouse, target)
+
 
+def copy_database(spark: SparkSession, url: str, output: str, tables: Sequence[str] = ()) -> None:
+    """Copy the warehouse tables out of a database into a folder that other jobs take as source.
 
-def copy_database(spark: SparkSession, url: str, output: str) -> None:
-    """Copy the warehouse tables out of a database into a folder that other jobs take as source."""
-    database.copy_warehouse(spark, _database(url), output)
+    Tables may have other names in the database, as in purchases=transactions.
+    """
+    database.copy_warehouse(spark, _database(url, tables), output)
 
 
 def report_sheet(
     spark: SparkSession, export: str, output: str | None = None, roles: Sequence[str] = ()
 ) -> None:
     """Write the risk report of one sales export. Roles may be named, as in sales=Paid."""
-    sheets.report_sheet(spark, export, output, dict(pair.split("=", 1) for pair in roles))
+    sheets.report_sheet(spark, export, output, _pairs(roles))
 
 
 def report_stores(spark: SparkSession, export: str, store_column: str, output: str) -> None:
@@ -88,7 +96,9 @@ def apply_feeds(spark: SparkSession, source: str, work: str, as_of: datetime) ->
     totals.merge(purchases.loaded_before(as_of.date()))
 
 
-def backfill_snapshots(spark: SparkSession, source: str, output: str, dates: Sequence[date]) -> None:
+def backfill_snapshots(
+    spark: SparkSession, source: str, output: str, dates: Sequence[date]
+) -> None:
     """Store point-in-time customer features for each of the dates that is still missing."""
     SnapshotStore(spark, output).backfill(read_warehouse(spark, source), dates)
 
@@ -184,7 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for each in inspect.signature(job).parameters.values():
             if each.annotation in _ARGUMENTS:
-                flag = each.name if each.default is each.empty else f"--{each.name.replace('_', '-')}"
+                option = f"--{each.name.replace('_', '-')}"
+                flag = each.name if each.default is each.empty else option
                 command.add_argument(flag, default=argparse.SUPPRESS, **_ARGUMENTS[each.annotation])
     return parser
 
@@ -204,8 +215,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _database(url: str) -> Database:
-    return Database(url, json.loads(os.environ.get(JDBC_OPTIONS_VARIABLE, "{}")))
+def _pairs(arguments: Sequence[str]) -> dict[str, str]:
+    return dict(each.split("=", 1) for each in arguments)
+
+
+def _database(url: str, tables: Sequence[str]) -> Database:
+    options = json.loads(os.environ.get(JDBC_OPTIONS_VARIABLE, "{}"))
+    return Database(url, options, tables=_pairs(tables))
 
 
 def _run(job: StreamJob, source: str, table: str, follow: bool) -> DataFrame:

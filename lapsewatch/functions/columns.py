@@ -18,6 +18,11 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
+def led_by_hash(*keys: str) -> list[Column | str]:
+    """Grouping keys with their hash in front. Spark sorts far faster if the first key decides."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def folder_name(text: Column) -> Column:
     """A name that any file system accepts, and that differs for different texts."""
     readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), 1, 40)

@@ -225,7 +225,8 @@ class InputEncoder:
 
     def list_inputs(self, rows: DataFrame, key: str) -> DataFrame:
         """The inputs in long form: one row per ``key`` and input, for inspection."""
-        listed = self.encode(rows, key).select(key, F.posexplode(FEATURES).alias("at", "input_value"))
+        inputs = F.posexplode(FEATURES).alias("at", "input_value")
+        listed = self.encode(rows, key).select(key, inputs)
         return listed.select(
             key,
             (F.col("at") + 1).alias("input_position"),

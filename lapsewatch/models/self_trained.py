@@ -65,7 +65,8 @@ def score_customers(
         return points.where(F.col("scoring_method").isin(*methods))
 
     balanced = oversample(using(BY_OVERSAMPLED_FOREST), by, seed=settings.seed)
-    weighted = using(BY_FOREST).select(*balanced.columns, (everyone / own_class / 2).alias("weight"))
+    class_weight = (everyone / own_class / 2).alias("weight")
+    weighted = using(BY_FOREST).select(*balanced.columns, class_weight)
     examples = balanced.withColumn("weight", F.lit(1.0)).unionByName(weighted)
     modelled = using(BY_FOREST, BY_OVERSAMPLED_FOREST).select(*by, "customer_id", FEATURES)
     scores = fit_and_score(examples, modelled, settings, by)

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.columns import led_by_hash
 from lapsewatch.functions.dates import elapsed_days, instant, latest_first
 from lapsewatch.functions.numbers import MONEY, average_ticket, exact_percent, total
 from lapsewatch.operators.ordering import carry_forward, number_rows
@@ -41,6 +42,18 @@ class ThresholdRule:
 DEFAULT_RULE = ThresholdRule()
 
 
+def purchases_as_sales(purchases: DataFrame) -> DataFrame:
+    """The warehouse purchases that have a customer, a date and an amount, laid out as sales."""
+    return purchases.dropna(subset=["customer_id", "txn_date", "amount"]).select(
+        F.col("txn_id").alias("row_id"),
+        "customer_id",
+        F.lit(None).cast("string").alias("customer_name"),
+        F.col("txn_date").alias("order_date"),
+        F.col("amount").alias("sales"),
+        F.col("product_category").alias("category"),
+    )
+
+
 def purchase_gaps(sales: DataFrame) -> DataFrame:
     """For every sale but a customer's first in a category, the whole days since the one before."""
     categorised = sales.where(F.col("category").isNotNull())
@@ -63,23 +76,15 @@ def purchase_gaps(sales: DataFrame) -> DataFrame:
 def category_paces(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category, null included: the count and median of its `purchase_gaps`, and its last sale.
 
-    Sales are first merged per customer and calendar day, as all gaps inside a day are 0. That
-    bounds the window by the calendar, and the median holds one count per distinct number of days.
+    The median is exact, and holds just one count per distinct number of days.
     """
-    buyer = F.when(F.col("category").isNotNull(), F.col("customer_id")).alias("buyer")
-    visits = sales.groupBy(*by, "category", buyer, F.to_date("order_date")).agg(
-        F.count("*").alias("sales"),
-        F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale"),
-    )
-    in_order = Window.partitionBy(*by, "category", "buyer").orderBy("first_sale")
     since_last_visit = elapsed_days(F.col("last_visit"), F.col("first_sale"))
     gaps = (
-        visits.withColumn("last_visit", F.lag("last_sale").over(in_order))
+        _visits(sales, by)
         .groupBy(*by, "category", since_last_visit.alias("days"))
         .agg(
             F.count("last_visit").alias("returns"),
-            F.sum(F.col("sales") - 1).alias("repeats"),
+            F.sum("repeats").alias("repeats"),
             F.max("last_sale").alias("last_sale"),
         )
         .selectExpr("*", "stack(2, days, returns, 0, repeats) as (gap_days, times)")
@@ -92,6 +97,36 @@ def category_paces(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rebuy_curves(sales: DataFrame, as_of: datetime) -> DataFrame:
+    """Per category and day of waiting: the chance that a buyer has not bought it again by then.
+
+    A median gap sees only those who came back, and so makes a category look faster than it is.
+    This estimate also counts the waits that are still open at ``as_of`` (Kaplan and Meier,
+    "Nonparametric Estimation from Incomplete Observations", 1958).
+    """
+    seen = sales.where(F.col("category").isNotNull() & (F.col("order_date") < instant(as_of)))
+    wait = elapsed_days(F.col("last_sale"), F.coalesce("next_visit", instant(as_of)))
+    waits = (
+        _visits(seen, by=())
+        .groupBy("category", wait.alias("days"))
+        .agg(
+            F.count("next_visit").alias("returns"),
+            F.count_if(F.isnull("next_visit")).alias("open"),
+            F.sum("repeats").alias("repeats"),
+        )
+        .selectExpr("category", "stack(2, days, returns, open, 0, repeats, 0L) as (days, n, open)")
+        .groupBy("category", F.col("days").alias("wait_days"))
+        .agg(F.sum("n").alias("rebuys"), F.sum("open").alias("open_waits"))
+    )
+    ending, category = F.col("rebuys") + F.col("open_waits"), Window.partitionBy("category")
+    stays_away = 1 - F.col("rebuys") / F.col("waits_this_long")
+    return (
+        waits.where(ending > 0)
+        .withColumn("waits_this_long", F.sum(ending).over(category.orderBy(F.desc("wait_days"))))
+        .withColumn("share_not_back", F.product(stays_away).over(category.orderBy("wait_days")))
+    )
+
+
 def category_thresholds(paces: DataFrame, rule: ThresholdRule = DEFAULT_RULE) -> DataFrame:
     """The named categories of `category_paces` with their ``threshold_days``."""
     named = paces.where(F.col("category").isNotNull()).drop("last_sale")
@@ -118,7 +153,7 @@ def label_by_category(
     paces = materialize(category_paces(sales, by)) if paces is None else paces
     first_row = F.min(F.struct("row_id", "customer_name"))
     latest_row = F.min(F.struct(latest_first(F.col("order_date")), "row_id", "category"))
-    customers = sales.groupBy(*by, "customer_id").agg(
+    customers = sales.groupBy(led_by_hash(*by, "customer_id")).agg(
         first_row["customer_name"].alias("customer_name"),
         latest_row["category"].alias("category"),
         F.max("order_date").alias("last_purchase"),
@@ -236,6 +271,30 @@ def sweep_multipliers(
     )
 
 
+def _visits(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per customer, category and calendar day, with the sales just before and after it.
+
+    All gaps inside a day are 0 and need only be counted, as ``repeats``. The calendar then bounds
+    the window, however many sales a customer has.
+    """
+    buyer = F.when(F.col("category").isNotNull(), F.col("customer_id")).alias("buyer")
+    in_order = Window.partitionBy(*led_by_hash(*by, "category", "buyer")).orderBy("first_sale")
+    return (
+        sales.groupBy(*by, "category", buyer, F.to_date("order_date"))
+        .agg(
+            (F.count("*") - 1).alias("repeats"),
+            F.min("order_date").alias("first_sale"),
+            F.max("order_date").alias("last_sale"),
+        )
+        .withColumns(
+            {
+                "last_visit": F.lag("last_sale").over(in_order),
+                "next_visit": F.lead("first_sale").over(in_order),
+            }
+        )
+    )
+
+
 def _numbered(categories: DataFrame, *order: Column | str) -> DataFrame:
     numbered = number_rows(categories, order, "list_position")
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))

@@ -41,6 +41,10 @@ _LAYER_DEPTH = 8
 _SAMPLE_ROWS = 32_768
 _NO_CUT = -1
 
+# Cells differ in cost, so even a small cluster gets enough tasks for most to have one to itself.
+_FEWEST_TASKS = 64
+_TASK_STRIDE = 73
+
 
 class Cut(NamedTuple):
     """Points above ``value`` on ``axis`` go to one side. ``gain`` is the benefit per point."""
@@ -93,15 +97,23 @@ class CellMap:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Set ``cell`` to the cell in which each point lies."""
+        return self.locate(points).drop("margin") if self.layers else points
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Like `assign`, and add ``margin``: no other cell is nearer to the point than this."""
         node = F.col("node")
+        axis, height, distance = _position(node)
+        step_down = {
+            "node": F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node),
+            "margin": F.least("margin", F.when(axis >= 0, distance)),
+        }
+        points = points.withColumn("margin", F.lit(float("inf")))
         for layer in self.layers:
-            axis, height = _position(node)
-            onward = F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node)
             walking = self._with_cuts(points, layer).withColumn("node", F.lit(1))
             for _ in range(_LAYER_DEPTH):
-                walking = walking.withColumn("node", onward)
-            arrived = walking.select(*points.columns, computed_once(path=_path_of(node)))
-            points = arrived.withColumn(CELL, F.col("path")).drop("path")
+                walking = walking.withColumns(step_down)
+            arrival = computed_once(cell=_path_of(node), margin=F.col("margin"))
+            points = walking.select(*points.drop(CELL, "margin").columns, arrival)
         return points
 
     def within(self, points: DataFrame, radius: Column) -> DataFrame:
@@ -115,7 +127,7 @@ class CellMap:
         return visits.drop("slack", "gaps")
 
     def all_cuts(self) -> dict[tuple, Cut]:
-        """Every cut by the group and path of the cell it divides. Only for maps known to be small."""
+        """Every cut, by group and by the cell it divides. Only for maps known to be small."""
         return {
             (*(row[key] for key in self.by), row[CELL] + f"{node:b}"[1:]): Cut(axis, value)
             for layer in self.layers
@@ -151,13 +163,15 @@ def map_cells(
     fit in a task then, because a cell with very many ``rows`` is worked on in several lanes.
     """
     columns = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
-    tasks = task_count(rows.sparkSession)
+    tasks = max(task_count(rows.sparkSession), _FEWEST_TASKS)
     # Cells are few but costly. Numbered keys count off the tasks, where hashing would collide.
     numbered = [key for key, kind in rows.select(*keys).dtypes if kind == "int"]
     hashed = F.xxhash64(*(key for key in keys if key not in numbered))
 
     def grouped(table: DataFrame, lanes: Sequence[str] = ()):
-        task = sum(map(F.col, [*numbered, *lanes]), F.pmod(hashed, F.lit(tasks)))
+        task = F.pmod(hashed, F.lit(tasks))
+        for key in [*numbered, *lanes]:
+            task = task * _TASK_STRIDE + F.col(key)
         table = table.withColumn("_task", F.pmod(task, F.lit(tasks)).cast("int"))
         return table.repartitionById(tasks, "_task").groupBy("_task", *keys, *lanes)
 
@@ -207,10 +221,11 @@ def _cut_sample(
     return {"axes": [axes], "cuts": [cuts], "gains": [gains]}
 
 
-def _position(node: Column) -> tuple[Column, Column]:
-    """The axis of a node's cut, negative or null at a leaf, and the point's height above it."""
+def _position(node: Column) -> tuple[Column, Column, Column]:
+    """The axis of a node's cut, negative or null at a leaf, and the point's height and distance."""
     axis = F.col("axes")[node]
-    return axis, F.coalesce(F.get(FEATURES, axis), F.col(TIE)) - F.col("cuts")[node]
+    height = F.coalesce(F.get(FEATURES, axis), F.col(TIE)) - F.col("cuts")[node]
+    return axis, height, F.when(axis < F.size(FEATURES), F.abs(height)).otherwise(0.0)
 
 
 def _path_of(node: Column) -> Column:
@@ -228,9 +243,8 @@ def _leaves_near_point() -> Column:
         return F.struct(node.alias("node"), slack.alias("slack"), gaps.alias("gaps"))
 
     def onward(at: Column) -> Column:
-        axis, height = _position(at["node"])
-        above = (height > 0).cast("int")
-        gap = F.when(axis < F.size(FEATURES), height * height).otherwise(0.0)
+        axis, height, distance = _position(at["node"])
+        above, gap = (height > 0).cast("int"), F.pow(distance, 2)
         slack = at["slack"] + at["gaps"][axis] - gap
         gaps = F.transform(at["gaps"], lambda old, index: F.when(index == axis, gap).otherwise(old))
         near = place(at["node"] * 2 + above, at["slack"], at["gaps"])

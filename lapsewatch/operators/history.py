@@ -78,26 +78,7 @@ def monthly_flow(
     purchases: DataFrame, first_month: date, last_month: date, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """Per month: the active customers at both ends, and the new, lapsed and won-back ones."""
-    months = (
-        dated(purchases)
-        .groupBy("customer_id", F.trunc(F.to_date("txn_date"), "month").alias("month"))
-        .agg((F.max("txn_date") + days(churn_days + 1)).alias("lapses_at"))
-    )
-    in_order = Window.partitionBy("customer_id").orderBy("month")
-    # A month with purchases speaks for the months after it, up to the lapse or the next purchase.
-    speaks_until = F.least(F.to_date("lapses_at"), F.date_sub(F.lead("month").over(in_order), 1))
-    covered = months.withColumns(
-        {"lapsed_before": F.lag("lapses_at").over(in_order), "until": speaks_until}
-    ).withColumn("month_start", _series(F.col("month"), F.col("until"), "1 month"))
-    start = F.col("month_start")
-    lapse_at_start = F.when(start == F.col("month"), F.col("lapsed_before")).otherwise(
-        F.col("lapses_at")
-    )
-    states = covered.select(
-        start,
-        (lapse_at_start > start.cast("timestamp_ntz")).alias("was_active"),
-        (F.col("lapses_at") > F.add_months(start, 1).cast("timestamp_ntz")).alias("is_active"),
-    )
+    states, start = _month_states(purchases, churn_days), F.col("month_start")
     calendar = _calendar(purchases.sparkSession, "month_start", first_month, last_month, "1 month")
     was_active, is_active = F.col("was_active"), F.col("is_active")
     return (
@@ -115,6 +96,34 @@ def monthly_flow(
     )
 
 
+def cohort_retention(
+    purchases: DataFrame, last_month: date, churn_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Per month of first purchase, and each month from then on: who is active at its end."""
+    cohort, month = F.col("cohort_month"), F.col("month_start")
+    counts = (
+        _month_states(purchases, churn_days)
+        .where(month <= last_month)
+        .groupBy(cohort, month)
+        .agg(F.count_if(month == cohort).alias("joined"), F.count_if("is_active").alias("active"))
+    )
+    in_order = Window.partitionBy(cohort).orderBy(month)
+    # A month in which the whole cohort has lapsed has no count, and is filled in with 0.
+    until = F.coalesce(F.date_sub(F.lead(month).over(in_order), 1), F.lit(last_month))
+    active = F.when(F.col("shown") == month, F.col("active")).otherwise(0)
+    return (
+        counts.withColumns({"cohort_customers": F.sum("joined").over(in_order), "until": until})
+        .withColumn("shown", _series(month, F.col("until"), "1 month"))
+        .select(
+            cohort,
+            F.months_between("shown", cohort).cast("int").alias("months_since"),
+            "cohort_customers",
+            active.alias("active_customers"),
+            (active / F.col("cohort_customers")).alias("retention_rate"),
+        )
+    )
+
+
 def estimate_active_customers(
     purchases: DataFrame, first_day: date, last_day: date, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
@@ -229,7 +238,9 @@ def lapses_after_tickets(
     )
 
 
-def outcomes_after(purchases: DataFrame, cutoff: datetime, churn_days: int = CHURN_DAYS) -> DataFrame:
+def outcomes_after(
+    purchases: DataFrame, cutoff: datetime, churn_days: int = CHURN_DAYS
+) -> DataFrame:
     """The customers active at ``cutoff``, their totals before it, and whether they then lapsed."""
     earlier = F.col("txn_date") < instant(cutoff)
     last_purchase = F.max(F.when(earlier, F.col("txn_date")))
@@ -247,6 +258,37 @@ def outcomes_after(purchases: DataFrame, cutoff: datetime, churn_days: int = CHU
     )
 
 
+def _month_states(purchases: DataFrame, churn_days: int) -> DataFrame:
+    """One row per customer and month in which they are active at some time.
+
+    ``was_active`` holds at the month's start, and is null before the first purchase, which falls
+    in ``cohort_month``. ``is_active`` holds at the month's end.
+    """
+    month, start, lapses_at = F.col("month"), F.col("month_start"), F.col("lapses_at")
+    in_order = Window.partitionBy("customer_id").orderBy(month)
+    # A month with purchases speaks for the months after it, up to the lapse or the next purchase.
+    speaks_until = F.least(F.to_date(lapses_at), F.date_sub(F.lead(month).over(in_order), 1))
+    lapse_at_start = F.when(start == month, F.col("lapsed_before")).otherwise(lapses_at)
+    return (
+        dated(purchases)
+        .groupBy("customer_id", F.trunc(F.to_date("txn_date"), "month").alias("month"))
+        .agg((F.max("txn_date") + days(churn_days + 1)).alias("lapses_at"))
+        .select(
+            "*",
+            F.min(month).over(in_order).alias("cohort_month"),
+            F.lag(lapses_at).over(in_order).alias("lapsed_before"),
+            speaks_until.alias("until"),
+        )
+        .withColumn("month_start", _series(month, F.col("until"), "1 month"))
+        .select(
+            "cohort_month",
+            start,
+            (lapse_at_start > start.cast("timestamp_ntz")).alias("was_active"),
+            (lapses_at > F.add_months(start, 1).cast("timestamp_ntz")).alias("is_active"),
+        )
+    )
+
+
 def _series(first: Column, last: Column, step: str) -> Column:
     return F.explode(F.sequence(first, last, F.expr(f"interval {step}")))
 

@@ -58,15 +58,14 @@ def nearest_neighbours(
     if not cells.layers:
         return map_cells(points, keys, search, found).drop(CELL)
 
-    members = materialize(cells.assign(points))
+    members = materialize(cells.locate(points))
     at_home = materialize(map_cells(members, keys, search, found).drop(CELL))
     farthest = at_home.where(F.col("neighbour_rank") == count).select(*by, key, "distance")
-    seekers = members.join(farthest, [*by, key], "left").select(
-        *by,
-        key,
-        FEATURES,
-        F.col(CELL).alias("home"),
-        F.coalesce("distance", F.lit(float("inf"))).alias("radius"),
+    seekers = (
+        members.join(farthest, [*by, key], "left")
+        .withColumn("radius", F.coalesce("distance", F.lit(float("inf"))))
+        .where(F.col("radius") * reach > F.col("margin"))
+        .select(*by, key, FEATURES, F.col(CELL).alias("home"), "radius")
     )
     visits = cells.within(materialize(as_points(seekers, key)), F.col("radius") * reach)
     visits = visits.where(F.col(CELL) != F.col("home")).drop("home", TIE)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.columns import led_by_hash
 from lapsewatch.functions.draws import uniform
 from lapsewatch.operators.skew import Lanes
 from lapsewatch.session import task_count
@@ -64,8 +65,8 @@ def carry_forward(
 
 
 def _last_before(value: Column, by: Sequence[str], order: Order) -> Column:
-    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(value, ignorenulls=True).over(earlier)
+    in_order = Window.partitionBy(*led_by_hash(*by)).orderBy(*order)
+    return F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _carry_across_blocks(

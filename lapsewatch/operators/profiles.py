@@ -55,7 +55,7 @@ def profile_cells(rows: DataFrame, cells: Column, by: Sequence[str] = ()) -> Dat
 
 
 def profile_columns(sheet: DataFrame) -> DataFrame:
-    """One row per column. Numeric columns have no ``date_rows``, others no ``non_negative_rows``."""
+    """One row per column. Numeric ones have no ``date_rows``, others no ``non_negative_rows``."""
     layout = _layout(sheet)
     counts = profile_cells(sheet, F.array(*map(cell_text, sheet.schema)))
     dates = F.when(F.col("is_time"), F.col("total_rows") - F.col("null_rows")).when(

@@ -84,5 +84,6 @@ def class_balance(rows: DataFrame, label: str = "is_churned", by: Sequence[str]
 
 def with_class_weights(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``weight``, the `class_balance` weight of the row's class within its group."""
-    weights = class_balance(rows, label, by).select(*by, label, F.col("class_weight").alias("weight"))
+    weights = class_balance(rows, label, by).withColumnRenamed("class_weight", "weight")
+    weights = weights.select(*by, label, "weight")
     return lookup(rows, materialize(weights), [*by, label])

@@ -65,7 +65,9 @@ class CustomerStore:
     ``merge_action`` says whether the feed has 'kept', 'updated' or 'inserted' the customer.
     """
 
-    _STORED = f"{SCHEMAS['customers']}, merge_action string, changed_at timestamp_ntz, feed_id bigint"
+    _STORED = (
+        f"{SCHEMAS['customers']}, merge_action string, changed_at timestamp_ntz, feed_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = VersionedTable(spark, f"{folder}/customers", self._STORED, ["customer_id"])
@@ -75,7 +77,11 @@ class CustomerStore:
 
     def start_from(self, customers: DataFrame) -> None:
         """Make the working copy, unless it has been made."""
-        unedited = {"merge_action": F.lit("kept"), "changed_at": F.lit(None), "feed_id": F.lit(None)}
+        unedited = {
+            "merge_action": F.lit("kept"),
+            "changed_at": F.lit(None),
+            "feed_id": F.lit(None),
+        }
         self.table.commit(customers.withColumns(unedited), _START)
 
     def read(self) -> DataFrame:

@@ -62,5 +62,6 @@ def report_member_model(
     scores = files.write_table(scored, f"{output}/scores")
     holdout = scores.where(F.col("subset") == TEST).withColumn("model_name", F.lit(FOREST))
     write_evaluation(holdout, "churn", f"{output}/evaluation")
-    files.write_table(top_inputs(spark, model, MEMBER_TOP_INPUTS), f"{output}/evaluation/top_inputs")
+    strongest = top_inputs(spark, model, MEMBER_TOP_INPUTS)
+    files.write_table(strongest, f"{output}/evaluation/top_inputs")
     return scores

@@ -40,7 +40,9 @@ def logistic_coefficients(features: DataFrame, grid: Sequence[LogisticSettings])
     lines = [
         (model.settings.c, term, coefficient, objective)
         for model, objective in zip(models, objectives)
-        for term, coefficient in [*zip(encoder.names, model.coefficients), ("intercept", model.intercept)]
+        for term, coefficient in zip(
+            [*encoder.names, "intercept"], [*model.coefficients, model.intercept]
+        )
     ]
     return small_table(spark, lines, schema)
 

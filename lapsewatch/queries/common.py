@@ -30,12 +30,16 @@ def warehouse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def for_each_table(
-    spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The same report on several tables, told apart by ``table_name``."""
 
     def report_on(name: str) -> DataFrame:
-        return report(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        lines = report(read_table(spark, data_dir, name))
+        return lines.select(F.lit(name).alias("table_name"), "*")
 
     reports = concurrently(spark, [partial(report_on, name) for name in names])
     return reduce(DataFrame.unionByName, reports)

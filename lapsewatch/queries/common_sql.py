@@ -36,7 +36,7 @@ def feed_time(text: str) -> str:
     """A feed's date text as a time."""
     shape = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     value = f"trim({text}, ' ')"
-    return f"(case when regexp_full_match({value}, '{shape}') then try_cast({value} as timestamp) end)"
+    return f"if(regexp_full_match({value}, '{shape}'), try_cast({value} as timestamp), null)"
 
 
 def sheet_date(text: str) -> str:

@@ -52,6 +52,11 @@ def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.tier_outcomes(_cases(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities match the churn that followed, band by band."""
+    return metrics.calibration(_cases(spark, data_dir))
+
+
 def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk tier, recommendation and retention decision for every scored case."""
     score = F.col("score")

@@ -94,6 +94,13 @@ RISK_TIER_OUTCOMES = f"""{_CASES}
     group by model_name, churn_risk_level, churners
 """
 
+SCORE_CALIBRATION = f"""{_CASES}
+    select model_name, if(score = 1, 10, floor(score * 10) + 1)::int as score_band,
+        count(*) as num_cases, avg(score) as mean_score, avg(actual) as churn_rate,
+        avg(pow(score - actual, 2)) as brier_score
+    from cases group by 1, 2
+"""
+
 RETENTION_ACTIONS = f"""
     select case_id, model_name, {_PERCENT} as churn_probability_pct,
         {tier(_PERCENT)} as churn_risk_level,

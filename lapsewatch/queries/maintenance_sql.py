@@ -33,7 +33,8 @@ KEY_VIOLATIONS = f"""
 PURCHASE_FEED_APPEND = f"""
     select feed_id, txn_id, customer_id, {feed_time("txn_date")} as txn_date, amount,
         case when txn_id is null then 'null_key' when is_orphan then 'orphan'
-            when is_stored or row_number() over (partition by txn_id, is_orphan order by feed_id) > 1
+            when is_stored
+                or row_number() over (partition by txn_id, is_orphan order by feed_id) > 1
             then 'duplicate' else 'loaded' end as outcome
     from ({_DELIVERIES})
 """

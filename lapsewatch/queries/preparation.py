@@ -77,7 +77,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring request's typed values, or the fields that fail."""
     requests = read_table(spark, data_dir, "score_requests")
-    return check_requests(requests, f"{scratch_folder(spark)}/quarantine").drop("sent_at", "payload")
+    checked = check_requests(requests, f"{scratch_folder(spark)}/quarantine")
+    return checked.drop("sent_at", "payload")
 
 
 def request_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ _LAYOUTS = {
 
 
 def labelling(sales: str, as_of: str = "max(max(order_date)) over (partition by part)") -> str:
-    """The tables ``sales``, ``gaps``, ``paces`` and ``labelled``, for each ``part`` of the sales."""
+    """The tables ``sales``, ``gaps``, ``paces`` and ``labelled``, for each ``part`` on its own."""
     return f"""
     with sales as ({sales}),
     gaps as (
@@ -39,7 +39,8 @@ def labelling(sales: str, as_of: str = "max(max(order_date)) over (partition by
         from sales group by part, customer_id),
     labelled as (
         select part, customer_id, customer_name, recency, frequency, monetary,
-            {average_ticket()}::decimal(22,2) as avg_ticket_size, category as last_purchase_category,
+            {average_ticket()}::decimal(22,2) as avg_ticket_size,
+            category as last_purchase_category,
             {threshold()} as churn_threshold_days,
             (recency > churn_threshold_days)::int as is_churned
         from totals left join paces using (part, category))

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import categories, history, segments
-from lapsewatch.operators.roles import valid_sales
 from lapsewatch.policy import CHURN_DAYS
 from lapsewatch.queries.common import AS_OF, HISTORY_START
 from lapsewatch.sources.tables import read_table, read_warehouse
@@ -22,6 +21,11 @@ def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_flow(purchases, HISTORY_START, LAST_WHOLE_MONTH)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's first-time buyers who are active in every later month."""
+    return history.cohort_retention(read_table(spark, data_dir, "purchases"), LAST_WHOLE_MONTH)
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers were active on each day of the history."""
     purchases = read_table(spark, data_dir, "purchases")
@@ -43,7 +47,7 @@ def churn_by_support_issue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where category-aware thresholds and the fixed rule disagree on warehouse customers."""
-    sales = valid_sales(read_table(spark, data_dir, "purchases"))
+    sales = categories.purchases_as_sales(read_table(spark, data_dir, "purchases"))
     return categories.compare_with_fixed_rule(categories.label_by_category(sales, as_of=AS_OF))
 
 
@@ -52,5 +56,11 @@ def approx_category_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gaps are whole days, so their histogram is as small as a quantile sketch and has no error.
     """
-    sales = valid_sales(read_table(spark, data_dir, "purchases"))
+    sales = categories.purchases_as_sales(read_table(spark, data_dir, "purchases"))
     return categories.category_thresholds(categories.category_paces(sales))
+
+
+def category_rebuy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers of each category are still away after each day, to judge a threshold by."""
+    sales = categories.purchases_as_sales(read_table(spark, data_dir, "purchases"))
+    return categories.rebuy_curves(sales, AS_OF)

@@ -62,3 +62,34 @@ LABEL_RULE_COMPARISON = f"""{labelling(PURCHASES_AS_SALES, AS_OF)}
 APPROX_CATEGORY_THRESHOLDS = f"""{labelling(PURCHASES_AS_SALES)}
     select * exclude (part), {threshold()} as threshold_days from paces
 """
+
+COHORT_RETENTION = f"""
+    with months as (
+        select customer_id, cohort, unnest(range(cohort, {AS_OF}, interval 1 month)) as month
+        from (select customer_id, date_trunc('month', min(txn_date))::timestamp as cohort
+              from purchases where customer_id is not null group by 1))
+    select cohort::date as cohort_month, date_diff('month', cohort, month)::int as months_since,
+        count(*) as cohort_customers,
+        count(*) filter ({days("txn_date", "month_end")} <= 60) as active_customers,
+        active_customers / cohort_customers as retention_rate
+    from (select *, month + interval 1 month as month_end from months) m
+    asof join purchases p on m.customer_id = p.customer_id and month_end > txn_date
+    group by 1, 2
+"""
+
+CATEGORY_REBUY_CURVES = f"""
+    with waits as (
+        select category, order_date, lead(order_date) over (
+            partition by customer_id, category order by order_date) as next_date
+        from ({PURCHASES_AS_SALES}) where category is not null and order_date < {AS_OF}),
+    counts as (
+        select category, {days("order_date", f"coalesce(next_date, {AS_OF})")} as wait_days,
+            count(next_date) as rebuys, count(*) - rebuys as open_waits
+        from waits group by 1, 2)
+    select *, product(1 - rebuys / waits_this_long) over (partition by category order by wait_days)
+        as share_not_back
+    from (
+        select *, sum(rebuys + open_waits) over (
+            partition by category order by wait_days desc)::bigint as waits_this_long
+        from counts)
+"""

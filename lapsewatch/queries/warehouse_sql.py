@@ -22,7 +22,8 @@ WAREHOUSE_LOAD = " union all ".join(
         count(*) filter (not fits) as refused_rows,
         count(distinct customer_id) filter (fits) as distinct_customers,
         coalesce(sum({value}) filter (fits), 0)::decimal(22,2) as value_sum
-    from (select *, customer_id is null or customer_id in (select customer_id from customers) as fits
+    from (select *,
+              customer_id is null or customer_id in (select customer_id from customers) as fits
           from {table})"""
     for table, value in (
         ("customers", "age"),
@@ -34,7 +35,8 @@ WAREHOUSE_LOAD = " union all ".join(
 DATABASE_EXTRACT = """
     select customers.*, txn_date, amount, product_category, payment_method,
         issue_type, resolution_status, satisfaction_score
-    from customers left join purchases using (customer_id) left join support_logs using (customer_id)
+    from customers
+    left join purchases using (customer_id) left join support_logs using (customer_id)
 """
 
 _UNKNOWNS = ", ".join(f"coalesce({name}, 'Unknown') as {name}" for name in _TEXT.split())
@@ -86,7 +88,8 @@ CLEAN_PURCHASES = f"""
 """
 
 RFM_AS_OF = f"""
-    select *, {average_ticket()}::decimal(22,2) as avg_ticket_size, (recency > 60)::int as is_churned
+    select *, {average_ticket()}::decimal(22,2) as avg_ticket_size,
+        (recency > 60)::int as is_churned
     from (
         select customer_id, max(txn_date) as last_purchase,
             coalesce({days("max(txn_date)", AS_OF)}, 9999) as recency, count(txn_date) as frequency,
@@ -111,7 +114,8 @@ _SCALED = ", ".join(
 
 BUILD_FEATURE_TABLE = f"""
     select customer_id, {_SCALED},
-        w * avg(is_churned) over (partition by city) + (1 - w) * avg(is_churned) over () as city_code,
+        w * avg(is_churned) over (partition by city) + (1 - w) * avg(is_churned) over ()
+            as city_code,
         'gender_' || nullif(gender, min(gender) over ()) as gender_indicator,
         'subscription_plan_' || nullif(subscription_plan, min(subscription_plan) over ())
             as plan_indicator,

@@ -53,7 +53,9 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, text.columns))).first()
     log.info("%s has %d rows of %d columns", path, rows, len(shapes))
     types = (_narrowest_type(*shape) for shape in shapes)
-    return text.select([named(name).cast(kind).alias(name) for name, kind in zip(text.columns, types)])
+    return text.select(
+        [named(header).cast(kind).alias(header) for header, kind in zip(text.columns, types)]
+    )
 
 
 def _number_shape(value: Column) -> Column:

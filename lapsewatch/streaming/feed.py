@@ -28,7 +28,9 @@ class DailyTotalsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.days = self.table("days", _TOTALS, _DAY)
-        self.counted = self.table("counted", f"txn_id bigint, feed_id bigint, {_TOTALS}", ["txn_id"])
+        self.counted = self.table(
+            "counted", f"txn_id bigint, feed_id bigint, {_TOTALS}", ["txn_id"]
+        )
         self.quarantine = self.table(
             "quarantine", f"{SCHEMAS['purchase_feed']}, reason string", ["feed_id"]
         )
@@ -46,7 +48,8 @@ class DailyTotalsStream(StreamJob):
         changes = materialize(self._changes(batch, label))
         added = changes.select("txn_id", "new.*")
         taken_back = changes.select("old.*").withColumns({name: -F.col(name) for name in _MEASURES})
-        steps = added.drop("txn_id").unionByName(taken_back).drop("feed_id").dropna(subset="txn_day")
+        steps = added.drop("txn_id").unionByName(taken_back)
+        steps = steps.drop("feed_id").dropna(subset="txn_day")
         days = (
             steps.unionByName(self.days.read_matching(steps, before=label))
             .groupBy(*_DAY)

@@ -33,7 +33,8 @@ class AnswerStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: str) -> None:
         super().__init__(spark, folder)
         self.model = ChurnModel.load(spark, model)
-        self.answers = self.table("answers", f"request_id bigint, errors string, {self.answer_schema}")
+        answered = f"request_id bigint, errors string, {self.answer_schema}"
+        self.answers = self.table("answers", answered)
         self.rejected = self.table("rejected", f"{SCHEMAS['score_requests']}, errors string")
 
     @abstractmethod
@@ -58,7 +59,9 @@ class ScoreStream(AnswerStream):
     """Answers requests to the warehouse model with a percentage, a risk tier and an action."""
 
     fields = SCORE_FIELDS
-    answer_schema = "customer_churn_probability double, churn_risk_level string, recommendation string"
+    answer_schema = (
+        "customer_churn_probability double, churn_risk_level string, recommendation string"
+    )
 
     def answer(self, valid: DataFrame) -> DataFrame:
         scored = self.model.score(valid, "request_id")
@@ -79,7 +82,7 @@ class MemberStream(AnswerStream):
 
 
 class HealthStream(StreamJob):
-    """Valid, unreadable and rejected requests per hour of sending, corrected as late ones arrive."""
+    """Valid, unreadable and rejected requests per hour of sending, corrected for late ones."""
 
     _COUNTS = ("num_requests", "valid_requests", "unreadable_requests", "rejected_requests")
 
@@ -90,7 +93,9 @@ class HealthStream(StreamJob):
         self.fields = fields
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.hours = self.table("hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
-        self.verdicts = self.table("verdicts", "request_id bigint, sent_at timestamp_ntz, errors string")
+        self.verdicts = self.table(
+            "verdicts", "request_id bigint, sent_at timestamp_ntz, errors string"
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new = first_arrivals(batch, "request_id", self.verdicts.read(before=label))

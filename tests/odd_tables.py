@@ -49,7 +49,8 @@ def request(**changes) -> str:
 
 
 def _sale(row_id, store, date, customer, category, amount="10.00", name=None, remarks=None):
-    return row_id, f"R{row_id}", store, None, date, customer, name, category, 1, None, amount, remarks
+    order = row_id, f"R{row_id}", store, None, date
+    return *order, customer, name, category, 1, None, amount, remarks
 
 
 ROWS = {
@@ -132,7 +133,10 @@ ROWS = {
         _sale(21, "S/1", "2024-03-31 02:30", "COUNTER", "Toys"),
     ],
     "till_sheet": [
-        *((f"T{n}", "Oak", None, -0.01, f"{n}/{n}/2024", f"{n}.00", 70 + n // 3, 1) for n in range(1, 13)),
+        *(
+            (f"T{n}", "Oak", None, -0.01, f"{n}/{n}/2024", f"{n}.00", 70 + n // 3, 1)
+            for n in range(1, 13)
+        ),
         ("T13", "", "2024-01-01", NAN, "junk", "-1.00", None, None),
         ("T14", None, None, -0.0, None, "2.00", 70, 1),
         ("T15", None, None, 0.0, "2024-01-01", "2.00", 70, 1),
@@ -163,7 +167,7 @@ ROWS = {
         (4, None, "[]"),
     ],
     "holdout_scores": [
-        *((n, "a", y, p) for n, (y, p) in enumerate(zip((1, 1, 0, 0, 1), (0.9, 0.6, 0.6, 0.2, 0.5)))),
+        *zip(range(5), "aaaaa", (1, 1, 0, 0, 1), (0.9, 0.6, 0.6, 0.2, 0.5)),
         *((n, "A", 0, p) for n, p in enumerate((0.3999, 0.4, 0.6999, 0.69996, 0.0, 1.0))),
         (1, "", 1, 0.1),
         (1, "unusable", 2, 0.5),

@@ -50,13 +50,15 @@ def test_carrying_forward_equals_a_window(lopsided, as_if_large, monkeypatch, va
 def test_a_salted_lookup_equals_a_join(spark, lopsided, as_if_large, how):
     facts = lopsided.selectExpr("id", "nullif(shop, 3) as shop")
     shops = table(spark, "shop bigint, name string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
-    assert values(skew.lookup(facts, shops, ["shop"], how)) == values(facts.join(shops, "shop", how))
+    salted = skew.lookup(facts, shops, ["shop"], how)
+    assert values(salted) == values(facts.join(shops, "shop", how))
 
 
 def test_only_hot_keys_are_spread_and_copied(spark):
     facts = spark.range(3_000_000).selectExpr("id", "if(id % 3 = 0, null, id % 1000) as shop")
     lanes = skew.Lanes.measure(facts, ["shop"])
-    (largest,) = lanes.deal(facts).groupBy("shop", *lanes.columns).count().agg(F.max("count")).first()
+    sizes = lanes.deal(facts).groupBy("shop", *lanes.columns).count()
+    (largest,) = sizes.agg(F.max("count")).first()
     assert largest < 1.3 * skew.ROWS_PER_LANE
     assert lanes.copy(spark.range(1000).toDF("shop")).count() == 1000
 

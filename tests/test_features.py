@@ -1,7 +1,9 @@
 """Hand-worked cases for features, thresholds, encodings and splits."""
 
+import math
 from datetime import datetime, timedelta
 from fractions import Fraction
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,8 +22,16 @@ SHOWN = ("customer_id", *features.MEASURES[2:], "is_churned")
 
 @pytest.fixture
 def warehouse(spark):
-    purchases = [(1, 1, "2024-03-01", "100"), (2, 1, "2024-03-21", "300"), (3, 2, "2024-01-31", "200")]
-    tickets = [(n, 1, None, "Late", "Resolved", 5) for n in (1, 2)] + [(3, 1, None, "Late", "Pending")]
+    purchases = [
+        (1, 1, "2024-03-01", "100"),
+        (2, 1, "2024-03-21", "300"),
+        (3, 2, "2024-01-31", "200"),
+    ]
+    tickets = [
+        (1, 1, None, "Late", "Resolved", 5),
+        (2, 1, None, "Late", "Resolved", 5),
+        (3, 1, None, "Late", "Pending"),
+    ]
     rows = ([(1,), (2,), (3,)], purchases, tickets)
     return Warehouse(*(table(spark, SCHEMAS[name], r) for name, r in zip(Warehouse._fields, rows)))
 
@@ -67,13 +77,32 @@ def test_thresholds_are_clamped_and_rounded_half_to_even(spark):
 
 def test_small_cities_lean_on_the_overall_rate(spark):
     sizes = {"mid": (20, 10), "tiny": (2, 2), "calm": (26, 0)}
-    rows = [(city, int(n < churned)) for city, (size, churned) in sizes.items() for n in range(size)]
+    rows = [(city, int(n < lost)) for city, (size, lost) in sizes.items() for n in range(size)]
     fitted = CityEncoding.fit(table(spark, "city string, is_churned int", rows))
     codes = fitted.apply(table(spark, "city string", [(city,) for city in (*sizes, "Mid")]))
     expected = {"mid": 0.375, "tiny": 0.250093, "calm": 0.011856, "Mid": 0.25}
     assert dict(values(codes)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_city_is_encoded_from_the_other_folds_only(spark, as_if_large):
+    schema = "id int, city string, fold int, is_churned int"
+    rows = [(n, "big" if n % 7 else "", n % 5, int(n % 3 == 0)) for n in range(40)]
+    rows.append((40, "alone", 2, 1))
+
+    def by_hand(city, fold):
+        others = [(town, label) for _, town, part, label in rows if part != fold]
+        prior = mean(label for _, label in others)
+        own = [label for town, label in others if town == city]
+        weight = 1 / (1 + math.exp(-(len(own) - 20) / 2))
+        return weight * mean(own) + (1 - weight) * prior if own else prior
+
+    coded = encoding.encode_city_out_of_fold(table(spark, schema, rows))
+    expected = {key: by_hand(city, fold) for key, city, fold, _ in rows}
+    assert dict(values(coded, "id", "city_code")) == pytest.approx(expected)
+    lone = encoding.encode_city_out_of_fold(table(spark, schema, rows[:1]))
+    assert values(lone, "city_code") == [(None,)]
+
+
 def test_a_saved_encoder_gives_a_lone_row_the_training_inputs(spark, tmp_path):
     schema = "spread double, flat double, unknown double, gender string"
     rows = [(1.0, 0.1, None, "Other"), (None, 0.1, None, "Female"), (3.0, 0.1, None, "Male")]

@@ -81,7 +81,8 @@ def test_a_split_removes_the_most_weighted_impurity(rows):
 
 def test_trees_respect_their_limits():
     random = np.random.default_rng(0)
-    rows = trees.TrainingRows(random.normal(size=(500, 3)), random.integers(2, size=500), np.ones(500))
+    points, labels = random.normal(size=(500, 3)), random.integers(2, size=500)
+    rows = trees.TrainingRows(points, labels, np.ones(500))
 
     def grown(limits):
         grove = rows.grow(3, limits, 1, random).nodes
@@ -115,7 +116,7 @@ def test_row_order_and_saving_change_no_score(spark, forest, training, holdout,
     assert values(Forest.load(spark, str(tmp_path)).score(holdout)) == values(forest.score(holdout))
 
 
-def test_a_forest_too_large_to_broadcast_gives_the_same_scores(request, monkeypatch, forest, holdout):
+def test_a_forest_too_large_to_broadcast_scores_the_same(request, monkeypatch, forest, holdout):
     some = holdout.where("example_id < 60")
     expected = values(forest.score(some))
     monkeypatch.setattr("lapsewatch.models.forest.BROADCAST_BYTES", 0)
@@ -150,7 +151,7 @@ def test_a_third_of_the_rows_may_be_equal(spark):
     rows += [(n, [float(n), 1.0], int(n > 1200)) for n in range(600, 1800)]
     examples = table(spark, EXAMPLES, rows)
     scored = Forest.fit(examples, replace(SMALL, cell_capacity=200)).score(examples)
-    ((equal_score,),) = values(scored.where("example_id < 600").select("churn_probability").distinct())
+    ((equal_score,),) = set(values(scored.where("example_id < 600"), "churn_probability"))
     assert equal_score == pytest.approx(0.25, abs=0.07)
     assert area(scored.where("example_id >= 600")) > 0.999
 

@@ -15,7 +15,8 @@ def apply(spark):
 
     def run(function, kinds, inputs):
         schema = ", ".join(f"c{at} {kind}" for at, kind in enumerate(kinds.split()))
-        rows = table(spark, schema, [each if isinstance(each, tuple) else (each,) for each in inputs])
+        lines = [each if isinstance(each, tuple) else (each,) for each in inputs]
+        rows = table(spark, schema, lines)
         results = rows.select(function(*map(F.col, rows.columns))).collect()
         return {each: result for each, (result,) in zip(inputs, results)}
 

@@ -57,7 +57,8 @@ def test_a_grid_reaches_every_minimum_on_nearly_collinear_inputs(spark):
     for fold, models in enumerate(Logistic.fit_folds(table(spark, EXAMPLES, rows), GRID, folds=2)):
         data = x[folds == fold], y[folds == fold], weights[folds == fold]
         for model in models:
-            reached = objective(np.array([*model.coefficients, model.intercept]), *data, model.settings)
+            terms = np.array([*model.coefficients, model.intercept])
+            reached = objective(terms, *data, model.settings)
             assert reached <= true_minimum(*data, model.settings) * (1 + 1e-5)
 
 

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their jobs are split, stopped or repeated."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from lapsewatch import workspace
 from lapsewatch.operators import feeds
-from lapsewatch.plans.database import load_warehouse, reconcile
+from lapsewatch.plans.database import copy_warehouse, load_warehouse, reconcile
 from lapsewatch.plans.maintenance import CustomerStore, PurchaseStore, RfmStore, SnapshotStore
 from lapsewatch.queries import maintenance_sql, warehouse_sql
 from lapsewatch.queries.common import AS_OF, FEEDS_END
@@ -139,6 +140,15 @@ def test_a_database_load_resumes_and_outlives_a_repeated_task(
     assert_same_tables(totals.toArrow(), run_sql(warehouse_sql.WAREHOUSE_LOAD, odd_data))
 
 
+def test_tables_may_have_other_names_in_the_database(spark, warehouse, tmp_path):
+    with embedded_database(spark) as empty:
+        database = replace(empty, tables={"customers": "clients", "purchases": "transactions"})
+        load_warehouse(spark, warehouse, database)
+        copied = copy_warehouse(spark, database, str(tmp_path))
+    assert values(copied.customers) == values(warehouse.customers)
+    assert values(copied.purchases) == values(warehouse.purchases.where("txn_id <> 19"))
+
+
 def test_tables_are_declared_in_each_products_types():
     # The address and the password are made up for the test.
     database = Database("jdbc:mysql://db.invalid/shop", {"password": "made-up"})
@@ -151,7 +161,8 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     with workspace.scratch_scope(spark):
         inside = workspace.scratch_folder(spark)
     assert inside.startswith(workspace.shared_folder(spark))
-    assert [Path(each.removeprefix("file:")).exists() for each in (outside, inside)] == [True, False]
+    assert Path(outside.removeprefix("file:")).exists()
+    assert not Path(inside.removeprefix("file:")).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

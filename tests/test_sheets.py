@@ -28,17 +28,21 @@ def assert_ranked(lines: list[dict]) -> None:
 
 
 def test_any_text_survives_a_trip_through_files(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "#", "a,b", "\0", "📦"]
-    rows = table(spark, "first string, n bigint, `a.b c` string", [(t, 1, t) for t in texts + ["first"]])
+    texts = [None, "", " ", " a ", "a\r\nb", "\r", "\n", "\0", "📦"]
+    texts += ['"', '""', "\\", '\\"', "#", "a,b", "first"]
+    rows = table(spark, "first string, n bigint, `a.b c` string", [(t, 1, t) for t in texts])
     write_sheet(rows, str(tmp_path), rows_per_file=3)
     assert values(read_sheet(spark, str(tmp_path))) == values(rows)
 
 
 def test_only_columns_of_numbers_become_numeric(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_bytes(b"n,money,tiny,code,mixed,day,none\r\n1,2.5,1e-7,007,1,2024-01-02,\r\n-20,3.25,2,8,x,,\r\n")
+    export.write_bytes(
+        b"n,money,tiny,code,mixed,day,none\r\n1,2.5,1e-7,007,1,2024-01-02,\r\n-20,3.25,2,8,x,,\r\n"
+    )
     sheet = read_sheet(spark, str(export))
-    assert [kind for _, kind in sheet.dtypes] == ["bigint", "decimal(3,2)", "double", *["string"] * 4]
+    kinds = [kind for _, kind in sheet.dtypes]
+    assert kinds == ["bigint", "decimal(3,2)", "double", *["string"] * 4]
     assert values(sheet)[1] == (1, Decimal("2.50"), 1e-7, "007", "1", "2024-01-02", None)
 
 
@@ -81,9 +85,12 @@ def test_roles_by_header_counts_the_chosen_columns(spark, odd_data):
 
 def test_a_batch_goes_on_past_unusable_exports(spark, odd_data, tmp_path):
     exports = [f"{odd_data}/{name}.parquet" for name in (*sheets.EXPORTS, "absent")]
-    summary = plans.label_exports(spark, exports, str(tmp_path))
+    # A deliberately corrupt file, made up for the test.
+    (tmp_path / "broken.parquet").write_bytes(b"not a table at all")
+    summary = plans.label_exports(spark, [*exports, f"{tmp_path}/broken.parquet"], str(tmp_path))
     assert values(summary.drop("available_columns")) == [
         ("absent", "customer_id,order_date,sales", None, None, None, None, None),
+        ("broken", "customer_id,order_date,sales", None, None, None, None, None),
         ("member_profiles", "order_date", None, None, None, None, None),
         ("purchases", None, 18, 5, datetime(2025, 7, 1, 1), 5, 4),
         ("store_sheet", None, 16, 5, datetime(2024, 12, 31), 5, 3),
@@ -102,7 +109,8 @@ def test_the_method_follows_the_size_of_the_smaller_class(spark):
         "shop string, customer_id string, recency int, frequency bigint, monetary decimal(22,2), "
         "avg_ticket_size decimal(22,2), is_churned int"
     )
-    scored = score_customers(table(spark, schema, rows), ["shop"], ForestSettings(trees=24)).toPandas()
+    customers = table(spark, schema, rows)
+    scored = score_customers(customers, ["shop"], ForestSettings(trees=24)).toPandas()
     assert dict(zip(scored.shop, scored.scoring_method)) == {
         "0 churned": "recency",
         "5 churned": "forest",
@@ -116,7 +124,9 @@ def test_the_method_follows_the_size_of_the_smaller_class(spark):
             assert area_under_roc(group.is_churned, group.churn_probability_pct) == 1
 
 
-def test_the_command_line_writes_a_ranked_report_beside_its_input(spark, small_data, tmp_path, caplog):
+def test_the_command_line_writes_a_ranked_report_beside_its_input(
+    spark, small_data, tmp_path, caplog
+):
     write_sheet(read_table(spark, small_data, "store_sheet"), str(tmp_path / "shop"))
     assert main(["report-sheet", str(tmp_path / "shop")]) == 0
     lines = report_lines(tmp_path / "shop_churn_predictions")
@@ -131,7 +141,8 @@ def test_the_command_line_explains_an_unusable_sheet(spark, odd_data, capsys):
 
 
 def test_sheet_reports_keep_the_labels_and_rank_churners_high(spark, medium_data):
-    report, labelled = (q(spark, medium_data) for q in (sheets.sheet_risk_report, sheets.category_aware_churn))
+    report = sheets.sheet_risk_report(spark, medium_data)
+    labelled = sheets.category_aware_churn(spark, medium_data)
     assert values(report, *labelled.columns) == values(labelled)
     for scored in (report, sheets.till_risk_report(spark, medium_data)):
         assert area_under_roc(*zip(*values(scored, "is_churned", "churn_probability_pct"))) > 0.95

@@ -23,7 +23,8 @@ SMALL_GRIDS = tuning.Grids(
 
 
 def holdout_area(scores, label="is_churned"):
-    return area_under_roc(*zip(*values(scores.where("subset = 'test'"), label, "churn_probability")))
+    held_out = scores.where("subset = 'test'")
+    return area_under_roc(*zip(*values(held_out, label, "churn_probability")))
 
 
 def test_the_routine_forest_learns_and_scores_the_same_after_loading(spark, medium_data, tmp_path):
@@ -40,7 +41,9 @@ def test_the_routine_forest_learns_and_scores_the_same_after_loading(spark, medi
 
 def test_the_four_stages_hand_over_through_storage(spark, medium_data, tmp_path):
     features.extract_and_clean(spark, medium_data, f"{tmp_path}/extract")
-    table = features.build_feature_table(spark, f"{tmp_path}/extract", f"{tmp_path}/features", AS_OF)
+    table = features.build_feature_table(
+        spark, f"{tmp_path}/extract", f"{tmp_path}/features", AS_OF
+    )
     (rate,) = table.agg(F.avg("is_churned")).first()
     results = training.train_tuned_models(spark, f"{tmp_path}/features", f"{tmp_path}/models")
     results = results.toPandas()
@@ -52,7 +55,8 @@ def test_the_four_stages_hand_over_through_storage(spark, medium_data, tmp_path)
     summary = evaluation.evaluate_saved_models(spark, f"{tmp_path}/models", f"{tmp_path}/report")
     forest, logistic = values(summary, "model_name", "num_cases", "roc_auc")
     assert forest[1] == logistic[1] == 500 and forest[2] >= 0.68 and logistic[2] >= 0.6
-    for name, rows in {"classification_report": 10, "confusion_matrix": 8, "top_inputs": 10}.items():
+    sizes = {"classification_report": 10, "confusion_matrix": 8, "top_inputs": 10}
+    for name, rows in sizes.items():
         assert spark.read.parquet(f"{tmp_path}/report/{name}").count() == rows
 
 
@@ -75,7 +79,8 @@ def test_tuning_finds_nothing_in_noise(spark):
 
 def test_a_stopped_run_resumes_to_the_same_scores(spark, small_data, tmp_path):
     def run(name, as_of=AS_OF):
-        scores = training.run_end_to_end(spark, small_data, str(tmp_path / name), as_of, SMALL_GRIDS)
+        work = str(tmp_path / name)
+        scores = training.run_end_to_end(spark, small_data, work, as_of, SMALL_GRIDS)
         return values(scores.withColumn("churn_probability", F.round("churn_probability", 7)))
 
     with stopping_at("evaluation/_COMPLETE"):
@@ -89,7 +94,8 @@ def test_a_stopped_run_resumes_to_the_same_scores(spark, small_data, tmp_path):
 
 def test_the_member_forest_learns_its_label(spark, medium_data, tmp_path):
     scores = members.report_member_model(spark, medium_data, str(tmp_path))
-    ((cases, area),) = values(spark.read.parquet(f"{tmp_path}/evaluation/summary"), "num_cases", "roc_auc")
+    summary = spark.read.parquet(f"{tmp_path}/evaluation/summary")
+    ((cases, area),) = values(summary, "num_cases", "roc_auc")
     assert abs(cases - 0.3 * scores.count()) <= 1
     assert area == pytest.approx(holdout_area(scores, "churn")) and area >= 0.95
 
@@ -105,5 +111,6 @@ def test_a_backtest_predicts_without_seeing_the_future(spark, medium_data):
     assert area_under_roc(*zip(*values(scored, "lapsed", "churn_probability"))) >= 0.6
     past = read_table(spark, medium_data, "purchases").where("txn_date < '2025-04-01'")
     blind = studies.backtest(past, *queries.BACKTEST_CUTOFFS)
-    seen, unseen = (dict(values(each, "customer_id", "churn_probability")) for each in (scored, blind))
+    seen = dict(values(scored, "customer_id", "churn_probability"))
+    unseen = dict(values(blind, "customer_id", "churn_probability"))
     assert seen == pytest.approx(unseen)
