@@ -41,6 +41,7 @@ from lapsewatch.operators.cells import (
 )
 from lapsewatch.operators.skew import lookup
 from lapsewatch.policy import SEED
+from lapsewatch.session import spread
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
@@ -124,7 +125,7 @@ class Forest:
             return pa.array(votes / size)
 
         answer = probability(FEATURES, TIE).alias("churn_probability")
-        return as_points(rows, FEATURES).select(*rows.drop(FEATURES).columns, answer)
+        return as_points(spread(rows), FEATURES).select(*rows.drop(FEATURES).columns, answer)
 
     def importances(self, input_names: Sequence[str]) -> dict[str, float]:
         """Each input's share of the impurity that the trees removed."""
@@ -198,7 +199,8 @@ def _place_examples(
     """Fit the top splits, and give each team a copy of the examples with their ``cell``."""
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
     examples = examples.select(*by, "example_id", FEATURES, "label", weight.alias("weight"))
-    points = _per_team(as_points(materialize(examples), "example_id").drop("example_id"), settings)
+    points = materialize(as_points(spread(examples), "example_id").drop("example_id"))
+    points = _per_team(points, settings)
     depth, choose_cut = settings.limits.max_depth, partial(_top_split, settings)
     cells = CellMap.fit(points, [*by, TEAM], settings.cell_capacity, choose_cut, depth)
     placed = cells.assign(points)

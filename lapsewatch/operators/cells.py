@@ -9,7 +9,7 @@ A cell is named by its path: '01' lies below the first cut and above the second.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from lapsewatch.functions.columns import computed_once
 from lapsewatch.functions.draws import uniform
 from lapsewatch.operators.skew import Lanes, lookup
-from lapsewatch.session import task_count
+from lapsewatch.session import uneven_task_count
 from lapsewatch.workspace import materialize
 
 FEATURES, CELL = "features", "cell"
@@ -40,9 +40,6 @@ UNLIMITED_DEPTH = 2**30
 _LAYER_DEPTH = 8
 _SAMPLE_ROWS = 32_768
 _NO_CUT = -1
-
-# Cells differ in cost, so even a small cluster gets enough tasks for most to have one to itself.
-_FEWEST_TASKS = 64
 _TASK_STRIDE = 73
 
 
@@ -97,24 +94,13 @@ class CellMap:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Set ``cell`` to the cell in which each point lies."""
-        return self.locate(points).drop("margin") if self.layers else points
+        return self._descend(points, {})
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Like `assign`, and add ``margin``: no other cell is nearer to the point than this."""
-        node = F.col("node")
-        axis, height, distance = _position(node)
-        step_down = {
-            "node": F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node),
-            "margin": F.least("margin", F.when(axis >= 0, distance)),
-        }
-        points = points.withColumn("margin", F.lit(float("inf")))
-        for layer in self.layers:
-            walking = self._with_cuts(points, layer).withColumn("node", F.lit(1))
-            for _ in range(_LAYER_DEPTH):
-                walking = walking.withColumns(step_down)
-            arrival = computed_once(cell=_path_of(node), margin=F.col("margin"))
-            points = walking.select(*points.drop(CELL, "margin").columns, arrival)
-        return points
+        axis, _, distance = _position(F.col("node"))
+        nearest = {"margin": F.least("margin", F.when(axis >= 0, distance))}
+        return self._descend(points.withColumn("margin", F.lit(float("inf"))), nearest)
 
     def within(self, points: DataFrame, radius: Column) -> DataFrame:
         """Repeat each point for its own cell and for every cell nearer to it than ``radius``."""
@@ -136,6 +122,20 @@ class CellMap:
             if axis != _NO_CUT
         }
 
+    def _descend(self, points: DataFrame, updates: Mapping[str, Column]) -> DataFrame:
+        """Walk every point down to its cell, applying ``updates`` at each ``node`` on the way."""
+        node = F.col("node")
+        axis, height, _ = _position(node)
+        onward = F.when(axis >= 0, node * 2 + (height > 0).cast("int")).otherwise(node)
+        step = computed_once(node=onward, **updates)
+        kept = points.drop(*updates).columns
+        for layer in self.layers:
+            walking = self._with_cuts(points, layer).withColumn("node", F.lit(1))
+            for _ in range(_LAYER_DEPTH):
+                walking = walking.select(*kept, "axes", "cuts", step)
+            points = walking.withColumn(CELL, _path_of(node)).select(*points.columns)
+        return points
+
     def _with_cuts(self, points: DataFrame, layer: DataFrame) -> DataFrame:
         return lookup(points, layer.drop("gains"), [*self.by, CELL])
 
@@ -163,7 +163,7 @@ def map_cells(
     fit in a task then, because a cell with very many ``rows`` is worked on in several lanes.
     """
     columns = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
-    tasks = max(task_count(rows.sparkSession), _FEWEST_TASKS)
+    tasks = uneven_task_count(rows.sparkSession)
     # Cells are few but costly. Numbered keys count off the tasks, where hashing would collide.
     numbered = [key for key, kind in rows.select(*keys).dtypes if kind == "int"]
     hashed = F.xxhash64(*(key for key in keys if key not in numbered))

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
+_UNEVEN_TASKS_PER_CORE = 8
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +44,19 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def uneven_task_count(spark: SparkSession) -> int:
+    """A `task_count` for few and unequal pieces of work, so that most have a task to themselves."""
+    return max(task_count(spark), _UNEVEN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all cores before costly work, unless they come from many files anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= _UNEVEN_TASKS_PER_CORE * cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

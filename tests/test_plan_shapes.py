@@ -46,12 +46,14 @@ def test_totals_read_only_their_columns_and_shuffle_once(spark, odd_data, plan_o
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan and "product_category" not in plan
 
 
-def test_splitting_and_scoring_with_a_small_forest_shuffle_nothing(spark, odd_data, plan_of):
+def test_splitting_and_scoring_with_a_small_forest_group_nothing(spark, odd_data, plan_of):
     customers = stratified_split(read_table(spark, odd_data, "customers").fillna(0))
     examples = customers.selectExpr(
         "customer_id as example_id", "array(double(age)) as features", "is_churned label", "subset"
     )
-    assert "Exchange" not in plan_of(Forest.fit(examples, ForestSettings(trees=2)).score(examples))
+    assert "Exchange" not in plan_of(examples)
+    scored = Forest.fit(examples, ForestSettings(trees=2)).score(examples)
+    assert "hashpartitioning" not in plan_of(scored)
 
 
 def test_customers_without_any_facts_give_one_class_and_no_failure(spark, tmp_path):
