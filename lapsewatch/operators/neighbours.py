@@ -24,6 +24,7 @@ from lapsewatch.operators.cells import (
     coordinates,
     map_cells,
 )
+from lapsewatch.operators.skew import lookup
 from lapsewatch.workspace import materialize
 
 NEIGHBOURS = 5
@@ -50,16 +51,32 @@ def nearest_neighbours(
 
     Returns ``by``, ``key``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
     """
-    keys, key_type = [*by, CELL], rows.schema[key].dataType.simpleString()
-    found = f"`{key}` {key_type}, neighbour_rank int, neighbour_id {key_type}, distance double"
-    search = partial(_search, key, count)
     points = materialize(as_points(rows.select(*by, key, FEATURES), key))
+    if points.groupBy(*by).count().where(F.col("count") > capacity).isEmpty():
+        return _search_cells(points, by, key, count)
+    search = partial(_search_across_cells, by, key, count, reach, capacity)
+    place = [*by, FEATURES]
+    piles = points.groupBy(*place).count().where(F.col("count") > max(capacity, count))
+    piles = materialize(piles.select(*place))
+    if piles.isEmpty():
+        return search(points)
+
+    # A pile of equal points fills many cells, and whoever is near would have to visit them all.
+    # Its points are each other's neighbours, and a few stand in for it in the search of the rest.
+    piled, scattered = (lookup(points, piles, place, how) for how in ("left_semi", "left_anti"))
+    in_pile = Window.partitionBy(*place).orderBy(key)
+    numbered = piled.withColumn("copy", F.row_number().over(in_pile))
+    stand_ins = materialize(numbered.where(F.col("copy") <= count).drop("copy"))
+    around = search(materialize(scattered.unionByName(stand_ins)))
+    return around.join(stand_ins, [*by, key], "left_anti").unionByName(search(materialize(piled)))
+
+
+def _search_across_cells(
+    by: Sequence[str], key: str, count: int, reach: float, capacity: int, points: DataFrame
+) -> DataFrame:
     cells = CellMap.fit(points, by, capacity, _cut_widest_axis)
-    if not cells.layers:
-        return map_cells(points, keys, search, found).drop(CELL)
-
     members = materialize(cells.locate(points))
-    at_home = materialize(map_cells(members, keys, search, found).drop(CELL))
+    at_home = materialize(_search_cells(members, by, key, count))
     farthest = at_home.where(F.col("neighbour_rank") == count).select(*by, key, "distance")
     seekers = (
         members.join(farthest, [*by, key], "left")
@@ -69,7 +86,7 @@ def nearest_neighbours(
     )
     visits = cells.within(materialize(as_points(seekers, key)), F.col("radius") * reach)
     visits = visits.where(F.col(CELL) != F.col("home")).drop("home", TIE)
-    away = map_cells(visits, keys, search, found, partner=members).drop(CELL)
+    away = _search_cells(visits, by, key, count, members)
     nearest_first = Window.partitionBy(*by, key).orderBy("distance", "neighbour_id")
     return (
         at_home.unionByName(away)
@@ -78,15 +95,23 @@ def nearest_neighbours(
     )
 
 
-def _cut_widest_axis(sample: pa.Table) -> Cut | None:
-    """A fairly even cut across the axis on which the bulk of the points is most spread out."""
+def _search_cells(
+    seekers: DataFrame, by: Sequence[str], key: str, count: int, members: DataFrame | None = None
+) -> DataFrame:
+    key_type = seekers.schema[key].dataType.simpleString()
+    found = f"`{key}` {key_type}, neighbour_rank int, neighbour_id {key_type}, distance double"
+    return map_cells(seekers, [*by, CELL], partial(_search, key, count), found, members).drop(CELL)
+
+
+def _cut_widest_axis(sample: pa.Table, smallest_side: float = SMALLEST_SIDE) -> Cut | None:
+    """The most even cut across the axis on which the bulk of the points is most spread out."""
     ordered = np.sort(coordinates(sample[FEATURES]), axis=0)
-    margin = int(len(ordered) * SMALLEST_SIDE)
+    margin = int(len(ordered) * smallest_side)
     bulk = ordered[margin : len(ordered) - margin]
     axis = int(np.argmax(bulk[-1] - bulk[0]))
     steps = np.flatnonzero(np.diff(bulk[:, axis]))
     if not steps.size:
-        return None
+        return _cut_widest_axis(sample, 0) if margin else None
     middle = steps[np.argmin(np.abs(steps + 1 - len(bulk) / 2))]
     low, high = bulk[middle : middle + 2, axis]
     return Cut(axis, min((low + high) / 2, np.nextafter(high, low)))

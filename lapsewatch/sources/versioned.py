@@ -78,7 +78,8 @@ class VersionedTable:
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows of `read` whose key occurs in ``wanted``, filtered before any merging."""
         stored = self._scan(self._live_versions(before))
-        return self._newest(self._join_keys(stored, wanted, "left_semi"))
+        keys = wanted.select(*self.keys).distinct()
+        return self._newest(self._join_keys(stored, keys, "left_semi"))
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""

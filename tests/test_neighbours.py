@@ -34,6 +34,21 @@ def test_exact_search_equals_brute_force(spark, capacity):
     np.testing.assert_allclose(found_distances(found, points), nearest_distances(points, 5))
 
 
+def test_points_beside_a_pile_do_not_visit_all_its_cells(spark, monkeypatch):
+    points = np.vstack([np.zeros((2000, 2)), np.random.default_rng(5).normal(size=(200, 2))])
+    visits, within = [], CellMap.within
+
+    def counting(cells, seekers, radius):
+        reached = within(cells, seekers, radius)
+        visits.append(reached.count())
+        return reached
+
+    monkeypatch.setattr(CellMap, "within", counting)
+    found = nearest_neighbours(point_table(spark, points), "id", capacity=50)
+    np.testing.assert_allclose(found_distances(found, points), nearest_distances(points, 5))
+    assert sum(visits) < 600
+
+
 def test_search_stays_within_groups_without_broadcasts(spark, as_if_large):
     points = np.random.default_rng(2).normal(size=(120, 2))
     rows = point_table(spark, points, groups=["large"] * 100 + ["small"] * 20)
