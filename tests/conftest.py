@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from lapsewatch.operators import skew
 from lapsewatch.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import large_scale_plans
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +35,6 @@ def odd_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: many blocks, no broadcast, salted keys."""
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+def as_if_large(spark):
+    with large_scale_plans(spark):
         yield

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.operators import skew
 from lapsewatch.sources import files
 
 
@@ -49,6 +50,17 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_scale_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many blocks, no broadcast, salted keys."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changes), patch.object(skew, "ROWS_PER_LANE", 3):
+        yield
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

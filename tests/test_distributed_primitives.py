@@ -1,6 +1,7 @@
 """Ordering, quantiles and salted joins give what one window, sort or plain join would."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -38,9 +39,9 @@ def test_running_totals_equal_a_window(lopsided, as_if_large, by):
 
 @pytest.mark.parametrize("value", ["id", "rare"])
 @pytest.mark.parametrize("hot_above", [3, 100, 1000], ids=["all hot", "one hot", "none hot"])
-def test_carrying_forward_equals_a_window(lopsided, as_if_large, monkeypatch, value, hot_above):
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", hot_above)
-    carried = ordering.carry_forward(lopsided, [F.desc("id")], F.col(value), "seen", ["shop"])
+def test_carrying_forward_equals_a_window(lopsided, as_if_large, value, hot_above):
+    with patch.object(skew, "ROWS_PER_LANE", hot_above):
+        carried = ordering.carry_forward(lopsided, [F.desc("id")], F.col(value), "seen", ["shop"])
     earlier = Window.partitionBy("shop").orderBy(F.desc("id")).rowsBetween(-1000, -1)
     expected = lopsided.select("id", F.last(value, ignorenulls=True).over(earlier))
     assert values(carried, "id", "seen") == values(expected)
