@@ -9,6 +9,7 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -65,7 +66,9 @@ def copy_database(spark: SparkSession, url: str, output: str, tables: Sequence[s
 def report_sheet(
     spark: SparkSession, export: str, output: str | None = None, roles: Sequence[str] = ()
 ) -> None:
-    """Write the risk report of one sales export. Roles may be named, as in sales=Paid."""
+    """Write the risk report of a CSV or Parquet export. Roles may be named, as in sales=Paid."""
+    if export.endswith(".xlsx"):
+        raise SystemExit("Workbooks get their reports from the job report-workbooks.")
     sheets.report_sheet(spark, export, output, _pairs(roles))
 
 
@@ -155,6 +158,12 @@ def stream_daily_totals(
     return _run(DailyTotalsStream(spark, work), source, "purchase_feed", follow)
 
 
+def query(spark: SparkSession, name: str, source: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query, such as trends.cohort_retention, and show or store its rows."""
+    result = pkgutil.resolve_name(f"lapsewatch.queries.{name}")(spark, source)
+    return files.write_table(result, output) if output else result
+
+
 JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     load_database,
     copy_database,
@@ -181,6 +190,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     stream_lapses,
     stream_risk,
     stream_daily_totals,
+    query,
 )
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,14 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     A column in which every value is a number gets an exact numeric type; any other stays text.
     Spark's own inference would read money as doubles, strip codes of zeros and guess at dates.
     """
-    text = spark.read.options(
-        header=True, escape='"', multiLine=True, nullValue=_NULL_TOKEN, enforceSchema=False
-    ).csv(path)
+    read = partial(spark.read.csv, path, escape='"', multiLine=True, nullValue=_NULL_TOKEN)
+    text = read(header=True)
     if not text.columns:
         return text
+    # Spark renames blank and repeated headers, and can hold the files only to headers it kept.
+    headers = read(schema=text.schema, header=False).first()
+    if all(headers) and len({header.lower() for header in headers}) == len(headers):
+        text = read(schema=text.schema, header=True, enforceSchema=False)
     rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, text.columns))).first()
     log.info("%s has %d rows of %d columns", path, rows, len(shapes))
     types = (_narrowest_type(*shape) for shape in shapes)

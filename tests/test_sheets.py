@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lapsewatch.cli import main
 from lapsewatch.models.forest import ForestSettings
@@ -46,6 +47,18 @@ def test_only_columns_of_numbers_become_numeric(spark, tmp_path):
     assert values(sheet)[1] == (1, Decimal("2.50"), 1e-7, "007", "1", "2024-01-02", None)
 
 
+def test_headers_may_be_blank_or_repeated(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(",Note,note\n0,a,b\n")
+    assert values(read_sheet(spark, str(tmp_path))) == [(0, "a", "b")]
+
+
+def test_files_with_other_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "may.csv").write_text("who,paid\nann,1\n")
+    (tmp_path / "june.csv").write_text("paid,who\n2,bo\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_sheet(spark, str(tmp_path))
+
+
 def test_keyword_order_outranks_column_order():
     headers = ["Ship Date", "Amount", "ORDER_date", "Net Sales", "Gross Sales", "Cust. No"]
     assert roles.match_headers(headers) == {
