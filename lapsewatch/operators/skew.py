@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.session import small_table
+from lapsewatch.functions.columns import named
+from lapsewatch.workspace import materialize
 
 ROWS_PER_LANE = 200_000
 
@@ -43,9 +44,9 @@ class Lanes:
             .agg(F.ceil(F.count("*") / sampled_per_lane).cast("int").alias(_WIDTH))
             .where(F.col(_WIDTH) > 1)
         )
-        hot = widths.orderBy(F.desc(_WIDTH)).limit(MAX_HOT_KEYS).collect()
-        hot_keys = small_table(rows.sparkSession, hot, widths.schema) if hot else None
-        return cls(keys, name, hot_keys)
+        if widths.isEmpty():
+            return cls(keys, name, None)
+        return cls(keys, name, materialize(widths.orderBy(F.desc(_WIDTH)).limit(MAX_HOT_KEYS)))
 
     @property
     def columns(self) -> list[str]:
@@ -56,15 +57,16 @@ class Lanes:
         """Put every row in one lane, chosen by its content so that a retry picks the same."""
         if self.hot_keys is None:
             return rows
-        lane = F.pmod(F.xxhash64(*rows.columns), F.col(_WIDTH)).cast("int") + 1
-        return self._join_hot(rows).select(*rows.columns, F.nvl(lane, F.lit(0)).alias(self.name))
+        content = (named(name) for name, kind in rows.dtypes if "map<" not in kind)
+        lane = F.pmod(F.xxhash64(*content), F.col(_WIDTH)).cast("int") + 1
+        return self._with_lane(rows, F.nvl(lane, F.lit(0)))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat every row in each lane of its key."""
         if self.hot_keys is None:
             return rows
         lanes = F.nvl(F.sequence(F.lit(1), F.col(_WIDTH)), F.array(F.lit(0)))
-        return self._join_hot(rows).select(*rows.columns, F.explode(lanes).alias(self.name))
+        return self._with_lane(rows, F.explode(lanes))
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -72,6 +74,9 @@ class Lanes:
             return rows, None
         return self._join_hot(rows, "left_anti"), self._join_hot(rows, "left_semi")
 
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        return self._join_hot(rows).select(*map(named, rows.columns), lane.alias(self.name))
+
     def _join_hot(self, rows: DataFrame, how: str = "left") -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         return rows.join(F.broadcast(self.hot_keys), same_key, how)
