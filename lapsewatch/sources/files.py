@@ -1,6 +1,7 @@
 """Tables, small documents and markers on any file system that Spark is configured for."""
 
 import json
+import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume, so that tasks agree on it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -49,7 +56,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+    """Write a draft and rename it, so that a stop leaves the old document or the new one."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, json.dumps(document, indent=2).encode())
+    system, target = locate(spark, path)
+    _, source = locate(spark, draft)
+    if not system.rename(source, target):
+        # HDFS and object stores replace a file only when they are told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(source, target, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
