@@ -3,11 +3,26 @@
 Unlike ``rand()``, they survive a retried task or another file layout unchanged.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Larger counts are rarer than a draw of 53 bits can tell.
+_POISSON_TERMS = 18
+
 
 def uniform(purpose: str, seed: int, *key: Column | str) -> Column:
     """A draw from [0, 1) per key. Draws for different purposes are independent."""
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
     return F.shiftrightunsigned(bits, 11) / float(2**53)
+
+
+def poisson(purpose: str, seed: int, *key: Column | str) -> Column:
+    """A Poisson draw with mean 1 per key: how often a bootstrap of many rows picks this one."""
+    chances = (math.exp(-1) / math.factorial(count) for count in range(_POISSON_TERMS))
+    share, count = uniform(purpose, seed, *key), F.lit(_POISSON_TERMS)
+    for at_most, limit in reversed(list(enumerate(accumulate(chances)))):
+        count = F.when(share < limit, at_most).otherwise(count)
+    return count

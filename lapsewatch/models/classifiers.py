@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from lapsewatch.models.encoding import InputEncoder
 from lapsewatch.models.forest import Forest, ForestSettings
 from lapsewatch.models.logistic import Logistic, LogisticSettings
-from lapsewatch.operators.neighbours import APPROXIMATE
+from lapsewatch.models.shallow_forest import ShallowForest, is_shallow
 from lapsewatch.operators.oversampling import oversample
 from lapsewatch.operators.sampling import with_class_weights
 from lapsewatch.sources import files
 
-Classifier = Forest | Logistic
+Classifier = Forest | ShallowForest | Logistic
 Settings = ForestSettings | LogisticSettings
 
 FOREST, LOGISTIC = "forest", "logistic"
-KINDS = {FOREST: Forest, LOGISTIC: Logistic}
+KINDS = (FOREST, LOGISTIC)
+
+_CLASSIFIERS = {each.__name__: each for each in (Forest, ShallowForest, Logistic)}
 
 
 def example_columns(key: str = "customer_id", label: str = "is_churned") -> list[Column]:
@@ -32,13 +34,11 @@ def example_columns(key: str = "customer_id", label: str = "is_churned") -> list
 
 
 def fit_balanced(examples: DataFrame, settings: Settings) -> Classifier:
-    """Fit a forest after oversampling, or a logistic model with class weights.
-
-    The oversampled classes are equal, so balanced weights for the forest would all be 1.
-    """
-    if isinstance(settings, ForestSettings):
-        return Forest.fit(oversample(examples, reach=APPROXIMATE, seed=settings.seed), settings)
-    return Logistic.fit(with_class_weights(examples, "label"), settings)
+    """Fit a forest after oversampling, or a logistic model with class weights."""
+    if isinstance(settings, LogisticSettings):
+        return Logistic.fit(with_class_weights(examples, "label"), settings)
+    balanced = oversample(examples, reach=settings.neighbour_reach, seed=settings.seed)
+    return (ShallowForest if is_shallow(settings) else Forest).fit(balanced, settings)
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,6 @@ class ChurnModel:
     encoder: InputEncoder
     classifier: Classifier
 
-    @property
-    def kind(self) -> str:
-        return FOREST if isinstance(self.classifier, Forest) else LOGISTIC
-
     def score(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """The ``keep`` columns, which must identify a row, and its ``churn_probability``."""
         return self.classifier.score(self.encoder.encode(rows, *keep))
@@ -64,11 +60,13 @@ class ChurnModel:
         release = f"release-{uuid.uuid4().hex}"
         self.encoder.save(spark, f"{folder}/{release}")
         self.classifier.save(spark, f"{folder}/{release}")
-        files.write_json(spark, f"{folder}/current.json", {"release": release, "kind": self.kind})
+        current = {"release": release, "classifier": type(self.classifier).__name__}
+        files.write_json(spark, f"{folder}/current.json", current)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
         """Load the current release. Raises `MissingArtifact` if any part of it is not there."""
         current = files.read_json(spark, f"{folder}/current.json")
         release = f"{folder}/{current['release']}"
-        return cls(InputEncoder.load(spark, release), KINDS[current["kind"]].load(spark, release))
+        classifier = _CLASSIFIERS[current["classifier"]].load(spark, release)
+        return cls(InputEncoder.load(spark, release), classifier)

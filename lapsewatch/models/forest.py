@@ -1,71 +1,59 @@
 """Random forests of any depth, for one data set or for thousands of groups in a single job.
 
-MLlib's forest stops at depth 30, holds every node in one process and fits one model per job. An
-unpruned forest grows with its data, so here the model is a table. The trees form a few teams. A
-team shares its topmost splits, which divide all training rows into cells that fit in a task, and
-below each cell every tree is grown exactly on its own bootstrap of the cell's rows (Gieseke and
-Igel, "Training Big Random Forests with Little Resources", 2018). Where a group fits in one cell,
-this is the classical forest (Breiman, "Random Forests", 2001).
-
-Forests learn from rows of ``example_id``, ``features``, ``label`` and, optionally, a class
-``weight``. The result depends on the rows and the seed, but not on their order or partitioning.
+MLlib stops at depth 30, holds every node in one process and fits one model per job. An unpruned
+forest grows with its data, so here the model is a table of nodes. Every tree draws its own Poisson
+bootstrap from all rows. Spark splits the roots, and then level by level every node that is still
+large; this is the *crown*. The rows of each small node are then shuffled to a task that finishes it
+by the same rule (Panda et al., "PLANET", 2009), so the trees do not depend on what counts as small.
+
+Forests learn from rows of ``example_id``, ``features`` and ``label``, with balanced class weights.
+The result depends on the rows and the seed, but not on their order or partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models import trees
-from lapsewatch.models.trees import Fork, Grove, Limits
-from lapsewatch.operators.cells import (
-    CELL,
-    FEATURES,
-    SMALLEST_SIDE,
-    TIE,
-    UNLIMITED_DEPTH,
-    CellMap,
-    Cut,
-    as_points,
-    coordinates,
-    map_cells,
-)
+from lapsewatch.functions.columns import computed_once
+from lapsewatch.functions.draws import poisson
+from lapsewatch.models.splits import LEAF, NODES, UNLIMITED_DEPTH, Growth, Limits, draw, split_level
+from lapsewatch.models.subtrees import Paths, finish
+from lapsewatch.operators.cells import FEATURES, coordinates, map_cells
+from lapsewatch.operators.neighbours import EXACT
 from lapsewatch.operators.skew import lookup
 from lapsewatch.policy import SEED
 from lapsewatch.session import spread
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
-TEAM = "team"
-
 # How many of the inputs a split may choose from.
 INPUT_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
-# A forest of up to this many bytes is sent to the rows. Beyond that, rows are sent to its cells.
-BROADCAST_BYTES = 64 << 20
+# A node with more members than this is split by Spark. Smaller ones share batches of this size.
+SMALL_NODE_ROWS = 65_536
 
-# Trees times rows in one grove: enough to hide NumPy's call overhead, little enough for the cache.
-_GROVE_SIZE = 131_072
+# A forest of up to this many nodes, 28 bytes each, is sent to the rows. Beyond that, they go to it.
+BROADCAST_NODES = 2_000_000
 
-# A grove is about a megabyte, so Parquet must check its page and row group sizes at every row.
-_GROVE_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
-_GROVE_COLUMNS = "trees int, nodes binary, node_bytes bigint, gains array<double>"
+# Votes are whole multiples of one over this, so that they add up exactly in any order.
+_VOTE_UNITS = float(1 << 32)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of a forest. Without ``max_depth`` the trees are unpruned.
 
-    More ``teams`` give more varied top splits on large data, at one copy of the rows each.
+    Oversampling for it uses exact neighbours, unless ``neighbour_reach`` is lowered for speed.
     """
 
     trees: int = 300
@@ -73,12 +61,7 @@ class ForestSettings:
     min_split: int = 2
     inputs_per_split: str = "sqrt"
     seed: int = SEED
-    teams: int = 8
-    cell_capacity: int = 131_072
-
-    def __post_init__(self) -> None:
-        if self.cell_capacity > trees.MAX_ROWS:
-            raise ValueError(f"A cell holds at most {trees.MAX_ROWS} rows.")
+    neighbour_reach: float = EXACT
 
     @property
     def name(self) -> str:
@@ -89,90 +72,82 @@ class ForestSettings:
     def limits(self) -> Limits:
         return Limits(self.max_depth or UNLIMITED_DEPTH, self.min_split)
 
-    @property
-    def team_sizes(self) -> list[int]:
-        teams = min(self.teams, self.trees)
-        return [len(range(team, self.trees, teams)) for team in range(teams)]
-
     def inputs_tried(self, inputs: int) -> int:
         return max(1, int(INPUT_RULES[self.inputs_per_split](inputs)))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest: the shared top splits, and a table of the groves below each cell."""
+    """A fitted forest, as the `splits.NODES` of its crown and of the subtrees below it."""
 
     settings: ForestSettings
-    cells: CellMap
-    groves: DataFrame
+    crown: DataFrame
+    subtrees: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings) -> Forest:
-        cells, placed = _place_examples(examples, settings, by=())
-        groves = map_cells(placed, [TEAM, CELL], partial(_store_groves, settings), _GROVE_COLUMNS)
-        return cls(settings, cells, materialize(groves, **_GROVE_FILES))
+        grown = _grow_crown(examples, settings, by=())
+        growth, columns = grown.growth, f"subtree bigint, {NODES}"
+        subtrees = map_cells(grown.members, ["batch"], partial(finish, growth=growth), columns)
+        crown = reduce(DataFrame.unionByName, grown.levels)
+        return cls(settings, crown, materialize(subtrees.drop("batch")))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``churn_probability``. The other columns must identify a row."""
-        whole, size = self._whole, self.settings.trees
+        rows = spread(rows).withColumn(FEATURES, _single_precision())
+        whole, trees = self._whole, self.settings.trees
         if whole is None:
-            votes = _vote_by_cell(rows, self.cells, self.settings, self.groves, _stored_groves)
-            return votes.withColumn("churn_probability", F.col("churn_probability")[0])
+            return self._score_by_subtree(rows)
+        built: list[Paths] = []
 
         @F.arrow_udf("double")
-        def probability(features: pa.Array, tie: pa.Array) -> pa.Array:
-            (votes,) = Grove(whole.value, size).vote(np.column_stack([coordinates(features), tie]))
-            return pa.array(votes / size)
+        def probability(features: pa.Array) -> pa.Array:
+            nodes, roots = whole.value
+            built[:] = built or [Paths(nodes)]
+            (paths,), points, votes = built, coordinates(features), np.zeros(len(features), int)
+            for root in paths.locate(roots):
+                leaves = paths.follow(np.full(len(points), root), points, paths.splits)
+                votes += _as_votes(nodes["share"][leaves])
+            return pa.array(votes / _VOTE_UNITS / trees)
 
-        answer = probability(FEATURES, TIE).alias("churn_probability")
-        return as_points(spread(rows), FEATURES).select(*rows.drop(FEATURES).columns, answer)
+        return rows.withColumn("churn_probability", probability(FEATURES)).drop(FEATURES)
 
     def importances(self, input_names: Sequence[str]) -> dict[str, float]:
         """Each input's share of the impurity that the trees removed."""
-        team_size = F.lit(self.settings.team_sizes)[F.col(TEAM)]
-        parts = [self.groves.select(F.posexplode("gains").alias("axes", "gains"))]
-        for layer in self.cells.layers:
-            splits = layer.select(TEAM, F.inline(F.arrays_zip("axes", "gains")))
-            parts.append(splits.select("axes", F.col("gains") * team_size))
-        gains = dict(reduce(DataFrame.union, parts).groupBy("axes").sum("gains").collect())
+        gains = dict(self._nodes.groupBy("axis").sum("gain").collect())
         whole = math.fsum(gains.values()) or 1.0
         return {name: gains.get(axis, 0.0) / whole for axis, name in enumerate(input_names)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_table(self.groves, f"{folder}/groves", **_GROVE_FILES)
-        for number, layer in enumerate(self.cells.layers):
-            files.write_table(layer, f"{folder}/top_splits_{number}")
-        shape = {"layers": len(self.cells.layers), **asdict(self.settings)}
-        files.write_json(spark, f"{folder}/forest.json", shape)
+        files.write_table(self.crown, f"{folder}/crown")
+        files.write_table(self.subtrees, f"{folder}/subtrees")
+        files.write_json(spark, f"{folder}/forest.json", asdict(self.settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
-        saved = files.read_json(spark, f"{folder}/forest.json")
-        paths = [f"{folder}/top_splits_{number}" for number in range(saved.pop("layers"))]
-        cells = CellMap((TEAM,), tuple(files.read_stored(spark, path) for path in paths))
-        return cls(ForestSettings(**saved), cells, files.read_stored(spark, f"{folder}/groves"))
+        settings = ForestSettings(**files.read_json(spark, f"{folder}/forest.json"))
+        tables = (files.read_stored(spark, f"{folder}/{name}") for name in ("crown", "subtrees"))
+        return cls(settings, *tables)
+
+    @property
+    def _nodes(self) -> DataFrame:
+        return self.crown.unionByName(self.subtrees.drop("subtree"))
 
     @cached_property
-    def _whole(self) -> Broadcast[np.ndarray] | None:
-        """The nodes of all trees, broadcast once; None if they exceed `BROADCAST_BYTES`."""
-        (size,) = self.groves.agg(F.sum("node_bytes")).first()
-        if size and size > BROADCAST_BYTES:
+    def _whole(self) -> Broadcast | None:
+        """All nodes and the roots, broadcast once; None if they exceed `BROADCAST_NODES`."""
+        if self._nodes.count() > BROADCAST_NODES:
             return None
-        cuts, groves = self.cells.all_cuts(), defaultdict(list)
-        stored = self.groves.drop("gains").toArrow()
-        places = zip(stored[TEAM].to_pylist(), stored[CELL].to_pylist())
-        for place, grove in zip(places, _stored_groves(stored)):
-            groves[place].append(grove)
+        nodes = _arrays(self._nodes.drop("rows", "gain").toArrow())
+        roots = nodes["node"][nodes.pop("depth") == 0]
+        return self.crown.sparkSession.sparkContext.broadcast((nodes, roots))
 
-        def crown(team: int, cell: str) -> Fork | list[Grove]:
-            if cut := cuts.get((team, cell)):
-                return Fork(cut.axis, cut.value, crown(team, f"{cell}0"), crown(team, f"{cell}1"))
-            # Only a forest that was fitted on no rows has a cell without trees.
-            return groves[team, cell] or [Grove.of_leaves(self.settings.team_sizes[team], 0.0)]
-
-        crowns = [crown(team, "") for team, _ in enumerate(self.settings.team_sizes)]
-        context = self.groves.sparkSession.sparkContext
-        return context.broadcast(Grove.assemble(crowns, self.settings.trees).nodes)
+    def _score_by_subtree(self, rows: DataFrame) -> DataFrame:
+        (deepest,) = self.crown.agg(F.zeroifnull(F.max("depth"))).first()
+        levels = [self.crown.where(F.col("depth") == depth) for depth in range(deepest + 1)]
+        below = _Below(self.subtrees.withColumnRenamed("subtree", "batch"), F.col("node"), _arrays)
+        votes = _vote(rows, (), self.settings, levels, below, [self.settings.limits])
+        return votes.withColumn("churn_probability", F.col("churn_probability")[0])
 
 
 def fit_and_score(
@@ -182,134 +157,163 @@ def fit_and_score(
     by: Sequence[str] = (),
     prunings: Sequence[Limits] = (),
 ) -> DataFrame:
-    """Score ``rows`` with one forest per group, dropping every tree as soon as it has voted.
+    """Score ``rows`` with one forest per group, dropping every subtree as soon as it has voted.
 
     ``churn_probability`` is an array: one answer, or one for each of the ``prunings``. A tree cut
-    back to some limits is a tree grown to those limits, so one fit serves a whole tuning grid.
+    back to some limits is the tree grown to those limits, so one fit serves a whole tuning grid.
     """
-    cells, placed = _place_examples(examples, settings, by)
-    for depth in sorted({each.max_depth for each in prunings if each.max_depth < cells.depth}):
-        placed = _with_share_at(depth, placed, cells)
-    return _vote_by_cell(rows, cells, settings, placed, partial(_grow_groves, settings), prunings)
-
-
-def _place_examples(
-    examples: DataFrame, settings: ForestSettings, by: Sequence[str]
-) -> tuple[CellMap, DataFrame]:
-    """Fit the top splits, and give each team a copy of the examples with their ``cell``."""
-    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-    examples = examples.select(*by, "example_id", FEATURES, "label", weight.alias("weight"))
-    points = materialize(as_points(spread(examples), "example_id").drop("example_id"))
-    points = _per_team(points, settings)
-    depth, choose_cut = settings.limits.max_depth, partial(_top_split, settings)
-    cells = CellMap.fit(points, [*by, TEAM], settings.cell_capacity, choose_cut, depth)
-    placed = cells.assign(points)
-    if cells.depth < depth:
-        return cells, placed
-    # A cell at the depth limit is a leaf of any size, and needs only its weight per class.
-    finished = F.length(CELL) >= depth
-    totals = placed.where(finished).groupBy(*cells.by, CELL, "label", "weight").count()
-    totals = totals.withColumn("weight", F.col("weight") * F.col("count")).drop("count")
-    return cells, placed.where(~finished).unionByName(totals, allowMissingColumns=True)
-
-
-def _per_team(points: DataFrame, settings: ForestSettings) -> DataFrame:
-    return points.withColumn(TEAM, F.explode(F.lit(list(range(len(settings.team_sizes))))))
-
-
-def _with_share_at(depth: int, placed: DataFrame, cells: CellMap) -> DataFrame:
-    """Add ``share_at_<depth>`` in the cells that pruning to ``depth`` merges into one node."""
-    keys = [*cells.by, "ancestor"]
-    placed = placed.withColumn("ancestor", F.substring(CELL, 1, depth))
-    share = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
-    deeper = placed.where(F.length(CELL) > depth)
-    shares = deeper.groupBy(*keys).agg(share.alias(f"share_at_{depth}"))
-    return lookup(placed, materialize(shares), keys).drop("ancestor")
-
-
-def _vote_by_cell(
-    rows: DataFrame,
-    cells: CellMap,
-    settings: ForestSettings,
-    source: DataFrame,
-    groves_of: Callable[[pa.Table], Iterator[Grove]],
-    prunings: Sequence[Limits] = (),
-) -> DataFrame:
-    """Send rows to their cell in every team, whose trees come from the cell's ``source`` rows."""
-    keys, identity = [*cells.by, CELL], rows.drop(FEATURES)
-    carried = identity.drop(*keys)
-    # Equal inputs must take the same side of a tie-break cut.
-    placed = cells.assign(_per_team(as_points(rows, FEATURES), settings)).drop(TIE)
-    votes = [f"_votes_{number}" for number in range(len(prunings) or 1)]
-    ballots = map_cells(
-        placed,
-        keys,
-        partial(_vote_in_cell, groves_of, carried.columns, votes, prunings),
-        ", ".join([carried.schema.toDDL(), *(f"{name} double" for name in votes)]),
-        partner=source,
+    grown = _grow_crown(examples, settings, by)
+    below = _Below(grown.members, grown.batch, partial(finish, growth=grown.growth))
+    rows = spread(rows).withColumn(FEATURES, _single_precision(grown.growth.inputs))
+    return _vote(rows, by, settings, grown.levels, below, prunings or [settings.limits])
+
+
+class _Grown(NamedTuple):
+    """The crown's levels, and the members below it, each with the ``batch`` of its node."""
+
+    levels: list[DataFrame]
+    members: DataFrame
+    batch: Column
+    growth: Growth
+
+
+class _Below(NamedTuple):
+    """Rows by ``batch`` from which a task gets the nodes below the crown, and a node's batch."""
+
+    rows: DataFrame
+    batch: Column
+    nodes_of: Callable[[pa.Table], Mapping[str, np.ndarray]]
+
+
+def _single_precision(inputs: int = 0) -> Column:
+    """Inputs at half the bytes. A group whose encoder met fewer levels is padded with zeros."""
+    padding = F.array_repeat(F.lit(0.0), inputs - F.size(FEATURES))
+    return F.concat(FEATURES, padding).cast("array<float>")
+
+
+def _at_roots(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Repeat each row of a ``group`` for every tree, at that tree's root."""
+    trees = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
+    start = {"node": F.xxhash64("group", "tree"), "depth": F.lit(0)}
+    return trees.withColumns(start).drop("group", "tree")
+
+
+def _group(settings: ForestSettings, by: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(settings.seed), *by).alias("group")
+
+
+def _grow_crown(examples: DataFrame, settings: ForestSettings, by: Sequence[str]) -> _Grown:
+    label, node = F.col("label"), F.col("node")
+    points = examples.select(_group(settings, by), "example_id", FEATURES, label)
+    points = materialize(spread(points))
+    balance = F.greatest(F.sum(1 - label), F.lit(1)) / F.greatest(F.sum(label), F.lit(1))
+    measures = F.count("*").alias("n"), F.max(F.size(FEATURES)).alias("width")
+    groups = materialize(points.groupBy("group").agg(balance.alias("balance"), *measures))
+    size, inputs = (each or 1 for each in groups.agg(F.sum("n"), F.max("width")).first())
+    growth = Growth(settings.limits, settings.inputs_tried(inputs), inputs)
+
+    weighed = lookup(points, groups.select("group", "balance"), ["group"], "inner").select(
+        "group", "example_id", label, "balance", computed_once(features=_single_precision(inputs))
+    )
+    copies = F.col("copies")
+    members = (
+        _at_roots(weighed, settings)
+        .select("*", computed_once(copies=poisson("bootstrap", settings.seed, node, "example_id")))
+        .where(copies > 0)
+        .withColumns({"active": copies * (1 - label), "churned": copies * label})
+        .drop("example_id", "label", "copies")
     )
-    probabilities = F.array(*(F.sum(name) / settings.trees for name in votes))
-    return ballots.groupBy(*identity.columns).agg(probabilities.alias("churn_probability"))
+    frontier = _at_roots(groups, settings).select(node, F.lit(0).alias("first_trial"))
+    levels = []
+    while not levels or not frontier.isEmpty():
+        level = materialize(split_level(members, frontier, growth))
+        levels.append(level.where("next_trial is null").drop("lower_rows", "next_trial"))
+        members = _step_down(members, levels[-1]).where(node.isNotNull())
+        frontier = _still_large(level)
+    batch = F.pmod(node, F.lit(size * settings.trees // SMALL_NODE_ROWS + 1)).cast("int")
+    return _Grown(levels, members.withColumn("batch", batch), batch, growth)
+
+
+def _still_large(level: DataFrame) -> DataFrame:
+    """The large children of a level's splits, and its large nodes that have more inputs to try."""
+    node, rows, lower = F.col("node"), F.col("rows"), F.col("lower_rows")
+    options = F.stack(
+        F.lit(3),
+        *(draw(node, 0), F.lit(0), lower),
+        *(draw(node, 1), F.lit(0), rows - lower),
+        *(node, F.col("next_trial"), rows),
+    )
+    nodes = level.select(options.alias("node", "first_trial", "rows"))
+    return nodes.where(F.isnotnull("first_trial") & (rows > SMALL_NODE_ROWS)).drop("rows")
 
 
-def _vote_in_cell(
-    groves_of: Callable[[pa.Table], Iterator[Grove]],
-    carried: Sequence[str],
-    names: Sequence[str],
+def _step_down(
+    paths: DataFrame, level: DataFrame, ballots: Mapping[str, Limits] | None = None
+) -> DataFrame:
+    """Move the paths that stand at a node of ``level`` to its child, or from a leaf to null.
+
+    Each of the ``ballots`` takes the vote of the first node at which its limits end the tree.
+    """
+    at = F.col("at")
+    splits = at["axis"] != LEAF
+    child = draw(F.col("node"), (F.get(FEATURES, at["axis"]) > at["cut"]).cast("int"))
+    moves = {
+        "node": F.when(at.isNull(), F.col("node")).when(splits, child),
+        "depth": F.coalesce(at["depth"] + 1, "depth"),
+    }
+    for name, limits in (ballots or {}).items():
+        ends = ~(splits & limits.allow(at["depth"], at["rows"]))
+        moves[name] = F.coalesce(name, F.when(ends, F.rint(at["share"] * _VOTE_UNITS).cast("long")))
+    joined = lookup(paths, level.select("node", F.struct("*").alias("at")), ["node"])
+    return joined.select(*paths.drop(*moves).columns, computed_once(**moves))
+
+
+def _vote(
+    rows: DataFrame,
+    by: Sequence[str],
+    settings: ForestSettings,
+    levels: Sequence[DataFrame],
+    below: _Below,
     prunings: Sequence[Limits],
+) -> DataFrame:
+    """Lead every row through each tree's crown, and send it on to the subtree that it reaches."""
+    identity = rows.drop(FEATURES)
+    ballots = {f"_vote_{number}": limits for number, limits in enumerate(prunings)}
+    paths = _at_roots(rows.select("*", _group(settings, by)), settings)
+    paths = paths.withColumns(dict.fromkeys(ballots, F.lit(None).cast("long")))
+    for level in levels:
+        paths = _step_down(paths, level, ballots)
+    decided = paths.where("node is null").select(*identity.columns, *ballots)
+    sent = paths.where("node is not null").withColumn("batch", below.batch)
+    voting = partial(_vote_below, below.nodes_of, identity.columns, ballots)
+    votes = map_cells(sent, ["batch"], voting, decided.schema.toDDL(), partner=below.rows)
+    means = F.array(*(F.sum(name) / _VOTE_UNITS / settings.trees for name in ballots))
+    everyone = votes.drop("batch").unionByName(decided).groupBy(*identity.columns)
+    return everyone.agg(means.alias("churn_probability"))
+
+
+def _vote_below(
+    nodes_of: Callable[[pa.Table], Mapping[str, np.ndarray]],
+    carried: Sequence[str],
+    ballots: Mapping[str, Limits],
     rows: pa.Table,
     source: pa.Table,
 ) -> dict:
-    depth, points = len(rows[CELL][0].as_py()), coordinates(rows[FEATURES])
-    votes, voters = np.zeros((len(names), len(points))), 0
-    for grove in groves_of(source):
-        votes += grove.vote(points, [each.below(depth) for each in prunings])
-        voters += grove.trees
-    for number, pruning in enumerate(prunings):
-        if pruning.max_depth < depth:
-            share = source[f"share_at_{pruning.max_depth}"][0].as_py()
-            votes[number] = voters * trees.exact_vote(share)
-    return {**{name: rows[name] for name in carried}, **dict(zip(names, votes))}
-
-
-def _training_rows(
-    settings: ForestSettings, cell: pa.Table
-) -> tuple[trees.TrainingRows, np.random.Generator]:
-    """A cell's rows, and random draws that depend only on the seed, the team and those rows."""
-    labels, weights = cell["label"].to_numpy(), cell["weight"].to_numpy()
-    fingerprint = int(cell[TIE].to_numpy().view(np.uint64).sum())
-    random = np.random.default_rng([settings.seed, cell[TEAM][0].as_py(), fingerprint])
-    return trees.TrainingRows(coordinates(cell[FEATURES]), labels, weights), random
-
-
-def _top_split(settings: ForestSettings, sample: pa.Table) -> Cut | None:
-    rows, random = _training_rows(settings, sample)
-    gain, axis, cut = rows.split_once(settings.inputs_tried(rows.width), random, SMALLEST_SIDE)
-    return Cut(axis, cut, gain / sample.num_rows) if gain >= 0 else None
-
-
-def _grow_groves(settings: ForestSettings, cell: pa.Table) -> Iterator[Grove]:
-    team_size = settings.team_sizes[cell[TEAM][0].as_py()]
-    limits = settings.limits.below(len(cell[CELL][0].as_py()))
-    if limits.max_depth == 0:
-        yield Grove.of_leaves(team_size, np.average(cell["label"], weights=cell["weight"]))
-        return
-    rows, random = _training_rows(settings, cell)
-    groves = min(team_size, math.ceil(team_size * cell.num_rows / _GROVE_SIZE))
-    for part in np.array_split(range(team_size), groves):
-        yield rows.grow(len(part), limits, settings.inputs_tried(rows.width), random)
-
-
-def _store_groves(settings: ForestSettings, cell: pa.Table) -> dict:
-    groves = list(_grow_groves(settings, cell))
-    return {
-        "trees": np.array([each.trees for each in groves], np.int32),
-        "nodes": [each.nodes.tobytes() for each in groves],
-        "node_bytes": [each.nodes.nbytes for each in groves],
-        "gains": [each.gains for each in groves],
-    }
+    nodes, points = nodes_of(source), coordinates(rows[FEATURES])
+    paths, result = Paths(nodes), {name: rows[name] for name in carried}
+    starts, ends = paths.locate(rows["node"].to_numpy()), {}
+    for name, limits in sorted(ballots.items(), key=lambda each: (each[1][0], -each[1][1])):
+        # A walk resumes where the last one under stricter limits ended.
+        stricter = [ends[each] for each in ends if each.min_split >= limits.min_split]
+        passable = paths.splits & limits.allow(nodes["depth"], nodes["rows"])
+        ends[limits] = paths.follow([starts, *stricter][-1], points, passable)
+        result[name] = rows[name].fill_null(pa.array(_as_votes(nodes["share"][ends[limits]])))
+    return result
+
+
+def _as_votes(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares * _VOTE_UNITS).astype(np.int64)
 
 
-def _stored_groves(stored: pa.Table) -> Iterator[Grove]:
-    for nodes, size in zip(stored["nodes"], stored["trees"].to_pylist()):
-        yield Grove(np.frombuffer(nodes.as_buffer(), trees.NODE), size)
+def _arrays(table: pa.Table) -> dict[str, np.ndarray]:
+    return {name: table[name].to_numpy() for name in table.column_names}

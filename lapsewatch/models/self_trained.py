@@ -52,22 +52,19 @@ def score_customers(
     """
     everyone, churned = F.col("group_customers"), F.col("group_churned")
     minority = F.least(churned, everyone - churned)
-    own_class = F.when(F.col("is_churned") == 1, churned).otherwise(everyone - churned)
     method = (
         F.when(minority == 0, BY_RECENCY)
         .when(minority <= NEIGHBOURS, BY_FOREST)
         .otherwise(BY_OVERSAMPLED_FOREST)
     )
     points = standardise_customers(customers, by).withColumn("scoring_method", method)
-    points = materialize(points.select("*", *example_columns()))
+    points = points.select("*", *example_columns())
 
     def using(*methods: str) -> DataFrame:
         return points.where(F.col("scoring_method").isin(*methods))
 
-    balanced = oversample(using(BY_OVERSAMPLED_FOREST), by, seed=settings.seed)
-    class_weight = (everyone / own_class / 2).alias("weight")
-    weighted = using(BY_FOREST).select(*balanced.columns, class_weight)
-    examples = balanced.withColumn("weight", F.lit(1.0)).unionByName(weighted)
+    balanced = oversample(using(BY_OVERSAMPLED_FOREST), by, settings.neighbour_reach, settings.seed)
+    examples = balanced.unionByName(using(BY_FOREST).select(balanced.columns))
     modelled = using(BY_FOREST, BY_OVERSAMPLED_FOREST).select(*by, "customer_id", FEATURES)
     scores = fit_and_score(examples, modelled, settings, by)
     pct = F.coalesce(

@@ -1,8 +1,8 @@
 """Cutting a cloud of points into cells that each fit in one task.
 
-The neighbour search and the forest do their arithmetic on one cell at a time. A crowded cell is
-cut along the axes, at places chosen from a bounded sample of it, and all its points then follow
-those cuts. This repeats until no cell is crowded. Cuts are tables, joined to the points.
+The neighbour search does its arithmetic on one cell at a time. A crowded cell is cut along the
+axes, at places chosen from a bounded sample of it, and all its points then follow those cuts. This
+repeats until no cell is crowded. Cuts are tables, joined to the points.
 
 A cell is named by its path: '01' lies below the first cut and above the second.
 """
@@ -35,8 +35,6 @@ TIE = "tie_break"
 # A cut leaves at least this share of the points on either side.
 SMALLEST_SIDE = 1 / 8
 
-UNLIMITED_DEPTH = 2**30
-
 _LAYER_DEPTH = 8
 _SAMPLE_ROWS = 32_768
 _NO_CUT = -1
@@ -44,11 +42,10 @@ _TASK_STRIDE = 73
 
 
 class Cut(NamedTuple):
-    """Points above ``value`` on ``axis`` go to one side. ``gain`` is the benefit per point."""
+    """Points above ``value`` on ``axis`` go to one side."""
 
     axis: int
     value: float
-    gain: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -65,16 +62,15 @@ class CellMap:
         by: Sequence[str],
         capacity: int,
         choose_cut: Callable[[pa.Table], Cut | None],
-        max_depth: int = UNLIMITED_DEPTH,
     ) -> CellMap:
-        """Cut `as_points` rows until each cell holds at most ``capacity`` or is ``max_depth`` deep.
+        """Cut `as_points` rows until each cell holds at most ``capacity``.
 
         Where ``choose_cut`` finds no cut in a sample, the tie-break halves the points.
         """
         cells, keys = cls(tuple(by)), [*by, CELL]
         while True:
             placed = cells.assign(points)
-            sizes = placed.where(F.length(CELL) < max_depth).groupBy(*keys).count()
+            sizes = placed.groupBy(*keys).count()
             crowded = materialize(sizes.where(F.col("count") > capacity))
             if crowded.isEmpty():
                 return cells
@@ -82,16 +78,11 @@ class CellMap:
             cuts = map_cells(
                 lookup(placed, crowded, keys, "inner").where(drawn),
                 keys,
-                partial(_cut_sample, choose_cut, capacity // 2, max_depth),
-                "axes array<int>, cuts array<double>, gains array<double>",
+                partial(_cut_sample, choose_cut, capacity // 2),
+                "axes array<int>, cuts array<double>",
             )
             cells = cls(cells.by, (*cells.layers, materialize(cuts)))
 
-    @property
-    def depth(self) -> int:
-        """No cell lies deeper than this."""
-        return len(self.layers) * _LAYER_DEPTH
-
     def assign(self, points: DataFrame) -> DataFrame:
         """Set ``cell`` to the cell in which each point lies."""
         return self._descend(points, {})
@@ -112,16 +103,6 @@ class CellMap:
             visits = arrived.withColumn(CELL, _path_of(F.col("node"))).drop("node")
         return visits.drop("slack", "gaps")
 
-    def all_cuts(self) -> dict[tuple, Cut]:
-        """Every cut, by group and by the cell it divides. Only for maps known to be small."""
-        return {
-            (*(row[key] for key in self.by), row[CELL] + f"{node:b}"[1:]): Cut(axis, value)
-            for layer in self.layers
-            for row in layer.drop("gains").collect()
-            for node, (axis, value) in enumerate(zip(row["axes"], row["cuts"]))
-            if axis != _NO_CUT
-        }
-
     def _descend(self, points: DataFrame, updates: Mapping[str, Column]) -> DataFrame:
         """Walk every point down to its cell, applying ``updates`` at each ``node`` on the way."""
         node = F.col("node")
@@ -137,7 +118,7 @@ class CellMap:
         return points
 
     def _with_cuts(self, points: DataFrame, layer: DataFrame) -> DataFrame:
-        return lookup(points, layer.drop("gains"), [*self.by, CELL])
+        return lookup(points, layer, [*self.by, CELL])
 
 
 def as_points(rows: DataFrame, tie_key: str) -> DataFrame:
@@ -166,7 +147,7 @@ def map_cells(
     tasks = uneven_task_count(rows.sparkSession)
     # Cells are few but costly. Numbered keys count off the tasks, where hashing would collide.
     numbered = [key for key, kind in rows.select(*keys).dtypes if kind == "int"]
-    hashed = F.xxhash64(*(key for key in keys if key not in numbered))
+    hashed = F.xxhash64(F.lit(0), *(key for key in keys if key not in numbered))
 
     def grouped(table: DataFrame, lanes: Sequence[str] = ()):
         task = F.pmod(hashed, F.lit(tasks))
@@ -200,25 +181,23 @@ def _in_order(cell: pa.Table) -> pa.Table:
 
 
 def _cut_sample(
-    choose_cut: Callable[[pa.Table], Cut | None], target: int, max_depth: int, sample: pa.Table
+    choose_cut: Callable[[pa.Table], Cut | None], target: int, sample: pa.Table
 ) -> dict:
     """One layer of cuts for a crowded cell, stopping at parts of about ``target`` points."""
     nodes = 2**_LAYER_DEPTH
-    axes, cuts, gains = np.full(nodes, _NO_CUT, np.int32), np.zeros(nodes), np.zeros(nodes)
+    axes, cuts = np.full(nodes, _NO_CUT, np.int32), np.zeros(nodes)
     stands_for = sample["count"][0].as_py() / sample.num_rows
-    levels = min(_LAYER_DEPTH, max_depth - len(sample[CELL][0].as_py()))
     pending = [(1, sample)]
     while pending:
         node, part = pending.pop()
-        if node >= 2**levels or part.num_rows < 2 or part.num_rows * stands_for <= target:
+        if node >= nodes or part.num_rows < 2 or part.num_rows * stands_for <= target:
             continue
         points = np.column_stack([coordinates(part[FEATURES]), part[TIE]])
         cut = choose_cut(part) or Cut(points.shape[1] - 1, np.median(points[:, -1]))
         axes[node], cuts[node] = cut.axis, cut.value
-        gains[node] = cut.gain * part.num_rows * stands_for
         above = points[:, cut.axis] > cut.value
         pending += [(2 * node, part.filter(~above)), (2 * node + 1, part.filter(above))]
-    return {"axes": [axes], "cuts": [cuts], "gains": [gains]}
+    return {"axes": [axes], "cuts": [cuts]}
 
 
 def _position(node: Column) -> tuple[Column, Column, Column]:

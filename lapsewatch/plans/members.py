@@ -10,7 +10,7 @@ from lapsewatch.models.classifiers import FOREST, ChurnModel, example_columns
 from lapsewatch.models.encoding import InputEncoder, Inputs
 from lapsewatch.models.forest import Forest, ForestSettings
 from lapsewatch.operators.members import label_members
-from lapsewatch.operators.sampling import TEST, TRAIN, stratified_split, with_class_weights
+from lapsewatch.operators.sampling import TEST, TRAIN, stratified_split
 from lapsewatch.plans.evaluation import top_inputs, write_evaluation
 from lapsewatch.plans.features import log_churn_rates
 from lapsewatch.sources import files
@@ -42,7 +42,7 @@ def train_member_model(
     training = members.where(F.col("subset") == TRAIN)
     encoder = InputEncoder.fit(training, MEMBER_INPUTS, label="churn")
     examples = encoder.encode(training, *example_columns(label="churn"))
-    fitted = ChurnModel(encoder, Forest.fit(with_class_weights(examples, "label"), settings))
+    fitted = ChurnModel(encoder, Forest.fit(examples, settings))
     fitted.save(spark, model)
     return fitted, members
 

@@ -13,7 +13,6 @@ from lapsewatch.models.logistic import Logistic, LogisticSettings
 from lapsewatch.operators.cells import FEATURES
 from lapsewatch.operators.history import outcomes_after
 from lapsewatch.operators.metrics import outcome_counts
-from lapsewatch.operators.neighbours import APPROXIMATE
 from lapsewatch.operators.oversampling import oversample
 from lapsewatch.operators.sampling import TEST, TRAIN, with_class_weights
 from lapsewatch.policy import CHURN_DAYS
@@ -58,7 +57,7 @@ def compare_balancing(customers: DataFrame, settings: LogisticSettings = RIDGE)
     strategies = {
         "none": lambda: training,
         "weights": lambda: with_class_weights(training, "label"),
-        "smote": lambda: materialize(oversample(training, reach=APPROXIMATE)),
+        "smote": lambda: materialize(oversample(training)),
     }
 
     def answer(strategy: str):

@@ -1,16 +1,18 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from lapsewatch.models import trees
+from lapsewatch.functions.draws import poisson
 from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
-from lapsewatch.models.trees import Limits
+from lapsewatch.models.shallow_forest import ShallowForest
+from lapsewatch.models.splits import LEAF, Growth, Limits
+from lapsewatch.models.subtrees import finish
 from tests.support import area_under_roc, table, values
 
 EXAMPLES = "example_id bigint, features array<double>, label int"
@@ -33,6 +35,18 @@ def only_answer(scored):
     return scored.withColumn("churn_probability", F.col("churn_probability")[0])
 
 
+def one_tree(points, labels, limits, tried, balance=1.0):
+    same = {"node": 7, "depth": 0, "balance": balance}
+    members = {name: [value] * len(labels) for name, value in same.items()}
+    members |= {"features": points.tolist(), "active": 1 - labels, "churned": labels}
+    return finish(pa.table(members), Growth(limits, tried, points.shape[1]))
+
+
+def all_nodes(forest):
+    nodes = forest.crown.unionByName(forest.subtrees.drop("subtree"))
+    return values(nodes.withColumn("cut", F.when(F.col("axis") != LEAF, F.col("cut"))))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return planted(spark, 3000, seed=1)
@@ -43,26 +57,21 @@ def holdout(spark):
     return planted(spark, 2000, seed=2)
 
 
-@pytest.fixture(scope="module", params=[100_000, 400], ids=["one cell", "many cells"])
-def forest(request, training):
-    return Forest.fit(training, replace(SMALL, cell_capacity=request.param))
+@pytest.fixture(scope="module")
+def forest(training):
+    return Forest.fit(training, SMALL)
 
 
 @pytest.fixture(scope="module")
-def mllib_area(training, holdout):
-    def vectors(rows):
-        return rows.withColumn("features", array_to_vector("features"))
-
-    model = RandomForestClassifier(numTrees=40, maxDepth=10, seed=1).fit(vectors(training))
-    scored = model.transform(vectors(holdout))
-    return area(scored.withColumn("churn_probability", vector_to_array("probability")[1]))
+def shallow(training):
+    return ShallowForest.fit(training, replace(SMALL, max_depth=10))
 
 
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3), st.booleans()), min_size=2))
 @settings(deadline=None)
 def test_a_split_removes_the_most_weighted_impurity(rows):
     x, y = np.array(rows, float)[:, :2], np.array(rows, int)[:, 2]
-    weights = np.where(y == 1, 2.5, 0.625)
+    weights = np.where(y == 1, 4.0, 1.0)
 
     def impurity(inside):
         return weights[inside] @ y[inside] * (1 - np.average(y[inside], weights=weights[inside]))
@@ -71,31 +80,59 @@ def test_a_split_removes_the_most_weighted_impurity(rows):
         return impurity(above | ~above) - impurity(above) - impurity(~above)
 
     options = [x[:, axis] > value for axis in (0, 1) for value in np.unique(x[:, axis])[:-1]]
-    gain, axis, cut = trees.TrainingRows(x, y, weights).split_once(2, np.random.default_rng(0), 0)
-    if options:
+    nodes = one_tree(x, y, Limits(1), tried=2, balance=4.0)
+    gain, axis, cut = (nodes[name][0] for name in ("gain", "axis", "cut"))
+    if options and 0 < y.mean() < 1:
         assert gain == pytest.approx(max(map(gain_of, options)), abs=1e-9)
         assert gain == pytest.approx(gain_of(x[:, axis] > cut), abs=1e-9)
     else:
-        assert gain < 0
+        assert axis == LEAF
 
 
 def test_trees_respect_their_limits():
     random = np.random.default_rng(0)
     points, labels = random.normal(size=(500, 3)), random.integers(2, size=500)
-    rows = trees.TrainingRows(points, labels, np.ones(500))
-
-    def grown(limits):
-        grove = rows.grow(3, limits, 1, random).nodes
-        return grove, grove["left"] == np.arange(len(grove))
-
-    grove, is_leaf = grown(Limits(1000, 2))
-    assert set(grove["share"][is_leaf]) == {0, 1}
-    grove, is_leaf = grown(Limits(1000, 10))
-    assert grove["rows"][~is_leaf].min() == 10
-    assert len(grown(Limits(2, 2))[0]) <= 3 * 7
-
-
-def test_held_out_accuracy_matches_mllib(forest, holdout, mllib_area):
+    nodes = one_tree(points, labels, Limits(), 1)
+    assert set(nodes["share"][nodes["axis"] == LEAF]) == {0, 1}
+    nodes = one_tree(points, labels, Limits(min_split=10), 1)
+    assert nodes["rows"][nodes["axis"] != LEAF].min() == 10
+    assert one_tree(points, labels, Limits(2), 1)["depth"].max() == 2
+
+
+def test_bootstrap_copies_are_poisson(spark):
+    copies = np.array(values(spark.range(50_000).select(poisson("test", 1, "id"))))
+    assert (copies.mean(), copies.var()) == pytest.approx((1, 1), abs=0.03)
+
+
+def test_the_trees_are_the_same_wherever_their_nodes_are_split(spark):
+    """With ties, a constant input, unequal classes, and a third of the rows equal."""
+    rows = [(n, [0.0, 0.0, 1.0], int(n % 4 == 0)) for n in range(60)]
+    rows += [(n, [n % 3 + 0.1, n % 2, 1.0], int(0 in (n % 3, n % 7))) for n in range(60, 180)]
+    examples, few = table(spark, EXAMPLES, rows), ForestSettings(trees=4)
+    usual = Forest.fit(examples, few)
+    with patch.multiple("lapsewatch.models.forest", SMALL_NODE_ROWS=25, BROADCAST_NODES=0):
+        by_levels = Forest.fit(examples, few)
+        scores = values(by_levels.score(examples))
+    assert usual.crown.where("depth > 0").isEmpty()
+    assert by_levels.crown.where("depth > 0 and axis < 0 and rows > 25").count() >= 4
+    assert all_nodes(by_levels) == all_nodes(usual)
+    assert scores == values(usual.score(examples))
+    assert len({score for key, _, score in scores if key < 60}) == 1
+
+
+def test_root_splits_stay_varied_on_many_rows(spark):
+    examples = spark.range(140_000).selectExpr(
+        "id as example_id",
+        "array(double(hash(id, 1)), double(hash(id, 2))) as features",
+        "int(features[0] + features[1] + hash(id, 3) > 0) as label",
+    )
+    stumps = Forest.fit(examples, ForestSettings(trees=12, max_depth=1))
+    roots = values(stumps.crown.where("depth = 0"), "axis", "cut")
+    assert len(set(roots)) >= 11 and {axis for axis, _ in roots} == {0, 1}
+
+
+def test_held_out_accuracy_matches_mllib(forest, shallow, holdout):
+    mllib_area = area(shallow.score(holdout))
     assert mllib_area > 0.9
     assert area(forest.score(holdout)) > mllib_area - 0.015
 
@@ -104,22 +141,32 @@ def test_unpruned_trees_know_their_training_rows(forest, training):
     assert area(forest.score(training)) > 0.999
 
 
-def test_importances_find_the_planted_inputs(forest):
-    importances = forest.importances(NAMES)
-    assert sum(importances.values()) == pytest.approx(1)
-    assert importances["strong"] > importances["first"] > importances["noise"]
-    assert importances["constant"] == 0
+def test_importances_find_the_planted_inputs(forest, shallow):
+    for importances in (forest.importances(NAMES), shallow.importances(NAMES)):
+        assert sum(importances.values()) == pytest.approx(1)
+        assert importances["strong"] > importances["first"] > importances["noise"]
+        assert importances["constant"] == 0
+
 
+def test_row_order_and_saving_change_no_score(spark, forest, shallow, training, holdout, tmp_path):
+    for model in (forest, shallow):
+        folder = str(tmp_path / type(model).__name__)
+        model.fit(training.repartition(3, "label"), model.settings).save(spark, folder)
+        assert values(model.load(spark, folder).score(holdout)) == values(model.score(holdout))
 
-def test_row_order_and_saving_change_no_score(spark, forest, training, holdout, tmp_path):
-    Forest.fit(training.repartition(3, "label"), forest.settings).save(spark, str(tmp_path))
-    assert values(Forest.load(spark, str(tmp_path)).score(holdout)) == values(forest.score(holdout))
+
+def test_contributions_add_up_and_follow_the_planted_input(shallow, holdout):
+    explained = shallow.explain(holdout.withColumn("strong", F.col("features")[0])).toPandas()
+    credits = np.stack(explained.contributions)
+    total = explained.base_probability + credits.sum(1)
+    assert total.tolist() == pytest.approx(explained.churn_probability.tolist(), abs=1e-9)
+    assert np.corrcoef(credits[:, 0], explained.strong)[0, 1] > 0.9 and not credits[:, 4].any()
 
 
 def test_a_forest_too_large_to_broadcast_scores_the_same(request, monkeypatch, forest, holdout):
     some = holdout.where("example_id < 60")
     expected = values(forest.score(some))
-    monkeypatch.setattr("lapsewatch.models.forest.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("lapsewatch.models.forest.BROADCAST_NODES", 0)
     assert values(replace(forest).score(some)) == expected
     request.getfixturevalue("as_if_large")
     assert values(replace(forest).score(some)) == expected
@@ -135,33 +182,24 @@ def test_a_forest_fitted_on_nothing_still_scores_every_row(training, holdout):
     assert values(scored, "churn_probability") == [(0.0,)] * holdout.count()
 
 
-@pytest.mark.parametrize(("depth", "min_split"), [(2, 2), (6, 2), (None, 100)])
-def test_cutting_back_is_like_growing_less(forest, training, holdout, depth, min_split):
-    limited = replace(forest.settings, max_depth=depth, min_split=min_split)
-    grown = np.array([row[-1] for row in values(Forest.fit(training, limited).score(holdout))])
-    prunings = [limited.limits, forest.settings.limits]
-    scored = fit_and_score(training, holdout, forest.settings, prunings=prunings)
-    both = np.array([row[-1] for row in values(scored)])
-    cut_back, whole = np.abs(both - grown[:, None]).mean(axis=0)
-    assert cut_back < 0.05 and cut_back < whole / 2
-
-
-def test_a_third_of_the_rows_may_be_equal(spark):
-    rows = [(n, [0.0, 0.0], int(n % 4 == 0)) for n in range(600)]
-    rows += [(n, [float(n), 1.0], int(n > 1200)) for n in range(600, 1800)]
-    examples = table(spark, EXAMPLES, rows)
-    scored = Forest.fit(examples, replace(SMALL, cell_capacity=200)).score(examples)
-    ((equal_score,),) = set(values(scored.where("example_id < 600"), "churn_probability"))
-    assert equal_score == pytest.approx(0.25, abs=0.07)
-    assert area(scored.where("example_id >= 600")) > 0.999
+def test_cutting_back_is_growing_less(training, holdout):
+    grid = [replace(SMALL, max_depth=d, min_split=n) for d, n in [(6, 2), (1, 2), (None, 100)]]
+    scored = fit_and_score(training, holdout, SMALL, prunings=[each.limits for each in grid])
+    for limited, cut_back in zip(grid, zip(*(row[-1] for row in values(scored)))):
+        grown = values(Forest.fit(training, limited).score(holdout))
+        assert cut_back == tuple(row[-1] for row in grown)
 
 
 def test_groups_learn_from_their_own_rows_only(training, holdout):
-    def in_shops(rows):
-        flipped = rows.withColumn("label", 1 - F.col("label")).withColumn("shop", F.lit("b"))
-        return rows.withColumn("shop", F.lit("a")).unionByName(flipped)
-
-    scored = only_answer(fit_and_score(in_shops(training), in_shops(holdout), SMALL, by=["shop"]))
-    alone = Forest.fit(training, SMALL).score(holdout)
-    assert values(scored.where("shop = 'a'").drop("shop")) == values(alone)
-    assert area(scored.where("shop = 'b'")) > 0.9
+    def scores(*shops):
+        sides = [
+            rows.withColumn("shop", F.explode(F.lit(list(shops)))).withColumn(
+                "label", F.expr("if(shop = 'b', 1 - label, label)")
+            )
+            for rows in (training, holdout)
+        ]
+        return only_answer(fit_and_score(*sides, SMALL, by=["shop"]))
+
+    together = scores("a", "b")
+    assert values(together.where("shop = 'a'")) == values(scores("a"))
+    assert area(together.where("shop = 'b'")) > 0.9
