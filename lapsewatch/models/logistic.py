@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from lapsewatch.operators.skew import lookup
 from lapsewatch.session import small_table
 from lapsewatch.sources import files
 
-# A pass of Newton's method costs the square of the inputs. Wider models are left to MLlib.
-MAX_NEWTON_INPUTS = 128
-
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -58,13 +53,10 @@ class Logistic:
     def fit_folds(
         cls, examples: DataFrame, grid: Sequence[LogisticSettings], folds: int
     ) -> list[list[Logistic]]:
-        """The models by ``fold`` and setting. ``examples`` are scanned often, so store them."""
+        """The models by ``fold`` and setting."""
         if "weight" not in examples.columns:
             examples = examples.withColumn("weight", F.lit(1.0))
         (inputs,) = examples.agg(F.zeroifnull(F.max(F.size(FEATURES)))).first()
-        if inputs > MAX_NEWTON_INPUTS:
-            parts = [examples.where(F.col("fold") == fold) for fold in range(folds)]
-            return [[_fit_with_mllib(part, settings) for settings in grid] for part in parts]
         c = np.array([settings.c for settings in grid])
         is_l1 = np.array([settings.penalty == "l1" for settings in grid])
         passes = max(settings.max_iterations for settings in grid)
@@ -124,17 +116,3 @@ def _margin(coefficients: Column, intercept: Column) -> Column:
 def _probability(margin: Column) -> Column:
     # Opposite infinite terms, from absurdly large inputs, count as no evidence either way.
     return 1 / (1 + F.exp(-F.nanvl(margin, F.lit(0.0))))
-
-
-def _fit_with_mllib(examples: DataFrame, settings: LogisticSettings) -> Logistic:
-    (whole_weight,) = examples.agg(F.sum("weight")).first()
-    model = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        # MLlib adds its penalty to the mean loss, not to the sum.
-        regParam=1 / (settings.c * whole_weight),
-        elasticNetParam={"l1": 1.0, "l2": 0.0}[settings.penalty],
-        standardization=False,
-        maxIter=settings.max_iterations,
-    ).fit(examples.withColumn(FEATURES, array_to_vector(F.col(FEATURES))))
-    return Logistic(settings, model.coefficients.toArray().tolist(), model.intercept)

@@ -28,6 +28,16 @@ def minimise(
     ``c`` and ``is_l1`` hold a value per setting. All other arrays here are indexed by fold,
     setting and term, the last term being the intercept.
     """
+    rows = examples.select("fold", FEATURES, "label", "weight").persist()
+    try:
+        return _descend(rows, folds, inputs, c, is_l1, max_passes)
+    finally:
+        rows.unpersist()
+
+
+def _descend(
+    examples: DataFrame, folds: int, inputs: int, c: np.ndarray, is_l1: np.ndarray, max_passes: int
+) -> np.ndarray:
     best = np.zeros((folds, len(c), inputs + 1))
     step, lowest, enough = np.zeros_like(best), np.full(best.shape[:2], np.inf), None
     promise = lowest.copy()
@@ -64,7 +74,7 @@ def _newton_step(
     """
     pull = curvature @ terms[..., None] - slope[..., None]
     stiffness, identity = np.ones_like(terms), np.eye(terms.shape[-1])
-    for _ in range(_REWEIGHTINGS):
+    for _ in range(_REWEIGHTINGS if is_l1.any() else 1):
         stiffness[..., -1] = _TINY
         target = np.linalg.solve(curvature + stiffness[..., None] * identity, pull)[..., 0]
         stiffness = np.where(is_l1[:, None], 1 / np.maximum(np.abs(target), _TINY), 1.0)
@@ -78,8 +88,7 @@ def _newton_step(
 
 def _sum_derivatives(examples: DataFrame, terms: np.ndarray) -> np.ndarray:
     """Per model, the log loss's curvature, bordered by its slope, with the loss in the corner."""
-    rows = examples.select("fold", FEATURES, "label", "weight")
-    parts = rows.mapInArrow(partial(_partition_sums, terms), "entry bigint, part double")
+    parts = examples.mapInArrow(partial(_partition_sums, terms), "entry bigint, part double")
     entries, values = parts.groupBy("entry").sum("part").toArrow().columns
     sums = _empty_sums(terms)
     sums.flat[entries.to_numpy()] = values.to_numpy()

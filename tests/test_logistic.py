@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.models import logistic
 from lapsewatch.models.logistic import Logistic, LogisticSettings
 from lapsewatch.queries import preparation, training
 from lapsewatch.queries.common import warehouse_labels
@@ -34,16 +33,18 @@ def true_minimum(x, y, weights, settings):
     return objective(terms, x, y, weights, settings)
 
 
-def test_wide_models_reach_the_same_minimum_through_mllib(spark, monkeypatch):
+@pytest.mark.parametrize("inputs", [19, 200])
+def test_narrow_and_wide_models_reach_their_minimum(spark, inputs):
     random = np.random.default_rng(2)
-    x = random.normal(size=(400, 3))
+    x = random.normal(size=(400, inputs))
     y = (x[:, 0] + random.normal(size=400) > 0).astype(int)
     rows = table(spark, EXAMPLES, [(0, *row, 2.0) for row in zip(x.tolist(), y.tolist())])
-    by_newton = Logistic.fit_each(rows, GRID[:2])
-    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", 2)
-    for ours, theirs in zip(by_newton, Logistic.fit_each(rows, GRID[:2])):
-        assert ours.coefficients == pytest.approx(theirs.coefficients, abs=1e-3)
-    assert by_newton[0].coefficients[1:] == [0, 0]
+    models = Logistic.fit_each(rows, GRID[:2])
+    for model in models:
+        data = x, y, np.full(400, 2.0), model.settings
+        reached = objective(np.array([*model.coefficients, model.intercept]), *data)
+        assert reached <= true_minimum(*data) * (1 + 1e-5)
+    assert not any(models[0].coefficients[1:])
 
 
 def test_a_grid_reaches_every_minimum_on_nearly_collinear_inputs(spark):
