@@ -1,10 +1,15 @@
 """Reading dates and counting days. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns for dates such as '2 Jan 2024', '31/01/24' and '2024-01-31T09:30'.
+FURTHER_DATE_STYLES = ("d MMM yyyy", "d/M/yy", "yyyy-MM-dd'T'HH:mm")
+
+_LONGEST_DATE = 64
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DAY_FIRST = r"(\d\d?)([/.-])(\d\d?)\2((?!0000)\d{4})"
 
@@ -40,10 +45,11 @@ def latest_first(moment: Column) -> Column:
     return instant(date(1970, 1, 1)) - moment
 
 
-def parse_sheet_date(text: Column) -> Column:
+def parse_sheet_date(text: Column, styles: Sequence[str] = ()) -> Column:
     """Read ``2025-01-31``, or day-first ``31/1/2025`` with '/', '-' or '.'; else null.
 
     ``HH:mm`` or ``HH:mm:ss`` may follow. Every value is read on its own, so styles can be mixed.
+    ``styles`` are further Spark datetime patterns to try, in order.
     """
     text = F.trim(text)
     clock = r"(?: \d\d:\d\d(?::\d\d)?)?\z"
@@ -51,7 +57,15 @@ def parse_sheet_date(text: Column) -> Column:
         text.rlike(rf"\A{_DAY_FIRST}{clock}"),
         F.regexp_replace(text, rf"\A{_DAY_FIRST}", "$4-$3-$1"),
     )
-    return iso.try_cast("timestamp_ntz")
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *(_in_style(text, each) for each in styles))
+
+
+def _in_style(text: Column, pattern: str) -> Column:
+    # Reading the text as UTC keeps the session's zone out of it. Failing to parse is slow.
+    moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    may_be_date = (F.length(text) <= _LONGEST_DATE) & text.rlike(r"\d")
+    since_epoch = F.unix_micros(F.when(may_be_date, moment))
+    return F.timestamp_add("MICROSECOND", since_epoch, instant(date(1970, 1, 1)))
 
 
 def parse_feed_time(text: Column) -> Column:

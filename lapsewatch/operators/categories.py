@@ -8,6 +8,7 @@ store, is treated as a sheet of its own.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,14 @@ class ThresholdRule:
 DEFAULT_RULE = ThresholdRule()
 
 
+class Habits(NamedTuple):
+    """Two stored summaries from one reading of the sales, for the groups in ``by``."""
+
+    by: Sequence[str]
+    per_customer_and_category: DataFrame
+    paces: DataFrame
+
+
 def purchases_as_sales(purchases: DataFrame) -> DataFrame:
     """The warehouse purchases that have a customer, a date and an amount, laid out as sales."""
     return purchases.dropna(subset=["customer_id", "txn_date", "amount"]).select(
@@ -78,23 +87,12 @@ def category_paces(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The median is exact, and holds just one count per distinct number of days.
     """
-    since_last_visit = elapsed_days(F.col("last_visit"), F.col("first_sale"))
-    gaps = (
-        _visits(sales, by)
-        .groupBy(*by, "category", since_last_visit.alias("days"))
-        .agg(
-            F.count("last_visit").alias("returns"),
-            F.sum("repeats").alias("repeats"),
-            F.max("last_sale").alias("last_sale"),
-        )
-        .selectExpr("*", "stack(2, days, returns, 0, repeats) as (gap_days, times)")
-    )
-    times = F.when(F.col("category").isNotNull(), F.col("times")).otherwise(0)
-    return gaps.groupBy(*by, "category").agg(
-        F.sum(times).alias("gap_count"),
-        F.percentile("gap_days", 0.5, times).alias("median_gap"),
-        F.max("last_sale").alias("last_sale"),
-    )
+    return _paces(_habits(sales, by), by)
+
+
+def measure_habits(sales: DataFrame, by: Sequence[str] = ()) -> Habits:
+    habits = materialize(_habits(sales, by))
+    return Habits(by, habits, materialize(_paces(habits, by)))
 
 
 def rebuy_curves(sales: DataFrame, as_of: datetime) -> DataFrame:
@@ -142,23 +140,27 @@ def label_by_category(
     sales: DataFrame,
     by: Sequence[str] = (),
     rule: ThresholdRule = DEFAULT_RULE,
-    paces: DataFrame | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """One row per customer, churned if inactive for longer than their last category allows.
 
     Recency runs to ``as_of``, by default the latest sale, so that old exports keep their meaning.
-    Pass stored ``paces`` to share them with other reports.
     """
-    paces = materialize(category_paces(sales, by)) if paces is None else paces
-    first_row = F.min(F.struct("row_id", "customer_name"))
-    latest_row = F.min(F.struct(latest_first(F.col("order_date")), "row_id", "category"))
-    customers = sales.groupBy(led_by_hash(*by, "customer_id")).agg(
-        first_row["customer_name"].alias("customer_name"),
-        latest_row["category"].alias("category"),
-        F.max("order_date").alias("last_purchase"),
-        F.count("*").alias("frequency"),
-        F.sum("sales").alias("monetary"),
+    return label_habits(measure_habits(sales, by), rule, as_of)
+
+
+def label_habits(
+    habits: Habits, rule: ThresholdRule = DEFAULT_RULE, as_of: datetime | None = None
+) -> DataFrame:
+    """`label_by_category` from habits that other reports share."""
+    by, rows, paces = habits
+    latest = F.min(F.struct("latest_row", "category"))
+    customers = rows.groupBy(led_by_hash(*by, "customer_id")).agg(
+        F.min("first_row")["customer_name"].alias("customer_name"),
+        latest["category"].alias("category"),
+        F.max("last_sale").alias("last_purchase"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
     )
     if as_of is None:
         ends = paces.groupBy(*by).agg(F.max("last_sale").alias("as_of"))
@@ -221,16 +223,14 @@ def compare_with_dominant_category(
     sales: DataFrame, rule: ThresholdRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each customer's label by their last category, next to that by their most-bought one."""
-    paces = materialize(category_paces(sales))
+    habits = measure_habits(sales)
     dominant = (
-        sales.where(F.col("category").isNotNull())
-        .groupBy("customer_id", "category")
-        .count()
+        habits.per_customer_and_category.where(F.col("category").isNotNull())
         .groupBy("customer_id")
-        .agg(F.min(F.struct(-F.col("count"), "category"))["category"].alias("category"))
+        .agg(F.min(F.struct(-F.col("frequency"), "category"))["category"].alias("category"))
     )
-    favourites = lookup(dominant, paces, ["category"])
-    customers = label_by_category(sales, rule=rule, paces=paces)
+    favourites = lookup(dominant, habits.paces, ["category"])
+    customers = label_habits(habits, rule)
     return customers.join(favourites, "customer_id", "left").select(
         "customer_id",
         "recency",
@@ -245,9 +245,9 @@ def sweep_multipliers(
     sales: DataFrame, multipliers: Sequence[float], rule: ThresholdRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each category's threshold and churn rate under each of several multipliers."""
-    paces = materialize(category_paces(sales))
+    habits = measure_habits(sales)
     recencies = (
-        label_by_category(sales, rule=rule, paces=paces)
+        label_habits(habits, rule)
         .groupBy(F.col("last_purchase_category").alias("category"), "recency")
         .count()
     )
@@ -260,7 +260,7 @@ def sweep_multipliers(
     ]
     churned = total(F.when(F.col("recency") > F.col("threshold_days"), F.col("count")))
     return (
-        recencies.join(paces, "category")
+        recencies.join(habits.paces, "category")
         .select("*", F.inline(F.array(*variants)))
         .groupBy("multiplier", "category", "threshold_days")
         .agg(
@@ -271,20 +271,55 @@ def sweep_multipliers(
     )
 
 
-def _visits(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+def _habits(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per customer and category: totals, the first and the latest row, and gaps between visits."""
+    visits = _visits(
+        sales,
+        by,
+        F.min(F.struct("row_id", "customer_name")).alias("first_row"),
+        F.min(F.struct(latest_first(F.col("order_date")), "row_id")).alias("latest_row"),
+        F.sum("sales").alias("monetary"),
+    )
+    return visits.groupBy("buyer_hash", *by, "category", "customer_id").agg(
+        F.min("first_row").alias("first_row"),
+        F.min("latest_row").alias("latest_row"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum(F.col("repeats") + 1).alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+        F.collect_list(elapsed_days(F.col("last_visit"), F.col("first_sale"))).alias("gaps"),
+    )
+
+
+def _paces(habits: DataFrame, by: Sequence[str]) -> DataFrame:
+    gaps = F.posexplode(F.array_prepend("gaps", 0)).alias("place", "gap_days")
+    within_a_day = F.col("frequency") - F.size("gaps") - 1
+    times = F.when(F.isnull("category"), 0).when(F.col("place") == 0, within_a_day).otherwise(1)
+    return (
+        habits.select("*", gaps)
+        .groupBy(*by, "category")
+        .agg(
+            F.sum(times).alias("gap_count"),
+            F.percentile("gap_days", 0.5, times).alias("median_gap"),
+            F.max("last_sale").alias("last_sale"),
+        )
+    )
+
+
+def _visits(sales: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """One row per customer, category and calendar day, with the sales just before and after it.
 
     All gaps inside a day are 0 and need only be counted, as ``repeats``. The calendar then bounds
     the window, however many sales a customer has.
     """
-    buyer = F.when(F.col("category").isNotNull(), F.col("customer_id")).alias("buyer")
-    in_order = Window.partitionBy(*led_by_hash(*by, "category", "buyer")).orderBy("first_sale")
+    buyer_hash, *buyer = led_by_hash(*by, "category", "customer_id")
+    in_order = Window.partitionBy("buyer_hash", *buyer).orderBy("first_sale")
     return (
-        sales.groupBy(*by, "category", buyer, F.to_date("order_date"))
+        sales.groupBy(buyer_hash.alias("buyer_hash"), *buyer, F.to_date("order_date"))
         .agg(
             (F.count("*") - 1).alias("repeats"),
             F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
+            *more,
         )
         .withColumns(
             {

@@ -14,12 +14,21 @@ from lapsewatch.session import small_table
 # A customer key repeats, so its distinct values stay under this percentage of the rows.
 KEY_DISTINCT_PERCENT = 95
 
+# The metadata key of a text column in which every value is a number.
+NUMBER_TYPE = "number_type"
+
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
+def value_type(field: T.StructField) -> T.DataType:
+    """A column's type, or that of its numbers if it keeps them as they were written."""
+    inferred = field.metadata.get(NUMBER_TYPE)
+    return T.DataType.fromDDL(inferred) if inferred else field.dataType
+
+
 def cell_text(field: T.StructField) -> Column:
     """A column as text that is equal exactly where the values are. NaN becomes null."""
     value = named(field.name)
@@ -28,7 +37,9 @@ def cell_text(field: T.StructField) -> Column:
     return value.cast("string")
 
 
-def profile_cells(rows: DataFrame, cells: Column, by: Sequence[str] = ()) -> DataFrame:
+def profile_cells(
+    rows: DataFrame, cells: Column, by: Sequence[str] = (), date_styles: Sequence[str] = ()
+) -> DataFrame:
     """Exact counts for each position of an array of text ``cells``, in one scan.
 
     Equal values are merged first, so each is parsed once and none of them can be hot.
@@ -47,17 +58,16 @@ def profile_cells(rows: DataFrame, cells: Column, by: Sequence[str] = ()) -> Dat
             F.sum("count").alias("total_rows"),
             rows_where(value.isNull()).alias("null_rows"),
             F.count(value).alias("distinct_values"),
-            rows_where(parse_sheet_date(value).isNotNull()).alias("date_rows"),
-            rows_where(number.isNotNull()).alias("number_rows"),
+            rows_where(parse_sheet_date(value, date_styles).isNotNull()).alias("date_rows"),
             rows_where(number >= 0).alias("non_negative_rows"),
         )
     )
 
 
-def profile_columns(sheet: DataFrame) -> DataFrame:
+def profile_columns(sheet: DataFrame, date_styles: Sequence[str] = ()) -> DataFrame:
     """One row per column. Numeric ones have no ``date_rows``, others no ``non_negative_rows``."""
     layout = _layout(sheet)
-    counts = profile_cells(sheet, F.array(*map(cell_text, sheet.schema)))
+    counts = profile_cells(sheet, F.array(*map(cell_text, sheet.schema)), (), date_styles)
     dates = F.when(F.col("is_time"), F.col("total_rows") - F.col("null_rows")).when(
         ~F.col("is_numeric"), F.col("date_rows")
     )
@@ -96,7 +106,7 @@ def estimate_distincts(sheet: DataFrame) -> DataFrame:
 
 
 def _layout(sheet: DataFrame) -> DataFrame:
-    kinds = [(field.name, field.dataType) for field in sheet.schema]
+    kinds = [(field.name, value_type(field)) for field in sheet.schema]
     columns = [
         (name, position, isinstance(kind, T.NumericType), isinstance(kind, TIME_TYPES))
         for position, (name, kind) in enumerate(kinds, 1)

@@ -19,14 +19,20 @@ from lapsewatch.session import small_table
 
 # The header keywords of each role, strongest first.
 ROLE_KEYWORDS = {
-    "customer_id": "customerid custid clientid userid customerno custno customernumber memberid",
+    "customer_id": (
+        "customerid", "custid", "clientid", "userid", "customerno", "custno", "customernumber",
+        "memberid",
+    ),
     "order_date": (
-        "orderdate purchasedate txndate transactiondate saledate invoicedate dateofpurchase "
-        "timestamp date"
+        "orderdate", "purchasedate", "txndate", "transactiondate", "saledate", "invoicedate",
+        "dateofpurchase", "timestamp", "date",
+    ),
+    "sales": (
+        "sales", "amount", "total", "revenue", "price", "ordervalue", "netsales", "grandtotal",
+        "invoiceamount", "spend",
     ),
-    "sales": "sales amount total revenue price ordervalue netsales grandtotal invoiceamount spend",
-    "customer_name": "customername clientname custname",
-    "category": "category productcategory itemcategory producttype department",
+    "customer_name": ("customername", "clientname", "custname"),
+    "category": ("category", "productcategory", "itemcategory", "producttype", "department"),
 }
 REQUIRED_ROLES = ("customer_id", "order_date", "sales")
 
@@ -35,7 +41,7 @@ DATE_PERCENT = 70
 AMOUNT_PERCENT = 90
 
 # The type of amounts that don't arrive as decimals.
-AMOUNT = "decimal(22,6)"
+AMOUNT = "decimal(28,8)"
 
 
 class Match(NamedTuple):
@@ -64,7 +70,7 @@ def match_headers(headers: Sequence[str]) -> dict[str, Match]:
     for role, keywords in ROLE_KEYWORDS.items():
         hits = [
             Match(position, keyword)
-            for keyword in keywords.split()
+            for keyword in keywords
             for position, header in enumerate(plain, 1)
             if keyword in header
         ]
@@ -104,7 +110,9 @@ def missing_roles(columns: Mapping[str, Any]) -> list[str]:
     ]
 
 
-def detect_roles(sheet: DataFrame, overrides: Mapping[str, str] | None = None) -> dict[str, str]:
+def detect_roles(
+    sheet: DataFrame, overrides: Mapping[str, str] | None = None, date_styles: Sequence[str] = ()
+) -> dict[str, str]:
     """Map roles to headers. The rows are read only if the headers leave a required role open.
 
     Raises `UnusableSheet` unless customer, date and amount each get their own column.
@@ -115,7 +123,7 @@ def detect_roles(sheet: DataFrame, overrides: Mapping[str, str] | None = None) -
     open_roles = [role for role in REQUIRED_ROLES if role not in roles]
     free = [header for header in headers if header not in roles.values()]
     if open_roles and free:
-        profiles = profile_columns(sheet.select(*map(named, free))).collect()
+        profiles = profile_columns(sheet.select(*map(named, free)), date_styles).collect()
         for role, match in match_content(profiles, open_roles).items():
             roles[role] = free[match.position - 1]
     if missing := missing_roles(roles):
@@ -123,15 +131,25 @@ def detect_roles(sheet: DataFrame, overrides: Mapping[str, str] | None = None) -
     return roles
 
 
+def as_amount(value: Column) -> Column:
+    """Text or any number as an exact amount, which has room for all that a total can hold."""
+    return value.try_cast(AMOUNT)
+
+
 def valid_sales(
-    sheet: DataFrame, roles: Mapping[str, str] | None = None, keep: Sequence[str] = ()
+    sheet: DataFrame,
+    roles: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
+    row_key: str | None = None,
+    date_styles: Sequence[str] = (),
 ) -> DataFrame:
     """The sales that have a customer, a readable date and an amount, under the roles' names.
 
-    The sheet's first column becomes ``row_id``, which stands for the order of rows in a tie.
-    Columns in ``keep``, such as a store code, pass through.
+    ``row_key``, by default the first column, becomes ``row_id`` and orders the rows in a tie.
+    Columns in ``keep``, such as a store code, pass through. ``date_styles`` are further Spark
+    patterns for text dates.
     """
-    roles = roles or detect_roles(sheet)
+    roles = roles or detect_roles(sheet, date_styles=date_styles)
     fields = {role: sheet.schema[header] for role, header in roles.items()}
 
     def text(role: str) -> Column:
@@ -140,15 +158,15 @@ def valid_sales(
     if isinstance(fields["order_date"].dataType, TIME_TYPES):
         order_date = named(roles["order_date"]).cast("timestamp_ntz")
     else:
-        order_date = parse_sheet_date(text("order_date"))
+        order_date = parse_sheet_date(text("order_date"), date_styles)
     sales = named(roles["sales"])
     if not isinstance(fields["sales"].dataType, DecimalType):
-        sales = sales.try_cast(AMOUNT)
+        sales = as_amount(sales)
     return (
         sheet.where(text("customer_id").isNotNull() & sales.isNotNull())
         .select(
             *map(named, keep),
-            named(sheet.columns[0]).alias("row_id"),
+            named(row_key or sheet.columns[0]).alias("row_id"),
             text("customer_id").alias("customer_id"),
             text("customer_name").alias("customer_name"),
             computed_once(order_date=order_date),

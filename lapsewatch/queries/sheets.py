@@ -90,7 +90,8 @@ def per_store_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sheet_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label four differently shaped exports in one run, and summarise each."""
     exports = [table_path(data_dir, name) for name in EXPORTS]
-    return plans.label_exports(spark, exports, scratch_folder(spark)).drop("available_columns")
+    summary = plans.label_exports(spark, exports, scratch_folder(spark))
+    return summary.drop("available_columns", "problem")
 
 
 def recency_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.columns import named
+from lapsewatch.operators.profiles import NUMBER_TYPE
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,14 @@ def write_sheet(
     ).csv(folder)
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """Read a file, or a folder of files with the same header, losing nothing.
 
-    A column in which every value is a number gets an exact numeric type; any other stays text.
-    Spark's own inference would read money as doubles, strip codes of zeros and guess at dates.
+    A column of numbers gets an exact numeric type if that type writes each one as it stands. If
+    not, as with 12.1 beside 12.10, it stays text and `profiles.value_type` gives its type. Spark's
+    own inference would read money as doubles, strip codes of zeros and guess at dates.
+
+    ``position`` names an added column that orders the rows by file name and line.
     """
     read = partial(spark.read.csv, path, escape='"', multiLine=True, nullValue=_NULL_TOKEN)
     text = read(header=True)
@@ -56,21 +60,33 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
         text = read(schema=text.schema, header=True, enforceSchema=False)
     rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, text.columns))).first()
     log.info("%s has %d rows of %d columns", path, rows, len(shapes))
-    types = (_narrowest_type(*shape) for shape in shapes)
-    return text.select(
-        [named(header).cast(kind).alias(header) for header, kind in zip(text.columns, types)]
-    )
+    columns = [_typed(header, *shape) for header, shape in zip(text.columns, shapes)]
+    if position:
+        # No file is split, so within one these numbers rise line by line.
+        line = F.monotonically_increasing_id()
+        columns.append(F.struct(F.input_file_name(), line).alias(position))
+    return text.select(columns)
+
+
+def _typed(header: str, is_uniform: bool, *shape: int) -> Column:
+    kind = _narrowest_type(*shape)
+    if is_uniform or kind == "string":
+        return named(header).cast(kind).alias(header)
+    return named(header).alias(header, metadata={NUMBER_TYPE: kind})
 
 
 def _number_shape(value: Column) -> Column:
-    """Whether all values are plain numbers, or numbers at all, and their most digits."""
+    """Whether all values are written alike, plain numbers, or numbers, and their most digits."""
     plain = value.rlike(_PLAIN_NUMBER)
     whole_digits = F.when(plain, F.length(F.substring_index(value, ".", 1)))
+    decimals = F.when(plain, F.greatest(F.length(value) - whole_digits - 1, F.lit(0)))
+    is_minus_zero = value.startswith("-") & (F.rtrim(value, F.lit("0.")) == "-")
     return F.struct(
+        F.every(plain & ~is_minus_zero) & (F.min(decimals) == F.max(decimals)),
         F.every(plain),
         F.every(plain | value.rlike(_EXPONENT_NUMBER)),
         F.max(whole_digits),
-        F.max(F.greatest(F.length(value) - whole_digits - 1, F.lit(0))),
+        F.max(decimals),
     )
 
 

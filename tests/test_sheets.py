@@ -8,9 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from lapsewatch.cli import main
+from lapsewatch.functions.dates import FURTHER_DATE_STYLES
 from lapsewatch.models.forest import ForestSettings
 from lapsewatch.models.self_trained import SHEET_INPUTS, score_customers
 from lapsewatch.operators import roles
+from lapsewatch.operators.profiles import value_type
 from lapsewatch.plans import sheets as plans
 from lapsewatch.queries import preparation, sheets
 from lapsewatch.sources.sheets import read_sheet, write_sheet
@@ -42,9 +44,30 @@ def test_only_columns_of_numbers_become_numeric(spark, tmp_path):
         b"n,money,tiny,code,mixed,day,none\r\n1,2.5,1e-7,007,1,2024-01-02,\r\n-20,3.25,2,8,x,,\r\n"
     )
     sheet = read_sheet(spark, str(export))
-    kinds = [kind for _, kind in sheet.dtypes]
+    kinds = [value_type(field).simpleString() for field in sheet.schema]
     assert kinds == ["bigint", "decimal(3,2)", "double", *["string"] * 4]
-    assert values(sheet)[1] == (1, Decimal("2.50"), 1e-7, "007", "1", "2024-01-02", None)
+    assert values(sheet)[1] == (1, "2.5", "1e-7", "007", "1", "2024-01-02", None)
+
+
+def test_numbers_keep_their_spelling_and_still_count_as_amounts(spark, tmp_path):
+    lines = ["a,b,cust_no,c,d", "2024-01-02,5,12.1,1.50,-0", "2024-01-03,2.25,12.10,2.00,1"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    sheet = read_sheet(spark, str(tmp_path))
+    assert values(sheet)[0] == ("2024-01-02", "5", "12.1", Decimal("1.50"), "-0")
+    sales = roles.valid_sales(sheet)
+    assert values(sales, "customer_id", "sales") == [("12.1", 5), ("12.10", Decimal("2.25"))]
+
+
+def test_a_report_takes_date_styles_and_file_order_and_counts_its_losses(spark, tmp_path, caplog):
+    lines = ["cust_no,date,sales,category", "a,2 Jan 2024,1,tea", "a,02/01/24,1,jam", "a,junk,1,x"]
+    (tmp_path / "shop.csv").write_text("\n".join([*lines, "b,2024-03-31T02:30,1,jam"]))
+    export = str(tmp_path / "shop.csv")
+    options = {"row_key": plans.FILE_ORDER, "date_styles": FURTHER_DATE_STYLES}
+    with caplog.at_level("INFO", "lapsewatch"):
+        report = plans.report_sheet(spark, export, settings=ForestSettings(4), **options)
+    columns = ["customer_id", "last_purchase_category", "recency", "frequency"]
+    assert values(report, *columns) == [("a", "tea", 89, 2), ("b", "jam", 0, 1)]
+    assert "Dropped 1 incomplete rows" in caplog.text
 
 
 def test_headers_may_be_blank_or_repeated(spark, tmp_path):
@@ -98,12 +121,21 @@ def test_roles_by_header_counts_the_chosen_columns(spark, odd_data):
 
 def test_a_batch_goes_on_past_unusable_exports(spark, odd_data, tmp_path):
     exports = [f"{odd_data}/{name}.parquet" for name in (*sheets.EXPORTS, "absent")]
-    # A deliberately corrupt file, made up for the test.
+    # Deliberately corrupt files, made up for the test.
     (tmp_path / "broken.parquet").write_bytes(b"not a table at all")
-    summary = plans.label_exports(spark, [*exports, f"{tmp_path}/broken.parquet"], str(tmp_path))
-    assert values(summary.drop("available_columns")) == [
-        ("absent", "customer_id,order_date,sales", None, None, None, None, None),
-        ("broken", "customer_id,order_date,sales", None, None, None, None, None),
+    whole = Path(exports[0]).read_bytes()
+    (tmp_path / "cut.parquet").mkdir()
+    (tmp_path / "cut.parquet/1.parquet").write_bytes(whole)
+    (tmp_path / "cut.parquet/2.parquet").write_bytes(whole[:-20])
+    exports += [f"{tmp_path}/{name}.parquet" for name in ("broken", "cut")]
+    summary = plans.label_exports(spark, exports, str(tmp_path))
+    problems = dict(values(summary, "table_name", "problem"))
+    assert "PATH_NOT_FOUND" in problems["absent"] and "2.parquet" in problems["cut"]
+    assert problems["broken"] and problems["purchases"] is None
+    assert values(summary.drop("available_columns", "problem")) == [
+        ("absent", None, None, None, None, None, None),
+        ("broken", None, None, None, None, None, None),
+        ("cut", None, None, None, None, None, None),
         ("member_profiles", "order_date", None, None, None, None, None),
         ("purchases", None, 18, 5, datetime(2025, 7, 1, 1), 5, 4),
         ("store_sheet", None, 16, 5, datetime(2024, 12, 31), 5, 3),
