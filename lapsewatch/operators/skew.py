@@ -40,10 +40,25 @@ class Lanes:
         widths = (
             rows.select(*keys)
             .sample(sampled_per_lane / ROWS_PER_LANE, seed=0)
-            .groupBy([F.col(key).alias(f"_hot_{key}") for key in keys])
-            .agg(F.ceil(F.count("*") / sampled_per_lane).cast("int").alias(_WIDTH))
-            .where(F.col(_WIDTH) > 1)
+            .groupBy(*keys)
+            .agg(F.ceil(F.count("*") / sampled_per_lane).alias(_WIDTH))
         )
+        return cls.sized(widths, keys, F.col(_WIDTH), name)
+
+    @classmethod
+    def grid(cls, sizes: DataFrame, keys: Sequence[str], first: str, second: str) -> list[Lanes]:
+        """Lanes for both tables of a many-to-many join, from each key's rows in either."""
+        lanes = F.ceil(F.col(first) / ROWS_PER_LANE * F.col(second))
+        sizes = materialize(sizes.where(lanes > 1).select(*keys, first, second))
+        across = F.least(F.ceil(F.sqrt(lanes / F.col(second) * F.col(first))), lanes)
+        widths = {first: across, second: F.ceil(lanes / across)}
+        return [cls.sized(sizes, keys, width, f"_{name}_lane") for name, width in widths.items()]
+
+    @classmethod
+    def sized(cls, sizes: DataFrame, keys: Sequence[str], lanes: Column, name: str) -> Lanes:
+        """Give each key, which has one row in ``sizes``, that many ``lanes``."""
+        hot = (F.col(key).alias(f"_hot_{key}") for key in keys)
+        widths = sizes.where(lanes > 1).select(*hot, lanes.cast("int").alias(_WIDTH))
         if widths.isEmpty():
             return cls(keys, name, None)
         return cls(keys, name, materialize(widths.orderBy(F.desc(_WIDTH)).limit(MAX_HOT_KEYS)))

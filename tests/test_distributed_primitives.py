@@ -94,3 +94,10 @@ def test_amount_bounds_equal_filling_and_then_sorting(spark, counted):
         expected = [median, *np.quantile(np.nan_to_num(amounts, nan=median), [0.01, 0.99])]
         found = [float(bounds.median), float(bounds.lower), float(bounds.upper)]
         assert found == pytest.approx(expected, abs=1e-7)
+
+
+def test_a_join_grid_is_sized_by_the_rows_that_it_makes(spark):
+    sizes = table(spark, "key int, a bigint, b bigint", [(1, 150_000, 1000), (2, 400, 500)])
+    across, down = skew.Lanes.grid(sizes, ["key"], "a", "b")
+    cells = dict(values(down.copy(across.copy(sizes)).groupBy("key").count()))
+    assert 750 <= cells[1] <= 1500 and cells[2] == 1
