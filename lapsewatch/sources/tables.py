@@ -4,6 +4,11 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
+
+# A backlog is worked off in batches of this many files.
+FILES_PER_BATCH = 256
 
 _REQUESTS = "request_id bigint, sent_at timestamp_ntz, payload string"
 
@@ -56,16 +61,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """A table in its declared types. A text date that cannot be read becomes null."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    typed = [
+        F.col(each.name).try_cast(each.dataType)
+        if isinstance(each.dataType, DateType | TimestampNTZType)
+        else F.col(each.name).cast(each.dataType)
+        for each in schema
+    ]
+    return rows.select(typed).toDF(*schema.names)
+
+
+def read_loosely_typed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like `read_table`, for files whose own types may differ, such as text for dates."""
+    return conform(spark.read.parquet(table_path(folder, name)), name)
+
+
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(*(read_table(spark, folder, name) for name in Warehouse._fields))
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table's present and future files as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern; this pattern also fits a table of a single file.
     return reader.parquet(re.sub(r"t$", "[t]", table_path(folder, name)))

@@ -3,27 +3,43 @@
 Each commit writes only its own rows, into a folder of its own, and then leaves a marker. Readers
 see marked folders only, so a job that stops midway changes nothing, and a commit that is repeated
 under the same label is skipped. A table has one writer at a time.
+
+Every so often the recent folders are merged, together with the older ones that are no larger. A
+table thus has logarithmically many folders, and a row is rewritten logarithmically often.
 """
 
+import operator
 import re
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from lapsewatch.session import small_table
 from lapsewatch.sources import files
 
+COMPACT_EVERY = 16
+
 _VERSION = "version"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_LOOKUP_RANGES = 32
+
+
+class _Commit(NamedTuple):
+    """A commit whose folder stands for all versions from ``since`` to its own."""
+
+    version: int
+    label: str
+    since: int
 
 
 class VersionedTable:
     """A table of labelled commits. With ``keys`` a commit upserts; without, it appends.
 
-    Every ``compact_every``-th upsert stores the whole table, which bounds what readers merge.
+    Files are sorted by the first column. If that is an integer, lookups read only its ranges.
     """
 
     def __init__(
@@ -32,74 +48,128 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        compact_every: int = 32,
+        compact_every: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.compact_every = compact_every or COMPACT_EVERY
+        self._lead = F.col(self.schema.names[0])
+        self._extents: dict[int, Row | None] = {}
 
     @cached_property
-    def _commits(self) -> list[tuple[str, str]]:
-        """The label and the kind, 'whole' or 'part', of each version."""
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
-        return [tuple(marker.split(".")[1:]) for marker in markers]
+    def _commits(self) -> list[_Commit]:
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        markers = (name.split(".") for name in names)
+        return [_Commit(int(version), label, int(since)) for version, label, since in markers]
 
     @property
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
-        return [label for label, _ in self._commits]
+        return [each.label for each in self._commits]
 
     def commit(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, at most one per key, unless ``label`` is already committed."""
         version = len(self._commits)
-        label = label or f"change-{version}"
-        if not _LABEL.fullmatch(label):
+        added = _Commit(version, label or f"change-{version}", since=version)
+        if not _LABEL.fullmatch(added.label):
             raise ValueError(f"A label may hold letters, digits, '-' and '_', not {label!r}.")
-        if label in self.labels:
+        if added.label in self.labels:
             return
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        kind = "whole" if self.keys and version % self.compact_every == 0 else "part"
-        if kind == "whole" and version:
-            rows = self._replace(self.read(), rows)
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        files.write_bytes(self.spark, f"{self.path}/_commits/{version:010d}.{label}.{kind}")
-        self._commits.append((label, kind))
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        self._write(rows.select(typed), added)
+        if version and version % self.compact_every == 0:
+            added = self._compact([*self._live(), added])
+        marker = f"{version:010d}.{added.label}.{added.since}"
+        files.write_bytes(self.spark, f"{self.path}/_commits/{marker}")
+        self._commits.append(added)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it was before the commit labelled ``before``, if there is one."""
-        versions = self._live_versions(before)
-        if not self.keys or len(versions) < 2:
-            return self._scan(versions).drop(_VERSION)
-        whole = self._scan(versions[:1]).drop(_VERSION)
-        return self._replace(whole, self._newest(self._scan(versions[1:])))
+        live = self._live(before)
+        if not self.keys or len(live) < 2:
+            return self._scan(live).drop(_VERSION)
+        oldest, changes = self._scan(live[:1]).drop(_VERSION), self._newest(self._scan(live[1:]))
+        return self._join_keys(oldest, changes, "left_anti").unionByName(changes)
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows of `read` whose key occurs in ``wanted``, filtered before any merging."""
-        stored = self._scan(self._live_versions(before))
         keys = wanted.select(*self.keys).distinct()
-        return self._newest(self._join_keys(stored, keys, "left_semi"))
+        return self._newest(self._join_keys(self.read_near(wanted, before), keys, "left_semi"))
 
-    def read_commit(self, label: str) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._scan([self.labels.index(label)]).drop(_VERSION)
+    def read_near(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """Stored rows of any ``version``, with all whose first column occurs in ``wanted``."""
+        live = self._live(before)
+        if not live or not isinstance(self.schema[0].dataType, IntegralType):
+            return self._scan(live)
+        ranges = self._ranges(wanted)
+        if (None, None) in ranges:
+            return self._scan(live)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        def is_touched(extent: Row | None) -> bool:
+            known = extent and extent.low is not None
+            return bool(known) and any(a <= extent.high and extent.low <= b for a, b in ranges)
 
-    def _live_versions(self, before: str | None) -> range:
-        labels = self.labels
+        touched = [each for each, extent in zip(live, self._measure(live)) if is_touched(extent)]
+        inside = reduce(operator.or_, (self._lead.between(*each) for each in ranges), F.lit(False))
+        return self._scan(touched).where(inside)
+
+    def read_commit(self, label: str) -> DataFrame:
+        """The rows that one commit added."""
+        version = self.labels.index(label)
+        return self._scan([_Commit(version, label, since=version)]).drop(_VERSION)
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/{_VERSION}={commit.version}/since={commit.since}"
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        self._extents.pop(commit.version, None)
+        rows.sortWithinPartitions(self._lead).write.mode("overwrite").parquet(self._folder(commit))
+
+    def _compact(self, live: list[_Commit]) -> _Commit:
+        sizes = [extent.rows if extent else 0 for extent in self._measure(live)]
+        first = len(live) - max(self.compact_every, 2)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows, merged = self._scan(live[first:]), live[-1]._replace(since=live[first].since)
+        rows = rows.repartitionByRange(*self.keys or [self._lead])
+        self._write(self._newest(rows) if self.keys else rows.drop(_VERSION), merged)
+        return merged
+
+    def _live(self, before: str | None = None) -> list[_Commit]:
+        labels, live = self.labels, []
         end = labels.index(before) if before in labels else len(labels)
-        wholes = [version for version in range(end) if self._commits[version][1] == "whole"]
-        return range(max(wholes, default=0), end)
+        while end:
+            live.insert(0, self._commits[end - 1])
+            end = live[0].since
+        return live
+
+    def _measure(self, commits: Sequence[_Commit]) -> list[Row | None]:
+        """Each folder's ``rows`` and its ``low`` and ``high`` first column; None if it is empty."""
+        if new := [each for each in commits if each.version not in self._extents]:
+            extents = self._scan(new).groupBy(_VERSION).agg(F.count("*").alias("rows"), *self._ends)
+            found = {row[_VERSION]: row for row in extents.collect()}
+            self._extents |= {each.version: found.get(each.version) for each in new}
+        return [self._extents[each.version] for each in commits]
+
+    def _ranges(self, wanted: DataFrame) -> list[tuple]:
+        """A few ranges that cover the first column, so that a stray old key costs little."""
+        low, high = wanted.agg(*self._ends).first()
+        width = 1 if low is None else (high - low) // _LOOKUP_RANGES + 1
+        parts = wanted.groupBy(F.floor(self._lead / width)).agg(*self._ends)
+        return [(row.low, row.high) for row in parts.collect()]
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    @property
+    def _ends(self) -> list[Column]:
+        return [F.min(self._lead).alias("low"), F.max(self._lead).alias("high")]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "integer")
-        if not versions:
+        if not commits:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*map(self._folder, commits)).select(schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # A key has at most one row per version, so these windows are small.
@@ -107,9 +177,6 @@ class VersionedTable:
         ranked = rows.withColumn(_VERSION, F.row_number().over(newest_first))
         return ranked.where(F.col(_VERSION) == 1).drop(_VERSION)
 
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._join_keys(rows, changes, "left_anti").unionByName(changes)
-
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         other = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]

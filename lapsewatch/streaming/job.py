@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.sources.versioned import VersionedTable
@@ -64,11 +63,7 @@ class StreamJob(ABC):
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
 
 
-def first_arrivals(batch: DataFrame, key: str, seen: DataFrame) -> DataFrame:
-    """One copy of each row in ``batch`` whose ``key`` is not in ``seen``.
-
-    Keys rise with arrival, so limiting ``seen`` to the batch's range skips most of its files.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    nearby = seen.select(key).where(F.col(key).between(low, high))
-    return batch.distinct().join(nearby, key, "left_anti")
+def first_arrivals(batch: DataFrame, seen: VersionedTable, label: str) -> DataFrame:
+    """One copy of each row in ``batch`` whose key, the first column of ``seen``, is new to it."""
+    key = seen.schema.names[0]
+    return batch.distinct().join(seen.read_near(batch, before=label), key, "left_anti")

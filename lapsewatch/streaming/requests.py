@@ -42,7 +42,7 @@ class AnswerStream(StreamJob):
         """``request_id`` and the answer columns for validated requests; also for batch use."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = first_arrivals(batch, "request_id", self.answers.read(before=label))
+        new = first_arrivals(batch, self.answers, label)
         checked = materialize(validate_requests(new, self.fields))
         rejected = checked.where("errors is not null")
         self.rejected.commit(rejected, label)
@@ -98,7 +98,7 @@ class HealthStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = first_arrivals(batch, "request_id", self.verdicts.read(before=label))
+        new = first_arrivals(batch, self.verdicts, label)
         self.verdicts.commit(validate_requests(new, self.fields), label)
         errors = F.col("errors")
         kinds = [F.lit(True), errors.isNull(), errors == UNREADABLE, errors != UNREADABLE]

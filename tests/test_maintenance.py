@@ -3,10 +3,11 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from lapsewatch import workspace
 from lapsewatch.operators import feeds
@@ -15,7 +16,7 @@ from lapsewatch.plans.maintenance import CustomerStore, PurchaseStore, RfmStore,
 from lapsewatch.queries import maintenance_sql, warehouse_sql
 from lapsewatch.queries.common import AS_OF, FEEDS_END
 from lapsewatch.sources.database import Database, embedded_database
-from lapsewatch.sources.tables import read_table, read_warehouse
+from lapsewatch.sources.tables import SCHEMAS, read_table, read_warehouse
 from lapsewatch.sources.versioned import VersionedTable
 from tests.support import assert_same_tables, run_sql, stopping_at, table, values
 
@@ -45,6 +46,21 @@ def test_a_versioned_table_behaves_like_a_dictionary(spark, tmp_path):
     assert values(reopen().read_matching(wanted)) == [(None, 3), (1, 4)]
 
 
+@pytest.mark.parametrize("keys", [["key"], []], ids=["upserts", "appends"])
+def test_the_files_that_a_batch_reads_stay_few(spark, tmp_path, keys):
+    stored = VersionedTable(spark, str(tmp_path), "key bigint", keys, compact_every=3)
+    for batch in range(17):
+        rows = spark.range(10 * batch, 10 * batch + 12, numPartitions=1).toDF("key")
+        near = stored.read_near(rows)
+        assert len(near.inputFiles()) <= 1
+        stored.commit(rows.join(near, "key", "left_anti"))
+        assert len(stored.read().inputFiles()) <= 5
+    assert values(stored.read()) == [(key,) for key in range(172)]
+    assert stored.read_commit("change-15").count() == 10
+    ends = stored.read_near(table(spark, "key bigint", [(3,), (170,), (171,)]))
+    assert values(ends, "key") == [(3,), (170,), (171,)] and len(ends.inputFiles()) == 2
+
+
 @pytest.mark.parametrize("stop", ["ledger", "quarantine", "purchases"])
 def test_purchases_are_appended_exactly_once(spark, odd_data, warehouse, tmp_path, stop):
     feed = read_table(spark, odd_data, "purchase_feed")
@@ -149,6 +165,16 @@ def test_tables_may_have_other_names_in_the_database(spark, warehouse, tmp_path)
     assert values(copied.purchases) == values(warehouse.purchases.where("txn_id <> 19"))
 
 
+def test_a_bad_text_date_in_the_database_becomes_null(spark, warehouse):
+    dates = F.when(F.col("customer_id") == 1, "2024-01-02").otherwise("2024-02-30")
+    with embedded_database(spark) as database:
+        with patch.dict(SCHEMAS, customers=SCHEMAS["customers"].replace(" date,", " string,")):
+            database.create_table(spark, "customers")
+        database.append(warehouse.customers.withColumn("signup_date", dates), "customers")
+        found = values(database.read(spark, "customers"), "customer_id", "signup_date")
+    assert found[:2] == [(1, date(2024, 1, 2)), (2, None)]
+
+
 def test_tables_are_declared_in_each_products_types():
     # The address and the password are made up for the test.
     database = Database("jdbc:mysql://db.invalid/shop", {"password": "made-up"})
