@@ -1,6 +1,7 @@
 """Queries that prepare data for models: labels, splits, encodings, oversampling and requests."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,18 @@ from lapsewatch.models.encoding import (
 )
 from lapsewatch.models.self_trained import SHEET_INPUTS, standardise_customers
 from lapsewatch.operators import sampling
-from lapsewatch.operators.features import MEASURES
+from lapsewatch.operators.features import MEASURES, customer_features, joined_features
 from lapsewatch.operators.members import label_members
 from lapsewatch.operators.neighbours import APPROXIMATE, nearest_neighbours
 from lapsewatch.operators.oversampling import minority_rows, synthetic_rows
 from lapsewatch.operators.requests import feature_drift, validate_requests
+from lapsewatch.operators.screening import screen_features
 from lapsewatch.plans.features import store_split
 from lapsewatch.plans.requests import check_requests, encode_requests
-from lapsewatch.queries.common import warehouse_features, warehouse_labels
+from lapsewatch.queries.common import AS_OF, warehouse_features, warehouse_labels
 from lapsewatch.queries.sheets import category_aware_churn
-from lapsewatch.sources.tables import read_table
+from lapsewatch.session import concurrently
+from lapsewatch.sources.tables import read_table, read_warehouse
 from lapsewatch.workspace import materialize, scratch_folder
 
 
@@ -43,6 +46,19 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.class_balance(reduce(DataFrame.unionByName, named), by=["data_set"])
 
 
+def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features give the label away or repeat another, in both feature tables."""
+    warehouse = read_warehouse(spark, data_dir)
+
+    def screen(name: str, build: Callable[..., DataFrame]) -> DataFrame:
+        lines = screen_features(materialize(build(warehouse, AS_OF)), MEASURES, "is_churned")
+        return lines.select(F.lit(name).alias("data_set"), "*")
+
+    builders = {"source": customer_features, "joined": joined_features}
+    jobs = [partial(screen, *each) for each in builders.items()]
+    return reduce(DataFrame.unionByName, concurrently(spark, jobs))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers split into training and hold-out sets with the same churn rate."""
     labels = materialize(warehouse_labels(spark, data_dir).drop("city"))

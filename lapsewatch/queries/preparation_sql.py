@@ -2,6 +2,7 @@
 
 from lapsewatch.queries.common_sql import FEATURES
 from lapsewatch.queries.sheets_sql import CATEGORY_AWARE_CHURN
+from lapsewatch.queries.warehouse_sql import CUSTOMER_FEATURES_JOINED
 
 _INPUTS = (
     "age tenure_days frequency monetary avg_ticket_size num_support_tickets avg_satisfaction "
@@ -143,3 +144,41 @@ REQUEST_FEATURE_DRIFT = f"""{_SOURCES},
     left join ({_measures("requests", "request_id", _DRIFTING)}) using (name)
     group by name, train_mean, train_std, low, high
 """
+
+_SCREENED = [*_INPUTS[:2], "recency", *_INPUTS[2:]]
+
+FEATURE_LEAKAGE_SCREEN = f"""
+with cells as (
+    select data_set, customer_id, is_churned, unnest({_SCREENED}) as feature_name,
+        unnest([{", ".join(f"{name}::double" for name in _SCREENED)}]) as value
+    from (
+        select 'source' as data_set, * from ({FEATURES})
+        union all select 'joined', * from ({CUSTOMER_FEATURES_JOINED})
+    )
+), ranks as (
+    select *, rank() over (partition by data_set, feature_name order by value nulls last)
+        + (count(*) over (partition by data_set, feature_name, value) - 1) / 2 as place
+    from cells
+), areas as (
+    select data_set, feature_name, count(value) as filled_rows,
+        count(value) filter (is_churned = 1) as churned,
+        sum(place) filter (is_churned = 1 and value is not null) as places
+    from ranks group by all
+), closest as (
+    select a.data_set, a.feature_name, b.feature_name as closest_feature,
+        corr(a.value, b.value) as correlation
+    from cells a join cells b using (data_set, customer_id)
+    where a.feature_name <> b.feature_name and a.value + b.value is not null
+    group by 1, 2, 3
+    having min(a.value) < max(a.value) and min(b.value) < max(b.value)
+    qualify 1 = row_number() over (
+        partition by a.data_set, a.feature_name
+        order by round(abs(correlation), 12) desc, list_position({_SCREENED}, b.feature_name)
+    )
+)
+select data_set, feature_name, filled_rows,
+    (places - churned * (churned + 1) / 2) / nullif(churned * (filled_rows - churned), 0)
+        as label_auc,
+    closest_feature, correlation
+from areas left join closest using (data_set, feature_name)
+"""
