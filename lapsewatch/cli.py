@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.roles import UnusableSheet
 from lapsewatch.plans import database, evaluation, features, members, sheets, training, workbooks
-from lapsewatch.plans.maintenance import CustomerStore, PurchaseStore, RfmStore, SnapshotStore
+from lapsewatch.plans.maintenance import RfmStore, SnapshotStore
+from lapsewatch.plans.refresh import merge_feeds, refresh_warehouse
 from lapsewatch.session import build_session
 from lapsewatch.sources import files
 from lapsewatch.sources.database import Database
@@ -64,12 +65,22 @@ def copy_database(spark: SparkSession, url: str, output: str, tables: Sequence[s
 
 
 def report_sheet(
-    spark: SparkSession, export: str, output: str | None = None, roles: Sequence[str] = ()
+    spark: SparkSession,
+    export: str,
+    output: str | None = None,
+    roles: Sequence[str] = (),
+    row_key: str | None = None,
+    date_styles: Sequence[str] = (),
 ) -> None:
-    """Write the risk report of a CSV or Parquet export. Roles may be named, as in sales=Paid."""
+    """Write the risk report of a CSV or Parquet export. Roles may be named, as in sales=Paid.
+
+    Ties go to the row with the smallest row key: by default the first column, or the first line
+    with _file_order. Date styles are further Spark patterns, such as 'd MMM yyyy'.
+    """
     if export.endswith(".xlsx"):
         raise SystemExit("Workbooks get their reports from the job report-workbooks.")
-    sheets.report_sheet(spark, export, output, _pairs(roles))
+    named = _pairs(roles)
+    sheets.report_sheet(spark, export, output, named, row_key=row_key, date_styles=date_styles)
 
 
 def report_stores(spark: SparkSession, export: str, store_column: str, output: str) -> None:
@@ -77,21 +88,16 @@ def report_stores(spark: SparkSession, export: str, store_column: str, output: s
     sheets.report_stores(sheets.read_export(spark, export), store_column, output)
 
 
-def report_workbooks(spark: SparkSession, path: str) -> DataFrame:
+def report_workbooks(spark: SparkSession, path: str, date_styles: Sequence[str] = ()) -> DataFrame:
     """Write a risk workbook beside every .xlsx file at a path, and show those that got none."""
-    _, skipped = workbooks.report_workbooks(spark, path)
+    _, skipped = workbooks.report_workbooks(spark, path, date_styles=date_styles)
     return skipped
 
 
 def apply_feeds(spark: SparkSession, source: str, work: str, as_of: datetime) -> None:
     """Bring working copies of customers, purchases, totals and churn flags up to date."""
     warehouse = read_warehouse(spark, source)
-    customers = CustomerStore(spark, f"{work}/customers")
-    purchases = PurchaseStore(spark, f"{work}/purchases")
-    customers.start_from(warehouse.customers)
-    purchases.start_from(warehouse.purchases)
-    customers.upsert(read_table(spark, source, "customer_feed"))
-    purchases.append(read_table(spark, source, "purchase_feed"), customers.read())
+    customers, purchases = merge_feeds(spark, warehouse, source, work)
     customers.write_churn_flags(purchases.purchases.read(), as_of)
     # The as-of day itself may still be landing, and a day is merged only once.
     totals = RfmStore(spark, f"{work}/totals")
@@ -175,10 +181,13 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     features.store_customer_features,
     training.retrain_forest,
     training.score_customer_base,
+    training.explain_scores,
+    refresh_warehouse,
     members.report_member_model,
     report_sheet,
     report_stores,
     report_workbooks,
+    workbooks.ingest_workbooks,
     sheets.label_exports,
     apply_feeds,
     backfill_snapshots,

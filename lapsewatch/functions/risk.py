@@ -43,6 +43,11 @@ def tier(pct: Column) -> Column:
     return F.coalesce(*(F.when(pct >= each.from_percent, each.name) for each in TIERS))
 
 
+def tier_rank(name: Column) -> Column:
+    """A number that rises with the risk of a tier."""
+    return F.array_position(F.lit([each.name for each in reversed(TIERS)]), name)
+
+
 def recommendation(pct: Column) -> Column:
     """The action for a rounded percentage."""
     return F.coalesce(*(F.when(pct >= each.from_percent, each.recommendation) for each in TIERS))

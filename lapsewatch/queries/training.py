@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lapsewatch.models.classifiers import FOREST, LOGISTIC, ChurnModel
 from lapsewatch.models.tuning import DEFAULT_GRIDS
 from lapsewatch.operators.features import joined_features
-from lapsewatch.plans import evaluation, members, studies, training
+from lapsewatch.plans import evaluation, members, refresh, studies, training
 from lapsewatch.plans.features import store_feature_table
-from lapsewatch.queries.common import AS_OF, warehouse_features
+from lapsewatch.queries.common import AS_OF, FEEDS_END, warehouse_features
 from lapsewatch.sources.tables import read_table, read_warehouse
 from lapsewatch.workspace import scratch_folder
 
@@ -55,6 +55,19 @@ def score_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_customer_base(spark, data_dir, model, output, AS_OF)
 
 
+def customer_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input of the saved forest raises or lowers each customer's probability."""
+    model, output = saved_forest(spark, data_dir), f"{scratch_folder(spark)}/contributions"
+    return training.explain_scores(spark, data_dir, model, output, AS_OF)
+
+
+def warehouse_refresh_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's risk tier before and after the two weeks of feeds."""
+    model, work = saved_forest(spark, data_dir), scratch_folder(spark)
+    training.score_customer_base(spark, data_dir, model, f"{work}/scores", AS_OF)
+    return refresh.refresh_warehouse(spark, data_dir, model, work, FEEDS_END)
+
+
 def member_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loyalty member's score under the flat-table forest."""
     return members.report_member_model(spark, data_dir, scratch_folder(spark))

@@ -92,6 +92,12 @@ def test_a_stopped_run_resumes_to_the_same_scores(spark, small_data, tmp_path):
         run("stopped", datetime(2025, 1, 1))
 
 
+def test_both_tuned_models_hold_up_without_leakage(spark, medium_data):
+    scores = queries.warehouse_end_to_end(spark, medium_data)
+    for kind in ("forest", "logistic"):
+        assert holdout_area(scores.where(F.col("model_name") == kind)) >= 0.68
+
+
 def test_the_member_forest_learns_its_label(spark, medium_data, tmp_path):
     scores = members.report_member_model(spark, medium_data, str(tmp_path))
     summary = spark.read.parquet(f"{tmp_path}/evaluation/summary")
