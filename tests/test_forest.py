@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import poisson
@@ -155,6 +156,11 @@ def test_row_order_and_saving_change_no_score(spark, forest, shallow, training,
         assert values(model.load(spark, folder).score(holdout)) == values(model.score(holdout))
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(shallow, holdout):
+    holdout.observe(Observation(), F.count(F.lit(1))).collect()
+    assert area(shallow.score(holdout)) > 0.9
+
+
 def test_contributions_add_up_and_follow_the_planted_input(shallow, holdout):
     explained = shallow.explain(holdout.withColumn("strong", F.col("features")[0])).toPandas()
     credits = np.stack(explained.contributions)
