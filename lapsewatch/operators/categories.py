@@ -87,11 +87,20 @@ def category_paces(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The median is exact, and holds just one count per distinct number of days.
     """
-    return _paces(_habits(sales, by), by)
+    return _paces(_per_buyer(_visits(sales, by), by), by)
 
 
 def measure_habits(sales: DataFrame, by: Sequence[str] = ()) -> Habits:
-    habits = materialize(_habits(sales, by))
+    """Each buyer's totals, first and latest row and gaps per category, and the paces from them."""
+    visits = _visits(
+        sales,
+        by,
+        F.min(F.struct("row_id", "customer_name")).alias("first_row"),
+        F.min(F.struct(latest_first(F.col("order_date")), "row_id")).alias("latest_row"),
+        F.sum("sales").alias("monetary"),
+    )
+    ends = (F.min(name).alias(name) for name in ("first_row", "latest_row"))
+    habits = materialize(_per_buyer(visits, by, *ends, F.sum("monetary").alias("monetary")))
     return Habits(by, habits, materialize(_paces(habits, by)))
 
 
@@ -271,22 +280,13 @@ def sweep_multipliers(
     )
 
 
-def _habits(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per customer and category: totals, the first and the latest row, and gaps between visits."""
-    visits = _visits(
-        sales,
-        by,
-        F.min(F.struct("row_id", "customer_name")).alias("first_row"),
-        F.min(F.struct(latest_first(F.col("order_date")), "row_id")).alias("latest_row"),
-        F.sum("sales").alias("monetary"),
-    )
+def _per_buyer(visits: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Per customer and category, the gaps between `_visits`: at most one per calendar day."""
     return visits.groupBy("buyer_hash", *by, "category", "customer_id").agg(
-        F.min("first_row").alias("first_row"),
-        F.min("latest_row").alias("latest_row"),
         F.max("last_sale").alias("last_sale"),
         F.sum(F.col("repeats") + 1).alias("frequency"),
-        F.sum("monetary").alias("monetary"),
         F.collect_list(elapsed_days(F.col("last_visit"), F.col("first_sale"))).alias("gaps"),
+        *more,
     )
 
 
