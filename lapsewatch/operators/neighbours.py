@@ -50,8 +50,9 @@ def nearest_neighbours(
     """Each row's ``count`` nearest others in its group, by Euclidean distance of ``features``.
 
     Returns ``by``, ``key``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
+    The rows are read several times, so store them first.
     """
-    points = materialize(as_points(rows.select(*by, key, FEATURES), key))
+    points = as_points(rows.select(*by, key, FEATURES), key)
     if points.groupBy(*by).count().where(F.col("count") > capacity).isEmpty():
         return _search_cells(points, by, key, count)
     search = partial(_search_across_cells, by, key, count, reach, capacity)

@@ -115,14 +115,14 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact nearest minority neighbours of each minority customer of the store sheet."""
     customers = standardise_customers(category_aware_churn(spark, data_dir))
-    return nearest_neighbours(minority_rows(customers, "is_churned"), "customer_id")
+    return nearest_neighbours(materialize(minority_rows(customers, "is_churned")), "customer_id")
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near minority neighbours across all warehouse inputs, at a fraction of the exact cost."""
     features, encoder = _fit_on_all_customers(spark, data_dir)
     points = encoder.encode(minority_rows(features, "is_churned"), "customer_id")
-    return nearest_neighbours(points, "customer_id", reach=APPROXIMATE)
+    return nearest_neighbours(materialize(points), "customer_id", reach=APPROXIMATE)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
