@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus through a positional inverted index, all in Spark SQL.
 
 The index is built without a shuffle and serves any number of benchmarks. For each window of a test
-item, the posting lists of its two rarest terms are moved back by the terms' offsets and intersected,
-so the long lists of common words stay on disk. Each place that remains is then compared with the
-window word by word.
+item, the posting lists of its two rarest terms are moved back by the terms' offsets and
+intersected, so the long lists of common words are never shuffled. Each place that remains is then
+compared with the window word by word.
 """
 
 from functools import partial

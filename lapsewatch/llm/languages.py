@@ -97,8 +97,8 @@ def identify_languages(
 
     A span is a ``start``, an exclusive ``end``, both in code points, and a ``lang``. The prediction
     is the language whose spans hold most letters, each weighted by its span's probability, and the
-    score is that share of all letters. Ties go to the language that sorts first. Letters in a script
-    that no language writes count for none; if there are no others, the commonest language gets 0.
+    score is that share of all letters. Ties go to the language that sorts first. Letters in a
+    script that no language writes count for none; without others, the commonest language gets 0.
 
     A null text, a text without letters, and any text when no language was learned, is ``und`` with
     score 0 and no spans. Rows are judged one by one, whatever their other columns hold.
@@ -113,7 +113,8 @@ def keep_identified(
     name = unused_name()
     found = F.col(name)
     accepted = (found["lang_pred"] != UNDETERMINED) & (found["lang_score"] >= min_score)
-    return docs.withColumn(name, _identify(docs, profiles, SWITCH_PENALTY)).where(accepted).drop(name)
+    judged = docs.withColumn(name, _identify(docs, profiles, SWITCH_PENALTY))
+    return judged.where(accepted).drop(name)
 
 
 def best_spans(
@@ -243,7 +244,8 @@ def _word_scores(words: _Words, profiles: SimpleNamespace) -> np.ndarray:
     scores = np.zeros(candidates.shape, np.float32)
     for word, buckets in _gram_buckets(words):
         for language in np.flatnonzero(candidates.any(1)):
-            scores[language] += np.bincount(word, profiles.grams[language][buckets], len(words.sizes))
+            chances = profiles.grams[language][buckets]
+            scores[language] += np.bincount(word, chances, len(words.sizes))
     best = scores.max(0, where=candidates, initial=-np.inf)
     # The n-grams overlap, so each letter has been counted once per length.
     evidence = np.maximum((scores - best) / _LONGEST_GRAM, -_MAX_EVIDENCE)
@@ -270,7 +272,8 @@ def _label(words: _Words, profiles: SimpleNamespace, penalty: float) -> pa.Array
     scores = _word_scores(words, profiles)
     firsts, languages = best_spans(scores, words.codes, words.bounds, profiles.priors, penalty)
     edges = np.append(firsts, len(words.codes))
-    totals = np.stack([run_sums(each[words.codes], edges) for each in scores.T], 1) + profiles.priors
+    totals = np.stack([run_sums(each[words.codes], edges) for each in scores.T], 1)
+    totals += profiles.priors
     chances = _shares(np.exp(totals - totals.max(1, keepdims=True)))
 
     sizes = words.sizes[words.codes]

@@ -2,7 +2,7 @@
 
 A document can be taken up to ``max_copies`` times. Among all chances of taking those copies that
 meet each source's token target on average, the ones of greatest entropy have the odds
-``exp(tilt * size)``, with one tilt per source (Hainmueller 2012). The tilts minimise the convex dual
+``exp(tilt * size)``, with one tilt per source (Hainmueller 2012). They minimise the convex dual
 
     sum over documents of max_copies * log(1 + exp(tilt * size))  -  tilt * target,
 
@@ -21,7 +21,7 @@ from lapsewatch.llm.documents import or_empty, store, store_outcome, unused_name
 from lapsewatch.operators.ordering import number_rows
 from lapsewatch.operators.skew import lookup
 
-# Newton's method stops when the expected tokens are this close to the target, or within half a token.
+# Newton's method stops when the expected tokens are this close to the target, or half a token.
 TOLERANCE = 1e-4
 
 _MAX_STEPS = 100
@@ -31,7 +31,7 @@ _PRIORITY_BITS, _BAND_BITS = 52, 40
 
 @dataclass(frozen=True)
 class MixRule:
-    """The mix has ``budget`` times the corpus's tokens, and no document over ``max_copies`` times."""
+    """The mix has ``budget`` times all tokens, and no document over ``max_copies`` times."""
 
     budget: float = 1.5
     max_copies: int = 2

@@ -252,9 +252,9 @@ def _features(words: Words) -> list[np.ndarray]:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     is_short = pc.utf8_length(words.vocabulary).to_numpy() <= 3
     shape = (batches.hash_strings(shapes) + is_short)[words.codes]
-    repetition = 1 + _stutters(words) + 2 * _recurring(3, words)
+    repetition = (1 + _stutters(words) + 2 * _recurring(3, words)).astype(np.uint64)
     hashes = (words.hashes(), scramble(shape) + _previous(shape, words), repetition)
-    return [(scramble(each.astype(np.uint64)) >> 64 - FEATURE_BITS).view(np.int64) for each in hashes]
+    return [(scramble(each) >> 64 - FEATURE_BITS).view(np.int64) for each in hashes]
 
 
 def _scores(weights: np.ndarray, words: Words) -> np.ndarray:

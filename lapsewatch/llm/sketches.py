@@ -1,6 +1,6 @@
 """Threshold-scaled sketches: fingerprints that grow with their documents (Irber et al. 2022).
 
-A sketch holds every shingle hash in the lowest ``1 / scale`` of the range. All documents thus sample
+A sketch holds every shingle hash in the lowest ``1 / scale`` of the range. All documents sample
 the same shingles, so sketches merge by union, and show how much of a paragraph lies in a book.
 """
 

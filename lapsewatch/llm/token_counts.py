@@ -110,7 +110,8 @@ def _kind_table() -> np.ndarray:
     """The `_Kind` of every code point, by the Unicode version of the tokenizer's own patterns."""
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     table = np.full(0x110000, _Kind.OTHER, np.uint8)
-    for kind, others in ((_Kind.LETTER, r"\P{L}+"), (_Kind.DIGIT, r"\P{N}+"), (_Kind.BLANK, r"\S+")):
+    outsiders = {_Kind.LETTER: r"\P{L}+", _Kind.DIGIT: r"\P{N}+", _Kind.BLANK: r"\S+"}
+    for kind, others in outsiders.items():
         members = normalizers.Replace(Regex(others), "").normalize_str(everything)
         table[_code_points(members)] = kind
     singled_out = {

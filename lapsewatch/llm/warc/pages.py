@@ -14,7 +14,9 @@ MIN_REVISIT_BYTES = 1000
 PAGE_ID_FIELD = "Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def read_archives(
@@ -120,5 +122,6 @@ def _record_id(page_id: Column) -> Column:
 def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in the alphabet of RFC 4648, ten at a time."""
     groups = F.regexp_extract_all(sha1, F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda each: F.lpad(F.conv(each, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.transform(groups, lambda each: F.lpad(F.conv(each, 16, 32), 8, "0"))
+    alphabets = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.array_join(digits, ""), *alphabets)

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.languages import LanguageProfiles, best_spans, identify_languages, keep_identified
+from lapsewatch.llm.languages import (
+    LanguageProfiles,
+    best_spans,
+    identify_languages,
+    keep_identified,
+)
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose, stored_rows
 from tests.support import values
 

@@ -35,7 +35,7 @@ def test_sample_and_odd_rows_equal_brute_force(spark, small_data):
     classes = classes_of_all_pairs({each for _, each in prints}, 4)
 
     def first_of(members: set[int]) -> int | None:
-        return min((key for key, each in prints if each in members and key is not None), default=None)
+        return min({key for key, each in prints if each in members} - {None}, default=None)
 
     found = simhash.near_duplicate_classes(documents(spark, rows)).collect()
     assert Counter((key, each % 2**64, first) for key, each, first in found) == Counter(
@@ -46,7 +46,8 @@ def test_sample_and_odd_rows_equal_brute_force(spark, small_data):
 def test_splitting_dense_clusters_loses_no_link(spark):
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 5))) for _ in range(900))
+    bits = [1 << bit for bit in range(64)]
+    flips = (sum(draw.sample(bits, draw.randint(2, 5))) for _ in range(900))
     prints = {(draw.choice(centres) ^ flip) - 2**63 for flip in flips}
     classes = classes_of_all_pairs(prints, 4)
     with patch.object(simhash, "BUCKET_CAPACITY", 48), patch.object(simhash, "_ROWS_PER_TABLE", 70):

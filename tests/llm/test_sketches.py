@@ -49,7 +49,10 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     sketches = texts.select(*(sketcher.sketch(name).alias(name) for name in texts.columns))
     whole = F.col("whole")
     merged, restored, estimate, expected = sketches.select(
-        sketcher.merge(*map(F.col, "abc")), from_hex(to_hex(whole)), sketcher.shingle_count(whole), whole
+        sketcher.merge(*map(F.col, "abc")),
+        from_hex(to_hex(whole)),
+        sketcher.shingle_count(whole),
+        whole,
     ).first()
     assert merged == restored == expected
     assert estimate == pytest.approx(4000, rel=0.15)

@@ -74,7 +74,8 @@ def test_scores_equal_a_walk_to_the_longest_state(spark, trees, broadcast):
     tree, plain = trees
     rows = [(seed, phrased(seed)) for seed in range(55, 70)] + [(99, "of the unseen")] + odd_rows()
     with patch.object(suffix_tree, "MAX_BROADCAST_GRAMS", broadcast):
-        found = values(tree.score(documents(spark, rows)), "n_tokens", "n_known", "base_score", "score")
+        scores = tree.score(documents(spark, rows))
+    found = values(scores, "n_tokens", "n_known", "base_score", "score")
     assert found == [pytest.approx(each) for each in sorted(plain.score(row[1]) for row in rows)]
 
 

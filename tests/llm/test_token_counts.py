@@ -37,7 +37,8 @@ def test_awkward_characters_and_long_runs(spark):
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 25))) for _ in range(12_000)]
     points = [*range(0xD800), *range(0xE000, 0x33000)]
     texts += ["a".join(map(chr, draw.sample(points, 40))) for _ in range(300)]
-    texts += [unit * times for unit in ("a", "ab", "-", "= ", " ", "\n", "0", "é") for times in (257, 9001)]
+    units = ("a", "ab", "-", "= ", " ", "\n", "0", "é")
+    texts += [unit * times for unit in units for times in (257, 9001)]
     assert_counts_equal_the_library(spark, list(enumerate([*texts, "x" + "a" * 700_001])))
 
 

@@ -61,7 +61,7 @@ def test_pages_come_back_and_large_payloads_are_stored_once(spark, as_if_large,
     ],
 )
 def test_every_layout_is_read_and_a_cut_is_noticed(pack):
-    archive = pack([made_up_record(at, kind) for at, kind in enumerate(["metadata", "resource"] * 2)])
+    archive = pack(list(map(made_up_record, range(4), ["metadata", "resource"] * 2)))
     found = list(read_records(io.BytesIO(archive), is_resource))
     assert list(map(encode_record, found)) == [made_up_record(at, "resource") for at in (1, 3)]
     for payloads in (True, False):
