@@ -6,6 +6,9 @@ of non-negative symbols that ends with its only zero.
 
 import numpy as np
 
+# Below this many slots, a loop is faster than a dozen array operations.
+_FEW_SLOTS = 96
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order."""
@@ -100,21 +103,36 @@ def _sweep(order: np.ndarray, targets: np.ndarray, heads: np.ndarray, wanted: np
     """
     stops = heads + wanted
     unfilled = bytearray((wanted > 0).tobytes())
-    is_unfilled = np.frombuffer(unfilled, bool)
+    slot, target, head, stop = map(memoryview, (order, targets, heads, stops))
     scanned, first = 0, unfilled.find(1)
     while first >= 0:
-        final, scanned = order[scanned : heads[first]], heads[first]
-        buckets = targets.take(final)
-        inducing = (buckets >= 0).nonzero()[0]
-        arrivals = np.left_shift(buckets.take(inducing), 32, dtype=np.int64) | inducing
-        arrivals.sort()
-        buckets = arrivals >> 32
-        edges = np.ones(len(buckets) + 1, bool)
-        np.not_equal(buckets[1:], buckets[:-1], out=edges[1:-1])
-        edges = edges.nonzero()[0]
-        touched, counts = buckets.take(edges[:-1]), edges[1:] - edges[:-1]
-        slots = (heads[touched] - edges[:-1]).repeat(counts) + np.arange(len(buckets))
-        order[slots] = final[arrivals & 0xFFFFFFFF] - 1
-        heads[touched] += counts
-        is_unfilled[touched] = heads[touched] < stops[touched]
+        start, scanned = scanned, head[first]
+        if scanned - start < _FEW_SLOTS:
+            for suffix in slot[start:scanned]:
+                if (bucket := target[suffix]) >= 0:
+                    place = head[bucket]
+                    slot[place], head[bucket] = suffix - 1, place + 1
+                    unfilled[bucket] = place + 1 < stop[bucket]
+        else:
+            touched = _append_predecessors(order[start:scanned], order, targets, heads)
+            np.frombuffer(unfilled, bool)[touched] = heads[touched] < stops[touched]
         first = unfilled.find(1, first)
+
+
+def _append_predecessors(
+    suffixes: np.ndarray, order: np.ndarray, targets: np.ndarray, heads: np.ndarray
+) -> np.ndarray:
+    """The loop of `_sweep` for many suffixes at once. Returns the buckets that grew."""
+    buckets = targets.take(suffixes)
+    inducing = (buckets >= 0).nonzero()[0]
+    arrivals = np.left_shift(buckets.take(inducing), 32, dtype=np.int64) | inducing
+    arrivals.sort()
+    buckets = arrivals >> 32
+    edges = np.ones(len(buckets) + 1, bool)
+    np.not_equal(buckets[1:], buckets[:-1], out=edges[1:-1])
+    edges = edges.nonzero()[0]
+    touched, counts = buckets.take(edges[:-1]), edges[1:] - edges[:-1]
+    slots = (heads[touched] - edges[:-1]).repeat(counts) + np.arange(len(buckets))
+    order[slots] = suffixes[arrivals & 0xFFFFFFFF] - 1
+    heads[touched] += counts
+    return touched
