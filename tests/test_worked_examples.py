@@ -151,6 +151,11 @@ def test_last_against_dominant_category(run):
     ]
 
 
+def test_categories_tied_in_churn_are_ranked_by_name(run):
+    ranked = values(run(sheets.churn_by_category))
+    assert ranked == [("sofa", 60, 1, 0, 0, 1), ("tea", 40, 2, 0, 0, 2)]
+
+
 def test_multiplier_sweep(run):
     sweep = run(sheets.threshold_multiplier_sweep)
     without_gaps = sweep.where("category = 'sofa'").drop("multiplier")
