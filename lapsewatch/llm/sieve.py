@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 # 16 MB.
 MAX_BITS = 1 << 27
 
-_BITS_PER_HASH = 64
+# Each half of a hash picks one bit.
+_PROBES = (0, 32)
+_BITS_PER_HASH = 32
 _BITS_PER_PAGE = 1 << 15
 
 
@@ -18,12 +20,14 @@ def build_sieve(rows: DataFrame, column: str) -> np.ndarray:
     """The bitmap of a column of evenly spread longs."""
     bits = min(1 << (rows.count() * _BITS_PER_HASH).bit_length(), MAX_BITS)
     pages = np.zeros((max(bits // _BITS_PER_PAGE, 1), _BITS_PER_PAGE // 8), np.uint8)
-    bit = F.col(column).bitwiseAND(pages.size * 8 - 1)
+    probes = (F.shiftright(column, shift).bitwiseAND(pages.size * 8 - 1) for shift in _PROBES)
+    bit = F.col("bit")
     filled = (
-        rows.select(F.floor(bit / _BITS_PER_PAGE).alias("page"), (bit % _BITS_PER_PAGE).alias("bit"))
+        rows.select(F.explode(F.array(*probes)).alias("bit"))
+        .select(F.floor(bit / _BITS_PER_PAGE).alias("page"), (bit % _BITS_PER_PAGE).alias("at"))
         .repartition("page")
         .groupBy("page")
-        .agg(F.bitmap_construct_agg("bit"))
+        .agg(F.bitmap_construct_agg("at"))
     )
     for page, content in filled.collect():
         pages[page] = np.frombuffer(content, np.uint8)
@@ -31,5 +35,7 @@ def build_sieve(rows: DataFrame, column: str) -> np.ndarray:
 
 
 def may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    held = sieve.take(hashes >> 3 & len(sieve) - 1)
-    return (held >> (hashes.astype(np.uint8) & 7) & 1).view(bool)
+    held = np.ones(len(hashes), np.uint8)
+    for bits in (hashes >> shift for shift in _PROBES):
+        held &= sieve.take(bits >> 3 & len(sieve) - 1) >> (bits.astype(np.uint8) & 7)
+    return held.view(bool)

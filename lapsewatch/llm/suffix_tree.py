@@ -38,8 +38,12 @@ from lapsewatch.sources import files
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.75
 
-# The most frequent n-grams, of 24 bytes each, go to every task. All others are joined.
-MAX_BROADCAST_GRAMS = 1 << 20
+# The most frequent n-grams, of 16 to 24 bytes each, go to every task. All others are joined.
+MAX_BROADCAST_GRAMS = 4_000_000
+
+# Longer n-grams are counted in this many parts, one after another. Each part costs a reading of the
+# corpus, and only one is on the shuffle disks at a time.
+COUNTING_WAVES = 2
 
 _END = 0x9E3779B97F4A7C15
 _ROOT = 0
@@ -61,13 +65,17 @@ class TreeRule:
     min_count: int = 4
     strictness: float = 1.0
 
+    def __post_init__(self) -> None:
+        if not (self.depth >= 1 and self.min_context >= self.min_count >= 1):
+            raise ValueError("The depth and counts must be positive, and min_context the largest.")
+
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted tree, with the numbers of all and of distinct training tokens.
 
-    ``steps`` has a row per ``gram``: its ``count``, its ``step`` in log10 probability below the
-    root, and for a single token its ``lift`` at the root over an unseen one.
+    ``steps`` lists what a ``gram`` adds to a log10 probability, as a state and as a state followed
+    by a token. Where ``at_root``, the step is that of a known token over an unseen one.
     """
 
     steps: DataFrame
@@ -79,7 +87,7 @@ class SuffixTree:
     def fit(cls, docs: DataFrame, rule: TreeRule = TreeRule()) -> SuffixTree:
         """Learn from every ``text``. A null one is just its end, and repeated rows count again."""
         texts = docs.select(or_empty().alias("text"))
-        words = store(_count_grams(texts, 1, None))
+        words = store(_count_grams(texts, 1))
         tokens, vocabulary = words.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
         grow = partial(_grow, texts, words, _root_total(tokens, vocabulary), rule)
         return cls(store_outcome(docs.sparkSession, grow), rule.depth, tokens, vocabulary)
@@ -95,7 +103,7 @@ class SuffixTree:
         files.write_json(self.steps.sparkSession, f"{folder}/tree.json", sizes)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+        """Each row's ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
         ``score`` is the text's log10 probability under the tree, and ``base_score`` under its root
         alone. A null or empty text is one token. Rows with a null or repeated ``doc_id`` are scored
@@ -106,10 +114,10 @@ class SuffixTree:
 
     def _score(self, docs: DataFrame) -> DataFrame:
         common, rare = _split_by_frequency(self.steps)
-        columns = [each.to_numpy() for each in common.toArrow().columns]
-        shared = docs.sparkSession.sparkContext.broadcast((*columns, build_sieve(rare, "gram")))
+        tables = [_sorted_steps(common.where(side)) for side in ("at_root", "not at_root")]
+        shared = docs.sparkSession.sparkContext.broadcast((*tables, build_sieve(rare, "gram")))
         returns = "struct<tokens: long, known: long, lift: double, step: double, rest: array<long>>"
-        sums = per_text(_CommonSteps(shared, self.depth), returns, "text")
+        sums = per_text(partial(_sum_common_steps, shared, self.depth), returns, "text")
         partly = store(
             docs.select("doc_id", sums.alias("sums")).select(
                 F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"
@@ -119,7 +127,10 @@ class SuffixTree:
 
         asked = partly.select("row", F.explode("rest").alias("gram"))
         answered = lookup(asked, rare, ["gram"], "inner").select(
-            "row", (F.col("lift") > 0).cast("long").alias("known"), "lift", "step"
+            "row",
+            F.col("at_root").cast("long").alias("known"),
+            F.when(F.col("at_root"), F.col("step")).alias("lift"),
+            F.when(~F.col("at_root"), F.col("step")).alias("step"),
         )
         totals = (
             answered.unionByName(partly.select(*answered.columns))
@@ -162,15 +173,17 @@ def _hash_grams(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.nda
     return [each.view(np.int64) for each in grams], places, bounds
 
 
-def _count_grams(texts: DataFrame, length: int, sieves: Broadcast | None) -> DataFrame:
-    """Count the n-grams whose context and whose suffix pass the two ``sieves``.
+def _count_grams(
+    texts: DataFrame, length: int, sieves: Broadcast | None = None, wave: int = 0
+) -> DataFrame:
+    """Count all n-grams, or those of a ``wave`` whose context and suffix pass the two ``sieves``.
 
     Tasks count first, and ship one row of parallel arrays per shard, which is half the bytes of a
     row per n-gram. Shards follow the whole n-gram, so a frequent context is spread over all.
     """
     partitions = task_count(texts.sparkSession)
     arrays = ", ".join(f"{name} array<long>" for name in _GRAM)
-    counting = partial(_count_slices, length, sieves, partitions)
+    counting = partial(_count_slices, length, sieves, wave, partitions)
     return (
         texts.mapInArrow(counting, f"shard int, {arrays}, count array<int>")
         .repartitionById(partitions, "shard")
@@ -182,17 +195,22 @@ def _count_grams(texts: DataFrame, length: int, sieves: Broadcast | None) -> Dat
 
 
 def _count_slices(
-    length: int, sieves: Broadcast | None, shard_count: int, batches: Iterable[pa.RecordBatch]
+    length: int,
+    sieves: Broadcast | None,
+    wave: int,
+    shard_count: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
         grams, places, _ = _hash_grams(texts, length)
-        wanted = places >= length - 1
+        wanted = np.flatnonzero(places >= length - 1)
         if sieves is not None:
-            as_context, as_suffix = (may_hold(each, grams[length - 1]) for each in sieves.value)
-            wanted &= np.roll(as_context, 1) & as_suffix
+            wanted = wanted[(grams[length][wanted] >> 32) % COUNTING_WAVES == wave]
+            for back, sieve in zip((1, 0), sieves.value):
+                wanted = wanted[may_hold(sieve, grams[length - 1][wanted - back])]
         codes, distinct = pd.factorize(grams[length][wanted])
         ends = np.empty(len(distinct), np.intp)
-        ends[codes] = np.flatnonzero(wanted)
+        ends[codes] = wanted
         contexts = grams[length - 1][ends - 1]
         # Equal contexts side by side compress well.
         shards = distinct % shard_count
@@ -217,50 +235,40 @@ def _grow(texts: DataFrame, words: DataFrame, root_total: float, rule: TreeRule)
     shorter = words.select(gram, count, ((count + PSEUDO_COUNT) / root_total).alias("chance"))
     levels = []
     for length in range(2, rule.depth + 2):
-        levels.append(store(_next_level(texts, length, shorter, rule)))
+        counting = partial(_next_level, texts, length, shorter, rule)
+        level = store_outcome(texts.sparkSession, counting)
+        levels.append(level.select("*", gram, ((count - DISCOUNT) / F.col("seen")).alias("chance")))
         shorter = levels[-1].select("gram", count, "chance")
         if shorter.where(count >= rule.min_context).isEmpty():
             break
 
-    parts = [words.select(gram, count, F.log10(count / PSEUDO_COUNT + 1).alias("lift"))]
-    states = None
+    parts, states = [], None
     for level in reversed(levels):
         states = store(_retained_states(level, states, rule))
         own = F.log10(F.col("chance") / F.col("inherited")) - F.col("step")
         followers = lookup(level, states.select("context", "step"), ["context"], "inner")
         parts.append(followers.select("gram", count, own.alias("step")))
         parts.append(states.selectExpr("context as gram", "seen as count", "step"))
-    parts[0] = parts[0].withColumn("step", F.lit(0.0))
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy("gram")
-        .agg(
-            F.max(count).alias("count"),
-            F.nvl(F.sum("lift"), F.lit(0.0)).alias("lift"),
-            F.sum("step").alias("step"),
-        )
-    )
+    lift = F.log10(count / PSEUDO_COUNT + 1).alias("step")
+    below = reduce(DataFrame.unionByName, parts).withColumn("at_root", F.lit(False))
+    return below.unionByName(words.select(gram, count, lift, F.lit(True).alias("at_root")))
 
 
 def _next_level(texts: DataFrame, length: int, shorter: DataFrame, rule: TreeRule) -> DataFrame:
-    """Frequent n-grams, with the last token's ``chance`` and that ``inherited`` from the parent."""
+    """Frequent n-grams, with how often the context was ``seen`` and the ``inherited`` chance."""
     count = F.col("count")
     contexts = shorter.where(count >= rule.min_context)
     suffixes = shorter.where(count >= rule.min_count)
     sieves = [build_sieve(each, "gram") for each in (contexts, suffixes)]
     shared = texts.sparkSession.sparkContext.broadcast(sieves)
-    grams = store(_count_grams(texts, length, shared).where(count >= rule.min_count))
+    waves = (_count_grams(texts, length, shared, wave) for wave in range(COUNTING_WAVES))
+    grams = reduce(DataFrame.union, [store(each.where(count >= rule.min_count)) for each in waves])
     shared.destroy()
 
     seen = contexts.selectExpr("gram as context", "count as seen")
     inherited = suffixes.selectExpr("gram as suffix", "chance as inherited")
-    grams = store(lookup(grams, seen, ["context"], "inner"))
     grams = lookup(grams.withColumn("suffix", _extended("parent")), inherited, ["suffix"], "inner")
-    return grams.select(
-        _extended("context").alias("gram"),
-        ((count - DISCOUNT) / F.col("seen")).alias("chance"),
-        *("context", "parent", "count", "seen", "inherited"),
-    )
+    return lookup(store(grams.drop("suffix")), seen, ["context"], "inner")
 
 
 def _retained_states(level: DataFrame, children: DataFrame | None, rule: TreeRule) -> DataFrame:
@@ -288,37 +296,43 @@ def _split_by_frequency(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
         if room < 0:
             highest_rare = number
             break
-    sides = (steps.where(side) for side in (band > highest_rare, band <= highest_rare))
-    return tuple(side.select("gram", "lift", "step") for side in sides)
-
-
-class _CommonSteps:
-    """Sums each text's steps among the common n-grams, and lists those that may be rare ones."""
-
-    def __init__(self, shared: Broadcast, depth: int) -> None:
-        self._shared, self._depth = shared, depth
-        self._index: pd.Index | None = None
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        common, lifts, steps, rare = self._shared.value
-        if self._index is None:
-            self._index = pd.Index(common)
-        grams, places, bounds = _hash_grams(texts, self._depth + 1)
-        text = owners(bounds)
-        sums = {"known": 0, "lift": 0.0, "step": 0.0}
-        rest, rest_text = [], []
-        for length in range(1, self._depth + 2):
-            whole = np.flatnonzero(places >= length - 1)
-            rows = self._index.get_indexer(grams[length][whole])
-            holders, rows, missed = text[whole[rows >= 0]], rows[rows >= 0], whole[rows < 0]
-            sums["step"] += np.bincount(holders, steps[rows], len(texts))
-            if length == 1:
-                sums["known"] += np.bincount(holders, minlength=len(texts))
-                sums["lift"] += np.bincount(holders, lifts[rows], len(texts))
-            missed = missed[may_hold(rare, grams[length][missed])]
-            rest.append(grams[length][missed])
-            rest_text.append(text[missed])
-        rest, rest_text = np.concatenate(rest), np.concatenate(rest_text)
-        rest_bounds = bounds_of(np.bincount(rest_text, minlength=len(texts)))
-        by_text = lists(rest[np.argsort(rest_text, kind="stable")], rest_bounds)
-        return structs(tokens=np.diff(bounds), **sums, rest=by_text)
+    return steps.where(band > highest_rare), steps.where(band <= highest_rare).drop("count")
+
+
+def _sorted_steps(steps: DataFrame) -> list[np.ndarray]:
+    """The distinct n-grams in ascending order, and the total step of each."""
+    totals = steps.repartitionByRange("gram").groupBy("gram").sum("step")
+    return [each.to_numpy() for each in totals.orderBy("gram").toArrow().columns]
+
+
+def _sum_common_steps(shared: Broadcast, depth: int, texts: pa.Array) -> pa.Array:
+    """Sum each text's steps among the common n-grams, and list those that may be rare ones."""
+    at_root, below_root, rare = shared.value
+    grams, places, bounds = _hash_grams(texts, depth + 1)
+    sums, rest, rest_text = {"step": 0.0}, [], []
+    for length in range(1, depth + 2):
+        is_whole = places >= length - 1
+        text, hashes = owners(bounds)[is_whole], grams[length][is_whole]
+        distinct, codes = np.unique(hashes, return_inverse=True)
+        total = partial(np.bincount, text, minlength=len(texts))
+        is_common, steps = _find(*below_root, distinct)
+        sums["step"] += total(steps[codes])
+        if length == 1:
+            is_common, lifts = _find(*at_root, distinct)
+            sums = {"known": total(is_common[codes]), "lift": total(lifts[codes]), **sums}
+        missed = (~is_common & may_hold(rare, distinct))[codes]
+        rest.append(hashes[missed])
+        rest_text.append(text[missed])
+    rest, rest_text = np.concatenate(rest), np.concatenate(rest_text)
+    rest_bounds = bounds_of(np.bincount(rest_text, minlength=len(texts)))
+    by_text = lists(rest[np.argsort(rest_text, kind="stable")], rest_bounds)
+    return structs(tokens=np.diff(bounds), **sums, rest=by_text)
+
+
+def _find(keys: np.ndarray, steps: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of the ``wanted`` n-grams is among the sorted ``keys``, and its step or 0."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+    rows = np.searchsorted(keys[:-1], wanted)
+    is_found = keys[rows] == wanted
+    return is_found, steps[rows] * is_found
