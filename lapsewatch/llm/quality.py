@@ -8,7 +8,6 @@ shapes, which also judges the documents on which the rules are silent (Ratner et
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +24,7 @@ from lapsewatch.functions.draws import uniform
 from lapsewatch.llm import batches
 from lapsewatch.llm.batches import Words, lists, owners, per_text, run_sums, scramble, split_words
 from lapsewatch.llm.documents import doc_key, with_fields
+from lapsewatch.llm.insults import INSULTS, count_insults, is_abusive
 
 # The scorer is fitted on at most this many documents. The rules' votes are counted over all.
 MAX_EXAMPLES = 10_000
@@ -33,12 +33,6 @@ FEATURE_BITS = 18
 # There are three votes, so a tally of this many rules has at most 531,441 rows.
 MAX_LABELLERS = 12
 
-# Common English terms of abuse.
-INSULTS = (
-    "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser",
-    "moron", "pathetic", "scum", "stupid", "trash", "worthless",
-)
-
 BAD, GOOD, ABSTAIN = range(3)
 
 # Shares are taken of a text this many words longer, so that a few words cannot condemn it.
@@ -206,7 +200,8 @@ class QualityModel:
 
         The first is the scorer's probability that the text is good, and the second that of the
         rules. Abuse can be well written, so it is counted apart: a document is kept if its score
-        reaches ``threshold`` and it has none of the lower-case words in ``insults``.
+        reaches ``threshold`` and the lower-case words in ``insults`` do not make it `is_abusive`.
+        `insults.learn_insults` extends the English list to the languages of a corpus.
 
         A null text, or one without words, has both probabilities 0 and is not kept. Rows are judged
         one by one, whatever their other columns hold; an empty table is fine.
@@ -218,14 +213,12 @@ class QualityModel:
             words = split_words(texts)
             sizes = np.diff(words.bounds)
             scores = _scores(self.weights, words) * (sizes > 0)
-            bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-            listed = pc.is_in(bare, pa.array(insults, bare.type)).to_numpy(zero_copy_only=False)
-            abuse = run_sums(listed[words.codes], words.bounds, np.int64)
+            abuse = count_insults(words, insults)
             return batches.structs(
                 quality_score=scores,
                 weak_label=self.labels.posterior(_votes(self.labellers, words)) * (sizes > 0),
                 n_insults=abuse,
-                keep=(sizes > 0) & (scores >= threshold) & (abuse == 0),
+                keep=(sizes > 0) & (scores >= threshold) & ~is_abusive(abuse, sizes),
             )
 
         fields = "quality_score: double, weak_label: double, n_insults: long, keep: boolean"

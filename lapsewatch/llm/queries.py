@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import decontamination, mixing, repeats, simhash
 from lapsewatch.llm.documents import or_empty, store
+from lapsewatch.llm.insults import INSULTS, learn_insults
 from lapsewatch.llm.languages import LanguageProfiles, identify_languages
 from lapsewatch.llm.quality import QualityModel
 from lapsewatch.llm.suffix_tree import SuffixTree
 from lapsewatch.llm.token_counts import count_tokens
 from lapsewatch.llm.warc.pages import archive_pages, restore_pages
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources import files
+from lapsewatch.sources.tables import read_table, table_path
 from lapsewatch.workspace import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -18,9 +20,14 @@ CONTEXT_TOKENS = 1024
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents are worth training on, learned from the corpus without labels."""
-    docs = read_table(spark, data_dir, "documents")
-    judged = QualityModel.fit(docs).classify(docs)
+    """Which documents are worth training on.
+
+    Quality is learned without labels. A table of ``labels``, if there is one, teaches more insults.
+    """
+    docs, insults = read_table(spark, data_dir, "documents"), INSULTS
+    if files.exists(spark, table_path(data_dir, "labels")):
+        insults = learn_insults(docs, read_table(spark, data_dir, "labels"))
+    judged = QualityModel.fit(docs).classify(docs, insults=insults)
     return judged.select("doc_id", "quality_score", "keep", "weak_label", "n_insults")
 
 

@@ -1,10 +1,15 @@
+import os
+
 import numpy as np
 import pytest
 
+from lapsewatch.llm.insults import INSULTS, is_abusive, learn_insults
 from lapsewatch.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, QualityModel
 from lapsewatch.sources.tables import read_table
 from tests.llm.support import documents, odd_rows, stored_rows
-from tests.support import area_under_roc, values
+from tests.support import area_under_roc, table, values
+
+LABELS = "doc_id bigint, toxic int"
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +45,34 @@ def test_the_fit_does_not_depend_on_partitions(spark, medium_data, model):
     assert np.array_equal(QualityModel.fit(docs, max_examples=600).weights, model.weights)
 
 
+def test_learned_insults_catch_held_out_abuse_and_spare_clean_texts(spark, model):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_table(spark, data, "documents"), read_table(spark, data, "labels")
+    insults = learn_insults(docs, labels.where("doc_id % 4 != 1"))
+    held_out = docs.join(labels.where("doc_id % 4 = 1 and quality = 1"), "doc_id")
+    judged = values(model.classify(held_out, threshold=0, insults=insults), "toxic", "keep")
+    toxic, kept = np.array(judged, bool).T
+    assert kept[toxic].mean() < 0.1
+    assert kept[~toxic].mean() > 0.99
+
+
+def test_insults_are_learned_from_distinct_labelled_texts(spark):
+    # The words are made up for the test. Only 'grök' is in three different toxic texts alone.
+    texts = ["la Grök! 7", "(grök) la zub 7", "la GRÖK grök 7", "la zub", "la zub", "la", "la la"]
+    docs = documents(spark, [*enumerate(texts), (7, "grök"), *odd_rows()])
+    marks = [*enumerate([1, 1, 1, 1, 1, 0, 0, None]), (0, 0), (None, 1), (9000, 1), (9002, 0)]
+    labels = table(spark, LABELS, [*marks, (9001, 0), (9001, 0), (9005, 0)])
+    assert set(learn_insults(docs, labels)) == {*INSULTS, "grök"}
+    assert set(learn_insults(docs, labels.where("toxic = 1"))) == set(INSULTS)
+    assert set(learn_insults(docs, labels, max_labels=2)) == set(INSULTS)
+    assert set(learn_insults(documents(spark, []), table(spark, LABELS, []))) == set(INSULTS)
+
+
+def test_stray_insults_condemn_no_text():
+    verdicts = is_abusive(np.array([1, 2, 2, 2]), np.array([5, 5, 399, 400]))
+    assert verdicts.tolist() == [False, True, True, False]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     judged = QualityModel.fit(docs).classify(docs)
