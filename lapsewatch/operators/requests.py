@@ -1,5 +1,6 @@
 """Checking raw JSON scoring requests, and comparing them with the training population."""
 
+import re
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ UNREADABLE = "payload"
 
 WHOLE, NUMBER, TEXT = "bigint", "double", "string"
 
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z"
 _JSON_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
+_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[\s,}])"
 _LIKE_OTHER_JSON = r'\A(?:[-\d\[{"]|true\z|false\z)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -128,10 +130,13 @@ def _with_body(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed inside a list,
     in front of a marker that it cannot contain itself, and the marker has to come second.
+    It also reads fractions through a double, so those sent for whole numbers are quoted first.
     """
     members = ", ".join(f"`{field.name}` string" for field in fields)
     marker = F.xxhash64("payload").cast("string")
-    listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    whole = "|".join(re.escape(field.name) for field in fields if field.kind == WHOLE)
+    payload = F.regexp_replace("payload", rf'("(?:{whole})"\s*:\s*)({_JSON_FRACTION})', '$1"$2"')
+    listed = F.concat(F.lit("["), payload, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     items = F.from_json(listed, f"array<struct<{members}, _end string>>", _STRICT_JSON)
     body = F.when(F.get("_items", 1)["_end"] == marker, F.get("_items", 0))
     return requests.withColumn("_items", items).select("*", computed_once(_body=body))
@@ -143,10 +148,12 @@ def _number(sent: Column) -> Column:
 
 def _whole_number(sent: Column) -> Column:
     # A double cannot hold every 64-bit integer, and a decimal would take 1e-30 for zero.
-    rough, exact = _number(sent), sent.try_cast("decimal(38,18)")
-    is_whole = (rough == F.rint(rough)) & (exact == F.floor(exact))
+    units, fraction, exponent = (F.regexp_extract(sent, _JSON_NUMBER, part) for part in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+    before_point = F.greatest(F.length(units) + F.zeroifnull(exponent.try_cast(NUMBER)), F.lit(0))
+    is_whole = sent.rlike(_JSON_NUMBER) & (digits <= before_point)
     plain = F.when(sent.rlike(_JSON_INTEGER), sent.try_cast(WHOLE))
-    return plain.when(is_whole, exact.try_cast(WHOLE))
+    return plain.when(is_whole, sent.try_cast("decimal(38,18)").try_cast(WHOLE))
 
 
 def _text(body: Column, name: str) -> Column:

@@ -58,6 +58,25 @@ def test_valid_values_are_typed_and_defaults_applied(spark):
         assert {name: row[name] for name in cases[payload]} == cases[payload]
 
 
+def test_whole_numbers_are_judged_by_all_their_digits(spark):
+    cases = {
+        "9007199254740993.0": 9007199254740993,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9223372036854775808.0": None,
+        "34.00000000000000000001": None,
+        '"34.00000000000000000001"': None,
+        "3400e-2": 34,
+        "3401e-2": None,
+        "-0.0e-5": 0,
+    }
+    bodies = {with_members(f'"recency" : {sent}'): value for sent, value in cases.items()}
+    quoting, broken = request(city='"age": 1.5,'), with_members('"recency": 01.0')
+    judged = judge(spark, [*bodies, quoting, broken])
+    assert {body: judged[body].recency for body in bodies} == bodies
+    assert {judged[body].errors for body in bodies} == {None, "recency"}
+    assert (judged[quoting].city, judged[broken].errors) == ('"age": 1.5,', "payload")
+
+
 def test_member_requests_have_no_ranges_or_defaults(spark):
     cases = {
         json.dumps({**VALID_MEMBER_REQUEST, "age": -4, "gender_M": 7}): None,
