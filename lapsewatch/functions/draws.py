@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 # Larger counts are rarer than a draw of 53 bits can tell.
 _POISSON_TERMS = 18
+POISSON_LIMITS = tuple(accumulate(math.exp(-1) / math.factorial(n) for n in range(_POISSON_TERMS)))
+
+
+def salt(purpose: str, seed: int) -> Column:
+    """The hash from which the draws for a purpose start."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"))
 
 
 def uniform(purpose: str, seed: int, *key: Column | str) -> Column:
@@ -21,8 +27,7 @@ def uniform(purpose: str, seed: int, *key: Column | str) -> Column:
 
 def poisson(purpose: str, seed: int, *key: Column | str) -> Column:
     """A Poisson draw with mean 1 per key: how often a bootstrap of many rows picks this one."""
-    chances = (math.exp(-1) / math.factorial(count) for count in range(_POISSON_TERMS))
     share, count = uniform(purpose, seed, *key), F.lit(_POISSON_TERMS)
-    for at_most, limit in reversed(list(enumerate(accumulate(chances)))):
+    for at_most, limit in reversed(list(enumerate(POISSON_LIMITS))):
         count = F.when(share < limit, at_most).otherwise(count)
     return count

@@ -25,14 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.columns import computed_once
-from lapsewatch.functions.draws import poisson
+from lapsewatch.functions.draws import poisson, salt
+from lapsewatch.models import bootstrap
 from lapsewatch.models.splits import LEAF, NODES, UNLIMITED_DEPTH, Growth, Limits, draw, split_level
-from lapsewatch.models.subtrees import Paths, finish
+from lapsewatch.models.subtrees import VOTE_UNITS, Paths, as_votes, finish
 from lapsewatch.operators.cells import FEATURES, coordinates, map_cells
 from lapsewatch.operators.neighbours import EXACT
 from lapsewatch.operators.skew import lookup
 from lapsewatch.policy import SEED
-from lapsewatch.session import spread
+from lapsewatch.session import spread, task_count
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
@@ -45,8 +46,8 @@ SMALL_NODE_ROWS = 65_536
 # A forest of up to this many nodes, 28 bytes each, is sent to the rows. Beyond that, they go to it.
 BROADCAST_NODES = 2_000_000
 
-# Votes are whole multiples of one over this, so that they add up exactly in any order.
-_VOTE_UNITS = float(1 << 32)
+# A small group's trees are grown in teams of about this many pairs of a tree and a row at most.
+_TEAM_PAIRS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class Forest:
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings) -> Forest:
-        grown = _grow_crown(examples, settings, by=())
+        grown = _grow_crown(_prepare(examples, settings, by=()), settings)
         growth, columns = grown.growth, f"subtree bigint, {NODES}"
         subtrees = map_cells(grown.members, ["batch"], partial(finish, growth=growth), columns)
         crown = reduce(DataFrame.unionByName, grown.levels)
@@ -107,8 +108,8 @@ class Forest:
             (paths,), points, votes = built, coordinates(features), np.zeros(len(features), int)
             for root in paths.locate(roots):
                 leaves = paths.follow(np.full(len(points), root), points, paths.splits)
-                votes += _as_votes(nodes["share"][leaves])
-            return pa.array(votes / _VOTE_UNITS / trees)
+                votes += as_votes(nodes["share"][leaves])
+            return pa.array(votes / VOTE_UNITS / trees)
 
         return rows.withColumn("churn_probability", probability(FEATURES)).drop(FEATURES)
 
@@ -146,7 +147,9 @@ class Forest:
         (deepest,) = self.crown.agg(F.zeroifnull(F.max("depth"))).first()
         levels = [self.crown.where(F.col("depth") == depth) for depth in range(deepest + 1)]
         below = _Below(self.subtrees.withColumnRenamed("subtree", "batch"), F.col("node"), _arrays)
-        votes = _vote(rows, (), self.settings, levels, below, [self.settings.limits])
+        rows = _numbered(rows, self.settings, ())
+        votes = _vote(rows, self.settings, levels, below, [self.settings.limits])
+        votes = _mean_votes(rows, votes, self.settings)
         return votes.withColumn("churn_probability", F.col("churn_probability")[0])
 
 
@@ -162,10 +165,31 @@ def fit_and_score(
     ``churn_probability`` is an array: one answer, or one for each of the ``prunings``. A tree cut
     back to some limits is the tree grown to those limits, so one fit serves a whole tuning grid.
     """
-    grown = _grow_crown(examples, settings, by)
-    below = _Below(grown.members, grown.batch, partial(finish, growth=grown.growth))
-    rows = spread(rows).withColumn(FEATURES, _single_precision(grown.growth.inputs))
-    return _vote(rows, by, settings, grown.levels, below, prunings or [settings.limits])
+    training, prunings = _prepare(examples, settings, by), prunings or [settings.limits]
+    rows = spread(rows).withColumn(FEATURES, _single_precision(training.growth.inputs))
+    rows = _numbered(rows, settings, by)
+    is_small = F.col("n") <= (SMALL_NODE_ROWS if by else 0)
+    small, large = (training.only(side) for side in (is_small, ~is_small))
+    votes = [_vote_in_small_groups(small, rows, settings, prunings)] if by else []
+    if not (by and large.groups.isEmpty()):
+        grown = _grow_crown(large, settings)
+        below = _Below(grown.members, grown.batch, partial(finish, growth=grown.growth))
+        voters = lookup(rows, large.groups, ["group"], "left_semi")
+        votes.append(_vote(voters, settings, grown.levels, below, prunings))
+    return _mean_votes(rows, reduce(DataFrame.unionByName, votes), settings)
+
+
+class _Training(NamedTuple):
+    """The ``size`` examples by ``group``, and each group's size ``n`` and ``balance``."""
+
+    points: DataFrame
+    groups: DataFrame
+    size: int
+    growth: Growth
+    salt: int
+
+    def only(self, groups: Column) -> _Training:
+        return self._replace(groups=self.groups.where(groups))
 
 
 class _Grown(NamedTuple):
@@ -202,18 +226,83 @@ def _group(settings: ForestSettings, by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(settings.seed), *by).alias("group")
 
 
-def _grow_crown(examples: DataFrame, settings: ForestSettings, by: Sequence[str]) -> _Grown:
-    label, node = F.col("label"), F.col("node")
-    points = examples.select(_group(settings, by), "example_id", FEATURES, label)
-    points = materialize(spread(points))
+def _prepare(examples: DataFrame, settings: ForestSettings, by: Sequence[str]) -> _Training:
+    label, key = F.col("label"), F.col("example_id").cast("long")
+    points = materialize(spread(examples.select(_group(settings, by), key, FEATURES, label)))
     balance = F.greatest(F.sum(1 - label), F.lit(1)) / F.greatest(F.sum(label), F.lit(1))
     measures = F.count("*").alias("n"), F.max(F.size(FEATURES)).alias("width")
     groups = materialize(points.groupBy("group").agg(balance.alias("balance"), *measures))
-    size, inputs = (each or 1 for each in groups.agg(F.sum("n"), F.max("width")).first())
+    totals = (F.nvl(each, F.lit(1)) for each in (F.sum("n"), F.max("width")))
+    size, inputs, start = groups.agg(*totals, salt("bootstrap", settings.seed)).first()
     growth = Growth(settings.limits, settings.inputs_tried(inputs), inputs)
+    points = points.withColumn(FEATURES, _single_precision(inputs))
+    return _Training(points, groups, size, growth, start)
+
+
+def _numbered(rows: DataFrame, settings: ForestSettings, by: Sequence[str]) -> DataFrame:
+    """Store the rows to be scored, so that a ``row`` number can travel for their ``identity``."""
+    identity = F.struct(*rows.drop(FEATURES).columns).alias("identity")
+    number = F.monotonically_increasing_id().alias("row")
+    return materialize(rows.select(_group(settings, by), number, FEATURES, identity))
+
 
+def _mean_votes(rows: DataFrame, votes: DataFrame, settings: ForestSettings) -> DataFrame:
+    ballots = votes.drop("row").columns
+    totals = votes.groupBy("row").agg(*(F.sum(name).alias(name) for name in ballots))
+    means = F.array(*(F.sum(name) / VOTE_UNITS / settings.trees for name in ballots))
+    everyone = rows.join(totals, "row").groupBy("identity").agg(means.alias("churn_probability"))
+    return everyone.select("identity.*", "churn_probability")
+
+
+def _vote_in_small_groups(
+    training: _Training, rows: DataFrame, settings: ForestSettings, prunings: Sequence[Limits]
+) -> DataFrame:
+    """Votes by ``row`` where the roots are small nodes. Rows travel once per team of trees."""
+    trees, growth, start = settings.trees, training.growth, training.salt
+    ballots = [f"_vote_{number}" for number in range(len(prunings))]
+    pairs = min(_TEAM_PAIRS, training.size * trees // task_count(rows.sparkSession) + 1)
+    teams = F.least(F.ceil(F.col("n") * trees / pairs), F.lit(trees)).cast("int")
+    groups = training.groups.select("group", "balance", teams.alias("teams"))
+
+    def by_team(table: DataFrame) -> DataFrame:
+        team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))
+        return lookup(table, groups, ["group"], "inner").withColumn("team", team)
+
+    def vote(voters: pa.Table, examples: pa.Table) -> dict:
+        (about,), points = examples[:1].to_pylist(), coordinates(voters[FEATURES])
+        roots = bootstrap.roots(about["group"], trees)[about["team"] :: about["teams"]]
+        keys, labels = examples["example_id"].to_numpy(), examples["label"].to_numpy()
+        votes = np.zeros((len(prunings), len(points)), np.int64)
+        at_once = SMALL_NODE_ROWS // max(len(keys), len(points)) + 1
+        for some in np.split(roots, range(at_once, len(roots), at_once)):
+            copies = bootstrap.copies(start, some[:, None], keys)
+            tree, member = np.nonzero(copies)
+            if not len(member):
+                continue
+            members = {
+                "node": some[tree],
+                "depth": np.zeros(len(tree), np.int32),
+                "balance": np.full(len(tree), about["balance"]),
+                FEATURES: examples[FEATURES].take(member),
+                "active": copies[tree, member] * (1 - labels[member]),
+                "churned": copies[tree, member] * labels[member],
+            }
+            paths = Paths(finish(pa.table(members), growth))
+            grown = paths.locate(some[copies.any(axis=1)])
+            cast = paths.vote(grown.repeat(len(points)), np.tile(points, (len(grown), 1)), prunings)
+            votes += cast.reshape(len(prunings), len(grown), -1).sum(axis=1)
+        return {"row": voters["row"], **dict(zip(ballots, votes))}
+
+    columns = ", ".join(f"{name} bigint" for name in ("row", *ballots))
+    voters, examples = by_team(rows.drop("identity")), by_team(training.points)
+    return map_cells(voters, ["group", "team"], vote, columns, examples).drop("group", "team")
+
+
+def _grow_crown(training: _Training, settings: ForestSettings) -> _Grown:
+    label, node = F.col("label"), F.col("node")
+    points, groups, size, growth, _ = training
     weighed = lookup(points, groups.select("group", "balance"), ["group"], "inner").select(
-        "group", "example_id", label, "balance", computed_once(features=_single_precision(inputs))
+        "group", "example_id", label, "balance", computed_once(features=F.col(FEATURES))
     )
     copies = F.col("copies")
     members = (
@@ -263,23 +352,22 @@ def _step_down(
     }
     for name, limits in (ballots or {}).items():
         ends = ~(splits & limits.allow(at["depth"], at["rows"]))
-        moves[name] = F.coalesce(name, F.when(ends, F.rint(at["share"] * _VOTE_UNITS).cast("long")))
+        moves[name] = F.coalesce(name, F.when(ends, F.rint(at["share"] * VOTE_UNITS).cast("long")))
     joined = lookup(paths, level.select("node", F.struct("*").alias("at")), ["node"])
     return joined.select(*paths.drop(*moves).columns, computed_once(**moves))
 
 
 def _vote(
     rows: DataFrame,
-    by: Sequence[str],
     settings: ForestSettings,
     levels: Sequence[DataFrame],
     below: _Below,
     prunings: Sequence[Limits],
 ) -> DataFrame:
     """Lead every row through each tree's crown, and send it on to the subtree that it reaches."""
-    identity = rows.drop(FEATURES)
+    identity = rows.select("row")
     ballots = {f"_vote_{number}": limits for number, limits in enumerate(prunings)}
-    paths = _at_roots(rows.select("*", _group(settings, by)), settings)
+    paths = _at_roots(rows.drop("identity"), settings)
     paths = paths.withColumns(dict.fromkeys(ballots, F.lit(None).cast("long")))
     for level in levels:
         paths = _step_down(paths, level, ballots)
@@ -287,9 +375,7 @@ def _vote(
     sent = paths.where("node is not null").withColumn("batch", below.batch)
     voting = partial(_vote_below, below.nodes_of, identity.columns, ballots)
     votes = map_cells(sent, ["batch"], voting, decided.schema.toDDL(), partner=below.rows)
-    means = F.array(*(F.sum(name) / _VOTE_UNITS / settings.trees for name in ballots))
-    everyone = votes.drop("batch").unionByName(decided).groupBy(*identity.columns)
-    return everyone.agg(means.alias("churn_probability"))
+    return votes.drop("batch").unionByName(decided)
 
 
 def _vote_below(
@@ -307,13 +393,9 @@ def _vote_below(
         stricter = [ends[each] for each in ends if each.min_split >= limits.min_split]
         passable = paths.splits & limits.allow(nodes["depth"], nodes["rows"])
         ends[limits] = paths.follow([starts, *stricter][-1], points, passable)
-        result[name] = rows[name].fill_null(pa.array(_as_votes(nodes["share"][ends[limits]])))
+        result[name] = rows[name].fill_null(pa.array(as_votes(nodes["share"][ends[limits]])))
     return result
 
 
-def _as_votes(shares: np.ndarray) -> np.ndarray:
-    return np.rint(shares * _VOTE_UNITS).astype(np.int64)
-
-
 def _arrays(table: pa.Table) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}

@@ -1,27 +1,21 @@
 """Applying the rule of `splits` inside a task, to the small nodes that Spark has gathered there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from lapsewatch.models.splits import FIRST_INPUT_DRAW, LEAF, Growth, churn_share, gini_gain
+from lapsewatch.models.bootstrap import draw
+from lapsewatch.models.splits import FIRST_INPUT_DRAW, LEAF, Growth, Limits, churn_share, gini_gain
 from lapsewatch.operators.cells import FEATURES, coordinates
 
-# The five primes of XXH64.
-_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
-_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+# Votes are whole multiples of one over this, so that they add up exactly in any order.
+VOTE_UNITS = float(1 << 32)
 
 
-def draw(nodes: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """`splits.draw` on arrays: the XXH64 of eight bytes, with Spark's seed of 42."""
-    lane = (nodes ^ number).view(np.uint64) * _P2
-    state = (lane << 31 | lane >> 33) * _P1 ^ (_P5 + 42 + 8)
-    state = (state << 27 | state >> 37) * _P1 + _P4
-    state = (state ^ state >> 33) * _P2
-    state = (state ^ state >> 29) * _P3
-    return (state ^ state >> 32).view(np.int64)
+def as_votes(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares * VOTE_UNITS).astype(np.int64)
 
 
 def finish(members: pa.Table, growth: Growth) -> dict[str, np.ndarray]:
@@ -92,6 +86,7 @@ class Paths:
         self.nodes, self.locate = nodes, pd.Index(nodes["node"]).get_indexer
         self._children = self.locate(draw(nodes["node"][:, None], np.arange(2)).ravel())
         self.splits = nodes["axis"] != LEAF
+        self._passable: dict[Limits, np.ndarray] = {}
 
     def follow(self, starts: np.ndarray, points: np.ndarray, passable: np.ndarray) -> np.ndarray:
         """For each point, the first node from its start down that is not ``passable``."""
@@ -102,3 +97,17 @@ class Paths:
             reached[moving] = at = self._children[2 * at + side]
             moving = moving[passable[at]]
         return reached
+
+    def vote(
+        self, starts: np.ndarray, points: np.ndarray, prunings: Sequence[Limits]
+    ) -> np.ndarray:
+        """By pruning and point, the vote of the first node at which those limits end the tree."""
+        ends: dict[Limits, np.ndarray] = {}
+        for limits in sorted(prunings, key=lambda each: (each.max_depth, -each.min_split)):
+            if limits not in self._passable:
+                allowed = limits.allow(self.nodes["depth"], self.nodes["rows"])
+                self._passable[limits] = self.splits & allowed
+            # A walk resumes where the last one under stricter limits ended.
+            stricter = [ends[each] for each in ends if each.min_split >= limits.min_split]
+            ends[limits] = self.follow([starts, *stricter][-1], points, self._passable[limits])
+        return as_votes(self.nodes["share"][np.array([ends[limits] for limits in prunings])])

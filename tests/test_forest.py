@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.draws import poisson
+from lapsewatch.functions.draws import poisson, salt
+from lapsewatch.models import bootstrap
 from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
 from lapsewatch.models.shallow_forest import ShallowForest
 from lapsewatch.models.splits import LEAF, Growth, Limits
 from lapsewatch.models.subtrees import finish
+from lapsewatch.sources import files
 from tests.support import area_under_roc, table, values
 
 EXAMPLES = "example_id bigint, features array<double>, label int"
@@ -209,3 +211,29 @@ def test_groups_learn_from_their_own_rows_only(training, holdout):
     together = scores("a", "b")
     assert values(together.where("shop = 'a'")) == values(scores("a"))
     assert area(together.where("shop = 'b'")) > 0.9
+
+
+def test_tasks_draw_the_roots_and_bootstraps_that_spark_draws(spark):
+    root = F.xxhash64(F.lit(-5).cast("long"), F.lit(3))
+    drawn = spark.range(-500, 500).select("id", root, salt("t", 1), poisson("t", 1, root, "id"))
+    keys, roots, salts, copies = np.array(values(drawn)).T
+    assert bootstrap.roots(-5, 3)[-1] == roots[0]
+    assert bootstrap.copies(salts[0], roots[0], keys).tolist() == copies.tolist()
+
+
+def test_many_small_groups_store_no_row_per_tree_and_share_no_vote(spark, monkeypatch):
+    examples = spark.range(120).selectExpr(
+        "id % 60 as shop", "id as example_id", "array(double(id)) features", "int(id < 60) label"
+    )
+    sizes, write = [], files.write_table
+
+    def counting(rows, path, **options):
+        stored = write(rows, path, **options)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(files, "write_table", counting)
+    together = values(fit_and_score(examples, examples, SMALL, ["shop"]))
+    assert max(sizes) == len(together) == 120
+    alone = examples.where("shop = 0")
+    assert together[:2] == values(fit_and_score(alone, alone, SMALL, ["shop"]))
