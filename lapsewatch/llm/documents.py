@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
-from lapsewatch.workspace import scratch_folder, scratch_scope
+from lapsewatch.workspace import released_shuffles, scratch_folder, scratch_scope
 
 KEY = ("doc_id", "doc_key")
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
@@ -61,12 +59,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     The table outlives any executor, so the shuffle files that fed it are released at once.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with released_shuffles(spark):
         return files.write_table(rows, path or f"{scratch_folder(spark)}/rows", compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

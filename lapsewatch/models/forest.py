@@ -5,6 +5,7 @@ forest grows with its data, so here the model is a table of nodes. Every tree dr
 bootstrap from all rows. Spark splits the roots, and then level by level every node that is still
 large; this is the *crown*. The rows of each small node are then shuffled to a task that finishes it
 by the same rule (Panda et al., "PLANET", 2009), so the trees do not depend on what counts as small.
+Among many groups, a small group's roots are small nodes themselves.
 
 Forests learn from rows of ``example_id``, ``features`` and ``label``, with balanced class weights.
 The result depends on the rows and the seed, but not on their order or partitioning.
@@ -13,9 +14,9 @@ The result depends on the rows and the seed, but not on their order or partition
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,31 +25,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.columns import computed_once
-from lapsewatch.functions.draws import poisson, salt
-from lapsewatch.models import bootstrap
-from lapsewatch.models.splits import LEAF, NODES, UNLIMITED_DEPTH, Growth, Limits, draw, split_level
+from lapsewatch.functions.draws import salt
+from lapsewatch.models import batches, bootstrap
+from lapsewatch.models.crown import Bud, Crown, Node, grow_crown, range_edges, store_blocks
+from lapsewatch.models.splits import NODES, UNLIMITED_DEPTH, Growth, Limits
 from lapsewatch.models.subtrees import VOTE_UNITS, Paths, as_votes, finish
 from lapsewatch.operators.cells import FEATURES, coordinates, map_cells
 from lapsewatch.operators.neighbours import EXACT
 from lapsewatch.operators.skew import lookup
 from lapsewatch.policy import SEED
-from lapsewatch.session import spread, task_count
+from lapsewatch.session import small_table, spread, task_count
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
 # How many of the inputs a split may choose from.
 INPUT_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
-# A node with more members than this is split by Spark. Smaller ones share batches of this size.
+# A node with more members than this is split by Spark. A smaller one is finished in a task.
 SMALL_NODE_ROWS = 65_536
 
 # A forest of up to this many nodes, 28 bytes each, is sent to the rows. Beyond that, they go to it.
 BROADCAST_NODES = 2_000_000
 
-# A small group's trees are grown in teams of about this many pairs of a tree and a row at most.
-_TEAM_PAIRS = 1 << 20
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -87,11 +85,11 @@ class Forest:
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings) -> Forest:
-        grown = _grow_crown(_prepare(examples, settings, by=()), settings)
-        growth, columns = grown.growth, f"subtree bigint, {NODES}"
-        subtrees = map_cells(grown.members, ["batch"], partial(finish, growth=growth), columns)
-        crown = reduce(DataFrame.unionByName, grown.levels)
-        return cls(settings, crown, materialize(subtrees.drop("batch")))
+        spark, training = examples.sparkSession, _prepare(examples, settings, by=())
+        crown, below = _grow(training, settings)
+        columns = f"subtree bigint, {NODES}"
+        subtrees = batches.store_nodes(spark, crown, below, training.growth.inputs, columns)
+        return cls(settings, materialize(small_table(spark, crown.nodes.values(), NODES)), subtrees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``churn_probability``. The other columns must identify a row."""
@@ -144,11 +142,10 @@ class Forest:
         return self.crown.sparkSession.sparkContext.broadcast((nodes, roots))
 
     def _score_by_subtree(self, rows: DataFrame) -> DataFrame:
-        (deepest,) = self.crown.agg(F.zeroifnull(F.max("depth"))).first()
-        levels = [self.crown.where(F.col("depth") == depth) for depth in range(deepest + 1)]
-        below = _Below(self.subtrees.withColumnRenamed("subtree", "batch"), F.col("node"), _arrays)
-        rows = _numbered(rows, self.settings, ())
-        votes = _vote(rows, self.settings, levels, below, [self.settings.limits])
+        nodes = {row.node: Node(*row) for row in self.crown.select(*Node._fields).collect()}
+        crown = Crown({0: [at.node for at in nodes.values() if at.depth == 0]}, nodes, {})
+        rows = _numbered(rows, self.settings, ()).withColumn("group", F.lit(0).cast("long"))
+        votes = _vote(rows, crown, batches.stored(self.subtrees), [self.settings.limits])
         votes = _mean_votes(rows, votes, self.settings)
         return votes.withColumn("churn_probability", F.col("churn_probability")[0])
 
@@ -172,10 +169,8 @@ def fit_and_score(
     small, large = (training.only(side) for side in (is_small, ~is_small))
     votes = [_vote_in_small_groups(small, rows, settings, prunings)] if by else []
     if not (by and large.groups.isEmpty()):
-        grown = _grow_crown(large, settings)
-        below = _Below(grown.members, grown.batch, partial(finish, growth=grown.growth))
         voters = lookup(rows, large.groups, ["group"], "left_semi")
-        votes.append(_vote(voters, settings, grown.levels, below, prunings))
+        votes.append(_vote(voters, *_grow(large, settings), prunings))
     return _mean_votes(rows, reduce(DataFrame.unionByName, votes), settings)
 
 
@@ -192,36 +187,12 @@ class _Training(NamedTuple):
         return self._replace(groups=self.groups.where(groups))
 
 
-class _Grown(NamedTuple):
-    """The crown's levels, and the members below it, each with the ``batch`` of its node."""
-
-    levels: list[DataFrame]
-    members: DataFrame
-    batch: Column
-    growth: Growth
-
-
-class _Below(NamedTuple):
-    """Rows by ``batch`` from which a task gets the nodes below the crown, and a node's batch."""
-
-    rows: DataFrame
-    batch: Column
-    nodes_of: Callable[[pa.Table], Mapping[str, np.ndarray]]
-
-
 def _single_precision(inputs: int = 0) -> Column:
     """Inputs at half the bytes. A group whose encoder met fewer levels is padded with zeros."""
     padding = F.array_repeat(F.lit(0.0), inputs - F.size(FEATURES))
     return F.concat(FEATURES, padding).cast("array<float>")
 
 
-def _at_roots(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Repeat each row of a ``group`` for every tree, at that tree's root."""
-    trees = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
-    start = {"node": F.xxhash64("group", "tree"), "depth": F.lit(0)}
-    return trees.withColumns(start).drop("group", "tree")
-
-
 def _group(settings: ForestSettings, by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(settings.seed), *by).alias("group")
 
@@ -247,10 +218,9 @@ def _numbered(rows: DataFrame, settings: ForestSettings, by: Sequence[str]) -> D
 
 
 def _mean_votes(rows: DataFrame, votes: DataFrame, settings: ForestSettings) -> DataFrame:
-    ballots = votes.drop("row").columns
-    totals = votes.groupBy("row").agg(*(F.sum(name).alias(name) for name in ballots))
-    means = F.array(*(F.sum(name) / VOTE_UNITS / settings.trees for name in ballots))
-    everyone = rows.join(totals, "row").groupBy("identity").agg(means.alias("churn_probability"))
+    means = F.array(*(F.sum(name) / VOTE_UNITS / settings.trees for name in votes.columns[1:]))
+    voters = rows.join(batches.add_up(votes), "row")
+    everyone = voters.groupBy("identity").agg(means.alias("churn_probability"))
     return everyone.select("identity.*", "churn_probability")
 
 
@@ -259,8 +229,8 @@ def _vote_in_small_groups(
 ) -> DataFrame:
     """Votes by ``row`` where the roots are small nodes. Rows travel once per team of trees."""
     trees, growth, start = settings.trees, training.growth, training.salt
-    ballots = [f"_vote_{number}" for number in range(len(prunings))]
-    pairs = min(_TEAM_PAIRS, training.size * trees // task_count(rows.sparkSession) + 1)
+    names = batches.ballot_columns(prunings)
+    pairs = min(batches.BATCH_SIZE, training.size * trees // task_count(rows.sparkSession) + 1)
     teams = F.least(F.ceil(F.col("n") * trees / pairs), F.lit(trees)).cast("int")
     groups = training.groups.select("group", "balance", teams.alias("teams"))
 
@@ -291,110 +261,35 @@ def _vote_in_small_groups(
             grown = paths.locate(some[copies.any(axis=1)])
             cast = paths.vote(grown.repeat(len(points)), np.tile(points, (len(grown), 1)), prunings)
             votes += cast.reshape(len(prunings), len(grown), -1).sum(axis=1)
-        return {"row": voters["row"], **dict(zip(ballots, votes))}
+        return dict(zip(names, [voters["row"], *votes]))
 
-    columns = ", ".join(f"{name} bigint" for name in ("row", *ballots))
+    columns = ", ".join(f"{name} bigint" for name in names)
     voters, examples = by_team(rows.drop("identity")), by_team(training.points)
     return map_cells(voters, ["group", "team"], vote, columns, examples).drop("group", "team")
 
 
-def _grow_crown(training: _Training, settings: ForestSettings) -> _Grown:
-    label, node = F.col("label"), F.col("node")
-    points, groups, size, growth, _ = training
-    weighed = lookup(points, groups.select("group", "balance"), ["group"], "inner").select(
-        "group", "example_id", label, "balance", computed_once(features=F.col(FEATURES))
-    )
-    copies = F.col("copies")
-    members = (
-        _at_roots(weighed, settings)
-        .select("*", computed_once(copies=poisson("bootstrap", settings.seed, node, "example_id")))
-        .where(copies > 0)
-        .withColumns({"active": copies * (1 - label), "churned": copies * label})
-        .drop("example_id", "label", "copies")
-    )
-    frontier = _at_roots(groups, settings).select(node, F.lit(0).alias("first_trial"))
-    levels = []
-    while not levels or not frontier.isEmpty():
-        level = materialize(split_level(members, frontier, growth))
-        levels.append(level.where("next_trial is null").drop("lower_rows", "next_trial"))
-        members = _step_down(members, levels[-1]).where(node.isNotNull())
-        frontier = _still_large(level)
-    batch = F.pmod(node, F.lit(size * settings.trees // SMALL_NODE_ROWS + 1)).cast("int")
-    return _Grown(levels, members.withColumn("batch", batch), batch, growth)
-
-
-def _still_large(level: DataFrame) -> DataFrame:
-    """The large children of a level's splits, and its large nodes that have more inputs to try."""
-    node, rows, lower = F.col("node"), F.col("rows"), F.col("lower_rows")
-    options = F.stack(
-        F.lit(3),
-        *(draw(node, 0), F.lit(0), lower),
-        *(draw(node, 1), F.lit(0), rows - lower),
-        *(node, F.col("next_trial"), rows),
-    )
-    nodes = level.select(options.alias("node", "first_trial", "rows"))
-    return nodes.where(F.isnotnull("first_trial") & (rows > SMALL_NODE_ROWS)).drop("rows")
-
-
-def _step_down(
-    paths: DataFrame, level: DataFrame, ballots: Mapping[str, Limits] | None = None
-) -> DataFrame:
-    """Move the paths that stand at a node of ``level`` to its child, or from a leaf to null.
-
-    Each of the ``ballots`` takes the vote of the first node at which its limits end the tree.
-    """
-    at = F.col("at")
-    splits = at["axis"] != LEAF
-    child = draw(F.col("node"), (F.get(FEATURES, at["axis"]) > at["cut"]).cast("int"))
-    moves = {
-        "node": F.when(at.isNull(), F.col("node")).when(splits, child),
-        "depth": F.coalesce(at["depth"] + 1, "depth"),
-    }
-    for name, limits in (ballots or {}).items():
-        ends = ~(splits & limits.allow(at["depth"], at["rows"]))
-        moves[name] = F.coalesce(name, F.when(ends, F.rint(at["share"] * VOTE_UNITS).cast("long")))
-    joined = lookup(paths, level.select("node", F.struct("*").alias("at")), ["node"])
-    return joined.select(*paths.drop(*moves).columns, computed_once(**moves))
+def _grow(training: _Training, settings: ForestSettings) -> tuple[Crown, batches.Subtrees]:
+    """The crown of the groups' trees, and the subtrees that remain to be grown below it."""
+    points, groups, _, growth, start = training
+    sizes, roots, buds = {}, {}, {}
+    for group, size, balance in sorted(groups.select("group", "n", "balance").collect()):
+        sizes[group], roots[group] = size, bootstrap.roots(group, settings.trees).tolist()
+        buds |= dict.fromkeys(roots[group], Bud(0, size, balance))
+    blocks = store_blocks(points, sizes, "example_id", "label")
+    edges = range_edges(points, sizes, growth.inputs)
+    crown = grow_crown(Crown(roots, {}, buds), blocks, edges, growth, start, SMALL_NODE_ROWS)
+    return crown, batches.unfinished(crown, blocks, growth, start)
 
 
 def _vote(
-    rows: DataFrame,
-    settings: ForestSettings,
-    levels: Sequence[DataFrame],
-    below: _Below,
-    prunings: Sequence[Limits],
+    rows: DataFrame, crown: Crown, below: batches.Subtrees, prunings: Sequence[Limits]
 ) -> DataFrame:
     """Lead every row through each tree's crown, and send it on to the subtree that it reaches."""
-    identity = rows.select("row")
-    ballots = {f"_vote_{number}": limits for number, limits in enumerate(prunings)}
-    paths = _at_roots(rows.drop("identity"), settings)
-    paths = paths.withColumns(dict.fromkeys(ballots, F.lit(None).cast("long")))
-    for level in levels:
-        paths = _step_down(paths, level, ballots)
-    decided = paths.where("node is null").select(*identity.columns, *ballots)
-    sent = paths.where("node is not null").withColumn("batch", below.batch)
-    voting = partial(_vote_below, below.nodes_of, identity.columns, ballots)
-    votes = map_cells(sent, ["batch"], voting, decided.schema.toDDL(), partner=below.rows)
-    return votes.drop("batch").unionByName(decided)
-
-
-def _vote_below(
-    nodes_of: Callable[[pa.Table], Mapping[str, np.ndarray]],
-    carried: Sequence[str],
-    ballots: Mapping[str, Limits],
-    rows: pa.Table,
-    source: pa.Table,
-) -> dict:
-    nodes, points = nodes_of(source), coordinates(rows[FEATURES])
-    paths, result = Paths(nodes), {name: rows[name] for name in carried}
-    starts, ends = paths.locate(rows["node"].to_numpy()), {}
-    for name, limits in sorted(ballots.items(), key=lambda each: (each[1][0], -each[1][1])):
-        # A walk resumes where the last one under stricter limits ended.
-        stricter = [ends[each] for each in ends if each.min_split >= limits.min_split]
-        passable = paths.splits & limits.allow(nodes["depth"], nodes["rows"])
-        ends[limits] = paths.follow([starts, *stricter][-1], points, passable)
-        result[name] = rows[name].fill_null(pa.array(as_votes(nodes["share"][ends[limits]])))
-    return result
+    groups = rows.groupBy("group").agg(F.count("*"), F.max(F.size(FEATURES))).collect()
+    sizes, inputs = {row[0]: row[1] for row in groups}, max((row[2] for row in groups), default=0)
+    visits = sum(size * len(crown.roots[group]) for group, size in sizes.items())
+    values = (visits + sum(below.sizes.values())) * (inputs + 2 + len(prunings))
+    return batches.vote(store_blocks(rows, sizes, "row"), crown, below, prunings, values)
 
 
 def _arrays(table: pa.Table) -> dict[str, np.ndarray]:

@@ -1,4 +1,4 @@
-"""How a tree node is split, and the aggregations that split a whole level of nodes at once.
+"""How a tree node is split, and the tallies from which a node of any size finds its best cut.
 
 A node is a 64-bit number, from which its children and its order of the inputs are drawn. It tries
 the first few inputs in that order, and the next few only if those are constant in it. Of all cuts
@@ -9,18 +9,18 @@ tie. A tree is thus fixed by its rows and its root, wherever each node happens t
 ``active`` and ``churned`` copies they stand for, and the ``balance`` that a churned copy weighs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from lapsewatch.operators.cells import FEATURES
-from lapsewatch.operators.ordering import running_totals
-from lapsewatch.operators.skew import lookup
+from lapsewatch.models.bootstrap import draw
 
-Values = TypeVar("Values", Column, np.ndarray)
+Values = TypeVar("Values", float, np.ndarray)
+
+# Rising values of an input, and three counts for each: rows, active copies and churned copies.
+Tally = tuple[np.ndarray, np.ndarray]
 
 # A row above ``cut`` on ``axis`` goes to child 1. ``share`` is the weighted share of churners.
 NODES = "node bigint, depth int, rows bigint, share double, axis int, cut double, gain double"
@@ -49,6 +49,13 @@ class Growth(NamedTuple):
     tried: int
     inputs: int
 
+    def input_order(self, nodes: np.ndarray) -> np.ndarray:
+        return draw(nodes[..., None], np.arange(self.inputs) + FIRST_INPUT_DRAW).argsort()
+
+    def may_split(self, depth: Values, counts: Sequence[Values]) -> Values:
+        """Whether nodes of these rows, active and churned copies are mixed and within limits."""
+        return self.limits.allow(depth, counts[0]) & (np.minimum(*counts[1:]) > 0)
+
 
 def churn_share(active: Values, churned: Values, balance: Values) -> Values:
     return churned * balance / (churned * balance + active)
@@ -62,54 +69,70 @@ def gini_gain(lower: Sequence[Values], whole: Sequence[Values], balance: Values)
     return excess * excess / (below * above * (below + above))
 
 
-def draw(node: Column, number: Column | int) -> Column:
-    return F.xxhash64(node.bitwiseXOR(number))
+def sort_codes(values: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Whole numbers in the order of single-precision ``values``, with ``tags`` as their low half.
+
+    Sorting these is several times faster than finding the order of the values.
+    """
+    return _flip_negatives(values.view(np.int32)).astype(np.int64) << 32 | tags
+
 
+def tally(codes: np.ndarray, copies: np.ndarray) -> Tally:
+    """The tally of some members, from their `sort_codes` tagged with their labels."""
+    values, firsts, tags = _runs(codes | copies << 1)
+    copies = tags >> 1
+    churned = copies * (tags & 1)
+    return values, _run_sums(np.array([np.ones_like(tags), copies - churned, churned]), firsts)
 
-def split_level(members: DataFrame, frontier: DataFrame, growth: Growth) -> DataFrame:
-    """Try the inputs of each ``node`` in the ``frontier`` from its ``first_trial`` on.
 
-    Returns `NODES` with the ``lower_rows`` of the split. A node that found only constant inputs and
-    has more to try has a ``next_trial`` instead.
+def by_range(whole: Tally, edges: Sequence[float]) -> Iterator[tuple[float, float, list[Tally]]]:
+    """For each range between the ``edges``, its bounds and its part of a tally.
+
+    What lies to either side is lumped at its nearest value, which is all that a cut inside needs.
+    """
+    values, counts = whole
+    stops = np.searchsorted(values, np.float32(edges)).tolist()
+    bounds = zip([-np.inf, *edges, np.inf], [0, *stops, len(values)])
+    for (low, start), (high, stop) in pairwise(bounds):
+        inside = counts[:, start:stop]
+        parts = [(values[start:stop], inside.astype(np.min_scalar_type(inside.max(initial=0))))]
+        for nearest, beside in ((start - 1, counts[:, :start]), (stop, counts[:, stop:])):
+            if beside.size:
+                parts.append((values[[nearest]], beside.sum(1, keepdims=True)))
+        yield low, high, parts
+
+
+def best_cut(received: Sequence[list[Tally]], low: float, high: float, balance: float) -> dict:
+    """A node's best ``cut`` after a value in one range, from the `by_range` parts of all blocks.
+
+    ``loss`` is the negated gain, ``lower`` the counts below the cut and ``whole`` the node's.
     """
-    node, trial = F.col("node"), F.col("first_trial")
-    inputs = F.sequence(F.lit(0), F.lit(growth.inputs - 1))
-    ranked = F.transform(
-        inputs, lambda axis: F.struct(draw(node, axis + FIRST_INPUT_DRAW), axis.alias("axis"))
-    )
-    axes = F.slice(F.sort_array(ranked)["axis"], trial + 1, growth.tried)
-    about = ["node", "depth", "balance", "first_trial"]
-    tallies = (
-        lookup(members, frontier.withColumn("axes", axes), ["node"], "inner")
-        .select("*", F.posexplode("axes").alias("trial", "axis"))
-        .groupBy(*about, "trial", "axis", F.get(FEATURES, "axis").cast("double").alias("value"))
-        .agg(F.count("*").alias("n"), F.sum("active").alias("a"), F.sum("churned").alias("c"))
-    )
-    measures = {"rows": F.col("n"), "active": F.col("a"), "churned": F.col("c")}
-    cuts = running_totals(tallies, ["value"], measures, by=["node", "trial"])
-
-    rows, whole = F.col("total_rows"), (F.col("total_active"), F.col("total_churned"))
-    is_open = growth.limits.allow(F.col("depth"), rows) & (F.least(*whole) > 0)
-
-    def best_cut(lower_rows: Column, *lower: Column) -> Column:
-        gain = gini_gain(lower, whole, F.col("balance"))
-        option = F.struct((-gain).alias("loss"), "trial", "value", "axis", "rows")
-        return F.min(F.when(is_open & (lower_rows > 0) & (lower_rows < rows), option))
-
-    # The same cut wins whether each value speaks for the cut after it or for the one before it.
-    chosen = cuts.groupBy(*about, rows, *whole).agg(
-        best_cut(*map(F.col, measures)).alias("below"),
-        best_cut(*(F.col(name) - own for name, own in measures.items())).alias("above"),
-    )
-    is_stuck = is_open & F.isnull("below") & (trial + growth.tried < growth.inputs)
-    return chosen.select(
-        "node",
-        "depth",
-        rows.alias("rows"),
-        churn_share(*whole, F.col("balance")).alias("share"),
-        F.nvl("below.axis", F.lit(LEAF)).alias("axis"),
-        ((F.col("below.value") + F.col("above.value")) / 2).alias("cut"),
-        F.zeroifnull(-F.col("below.loss")).alias("gain"),
-        F.col("below.rows").alias("lower_rows"),
-        F.when(is_stuck, trial + growth.tried).alias("next_trial"),
-    )
+    values, counts = (np.concatenate(each, -1) for each in zip(*sum(received, [])))
+    values, firsts, order = _runs(sort_codes(values, np.arange(len(values))))
+    running = counts.take(order, 1).cumsum(1, dtype=np.int64)
+    whole = running[:, -1].tolist()
+    start, stop = np.searchsorted(values[:-1], np.float32([low, high]))
+    if start == stop:
+        return {"loss": np.inf, "whole": whole}
+    lower = running.take(firsts[start + 1 : stop + 1] - 1, 1)
+    gains = gini_gain(lower[1:].astype(float), whole[1:], balance)
+    at = gains.argmax()
+    cut = values[start + at : start + at + 2].mean(dtype=float)
+    return {"loss": -gains[at], "cut": cut, "lower": lower[:, at].tolist(), "whole": whole}
+
+
+def _flip_negatives(bits: np.ndarray) -> np.ndarray:
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
+def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort `sort_codes` in place. Returns the distinct values, where each starts, and all tags."""
+    codes.sort()
+    ranks = (codes >> 32).astype(np.int32)
+    firsts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
+    return _flip_negatives(ranks[firsts]).view(np.float32), firsts, codes.astype(np.int32)
+
+
+def _run_sums(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    ends = np.append(firsts[1:], counts.shape[1]) - 1
+    return np.diff(counts.cumsum(1, dtype=counts.dtype).take(ends, 1), prepend=np.int32(0))

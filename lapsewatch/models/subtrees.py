@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from lapsewatch.models.bootstrap import draw
-from lapsewatch.models.splits import FIRST_INPUT_DRAW, LEAF, Growth, Limits, churn_share, gini_gain
+from lapsewatch.models.splits import LEAF, Growth, Limits, churn_share, gini_gain
 from lapsewatch.operators.cells import FEATURES, coordinates
 
 # Votes are whole multiples of one over this, so that they add up exactly in any order.
@@ -29,10 +29,10 @@ def finish(members: pa.Table, growth: Growth) -> dict[str, np.ndarray]:
     levels = []
     while len(level["node"]):
         rows, whole = np.bincount(owner), [np.bincount(owner, each) for each in copies]
-        order = draw(level["node"][:, None], np.arange(growth.inputs) + FIRST_INPUT_DRAW).argsort()
+        order = growth.input_order(level["node"])
         axis, gain = np.full(len(rows), LEAF, np.int32), np.full(len(rows), -1.0)
         below, above = np.zeros((2, len(rows)), int)
-        is_open = growth.limits.allow(level["depth"], rows) & (np.minimum(*whole) > 0)
+        is_open = growth.may_split(level["depth"], [rows, *whole])
         for trial, axes in enumerate(order.T):
             if trial % growth.tried == 0:
                 trying = np.flatnonzero((is_open & (axis == LEAF))[owner])

@@ -50,6 +50,19 @@ def all_nodes(forest):
     return values(nodes.withColumn("cut", F.when(F.col("axis") != LEAF, F.col("cut"))))
 
 
+def stored_sizes(monkeypatch):
+    """A list that gets the number of rows of every table stored from now on."""
+    sizes, write = [], files.write_table
+
+    def counting(rows, path, **options):
+        stored = write(rows, path, **options)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(files, "write_table", counting)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return planted(spark, 3000, seed=1)
@@ -225,15 +238,23 @@ def test_many_small_groups_store_no_row_per_tree_and_share_no_vote(spark, monkey
     examples = spark.range(120).selectExpr(
         "id % 60 as shop", "id as example_id", "array(double(id)) features", "int(id < 60) label"
     )
-    sizes, write = [], files.write_table
-
-    def counting(rows, path, **options):
-        stored = write(rows, path, **options)
-        sizes.append(stored.count())
-        return stored
-
-    monkeypatch.setattr(files, "write_table", counting)
+    sizes = stored_sizes(monkeypatch)
     together = values(fit_and_score(examples, examples, SMALL, ["shop"]))
     assert max(sizes) == len(together) == 120
     alone = examples.where("shop = 0")
     assert together[:2] == values(fit_and_score(alone, alone, SMALL, ["shop"]))
+
+
+def test_large_groups_store_no_tallies_and_score_as_small_ones(spark, monkeypatch):
+    """With blocks, ranges of values, batches and waves so small that there are several of each."""
+    examples = planted(spark, 300, seed=3).withColumn("shop", F.expr("int(example_id < 30)"))
+    few, prunings = ForestSettings(trees=6), [Limits(), Limits(1), Limits(5, 10)]
+    expected = values(fit_and_score(examples, examples, few, ["shop"], prunings))
+    monkeypatch.setattr("lapsewatch.models.forest.SMALL_NODE_ROWS", 100)
+    sizes = stored_sizes(monkeypatch)
+    with (
+        patch.multiple("lapsewatch.models.crown", BLOCK_ROWS=30, RANGE_ROWS=70),
+        patch.multiple("lapsewatch.models.batches", BATCH_SIZE=80, WAVE_VALUES=1),
+    ):
+        assert values(fit_and_score(examples, examples, few, ["shop"], prunings)) == expected
+    assert max(sizes) == 300
