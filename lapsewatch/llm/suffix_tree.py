@@ -27,9 +27,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.batches import bounds_of, lists, owners, per_text, slices, split_words, structs
+from lapsewatch.llm.batches import bounds_of, lists, owners, per_text, slices, structs
 from lapsewatch.llm.documents import or_empty, store, store_outcome
 from lapsewatch.llm.sieve import build_sieve, may_hold
+from lapsewatch.llm.word_hashes import hash_words
 from lapsewatch.operators.skew import lookup
 from lapsewatch.session import task_count
 from lapsewatch.sources import files
@@ -162,9 +163,9 @@ def _extended(context: str, token: str = "token") -> Column:
 
 def _hash_grams(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """By length, the n-gram that ends at each token; each token's place in its text; the bounds."""
-    words = split_words(pc.ascii_lower(texts))
-    tokens = np.insert(words.hashes(), words.bounds[1:], np.uint64(_END))
-    bounds = words.bounds + np.arange(len(words.bounds))
+    words, bounds = hash_words(pc.ascii_lower(texts))
+    tokens = np.insert(words, bounds[1:], np.uint64(_END))
+    bounds = bounds + np.arange(len(bounds))
     grams = [np.full(len(tokens), _ROOT, np.uint64), tokens]
     while len(grams) <= longest:
         contexts = np.roll(grams[-1], 1)
@@ -203,11 +204,13 @@ def _count_slices(
 ) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
         grams, places, _ = _hash_grams(texts, length)
-        wanted = np.flatnonzero(places >= length - 1)
+        is_wanted = places >= length - 1
         if sieves is not None:
-            wanted = wanted[(grams[length][wanted] >> 32) % COUNTING_WAVES == wave]
-            for back, sieve in zip((1, 0), sieves.value):
-                wanted = wanted[may_hold(sieve, grams[length - 1][wanted - back])]
+            high = (grams[length] >> 32).astype(np.int32)
+            is_wanted &= high - high // COUNTING_WAVES * COUNTING_WAVES == wave
+        wanted = np.flatnonzero(is_wanted)
+        for back, sieve in zip((1, 0), () if sieves is None else sieves.value):
+            wanted = wanted.compress(may_hold(sieve, grams[length - 1][wanted - back]))
         codes, distinct = pd.factorize(grams[length][wanted])
         ends = np.empty(len(distinct), np.intp)
         ends[codes] = wanted
@@ -309,18 +312,23 @@ def _sum_common_steps(shared: Broadcast, depth: int, texts: pa.Array) -> pa.Arra
     """Sum each text's steps among the common n-grams, and list those that may be rare ones."""
     at_root, below_root, rare = shared.value
     grams, places, bounds = _hash_grams(texts, depth + 1)
-    sums, rest, rest_text = {"step": 0.0}, [], []
+    sums, rest, rest_text, owner = {"step": 0.0}, [], [], owners(bounds)
+    is_possible = np.ones(len(places), bool)
     for length in range(1, depth + 2):
-        is_whole = places >= length - 1
-        text, hashes = owners(bounds)[is_whole], grams[length][is_whole]
-        distinct, codes = np.unique(hashes, return_inverse=True)
+        ends = np.flatnonzero(is_possible & (places >= length - 1))
+        text, hashes = owner[ends], grams[length][ends]
+        distinct, codes = _fold_repeats(hashes)
         total = partial(np.bincount, text, minlength=len(texts))
         is_common, steps = _find(*below_root, distinct)
         sums["step"] += total(steps[codes])
+        # A longer n-gram has a step only after a state, or as a state, whose suffix is one too.
+        may_be_rare, is_listed = may_hold(rare, distinct), np.zeros(len(places), bool)
+        is_listed[ends] = (is_common | may_be_rare)[codes]
+        is_possible = np.roll(is_listed, 1) | is_listed & (length < depth)
         if length == 1:
             is_common, lifts = _find(*at_root, distinct)
             sums = {"known": total(is_common[codes]), "lift": total(lifts[codes]), **sums}
-        missed = (~is_common & may_hold(rare, distinct))[codes]
+        missed = (~is_common & may_be_rare)[codes]
         rest.append(hashes[missed])
         rest_text.append(text[missed])
     rest, rest_text = np.concatenate(rest), np.concatenate(rest_text)
@@ -329,6 +337,19 @@ def _sum_common_steps(shared: Broadcast, depth: int, texts: pa.Array) -> pa.Arra
     return structs(tokens=np.diff(bounds), **sums, rest=by_text)
 
 
+def _fold_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in nearly ascending order and with hardly a repeat, and each one's place there.
+
+    Positions ride in the low bits, since sorting is several times faster than finding an order.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    ordered, is_new, codes = hashes[order], np.ones(len(order), bool), np.empty_like(order)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    codes[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), codes
+
+
 def _find(keys: np.ndarray, steps: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each of the ``wanted`` n-grams is among the sorted ``keys``, and its step or 0."""
     if not len(keys):
