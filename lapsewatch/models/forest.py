@@ -219,7 +219,8 @@ def _numbered(rows: DataFrame, settings: ForestSettings, by: Sequence[str]) -> D
 
 def _mean_votes(rows: DataFrame, votes: DataFrame, settings: ForestSettings) -> DataFrame:
     means = F.array(*(F.sum(name) / VOTE_UNITS / settings.trees for name in votes.columns[1:]))
-    voters = rows.join(batches.add_up(votes), "row")
+    # Stored identities compress so well that Spark would take millions for a table to broadcast.
+    voters = rows.join(batches.add_up(votes).hint("merge"), "row")
     everyone = voters.groupBy("identity").agg(means.alias("churn_probability"))
     return everyone.select("identity.*", "churn_probability")
 
