@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import poisson, salt
-from lapsewatch.models import bootstrap
+from lapsewatch.models import bootstrap, subtrees
 from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
 from lapsewatch.models.shallow_forest import ShallowForest
 from lapsewatch.models.splits import LEAF, Growth, Limits
@@ -115,6 +115,36 @@ def test_trees_respect_their_limits():
     assert one_tree(points, labels, Limits(2), 1)["depth"].max() == 2
 
 
+def test_cuts_inside_a_run_of_one_class_are_not_weighed():
+    points = np.arange(-5000.0, 5000.0)[:, None]
+    with patch.object(subtrees, "gini_gain", wraps=subtrees.gini_gain) as weigh:
+        nodes = one_tree(points, (points[:, 0] > -7).astype(int), Limits(), 1)
+    assert nodes["cut"][0] == -6.5 and nodes["rows"].tolist() == [10_000, 4994, 5006]
+    assert sum(len(call.args[0][0]) for call in weigh.call_args_list) == 1
+
+
+def test_a_subtree_grown_in_parts_is_the_same(monkeypatch):
+    random = np.random.default_rng(1)
+    points, labels = random.normal(size=(600, 3)).round(1), random.integers(2, size=600)
+    whole = pa.table(one_tree(points, labels, Limits(), 2))
+    monkeypatch.setattr(subtrees, "CACHED_ROWS", 20)
+    in_parts = pa.table(one_tree(points, labels, Limits(), 2))
+    assert in_parts != whole and in_parts.sort_by("node") == whole.sort_by("node")
+
+
+def test_one_walk_down_a_tree_serves_every_pruning():
+    random = np.random.default_rng(2)
+    points, labels = random.normal(size=(400, 3)).astype(np.float32), random.integers(2, size=400)
+    prunings, starts = [Limits(3), Limits(6, 10), Limits(min_split=5), Limits()], labels * 0
+    paths = subtrees.Paths(one_tree(points, labels, Limits(), 1))
+    with patch.object(paths, "follow", wraps=paths.follow) as follow:
+        votes = paths.vote(starts, points, prunings)
+    assert follow.call_count == 1
+    for limits, cut_back in zip(prunings, votes):
+        grown = subtrees.Paths(one_tree(points, labels, limits, 1))
+        assert grown.vote(starts, points, [Limits()])[0].tolist() == cut_back.tolist()
+
+
 def test_bootstrap_copies_are_poisson(spark):
     copies = np.array(values(spark.range(50_000).select(poisson("test", 1, "id"))))
     assert (copies.mean(), copies.var()) == pytest.approx((1, 1), abs=0.03)
