@@ -42,7 +42,10 @@ from lapsewatch.workspace import materialize
 INPUT_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 
 # A node with more members than this is split by Spark. A smaller one is finished in a task.
-SMALL_NODE_ROWS = 65_536
+SMALL_NODE_ROWS = batches.BATCH_SIZE // 2
+
+# Among many groups, the roots of one with up to this many rows are finished in tasks too.
+SMALL_GROUP_ROWS = 65_536
 
 # A forest of up to this many nodes, 28 bytes each, is sent to the rows. Beyond that, they go to it.
 BROADCAST_NODES = 2_000_000
@@ -165,7 +168,7 @@ def fit_and_score(
     training, prunings = _prepare(examples, settings, by), prunings or [settings.limits]
     rows = spread(rows).withColumn(FEATURES, _single_precision(training.growth.inputs))
     rows = _numbered(rows, settings, by)
-    is_small = F.col("n") <= (SMALL_NODE_ROWS if by else 0)
+    is_small = F.col("n") <= (min(SMALL_GROUP_ROWS, SMALL_NODE_ROWS) if by else 0)
     small, large = (training.only(side) for side in (is_small, ~is_small))
     votes = [_vote_in_small_groups(small, rows, settings, prunings)] if by else []
     if not (by and large.groups.isEmpty()):
@@ -244,7 +247,7 @@ def _vote_in_small_groups(
         roots = bootstrap.roots(about["group"], trees)[about["team"] :: about["teams"]]
         keys, labels = examples["example_id"].to_numpy(), examples["label"].to_numpy()
         votes = np.zeros((len(prunings), len(points)), np.int64)
-        at_once = SMALL_NODE_ROWS // max(len(keys), len(points)) + 1
+        at_once = SMALL_GROUP_ROWS // max(len(keys), len(points)) + 1
         for some in np.split(roots, range(at_once, len(roots), at_once)):
             copies = bootstrap.copies(start, some[:, None], keys)
             tree, member = np.nonzero(copies)

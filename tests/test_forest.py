@@ -288,3 +288,14 @@ def test_large_groups_store_no_tallies_and_score_as_small_ones(spark, monkeypatc
     ):
         assert values(fit_and_score(examples, examples, few, ["shop"], prunings)) == expected
     assert max(sizes) == 300
+
+
+def test_a_node_that_sheds_few_rows_at_a_time_costs_no_job_per_level(spark):
+    """Narrow stripes at one end leave nearly all the rows in one node, level after level."""
+    examples = spark.range(150_000).selectExpr(
+        "id as example_id", "array(double(id)) as features", "int(log2(id + 1)) % 2 as label"
+    )
+    noisy = examples.withColumn("label", F.expr("if(example_id < 4096, label, example_id % 2)"))
+    fitted = Forest.fit(noisy, ForestSettings(trees=2, max_depth=6))
+    assert fitted.subtrees.where("rows > 90000 and axis >= 0").count() >= 2
+    assert values(fitted.crown, "depth") == [(0,), (0,)]
