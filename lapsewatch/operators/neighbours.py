@@ -38,6 +38,9 @@ APPROXIMATE = 0.6
 
 _QUERIES_PER_BLOCK = 128
 
+# The relative step of single precision, and its smallest normal number.
+_SINGLE_STEP, _SINGLE_TINY = 2.0**-23, 2.0**-126
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -122,6 +125,11 @@ def _search(key: str, count: int, seekers: pa.Table, members: pa.Table | None =
     """The nearest ``members`` of one cell for each seeker; by default they are the same rows."""
     members = seekers if members is None else members
     origins, targets = coordinates(seekers[FEATURES]), coordinates(members[FEATURES])
+    radius = np.inf
+    if "radius" in seekers.column_names:
+        hopeful = _may_reach(origins, seekers["radius"].to_numpy(), targets)
+        seekers, origins = seekers.take(hopeful), origins[hopeful]
+        radius = seekers["radius"].to_numpy()[:, None]
     shortlist = _shortlist(origins, targets, min(count + 1, len(targets)))
     distances = np.column_stack(
         [np.linalg.norm(origins - targets[column], axis=1) for column in shortlist.T]
@@ -130,7 +138,6 @@ def _search(key: str, count: int, seekers: pa.Table, members: pa.Table | None =
     distances[shortlist == itself[:, None]] = np.inf
     order = np.lexsort((shortlist, distances))[:, :count]
     distances, shortlist = (np.take_along_axis(each, order, 1) for each in (distances, shortlist))
-    radius = seekers["radius"].to_numpy()[:, None] if "radius" in seekers.column_names else np.inf
     seeker, rank = np.nonzero(distances < radius)
     return {
         key: seekers[key].take(seeker),
@@ -140,6 +147,28 @@ def _search(key: str, count: int, seekers: pa.Table, members: pa.Table | None =
     }
 
 
+def _may_reach(origins: np.ndarray, radii: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The indices of the origins that may have a target within their radius, as few visitors do.
+
+    The box around the targets rules out some, and distances in single precision the others. Both
+    tests allow for more than their rounding, so no neighbour is lost.
+    """
+    low, high = targets.min(axis=0), targets.max(axis=0)
+    safe = 1 - 4 * (targets.shape[1] + 4) * _SINGLE_STEP
+    gaps = np.linalg.norm(origins - origins.clip(low, high), axis=1)
+    near = np.flatnonzero(~(gaps * safe > radii))
+    origins, targets = origins[near] - targets[0], targets - targets[0]
+    unit = max(np.abs(origins).max(initial=0), np.abs(targets).max()) or 1.0
+    origins, targets = origins / unit, targets / unit
+    left = np.column_stack([-origins, np.ones(len(origins))]).astype(np.float32)
+    right = np.vstack([targets.T, np.vecdot(targets, targets) * safe / 2]).astype(np.float32)
+    least = np.vecdot(origins, origins) * safe / 2
+    for start in range(0, len(origins), _QUERIES_PER_BLOCK):
+        block = slice(start, start + _QUERIES_PER_BLOCK)
+        least[block] += (left[block] @ right).min(axis=1)
+    return near[~(least > (radii[near] / unit) ** 2 / 2 + _SINGLE_TINY)]
+
+
 def _shortlist(origins: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """The indices of each origin's nearest targets, in no order, by blocked matrix products."""
     centre = np.median(targets, axis=0)

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import oversampling
+from lapsewatch.operators import neighbours, oversampling
 from lapsewatch.operators.cells import CELL, CellMap, as_points
 from lapsewatch.operators.neighbours import APPROXIMATE, nearest_neighbours
 from lapsewatch.workspace import materialize
@@ -49,6 +52,21 @@ def test_points_beside_a_pile_do_not_visit_all_its_cells(spark, monkeypatch):
     assert sum(visits) < 600
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+@pytest.mark.parametrize("reaching", [0, 10])
+def test_only_visitors_that_reach_a_member_have_the_cell_ranked(scale, reaching):
+    origins, targets = np.random.default_rng(6).normal(100, size=(2, 300, 12)) * scale
+    nearest = np.linalg.norm(origins[:, None] - targets, axis=2).min(axis=1)
+    radii = nearest * np.where(np.arange(300) < reaching, 1 + 1e-12, 0.99)
+    seekers = pa.table({"id": np.arange(300), "features": origins.tolist(), "radius": radii})
+    members = pa.table({"id": np.arange(300, 600), "features": targets.tolist()})
+    with patch.object(neighbours, "_shortlist", wraps=neighbours._shortlist) as rank:
+        found = neighbours._search("id", 5, seekers, members)
+    assert found["id"].to_pylist() == list(range(reaching))
+    np.testing.assert_allclose(found["distance"], nearest[:reaching])
+    assert len(rank.call_args.args[0]) == reaching
+
+
 def test_search_stays_within_groups_without_broadcasts(spark, as_if_large):
     points = np.random.default_rng(2).normal(size=(120, 2))
     rows = point_table(spark, points, groups=["large"] * 100 + ["small"] * 20)
