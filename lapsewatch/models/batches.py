@@ -2,10 +2,12 @@
 
 Neighbouring subtrees share a *batch* of bounded size, to which a row travels once however many of
 them it reaches. Batches go in waves, and only one wave is on the shuffle disks at a time.
+Stored subtrees are shuffled to the rows instead, where that moves less.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
@@ -30,7 +32,10 @@ BATCH_SIZE = 1 << 20
 # About how many values of four bytes a wave shuffles at most, unless cores would idle.
 WAVE_VALUES = 1 << 29
 
-_NO_VOTE = -1
+# How many values of four bytes a stored node is in a parcel.
+NODE_VALUES = 12
+
+_NO_VOTE = _BEFORE_SUBTREES = -1
 _PARCELS = "batch int, is_voter boolean, parcel binary"
 
 Nodes = Mapping[str, np.ndarray]
@@ -130,6 +135,61 @@ def vote(
     return reduce(DataFrame.union, totals)
 
 
+def station_count(spark: SparkSession, voters: int) -> int:
+    """Over how many tasks `vote_at_stations` deals the voters, so that each holds a batch."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(voters / BATCH_SIZE / cores), 1) * cores
+
+
+def vote_at_stations(
+    voters: DataFrame, crown: Crown, subtrees: Subtrees, stations: int
+) -> DataFrame:
+    """The `ballot_columns` of one group's blocks of voters, under a `stored` forest as it stands.
+
+    Each voter travels once, to a *station*. All subtrees stream past every station, one at a time.
+    """
+    turns = {node: turn for turn, (node, _) in enumerate(crown.ends()) if node in subtrees.sizes}
+    leaves = {at.node: int(as_votes(at.share)) for at in crown.nodes.values() if at.axis == LEAF}
+    targets = {node: (turns.get(node), leaves.get(node)) for node in turns | leaves}
+    shared = voters.sparkSession.sparkContext.broadcast(tuple(crown.routes(targets)))
+
+    def deal(some: Iterable[tuple]) -> Iterator[tuple]:
+        for group, keys, inputs, _ in read_blocks(some):
+            for station in range(min(stations, len(keys))):
+                share = slice(station, None, stations)
+                yield station, _BEFORE_SUBTREES, (group, keys[share], inputs[:, share])
+
+    def hear(some: Iterable[tuple]) -> Iterator[tuple]:
+        routes = Routes(*shared.value)
+        for _, received in groupby(some, itemgetter(0)):
+            arrivals = groupby(received, itemgetter(1))
+            turn, parcels = next(arrivals)
+            if turn != _BEFORE_SUBTREES:
+                continue
+            groups, keys, inputs = zip(*(parcel for *_, parcel in parcels))
+            block = Block(groups[0], np.concatenate(keys), np.concatenate(inputs, 1))
+            points, votes = np.ascontiguousarray(block.inputs.T), np.zeros_like(block.keys)
+            for node, rows in routes.rows(block):
+                wanted, cast = routes.targets[node]
+                if wanted is not None:
+                    ((*_, nodes),) = next(parcels for turn, parcels in arrivals if turn == wanted)
+                    paths = Paths(nodes)
+                    starts = paths.locate([node]).repeat(len(rows))
+                    cast = as_votes(nodes["share"])[paths.follow(starts, points.take(rows, 0))]
+                votes[rows] += cast
+            for start in range(0, len(votes), CACHED_ROWS):
+                yield block.keys[start : start + CACHED_ROWS], votes[start : start + CACHED_ROWS]
+
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(stations - 1)))
+    gathered = (
+        map_parcels(voters, deal, "station int, turn int, parcel binary")
+        .union(subtrees.parcels(turns).select(everywhere, "batch", "parcel"))
+        .repartitionById(stations, "station")
+        .sortWithinPartitions("station", "turn")
+    )
+    return _ballots(gathered, hear, [Limits()])
+
+
 def _waves(
     spark: SparkSession, crown: Crown, sizes: Mapping[int, int], values: int
 ) -> list[dict[int, int]]:
@@ -242,6 +302,12 @@ def _hear_votes(
                     votes[:, rows] += np.where(fixed == _NO_VOTE, own, fixed)
                 yield keys, *votes
 
+    return _ballots(parcels, hear, prunings)
+
+
+def _ballots(
+    parcels: DataFrame, hear: Callable[..., Iterable[tuple]], prunings: Sequence[Limits]
+) -> DataFrame:
     names = ballot_columns(prunings)
     heard = map_parcels(parcels, hear, ", ".join(f"{name} array<bigint>" for name in names))
     return heard.select(F.inline(F.arrays_zip(*names)))

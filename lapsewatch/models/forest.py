@@ -47,7 +47,7 @@ SMALL_NODE_ROWS = batches.BATCH_SIZE // 2
 # Among many groups, the roots of one with up to this many rows are finished in tasks too.
 SMALL_GROUP_ROWS = 65_536
 
-# A forest of up to this many nodes, 28 bytes each, is sent to the rows. Beyond that, they go to it.
+# A forest of up to this many nodes, 28 bytes each, is broadcast. A larger one needs a shuffle.
 BROADCAST_NODES = 2_000_000
 
 
@@ -148,7 +148,18 @@ class Forest:
         nodes = {row.node: Node(*row) for row in self.crown.select(*Node._fields).collect()}
         crown = Crown({0: [at.node for at in nodes.values() if at.depth == 0]}, nodes, {})
         rows = _numbered(rows, self.settings, ()).withColumn("group", F.lit(0).cast("long"))
-        votes = _vote(rows, crown, batches.stored(self.subtrees), [self.settings.limits])
+        below = batches.stored(self.subtrees)
+        size, inputs = rows.agg(F.count("*"), F.zeroifnull(F.max(F.size(FEATURES)))).first()
+        spark, trees, stored = rows.sparkSession, self.settings.trees, sum(below.sizes.values())
+        stations = batches.station_count(spark, size)
+        trips = min(max(task_count(spark), stored // batches.BATCH_SIZE), trees)
+        nodes_to_rows = stored * stations * batches.NODE_VALUES
+        rows_to_nodes = size * (trips * (inputs + 2) + trees)
+        if nodes_to_rows < rows_to_nodes:
+            voters = store_blocks(rows, {0: size}, "row")
+            votes = materialize(batches.vote_at_stations(voters, crown, below, stations))
+        else:
+            votes = _vote(rows, crown, below, [self.settings.limits])
         votes = _mean_votes(rows, votes, self.settings)
         return votes.withColumn("churn_probability", F.col("churn_probability")[0])
 

@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import poisson, salt
-from lapsewatch.models import bootstrap, subtrees
+from lapsewatch.models import batches, bootstrap, subtrees
 from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
 from lapsewatch.models.shallow_forest import ShallowForest
 from lapsewatch.models.splits import LEAF, Growth, Limits
@@ -299,3 +299,19 @@ def test_a_node_that_sheds_few_rows_at_a_time_costs_no_job_per_level(spark):
     fitted = Forest.fit(noisy, ForestSettings(trees=2, max_depth=6))
     assert fitted.subtrees.where("rows > 90000 and axis >= 0").count() >= 2
     assert values(fitted.crown, "depth") == [(0,), (0,)]
+
+
+def test_many_rows_are_not_shuffled_to_every_tree_of_a_stored_forest(spark, monkeypatch):
+    """With leaves in the crown, subtrees at several depths, and some that no row reaches."""
+    examples = planted(spark, 200, seed=4)
+    examples = examples.withColumn("label", F.expr("if(features[0] > 0.2, 1, label)"))
+    monkeypatch.setattr("lapsewatch.models.forest.SMALL_NODE_ROWS", 30)
+    fitted = Forest.fit(examples, ForestSettings(trees=4))
+    assert not fitted.crown.where("axis < 0").isEmpty()
+    rows = planted(spark, 4000, seed=5).where("features[1] > 0")
+    expected = values(fitted.score(rows))
+    monkeypatch.setattr("lapsewatch.models.forest.BROADCAST_NODES", 0)
+    monkeypatch.setattr(batches, "station_count", lambda *_: 5)
+    with patch.object(batches, "vote", wraps=batches.vote) as to_every_tree:
+        assert values(replace(fitted).score(rows)) == expected
+    assert not to_every_tree.called
