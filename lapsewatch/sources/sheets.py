@@ -23,6 +23,9 @@ _NULL_TOKEN = "\ufdd0\ufdd1"
 _PLAIN_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?\z"
 _EXPONENT_NUMBER = r"\A-?\d(?:\.\d+[eE][+-]?|[eE][+-])\d{1,3}\z"
 
+# One value that is no number settles a column as text, and most show one within this many rows.
+_LEADING_ROWS = 100
+
 
 def write_sheet(
     rows: DataFrame,
@@ -58,9 +61,11 @@ def read_sheet(spark: SparkSession, path: str, position: str | None = None) -> D
     headers = read(schema=text.schema, header=False).first()
     if all(headers) and len({header.lower() for header in headers}) == len(headers):
         text = read(schema=text.schema, header=True, enforceSchema=False)
-    rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, text.columns))).first()
-    log.info("%s has %d rows of %d columns", path, rows, len(shapes))
-    columns = [_typed(header, *shape) for header, shape in zip(text.columns, shapes)]
+    unsettled = _without_leading_text(text)
+    rows, *shapes = text.agg(F.count("*"), *map(_number_shape, map(named, unsettled))).first()
+    log.info("%s has %d rows of %d columns", path, rows, len(text.columns))
+    typed = {header: _typed(header, *shape) for header, shape in zip(unsettled, shapes)}
+    columns = [typed.get(header, named(header)) for header in text.columns]
     if position:
         # No file is split, so within one these numbers rise line by line.
         line = F.monotonically_increasing_id()
@@ -68,6 +73,14 @@ def read_sheet(spark: SparkSession, path: str, position: str | None = None) -> D
     return text.select(columns)
 
 
+def _without_leading_text(text: DataFrame) -> list[str]:
+    """The columns that start with numbers or nulls only, whose type depends on all their rows."""
+    number = f"{_PLAIN_NUMBER}|{_EXPONENT_NUMBER}"
+    are_text = text.select([~named(header).rlike(number) for header in text.columns])
+    leading = are_text.take(_LEADING_ROWS)
+    return [header for at, header in enumerate(text.columns) if not any(row[at] for row in leading)]
+
+
 def _typed(header: str, is_uniform: bool, *shape: int) -> Column:
     kind = _narrowest_type(*shape)
     if is_uniform or kind == "string":

@@ -2,6 +2,7 @@ import csv
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from lapsewatch.operators import roles
 from lapsewatch.operators.profiles import value_type
 from lapsewatch.plans import sheets as plans
 from lapsewatch.queries import preparation, sheets
+from lapsewatch.sources import sheets as sheet_files
 from lapsewatch.sources.sheets import read_sheet, write_sheet
 from lapsewatch.sources.tables import read_table
 from tests.support import area_under_roc, nearest_distances, table, values
@@ -225,3 +227,13 @@ def test_sheet_customers_are_oversampled_between_exact_neighbours(spark, small_d
     assert set(zip(made.base_id, made.neighbour_id)) <= {(a, b) for a, _, b, _ in near}
     base, end = points.loc[made.base_id].to_numpy(), points.loc[made.neighbour_id].to_numpy()
     np.testing.assert_allclose(made[points.columns], base + made[["mix"]].to_numpy() * (end - base))
+
+
+def test_only_columns_that_may_hold_numbers_are_scanned_for_their_type(spark, tmp_path):
+    lines = ["key,note,late_text,late_number", *(f"{n},x{n},{n}," for n in range(500))]
+    (tmp_path / "sales.csv").write_text("\n".join([*lines, "500,7,none,1.25"]))
+    with patch.object(sheet_files, "_number_shape", wraps=sheet_files._number_shape) as scan:
+        sheet = read_sheet(spark, str(tmp_path / "sales.csv"))
+    assert scan.call_count == 3
+    assert [kind for _, kind in sheet.dtypes] == ["bigint", "string", "string", "decimal(3,2)"]
+    assert values(sheet.where("key = 500")) == [(500, "7", "none", Decimal("1.25"))]
