@@ -257,12 +257,12 @@ def _split_level(
     def tally(some: Iterable[tuple]) -> Iterator[tuple]:
         ways = Routes(*shared.value)
         for block in read_blocks(some):
-            codes = splits.sort_codes(block.inputs, block.labels)
+            tallies = [splits.Tallies(values, block.labels) for values in block.inputs]
             for node, rows, copies in ways.members(block, salt):
                 axes = growth.input_order(np.int64(node))[Bud(*ways.targets[node]).first_trial :]
                 for trial, axis in enumerate(axes[: growth.tried].tolist()):
                     inner = edges[block.group][axis] if block.group in edges else []
-                    for part in splits.by_range(splits.tally(codes[axis][rows], copies), inner):
+                    for part in splits.by_range(tallies[axis].of(rows, copies), inner):
                         yield node, trial, axis, *part
 
     def judge(parts: pa.Table) -> pa.Table:

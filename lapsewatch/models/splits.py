@@ -31,6 +31,9 @@ UNLIMITED_DEPTH = 2**30
 # Draws 0 and 1 of a node are its children, and those from here on rank the inputs.
 FIRST_INPUT_DRAW = 2
 
+# From this many members for each value of an input on, counting them beats sorting them.
+_ROWS_PER_VALUE = 8
+
 
 class Limits(NamedTuple):
     """A node is split only above ``max_depth``, and only with at least ``min_split`` rows."""
@@ -85,6 +88,28 @@ def tally(codes: np.ndarray, copies: np.ndarray) -> Tally:
     return values, _run_sums(np.array([np.ones_like(tags), copies - churned, churned]), firsts)
 
 
+class Tallies:
+    """Gives the `tally` of any members of a block on one input.
+
+    An input of few values is ranked once, so that the members of a node are counted, not sorted.
+    """
+
+    def __init__(self, values: np.ndarray, labels: np.ndarray) -> None:
+        self._codes, self._distinct = sort_codes(values, labels), np.unique(values)
+        self._cells = None
+        if len(self._distinct) * _ROWS_PER_VALUE <= len(values):
+            self._cells = np.searchsorted(self._distinct, values) * 2 + labels
+
+    def of(self, rows: np.ndarray, copies: np.ndarray) -> Tally:
+        if len(self._distinct) * _ROWS_PER_VALUE > len(rows):
+            return tally(self._codes.take(rows), copies)
+        cells, size = self._cells.take(rows), 2 * len(self._distinct)
+        members, by_class = (np.bincount(cells, each, size) for each in (None, copies))
+        counts = np.array([members[::2] + members[1::2], by_class[::2], by_class[1::2]], np.int32)
+        present = np.flatnonzero(counts[0])
+        return self._distinct[present], counts.take(present, 1)
+
+
 def by_range(whole: Tally, edges: Sequence[float]) -> Iterator[tuple[float, float, list[Tally]]]:
     """For each range between the ``edges``, its bounds and its part of a tally.
 

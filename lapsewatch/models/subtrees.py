@@ -43,7 +43,7 @@ class _Members(NamedTuple):
 
     def along(self, axes: np.ndarray) -> np.ndarray:
         """Each member's code on the axis of its node."""
-        return self.codes.ravel()[self.places + axes[self.owner]]
+        return self.codes.ravel().take(self.places + axes.take(self.owner))
 
 
 def as_votes(shares: np.ndarray) -> np.ndarray:
@@ -209,8 +209,8 @@ class Paths:
                 moving, at = moving[going], at[going]
                 places = moving * points.shape[1]
                 for _ in range(_STEPS_AT_ONCE):
-                    sides = values[places + self._axes[at]] > cuts[at]
-                    at = children[2 * at + sides]
+                    sides = values.take(places + self._axes.take(at)) > cuts.take(at)
+                    at = children.take(2 * at + sides)
                 reached[moving] = at
         return reached
 

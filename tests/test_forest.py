@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import poisson, salt
-from lapsewatch.models import batches, bootstrap, subtrees
+from lapsewatch.models import batches, bootstrap, splits, subtrees
 from lapsewatch.models.forest import Forest, ForestSettings, fit_and_score
 from lapsewatch.models.shallow_forest import ShallowForest
 from lapsewatch.models.splits import LEAF, Growth, Limits
@@ -315,3 +315,14 @@ def test_many_rows_are_not_shuffled_to_every_tree_of_a_stored_forest(spark, monk
     with patch.object(batches, "vote", wraps=batches.vote) as to_every_tree:
         assert values(replace(fitted).score(rows)) == expected
     assert not to_every_tree.called
+
+
+def test_members_are_tallied_on_an_input_of_few_values_without_sorting():
+    random = np.random.default_rng(6)
+    column, labels = random.integers(-9, 9, 2000).astype(np.float32), random.integers(2, size=2000)
+    rows = np.flatnonzero((column != 3) & (random.random(2000) < 0.6))
+    copies = random.integers(1, 6, len(rows), np.int8)
+    expected = splits.tally(splits.sort_codes(column, labels)[rows], copies)
+    with patch.object(splits, "tally", side_effect=AssertionError):
+        counted = splits.Tallies(column, labels).of(rows, copies)
+    assert [part.tolist() for part in counted] == [part.tolist() for part in expected]
